@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from course_audit.workspace import materialize_measured
+from course_audit.workspace import materialize
 
 # Hashing bounds the model's size, however many different values a text feature has.
 HASHED_FEATURES = 4096
@@ -22,15 +22,12 @@ def with_risk(rows: DataFrame, examples: DataFrame, features: Sequence[str]) ->
     Each weight has a standard normal prior, so a rare value stays near the average. With fewer than
     two classes to learn from, every row gets the smoothed share of true labels.
     """
-    examples, seen = materialize_measured(
-        examples.select(*features, F.col("label").cast("double")),
-        examples=F.count("*"),
-        positives=F.count_if(F.col("label") > 0),
-    )
-    if seen["positives"] in (0, seen["examples"]):
-        return rows.withColumn("risk", F.lit((seen["positives"] + 1) / (seen["examples"] + 2)))
+    examples = materialize(examples.select(*features, F.col("label").cast("double")))
+    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    if positives in (0, total):
+        return rows.withColumn("risk", F.lit((positives + 1) / (total + 2)))
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(regParam=1 / seen["examples"], standardization=False).fit(hasher.transform(examples))
+    model = LogisticRegression(regParam=1 / total, standardization=False).fit(hasher.transform(examples))
     risk = F.round(vector_to_array(F.col("probability"))[1], RISK_DECIMALS)
     return model.transform(hasher.transform(rows)).select(*rows.columns, risk.alias("risk"))

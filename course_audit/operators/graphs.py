@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from course_audit.operators.frames import union_all
 from course_audit.operators.hierarchy import climb
 from course_audit.operators.joins import lacking, lookup
-from course_audit.workspace import materialize, materialize_measured
+from course_audit.workspace import materialize
 
 # How many edges `nearest_source` follows between two writes.
 HOPS_PER_PASS = 4
@@ -23,23 +23,20 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     that this forms are contracted to their roots. The nodes left at least halve every two passes,
     and no step gathers a group, or a node's neighbours, in one task.
     """
-    ties, remaining = _distinct_ties(edges)
+    ties = _distinct_ties(edges)
     leaders = ties.toDF("node", "leader").limit(0)
-    while remaining:
+    while not ties.isEmpty():
         forest = _ends(ties, child="tail", parent="head").groupBy("node").agg(F.min("parent").alias("parent"))
         merged = climb(forest).where(F.col("depth") > 0).select("node", F.col("root").alias("leader"))
         leaders = _renamed(leaders, "leader", merged).unionByName(merged)
-        ties, remaining = _distinct_ties(_renamed(_renamed(ties, "tail", merged), "head", merged))
+        ties = _distinct_ties(_renamed(_renamed(ties, "tail", merged), "head", merged))
     return leaders
 
 
-def _distinct_ties(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each tie once, pointing from its larger to its smaller end, and their number."""
-    ties = edges.where(F.col("tail") != F.col("head")).select(
-        F.greatest("tail", "head").alias("tail"), F.least("tail", "head").alias("head")
-    )
-    ties, seen = materialize_measured(ties.distinct(), ties=F.count("*"))
-    return ties, seen["ties"]
+def _distinct_ties(edges: DataFrame) -> DataFrame:
+    """Each tie once, pointing from its larger to its smaller end."""
+    ties = edges.where("tail != head").selectExpr("greatest(tail, head) AS tail", "least(tail, head) AS head")
+    return materialize(ties.distinct())
 
 
 def _ends(edges: DataFrame, child: str, parent: str) -> DataFrame:
@@ -69,13 +66,12 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
         for hop in range(1, HOPS_PER_PASS + 1):
             frontier = _one_edge_further(frontier, roads)
             routes.append(frontier.withColumn("unexplored", F.lit(hop == HOPS_PER_PASS)))
-        best, seen = materialize_measured(_shortest(union_all(routes)), unexplored=F.count_if("unexplored"))
-        if seen["unexplored"] == 0:
+        best = materialize(_shortest(union_all(routes)))
+        frontier = best.where("unexplored")
+        if frontier.isEmpty():
             return best.drop("unexplored")
         if passes == PASSES_BEFORE_SHORTCUTS:
             roads, frontier = materialize(roads.unionByName(_chain_shortcuts(roads, sources))), best
-        else:
-            frontier = best.where("unexplored")
 
 
 def _one_edge_further(frontier: DataFrame, roads: DataFrame) -> DataFrame:

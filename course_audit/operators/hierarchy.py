@@ -1,19 +1,21 @@
 """Walk parent links to any depth, for all nodes at once, surviving cycles and missing parents.
 
 Every walk here multiplies the distance covered in each pass (pointer jumping), so the number of
-passes grows with the logarithm of the depth. Only folders, the nodes that have children, take
-part; the far more numerous leaves are attached by one join at the end. Inputs have the columns
+passes grows with the logarithm of the depth. Only folders, the nodes that have children, need to
+take part; the far more numerous leaves are attached by one join at the end. Inputs have the columns
 `node` and `parent`. A parent without a row of its own ends a chain just as a null does.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from course_audit.operators.frames import union_all
 from course_audit.operators.joins import having, lookup
-from course_audit.workspace import materialize, materialize_measured
+from course_audit.workspace import materialize
 
-# Each pass of `climb` follows this many pointers, so that two passes cover 36 levels.
+# Each pass over a forest follows this many pointers, so that two passes cover 36 levels.
 JUMPS_PER_PASS = 5
 
 
@@ -28,34 +30,48 @@ def climb(forest: DataFrame) -> DataFrame:
     Each node has one row. If the rows have a `label`, the result also has a `trail`: the labels
     from the root down to the node itself.
     """
-    labelled = "label" in forest.columns
-    trail = [F.array("label").alias("trail")] if labelled else []
-    start = forest.select(
-        "node", F.col("parent").alias("next"), F.col("node").alias("root"), F.lit(0).alias("depth"), *trail
-    )
     arrived = F.col("next").isNull()
 
-    walks, finished, span = materialize(start), [], 1
-    while True:
-        known = union_all([*finished, walks])
-        finished.append(walks.where(arrived))
-        walks = walks.where(~arrived)
-        for _ in range(JUMPS_PER_PASS):
-            walks = _jump(walks, known, labelled)
-        walks, seen = materialize_measured(walks, open=F.count("next"), deepest=F.max(F.when(arrived, F.col("depth"))))
-        span *= JUMPS_PER_PASS + 1
-        # A chain longer than the span holds a node that just fitted into it (counting a missing
+    def some_may_arrive(walks: DataFrame, span: int) -> bool:
+        # A chain longer than the span holds a node that only just fitted into it (counting a missing
         # parent as one more node). Without such a node, the walks still open are going in circles.
-        if seen["open"] == 0 or (seen["deepest"] or 0) < span - 2:
-            break
+        return not walks.where(arrived & (F.col("depth") >= span - 2)).isEmpty()
 
+    walks = _walk(forest, arrived, some_may_arrive)
     results = [F.when(arrived, F.col(name)).alias(name) for name in walks.columns if name not in ("node", "next")]
-    return union_all([*finished, walks]).select("node", *results)
+    return walks.select("node", *results)
+
+
+def ancestors(forest: DataFrame) -> DataFrame:
+    """Pair each `node` of a forest with itself and, once, with each `ancestor` and its `distance`."""
+    complete = F.col("next").isNull() | F.array_contains("trail", F.col("next"))
+    walks = _walk(forest.withColumn("label", F.col("node")), complete, lambda some, _: not some.where(~complete).isEmpty())
+    upwards = F.posexplode(F.array_distinct(F.reverse("trail"))).alias("distance", "ancestor")
+    return walks.select("node", upwards).select("node", "ancestor", "distance")
+
+
+def _walk(forest: DataFrame, finished: Column, go_on: Callable[[DataFrame, int], bool]) -> DataFrame:
+    """Each node's walk upwards: the highest node reached as `root`, and that one's parent as `next`.
+
+    A pass extends only the walks that are not `finished`. After it, `go_on` is asked about those
+    walks and the number of nodes that an unfinished one now spans.
+    """
+    labelled = "label" in forest.columns
+    start = ["node", "parent AS next", "node AS root", "0 AS depth", *(["array(label) AS trail"] if labelled else [])]
+    walks, done, span = materialize(forest.selectExpr(*start)), [], 1
+    while span == 1 or go_on(walks, span):
+        known = union_all([*done, walks])
+        done.append(walks.where(finished))
+        walks = walks.where(~finished)
+        for _ in range(JUMPS_PER_PASS):
+            walks = _jump(walks, known, labelled)
+        walks, span = materialize(walks), span * (JUMPS_PER_PASS + 1)
+    return union_all([*done, walks])
 
 
 def _jump(walks: DataFrame, known: DataFrame, labelled: bool) -> DataFrame:
     """Extend each open walk by the known walk that starts where it stopped."""
-    # A finished walk is keyed by its own node, so that the null pointers don't crowd one partition.
+    # A walk that has ended is keyed by its own node, so that the null pointers don't crowd one partition.
     continues = F.expr("coalesce(walk.next, walk.node) = above.node AND walk.next IS NOT NULL")
     return (
         walks.alias("walk")
@@ -90,40 +106,31 @@ def cycle_members(trapped: DataFrame) -> DataFrame:
     Jumping far enough from any such node lands on its cycle, and every node of a cycle is landed
     on. The set of landing places stops shrinking exactly when nothing else is left in it.
     """
-    jumps, seen = materialize_measured(trapped.select("node", "parent"), nodes=F.count("*"))
-    nodes_before = 0
-    while seen["nodes"] != nodes_before:
-        nodes_before = seen["nodes"]
-        onward = jumps.select(F.col("node").alias("parent"), F.col("parent").alias("further"))
-        doubled = lookup(folders_of(jumps), onward, "parent").select("node", F.col("further").alias("parent"))
-        jumps, seen = materialize_measured(doubled, nodes=F.count("*"))
+    jumps, nodes_before = materialize(trapped.select("node", "parent")), 0
+    while (nodes := jumps.count()) != nodes_before:
+        doubled = lookup(folders_of(jumps), jumps.toDF("parent", "further"), "parent")
+        jumps, nodes_before = materialize(doubled.selectExpr("node", "further AS parent")), nodes
     return jumps.select("node")
 
 
-def ancestry(graph: DataFrame) -> DataFrame:
-    """Every `node` with itself and each `ancestor`, once, at the shortest `distance`.
+def closure(graph: DataFrame) -> DataFrame:
+    """Like `ancestors`, where a node may have several rows and so several parents. Distances are the shortest.
 
-    A node may have several rows and so several parents. Each pass extends the pairs that lie
-    exactly `span` apart by the pairs known so far, and writes only what is new.
+    Each pass extends the pairs that lie exactly `span` apart by the pairs known so far, and writes
+    only what is new.
     """
     graph = materialize(graph.select("node", "parent").distinct())
-    themselves = graph.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance")).distinct()
-    steps = graph.where(F.col("node") != F.col("parent")).select(
-        "node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
-    )
-    pairs = newest = steps
+    pairs = farthest = graph.where("node != parent").selectExpr("node", "parent AS ancestor", "1 AS distance")
     span = 1
-    while True:
-        reached = newest.where(F.col("distance") == span).select("node", F.col("ancestor").alias("via"))
-        further = (
-            lookup(reached, pairs.withColumnRenamed("node", "via"), "via")
-            .where(F.col("node") != F.col("ancestor"))
+    while not farthest.isEmpty():
+        further = materialize(
+            lookup(farthest.selectExpr("node", "ancestor AS via"), pairs.withColumnRenamed("node", "via"), "via")
+            .where("node != ancestor")
             .groupBy("node", "ancestor")
             .agg((F.min("distance") + span).alias("distance"))
             .join(pairs, ["node", "ancestor"], "left_anti")
         )
         span *= 2
-        newest, seen = materialize_measured(further, longest=F.max("distance"))
-        pairs = pairs.unionByName(newest)
-        if seen["longest"] != span:
-            return themselves.unionByName(having(pairs, themselves, "ancestor"))
+        pairs, farthest = pairs.unionByName(further), further.where(F.col("distance") == span)
+    themselves = graph.selectExpr("node", "node AS ancestor", "0 AS distance").distinct()
+    return themselves.unionByName(having(pairs, themselves, "ancestor"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from course_audit.codes import YES
 from course_audit.functions.text import breadcrumb, byte_length, replace_labels
 from course_audit.operators.frames import on_all_cores
-from course_audit.operators.hierarchy import ancestry, climb, cycle_members, folders_of, locate
+from course_audit.operators.hierarchy import ancestors, climb, cycle_members, folders_of, locate
 from course_audit.operators.joins import having, lookup
 from course_audit.operators.links import first_hardlinks
 from course_audit.sources.site import Site, Source, open_site
@@ -50,7 +50,7 @@ def folder_paths(spark: SparkSession, source: Source) -> DataFrame:
 def folder_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     """Every item that has children, paired with itself and with each of its ancestors."""
     tree = open_site(spark, source).items.withColumnsRenamed(_AS_NODES)
-    return ancestry(folders_of(tree)).withColumnsRenamed(_AS_ITEMS)
+    return ancestors(folders_of(tree)).withColumnsRenamed(_AS_ITEMS)
 
 
 def content_ancestors(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from course_audit.operators.ranking import top_per_key
 from course_audit.plans.courses.catalog import course_terms
 from course_audit.plans.links.extraction import extract_links, item_links
 from course_audit.sources.site import Source, open_site
-from course_audit.workspace import materialize_measured
+from course_audit.workspace import materialize
 
 
 def _reach(course_key: str) -> list[Column]:
@@ -100,7 +100,6 @@ def frequent_flagged_urls(spark: SparkSession, source: Source, one_in: int = 100
 
     The counts are exact. They are combined before the shuffle, so a very common URL costs little.
     """
-    flagged = url_inventory(spark, source).where(is_flagged(F.col("rule"))).drop("example_item_pk1")
-    urls, seen = materialize_measured(flagged, links=F.sum("link_count"))
-    total = F.lit(seen["links"]).cast("long")
-    return urls.where(F.col("link_count") * one_in >= total).withColumn("total_links", total)
+    urls = materialize(url_inventory(spark, source).where(is_flagged(F.col("rule"))).drop("example_item_pk1"))
+    total = urls.agg(F.sum("link_count")).scalar()
+    return urls.withColumn("total_links", total).where(F.col("link_count") * one_in >= F.col("total_links"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from course_audit.operators.hierarchy import ancestry, folders_of
+from course_audit.operators.hierarchy import closure, folders_of
 from course_audit.operators.joins import lacking, lookup
 from course_audit.sources.site import Source, open_site
 
@@ -13,7 +13,7 @@ def folder_size_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     site = open_site(spark, source)
     tree = site.paths.where(F.col("file_id").isNotNull()).selectExpr("file_id AS node", "parent_id AS parent")
     sizes = site.files.selectExpr("file_id AS node", "file_size")
-    above = ancestry(folders_of(tree))
+    above = closure(folders_of(tree))
     folders = above.where(F.col("distance") == 0).select("node")
 
     # Leaves with one parent are added up there. A leaf with several keeps its identity, so that it
