@@ -1,43 +1,121 @@
-"""The command line: `python -m course_audit --settings FILE [--term TERM] [--greedy] REPORT`."""
+"""The command line. `python -m course_audit --help` lists its commands."""
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+import tomllib
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import groupby
+from typing import Any
 
+from course_audit.directory import audits
+from course_audit.jobs.extracts import extract_database
 from course_audit.jobs.reports import REPORTS, Request, check_request, run_report
 from course_audit.session import build_session
-from course_audit.settings import load_settings
-from course_audit.sources.schemas import SourceError
+from course_audit.settings import SettingsError, load_settings
+from course_audit.sinks.archive import run_stamp
+from course_audit.sinks.report_files import write_report
+from course_audit.sources.database import Database
+from course_audit.sources.site import open_site
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one report and print the folder that it was written to."""
-    parser = argparse.ArgumentParser(prog="course-audit", description="Write one audit report as CSV.")
-    parser.add_argument("report", choices=REPORTS)
-    parser.add_argument("--settings", required=True, metavar="FILE", help="source, report folder and policy, as TOML")
-    parser.add_argument("--term", help="audit one term, such as 1157, instead of all")
-    parser.add_argument("--greedy", action="store_true", help="hardlinks: also list courses that deploy an HTML file")
-    parser.add_argument("--run-at", type=datetime.fromisoformat, metavar="TIME", help="audit as of then, not now")
+    """Run one command. Faulty settings, requests and sources end it with a message and status 1."""
+    parser = _parser()
     options = parser.parse_args(arguments)
-
-    request = Request(options.report, options.term, options.greedy)
-    try:
-        settings = load_settings(options.settings)
-        check_request(request, settings.policy.courses)
-    except (OSError, ValueError) as problem:
-        parser.error(str(problem))
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("course_audit").setLevel(logging.INFO)
     try:
-        print(run_report(build_session(), settings, request, options.run_at).folder)
-    except SourceError as problem:
+        options.command(options)
+    except (OSError, ValueError) as problem:
         print(f"{parser.prog}: error: {problem}", file=sys.stderr)
         return 1
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    site = argparse.ArgumentParser(add_help=False)
+    site.add_argument("--settings", required=True, metavar="FILE", help="source, report folder and policy, as TOML")
+    scope = argparse.ArgumentParser(add_help=False)
+    scope.add_argument("--term", help="audit one term, such as 1157, instead of all")
+    scope.add_argument(
+        "--run-at", type=datetime.fromisoformat, default=datetime.now(), metavar="TIME", help="audit as of then"
+    )
+
+    parser = argparse.ArgumentParser(prog="course-audit", description="Audit an LMS and its file store.")
+    commands = parser.add_subparsers(required=True)
+
+    report = commands.add_parser("report", parents=[site, scope], help="write a standing report as CSV")
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--greedy", action="store_true", help="hardlinks: also list courses that deploy an HTML file")
+    report.set_defaults(command=_report)
+
+    run = commands.add_parser("run", parents=[site, scope], help="run any audit or job and write its result")
+    run.add_argument("name", help="a name that the list command shows")
+    run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="may be repeated")
+    run.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    run.set_defaults(command=_run)
+
+    extract = commands.add_parser("extract", parents=[site], help="copy the database to a new snapshot")
+    extract.add_argument("folder")
+    extract.set_defaults(command=_extract)
+
+    commands.add_parser("list", help="show every audit and job").set_defaults(command=_list)
+    return parser
+
+
+def _report(options: argparse.Namespace) -> None:
+    settings, request = load_settings(options.settings), Request(options.name, options.term, options.greedy)
+    check_request(request, settings.policy.courses)
+    print(run_report(build_session(), settings, request, options.run_at).folder)
+
+
+def _run(options: argparse.Namespace) -> None:
+    settings, audit = load_settings(options.settings), audits().get(options.name)
+    if audit is None:
+        raise ValueError(f"unknown audit {options.name!r}; the list command shows all")
+    parameters = _parameters(audit, options)
+    spark = build_session()
+    rows = audit(spark, open_site(spark, settings.source, settings.policy), **parameters)
+    name = "-".join(filter(None, [options.name, options.term, run_stamp(options.run_at)]))
+    folder = f"{settings.report_folder}/{name}"
+    if options.format == "csv":
+        write_report(rows, folder, {column: column for column in rows.columns})
+    else:
+        rows.write.parquet(folder)
+    print(folder)
+
+
+def _parameters(audit: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    """The audit's arguments: the term and time of this run, and each `--set`, read as text or as a TOML value."""
+    accepted = dict(list(inspect.signature(audit).parameters.items())[2:])
+    if options.term and "term" not in accepted:
+        raise ValueError(f"{options.name} takes no term")
+    of_this_run = {"term": options.term, "run_at": options.run_at, "as_of": options.run_at.date()}
+    values = {name: value for name, value in of_this_run.items() if name in accepted}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in accepted:
+            raise ValueError(f"{options.name} has no parameter {name!r}; it takes: {', '.join(accepted) or 'none'}")
+        is_text = accepted[name].annotation in (str, str | None)
+        values[name] = text if is_text else tomllib.loads(f"value = {text}")["value"]
+    return values
+
+
+def _extract(options: argparse.Namespace) -> None:
+    database = load_settings(options.settings).source
+    if not isinstance(database, Database):
+        raise SettingsError("the settings name no [database] to extract")
+    extract_database(build_session(), database, options.folder).show(truncate=False)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for module, members in groupby(audits().values(), key=lambda audit: audit.__module__):
+        print(module)
+        for audit in members:
+            print(f"  {audit.__name__}: {inspect.getdoc(audit).splitlines()[0]}")
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -6,9 +6,10 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cuts a value into references and the text between them. A name keeps a following `=`, so that
-# the query parameter in `?a=1&copy=2` is not found in the table of names.
-_PIECE = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[a-zA-Z0-9]*[;=]?|[^&]+"
+# A few old names need no semicolon, unless the text goes on as a name would: `?a=1&copy=2` stays.
+_OLD_NAMES = "|".join(name for name in html5 if not name.endswith(";"))
+# Cuts a value into possible references, other ampersands, and the text between them.
+_PIECE = rf"[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]++;|(?:{_OLD_NAMES})(?![a-zA-Z0-9=]))?"
 _NAMED = json.dumps({f"&{name}": text for name, text in html5.items()})
 _REPLACEMENT_CHARACTER = "�"
 # Numbers 128 to 159 mean the Windows-1252 characters, where that code page has one.
@@ -24,7 +25,7 @@ def _decode_piece(piece: Column) -> Column:
     named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), piece)
     return (
         F.when(piece == "&amp;", "&")
-        .when(~piece.startswith("&") | piece.endswith("="), piece)
+        .when(~piece.startswith("&") | (piece == "&"), piece)
         .when(piece.startswith("&#"), F.get(F.transform(F.array(_number(piece)), _character), 0))
         .otherwise(F.coalesce(named, piece))
     )

@@ -13,6 +13,8 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    # Left unset, the reader takes U+0000 for this character and drops it from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -27,9 +29,11 @@ def labelled(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 def write_report(rows: DataFrame, folder: str, labels: Mapping[str, str], null_as: str = "") -> None:
     """Write a report into a new folder, one file per partition, each with the header.
 
-    The files sort by name into the order of the rows. An empty report is one file with only the header.
+    The files sort by name into the order of the rows. An empty report is one file with only the
+    header. A list is written as JSON.
     """
-    labelled(rows, labels).write.options(**_CSV_DIALECT, nullValue=null_as).csv(folder)
+    lists = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    labelled(rows.withColumns(lists), labels).write.options(**_CSV_DIALECT, nullValue=null_as).csv(folder)
 
 
 def read_report(spark: SparkSession, folder: str, labels: Mapping[str, str]) -> DataFrame:

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
                 f"-Dderby.stream.error.file={scratch / 'derby.log'}"
             ),
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,3 +31,35 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def session_conf(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def large_cluster(session_conf):
+    """Spark's default behaviour with every size limit scaled down, so that test data counts as large."""
+    session_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
+        }
+    )

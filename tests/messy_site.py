@@ -36,6 +36,7 @@ URLS = [
     *("HTTP://u:p@Host.example:80/courses", "https://host.example?a=@b", "http:///", "/images/ci/a.gif"),
     *("https://media.example.edu/~video/mediaPlayer?c=1", "/bbcswebdav/xid-_1", "/bbcswebdav/courses/?x"),
 ]
+MANAGER = "ENROLLMENT-MANAGER"
 SIZES = [None, 0, 1000, 1_000_000, 1_000_001, 1_050_000, 1_150_000, 50_000_000, 50_000_001, 6_000_000_000]
 
 
@@ -74,8 +75,8 @@ def messy_tables(seed: int, null_course_ids: bool = False) -> dict[str, list[tup
             for file_id in range(400)
             if random.random() < 0.93
         ],
-        "domain_course_coll": with_repeats([(key(6), key(40)) for _ in range(70)]),
-        "domain_admin": [(key(9), pick(["ENROLLMENT-MANAGER", "enrollment-manager", None])) for _ in range(16)],
+        "domain_course_coll": with_repeats([(key(6), key(40)) for _ in range(70)] + [(1, pk1) for pk1 in range(20)]),
+        "domain_admin": [(1, MANAGER), *((key(9), pick([MANAGER, MANAGER.lower(), None])) for _ in range(16))],
         "pages": [(page_id, pick([None, "https://a.example/"]), _body(random, paths)) for page_id in range(20)],
     }
 

@@ -2,15 +2,17 @@
 
 import csv
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from html.parser import HTMLParser
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from course_audit import Policy, Site
@@ -95,6 +97,7 @@ def _comparable(value):
 
 def csv_files(folder: str | Path) -> list[list[list[str]]]:
     """The lines of each CSV file in a folder, in the order of the files' names, read without Spark."""
+    csv.field_size_limit(2**30)
     contents = []
     for file in sorted(Path(folder).glob("*.csv")):
         with file.open(encoding="utf-8", newline="") as text:
@@ -102,5 +105,27 @@ def csv_files(folder: str | Path) -> list[list[list[str]]]:
     return contents
 
 
+class _LinkCollector(HTMLParser):
+    def __init__(self, text):
+        super().__init__()
+        self.links = []
+        self.feed(text)
+
+    def handle_starttag(self, tag, attrs):
+        values, name = dict(attrs), {"a": "href", "img": "src"}.get(tag)
+        if name in values:
+            self.links.append((tag, values[name] or ""))
+
+
+def parsed_links(text: str) -> list[tuple[str, str]]:
+    """The links that the standard library's parser finds, anchors first."""
+    return sorted(_LinkCollector(text).links, key=lambda link: link[0])
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column function gives for each of the values."""
+    return [row[0] for row in small_table(spark, zip(values), f"value {kind}").select(function(F.col("value"))).collect()]
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
