@@ -11,7 +11,7 @@ _PACKAGES = ("sources", "plans", "jobs", "streaming", "models")
 
 
 def audits() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that can be called with just `(spark, source)`. A new one needs no registration."""
+    """The functions that turn just `(spark, source)` into a DataFrame. A new one needs no registration."""
     found = {}
     for package in (importlib.import_module(f"course_audit.{name}") for name in _PACKAGES):
         for entry in pkgutil.walk_packages(package.__path__, package.__name__ + "."):
@@ -22,6 +22,6 @@ def audits() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_audit(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "source"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "source"] and signature.return_annotation is DataFrame

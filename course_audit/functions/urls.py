@@ -80,6 +80,12 @@ def linked_course_key(url: Column) -> Column:
     return F.regexp_extract(url, "[?&]course_id=_([0-9]{1,18})_", 1).try_cast("long")
 
 
+def redirect_target(url: Column) -> Column:
+    """The decoded `url` parameter of a redirecting URL as written; null when it is absent or malformed."""
+    encoded = F.regexp_substr(url, F.lit(r"(?i)(?<=[?&]url=)[^&#\s]+"))
+    return F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def managed_file_id(url: Column) -> Column:
     """The id of the stored file that a managed link names; else null."""
     return F.regexp_extract(url, FILE_ID_MARKER + "-([0-9]{1,18})_", 1).try_cast("long")

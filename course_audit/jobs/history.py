@@ -1,6 +1,5 @@
 """A lasting table of stale-course findings, which shows what each run found new, still open or resolved."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from course_audit.operators.frames import small_table
 from course_audit.plans.courses.activity import course_staleness
 from course_audit.policy import DEFAULT_AS_OF, STALE_AFTER_DAYS
 from course_audit.sinks.versions import current_versions, publish
-from course_audit.sources.site import Site, Source, open_site
+from course_audit.sources.site import Source, open_site
 from course_audit.workspace import new_folder
 
 FINDINGS = (
@@ -19,13 +18,20 @@ FINDINGS = (
 )
 
 
-def merge_stale_run(site: Site, folder: str, as_of: date, days: int = STALE_AFTER_DAYS) -> DataFrame:
-    """Merge one run into the findings table at `folder`, by course key, and return the table.
+def merge_stale_findings(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    days: int = STALE_AFTER_DAYS,
+    folder: str | None = None,
+) -> DataFrame:
+    """Merge one stale-course run into the findings table at `folder`, by course key, and return the table.
 
     The table as of each run is stored apart and is built from the run before. So merging the latest
     run again changes nothing, and a stop leaves the earlier table readable. An older run is refused.
     """
-    spark, day = site.spark, f"{as_of:%Y-%m-%d}"
+    site, day = open_site(spark, source), f"{as_of:%Y-%m-%d}"
+    folder = folder or new_folder(spark, "stale-findings")
     merged = current_versions(spark, folder, "as_of")
     if max(merged, default=day) > day:
         raise ValueError(f"the findings in {folder} already include the later run of {max(merged)}")
@@ -52,25 +58,3 @@ def read_stale_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The findings table as of its latest complete merge."""
     merged = current_versions(spark, folder, "as_of")
     return spark.read.schema(FINDINGS).parquet(merged[max(merged)]) if merged else small_table(spark, [], FINDINGS)
-
-
-def merge_stale_findings(
-    spark: SparkSession,
-    source: Source,
-    as_of: date = DEFAULT_AS_OF,
-    folder: str | None = None,
-    earlier_runs: Sequence[date] = (date(2015, 9, 1),),
-) -> DataFrame:
-    """Merge the run of `as_of` into the findings table at `folder`, and return the table.
-
-    An empty table is first given a past: one run for each of the `earlier_runs`, which sees only
-    the enrolments last accessed before its day, in place of the snapshot of that time.
-    """
-    site = open_site(spark, source)
-    folder = folder or new_folder(spark, "stale-findings")
-    latest = max(current_versions(spark, folder, "as_of"), default="")
-    for day in sorted(earlier_runs):
-        if latest < day.isoformat() and day < as_of:
-            seen = site.table("course_users").where(F.col("last_access_date") < cutoff(day))
-            merge_stale_run(site.with_table("course_users", seen), folder, day)
-    return merge_stale_run(site, folder, as_of)

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from course_audit.operators.frames import on_all_cores
-from course_audit.plans.links.file_links import holds_file_hardlink, with_managed_links
+from course_audit.plans.links.file_links import split_by_file_hardlinks, with_managed_links
 from course_audit.plans.overview.quality import foreign_key_summary, foreign_key_values, offending_rows
 from course_audit.plans.overview.scorecard import course_findings
 from course_audit.plans.storage.cleanup import orphan_contents
@@ -43,9 +42,8 @@ def repair_file_hardlinks(spark: SparkSession, source: Source, folder: str | Non
     and the many bodies without such a link go straight from it to the copy, with no join.
     """
     site = open_site(spark, source)
-    items = on_all_cores(site.items)
-    affected = holds_file_hardlink(F.col("body"), site.policy.links)
-    checked = materialize(with_managed_links(site, materialize(items.where(affected))))
-    copy = items.where(~affected).unionByName(checked.drop("repaired_links"))
+    affected, others = split_by_file_hardlinks(site)
+    checked = materialize(with_managed_links(site, materialize(affected)))
+    copy = others.unionByName(checked.drop("repaired_links"))
     publish(copy.toDF(*site.table("course_contents").columns), folder or new_folder(spark, "repaired-content"))
     return checked.where(F.col("repaired_links") > 0).selectExpr("item_pk1", "repaired_links", "body AS new_body")

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator, which the optimizer never copies into later filters."""
+    return F.explode(F.array(value))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a plain scan over the cluster if it would leave most cores idle.
 

@@ -49,13 +49,15 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Drop rows that cannot match `keys`, if that can be done without a shuffle; else keep them all.
+    """Drop as many rows that cannot match `keys` as is possible without a shuffle.
 
-    It spares costly work on wide rows, such as reading HTML. The keys are counted first and are
-    broadcast only up to `limit`, so the caller must still join exactly once the rows are narrow.
+    It spares costly work on wide rows, such as reading HTML. The range of the keys is pushed into
+    the scan. The keys themselves are counted first and broadcast only up to `limit`, so the caller
+    must still join exactly.
     """
-    keys = keys.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if keys.count() <= limit else rows
+    count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(F.broadcast(keys.select(key)), key, "left_semi") if count <= limit else in_range
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_task: int = 100_000) -> DataFrame:

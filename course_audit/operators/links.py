@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from course_audit.functions.html import html_links
 from course_audit.functions.urls import is_flagged, link_rule, normalize_url
+from course_audit.operators.frames import computed_once
 from course_audit.policy import LinkRules
 
 
@@ -26,7 +27,7 @@ def judged_links(documents: DataFrame, rules: LinkRules, html: str = "body") ->
 
 def with_rule(links: DataFrame, rules: LinkRules) -> DataFrame:
     """Add `rule` and `flagged` to rows that have a normalised `url`."""
-    judged = links.withColumn("rule", F.explode(F.array(link_rule(F.col("url"), rules))))
+    judged = links.withColumn("rule", computed_once(link_rule(F.col("url"), rules)))
     return judged.withColumn("flagged", is_flagged(F.col("rule")))
 
 

@@ -27,14 +27,21 @@ def first_per_key(rows: DataFrame, key: str, order: str, count_as: str | None =
     return rows.groupBy(key).agg(*firsts, *counts)
 
 
-def top_per_key(rows: DataFrame, key: str, order: list[Column], limit: int, rank_as: str) -> DataFrame:
+def top_per_key(rows: DataFrame, key: str, order: list[Column], limit: int, rank_as: str, salts: int = 1) -> DataFrame:
     """Each key's first `limit` rows in the given order, numbered from 1.
 
     Spark applies a limit of up to 1,000 inside every input partition before the shuffle, so a hot
-    key sends on only `limit` rows per partition.
+    key sends on only `limit` rows per partition. For a higher limit, or when a few keys hold all
+    rows, give `salts`: each key is then first cut down in that many groups.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= limit)
+
+    def first_rows(frame: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return frame.withColumn(rank_as, rank).where(F.col(rank_as) <= limit)
+
+    if salts > 1:
+        rows = first_rows(rows, key, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    return first_rows(rows, key)
 
 
 def ordered(rows: DataFrame, *keys: str, descending: bool = False) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from course_audit.codes import ASSESSMENT_HANDLERS, ASSESSMENT_LINK, INSTRUCTOR, STUDENT, YES
-from course_audit.operators.joins import fan_out, having, lacking, lookup
+from course_audit.operators.joins import fan_out, lookup
 from course_audit.operators.ranking import ordered
 from course_audit.plans.content.tree import with_breadcrumbs
 from course_audit.plans.courses.catalog import term_courses
-from course_audit.plans.courses.people import course_members, reported_users, teaching_assignments
+from course_audit.plans.courses.people import course_members, has_reported_login, reported_users, teaching_assignments
 from course_audit.policy import DEFAULT_TERM
 from course_audit.sources.site import Site, Source, open_site
 from course_audit.workspace import materialize
@@ -125,13 +125,16 @@ def force_completion_blind_spots(spark: SparkSession, source: Source) -> DataFra
     The `reason` is `no_instructor`, or `initial` when no instructor's login starts with a-z.
     """
     site = open_site(spark, source)
-    taught = course_members(spark, site, INSTRUCTOR)
-    staffed = having(taught, site.users, "user_pk1").select("course_pk1", F.lit("initial").alias("reason")).distinct()
-    affected = forced_tests_by_course(site).join(term_courses(spark, site, None), "course_pk1")
-    missed = lacking(affected, having(taught, reported_users(spark, site), "user_pk1"), "course_pk1")
-    return missed.join(staffed, "course_pk1", "left").select(
-        "course_pk1",
-        "course_id",
-        F.coalesce("reason", F.lit("no_instructor")).alias("reason"),
-        F.col("forced_tests").alias("test_count"),
+    staff = (
+        lookup(course_members(spark, site, INSTRUCTOR), site.users, "user_pk1")
+        .groupBy("course_pk1")
+        .agg(F.bool_or(has_reported_login(site.policy.courses)).alias("addressed"))
+    )
+    reason = F.when(F.col("addressed").isNull(), "no_instructor").when(~F.col("addressed"), "initial")
+    return (
+        forced_tests_by_course(site)
+        .join(term_courses(spark, site, term=None), "course_pk1")
+        .join(staff, "course_pk1", "left")
+        .select("course_pk1", "course_id", reason.alias("reason"), F.col("forced_tests").alias("test_count"))
+        .dropna(subset="reason")
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from course_audit.codes import CONTENT_ROOT, STUDENT, YES
+from course_audit.codes import CONTENT_ROOT, YES
 from course_audit.functions.courses import ALL_TERMS, in_term
 from course_audit.functions.files import folder_under
 from course_audit.functions.text import matches_pattern
 from course_audit.operators.joins import fan_out, lookup
 from course_audit.operators.ranking import ordered
 from course_audit.plans.courses.catalog import course_terms
-from course_audit.plans.courses.people import course_members, teaching_assignments
+from course_audit.plans.courses.people import student_counts, teaching_assignments
 from course_audit.policy import DEFAULT_TERM
 from course_audit.sources.site import Source, open_site
 
@@ -76,8 +76,7 @@ def retired_service_exposure(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.lit("reserves").alias("service"), use_count)
     )
     uses = in_items.join(site.courses, "course_pk1").unionByName(lookup(site.courses, in_folders, "course_id"))
-    students = course_members(spark, site, STUDENT).groupBy("course_pk1").agg(F.count("*").alias("student_count"))
-    return uses.join(students, "course_pk1", "left").select(
+    return uses.join(student_counts(site), "course_pk1", "left").select(
         "course_pk1", "service", "course_id", "use_count", F.coalesce("student_count", F.lit(0)).alias("student_count")
     )
 

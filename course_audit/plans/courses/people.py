@@ -1,13 +1,14 @@
 """Who teaches and who takes each course."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from course_audit.codes import INSTRUCTOR, STUDENT
 from course_audit.functions.text import initial
 from course_audit.operators.joins import lookup
 from course_audit.operators.ranking import ordered
-from course_audit.sources.site import Source, open_site
+from course_audit.policy import CourseRules
+from course_audit.sources.site import Site, Source, open_site
 
 
 def course_members(spark: SparkSession, source: Source, role: str = STUDENT) -> DataFrame:
@@ -24,12 +25,22 @@ def teaching_assignments(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(taught, site.users, "user_pk1").select("course_pk1", "user_pk1", "course_id", "user_id", "email")
 
 
+def student_counts(site: Site) -> DataFrame:
+    """`course_pk1` and `student_count` of each course key that has students."""
+    return course_members(site.spark, site, STUDENT).groupBy("course_pk1").agg(F.count("*").alias("student_count"))
+
+
+def has_reported_login(rules: CourseRules) -> Column:
+    """Whether the force-completion report addresses a user; never null."""
+    if not rules.letter_initials_only:
+        return F.lit(True)
+    return F.col("user_id").isNotNull() & initial(F.col("user_id")).between("a", "z")
+
+
 def reported_users(spark: SparkSession, source: Source) -> DataFrame:
     """The users whom the force-completion report addresses: by default, those whose login starts with a-z."""
     site = open_site(spark, source)
-    if site.policy.courses.letter_initials_only:
-        return site.users.where(initial(F.col("user_id")).between("a", "z"))
-    return site.users
+    return site.users.where(has_reported_login(site.policy.courses))
 
 
 def user_directory(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from course_audit.functions.courses import in_term, subject_of
 from course_audit.functions.text import any_of, initial
-from course_audit.operators.joins import having, lookup
+from course_audit.operators.joins import having, lookup, prefilter
 from course_audit.operators.links import first_hardlinks, judged_links
 from course_audit.operators.ranking import first_per_key
 from course_audit.plans.content.attachments import REPORTED, html_deployments
@@ -16,6 +16,7 @@ from course_audit.plans.courses.catalog import term_courses
 from course_audit.plans.links.extraction import flagged_items, html_items
 from course_audit.policy import DEFAULT_TERM, CourseRules
 from course_audit.sources.site import Site, Source, open_site
+from course_audit.workspace import materialize
 
 # The report reads only bodies that contain this text, in lower case.
 ANCHOR_TEXT = "<a"
@@ -89,12 +90,9 @@ def hardlink_examples(spark: SparkSession, source: Source) -> DataFrame:
     The example is chosen on narrow rows, and only then is its body fetched.
     """
     site = open_site(spark, source)
-    bodies = site.items.where(F.col("body").isNotNull()).select("item_pk1", "title", "body")
-    return (
-        hardlink_findings(spark, site)
-        .join(bodies, "item_pk1")
-        .select("course_pk1", "item_pk1", "link_found", "title", "body")
-    )
+    examples = materialize(hardlink_findings(spark, site).select("course_pk1", "item_pk1", "link_found"))
+    bodies = prefilter(site.items.select("item_pk1", "title", "body"), examples, "item_pk1")
+    return examples.join(bodies, "item_pk1").select(*examples.columns, "title", "body")
 
 
 def hardlink_worklist(spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM) -> DataFrame:

@@ -91,7 +91,8 @@ def link_exemption_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def link_review_sample(spark: SparkSession, source: Source, per_rule: int = 50) -> DataFrame:
     """A sample of each rule's URLs to check by hand. Ranking by digest makes it fair and repeatable."""
-    sample = top_per_key(url_inventory(spark, source), "rule", [F.sha2("url", 256)], per_rule, rank_as="sample_rank")
+    urls = url_inventory(spark, source)
+    sample = top_per_key(urls, "rule", [F.sha2("url", 256)], per_rule, rank_as="sample_rank", salts=16)
     return sample.select("rule", "sample_rank", "url", "link_count", "example_item_pk1")
 
 

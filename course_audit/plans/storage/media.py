@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from course_audit.codes import CONTENT_ROOT
@@ -15,8 +15,9 @@ from course_audit.operators.joins import having, lacking, lookup
 from course_audit.plans.links.extraction import item_links
 from course_audit.plans.links.file_links import is_file_hardlink
 from course_audit.plans.storage.files import live_files, live_paths
-from course_audit.policy import DEFAULT_TERM, MEGABYTE
+from course_audit.policy import DEFAULT_TERM, MEGABYTE, Policy
 from course_audit.sources.site import Site, Source, open_site
+from course_audit.workspace import materialize
 
 
 def media_named_paths(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,14 +26,15 @@ def media_named_paths(spark: SparkSession, source: Source) -> DataFrame:
     return site.paths.where(has_extension(F.col("file_name"), site.policy.media.extensions))
 
 
+def _is_reported(policy: Policy, term: str | None = None) -> Column:
+    in_course_folder = in_term(F.col("full_path"), term, policy.courses, under=CONTENT_ROOT + "/")
+    return in_course_folder & is_too_large(F.col("file_name"), F.col("file_size"), policy.media)
+
+
 def oversized_paths(spark: SparkSession, source: Source, term: str | None = None) -> DataFrame:
     """The paths in course folders, of one term or all, whose live file breaks the site's size limits."""
     site = open_site(spark, source)
-    return (
-        live_paths(spark, site)
-        .where(in_term(F.col("full_path"), term, site.policy.courses, under=CONTENT_ROOT + "/"))
-        .where(is_too_large(F.col("file_name"), F.col("file_size"), site.policy.media))
-    )
+    return live_paths(spark, site).where(_is_reported(site.policy, term))
 
 
 def media_files(spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM) -> DataFrame:
@@ -90,9 +92,14 @@ def media_threshold_sweep(
 def unreferenced_media_files(spark: SparkSession, source: Source) -> DataFrame:
     """The files of the all-terms media report that no content links to or attaches, with their first path."""
     site = open_site(spark, source)
-    reported = oversized_paths(spark, site).groupBy("file_id", "file_size").agg(F.min("full_path").alias("full_path"))
     # A file may be used through any of its paths, also one that is not reported itself.
-    paths = having(site.paths, reported, "file_id")
+    lower_limit = min(site.policy.media.media_floor_mb, site.policy.media.mb_threshold)
+    paths = materialize(live_paths(spark, site).where(exceeds_mb(F.col("file_size"), lower_limit)))
+    reported = (
+        paths.where(_is_reported(site.policy))
+        .groupBy("file_id", "file_size")
+        .agg(F.min("full_path").alias("full_path"))
+    )
     used = _linked_files(site, paths).unionByName(_attached_files(site, paths))
     return lacking(reported, used, "file_id")
 

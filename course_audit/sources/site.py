@@ -103,6 +103,8 @@ Source = str | os.PathLike | TableStore | Site
 
 def open_site(spark: SparkSession, source: Source, policy: Policy | None = None) -> Site:
     """The site behind a snapshot folder or a table store. An open site stays as it is, but for `policy`."""
+    if not source:
+        raise SourceError("no source is given: name a snapshot folder or a database")
     if isinstance(source, Site):
         return source if policy is None else Site(spark, source.store, policy, source._opened)
     store = Snapshot(os.fspath(source)) if isinstance(source, str | os.PathLike) else source

@@ -27,6 +27,7 @@ class Snapshot:
 
     def read_stream(self, spark: SparkSession, table: str, files_per_batch: int) -> DataFrame:
         """The table's files, present and future, as a stream."""
-        reader = spark.readStream.schema(self.read(spark, table).schema).option("maxFilesPerTrigger", files_per_batch)
+        # By default a stream silently skips a file that is dated a week before the newest one.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # A file stream refuses the path of a single file, but accepts a glob that matches it.
-        return reader.parquet(self.path(f"{{{table}}}"))
+        return reader.schema(self.read(spark, table).schema).parquet(self.path(f"{{{table}}}"))

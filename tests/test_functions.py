@@ -80,6 +80,15 @@ def test_targets_of_links(spark):
     check(spark, urls.managed_file_id, {"rid-1_1/xid-007_1/xid-8_1": 7, f"xid-{'9' * 19}_1": None, "xid-1": None})
 
 
+def test_redirect_target(spark):
+    cases = {
+        "/redir.aspx?C=1&URL=http%3A%2F%2Fa.example%2FC++%C3%A9&x=1": "http://a.example/C++é",
+        "/redir.aspx?curl=x&url=": None,
+        "/redir.aspx?url=100%": None,
+    }
+    check(spark, urls.redirect_target, cases)
+
+
 def test_size_mb_rounds_like_python(spark):
     random = Random(0)
     halves = [n * 100_000 + 50_000 for n in [*range(3000), *random.sample(range(10**9), 3000)]]

@@ -43,9 +43,10 @@ def test_not_in_never_forces_a_broadcast(skewed, large_cluster):
 
 
 def test_prefilter_broadcasts_only_up_to_its_limit(spark):
-    left, right = keys(spark, 1, 2, 3), keys(spark, 1, 2)
-    assert bag(prefilter(left, right, "key", limit=2)) == bag([(1,), (2,)])
-    assert prefilter(left, right, "key", limit=1) is left
+    left, right = keys(spark, 1, 2, 3, 4, None), keys(spark, 1, 3)
+    assert bag(prefilter(left, right, "key", limit=2)) == bag([(1,), (3,)])
+    assert bag(prefilter(left, right, "key", limit=1)) == bag([(1,), (2,), (3,)])
+    assert rows(prefilter(left, keys(spark), "key")) == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -80,9 +81,9 @@ def test_first_per_key_takes_all_columns_from_one_row(spark):
     assert bag(first_per_key(values, "key", "pk1", count_as="rows")) == bag([(1, 5, None, 2), (2, 7, "c", 1)])
 
 
-@pytest.mark.parametrize("limit", [3, 1500])
-def test_top_per_key(skewed, limit):
-    top = top_per_key(skewed, "key", [F.asc("value")], limit, rank_as="place")
+@pytest.mark.parametrize(("limit", "salts"), [(3, 1), (3, 8), (1500, 8)])
+def test_top_per_key(skewed, limit, salts):
+    top = top_per_key(skewed, "key", [F.asc("value")], limit, rank_as="place", salts=salts)
     lowest = sorted(value for key, value in rows(skewed) if key == 0)[:limit]
     assert bag(top.where("key = 0")) == bag((0, value, n) for n, value in enumerate(lowest, start=1))
 

@@ -1,5 +1,7 @@
 """Each stream ends with the rows of its batch SQL, whatever the order of arrival and wherever it is stopped."""
 
+import os
+import time
 from random import Random
 
 import pytest
@@ -13,7 +15,7 @@ from course_audit.streaming.access import stream_course_last_access, stream_dail
 from course_audit.streaming.alerts import stream_force_completion_alerts, stream_large_file_alerts
 from course_audit.streaming.findings import stream_hardlink_findings
 from tests.messy_site import messy_tables
-from tests.support import bag, duckdb_over, site_of, write_snapshot, write_table
+from tests.support import bag, duckdb_over, physical_plan, site_of, write_snapshot, write_table
 
 STREAMS = {
     "stream_course_last_access": (stream_course_last_access, "course_users"),
@@ -33,7 +35,10 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     snapshot, folder = write_snapshot(tmp_path / "snapshot", **(tables | {table: first})), str(tmp_path / "job")
 
     def arrive(file_name, table_rows):
-        write_table(tmp_path / "snapshot" / f"{table}.parquet" / f"{file_name}.parquet", table, table_rows)
+        """Add a file that was written a year ago and is only now moved into place."""
+        file = tmp_path / "snapshot" / f"{table}.parquet" / f"{file_name}.parquet"
+        write_table(file, table, table_rows)
+        os.utime(file, (time.time() - 365 * 24 * 3600,) * 2)
 
     def crash_after_writing_the_second_batch(frame, target):
         write_version(frame, target)
@@ -55,3 +60,10 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, tmp_path, monkeypat
 def test_only_a_snapshot_can_be_streamed(spark):
     with pytest.raises(SourceError, match="snapshot"):
         stream_daily_access(spark, site_of(spark))
+
+
+def test_alert_batches_get_adaptive_execution(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(batch_tables, "write_version", lambda frame, _: plans.append(physical_plan(frame)))
+    stream_large_file_alerts(spark, data_dir / "sf0.001")
+    assert plans[0].startswith("AdaptiveSparkPlan")
