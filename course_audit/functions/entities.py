@@ -11,7 +11,7 @@ _OLD_NAMES = "|".join(name for name in html5 if not name.endswith(";"))
 # Cuts a value into possible references, other ampersands, and the text between them.
 _PIECE = rf"[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]++;|(?:{_OLD_NAMES})(?![a-zA-Z0-9=]))?"
 _NAMED = json.dumps({f"&{name}": text for name, text in html5.items()})
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 # Numbers 128 to 159 mean the Windows-1252 characters, where that code page has one.
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 

@@ -18,9 +18,11 @@ _GAP = rf"[{_SPACE}/]+"
 _ATTRIBUTE = rf"[^{_SPACE}/>][^{_SPACE}/>=]*{_VALUE}"
 _ATTRIBUTES = rf"(?:{_GAP}|{_ATTRIBUTE})*+"
 
-# What may follow a `<` that opens no link. The empty alternative is a `<` in plain text.
+# What may follow a `<` that opens no link: a plain end tag (the commonest case), a comment, a script
+# or style, any other tag, a declaration, or nothing, for a `<` in plain text.
 _OTHER_MARKUP = "|".join(
     [
+        r"/[a-z]+>",
         r"!--(?:-?>|.*?(?:--!?>|\z))",
         *(rf"{tag}{_NAME_END}{_ATTRIBUTES}.*?(?=</{tag}{_NAME_END}|\z)" for tag in ("script", "style")),
         rf"/?[a-z][^{_SPACE}/>]*{_ATTRIBUTES}",
@@ -28,35 +30,40 @@ _OTHER_MARKUP = "|".join(
         "",
     ]
 )
-_UP_TO_LINK = rf"(?:[^<]+|<(?!(?:a|img){_NAME_END})(?:{_OTHER_MARKUP}))*+"
+_UP_TO_LINK = rf"(?>[^<]*(?:<(?!(?:a|img){_NAME_END})(?:{_OTHER_MARKUP})[^<]*)*+)"
 
 # The empty groups 1 and 2 remember which tag was opened, and so which attribute holds its link.
 # Group 3 runs from the last such attribute to the end of the tag.
 _LINK_NAME = rf"(?:\1href|\2src)(?=[{_SPACE}/>=])"
-_FROM_LINK = rf"{_LINK_NAME}{_VALUE}(?:{_GAP}|(?!>|{_LINK_NAME}){_ATTRIBUTE})*+"
+_FROM_LINK = rf"{_LINK_NAME}{_VALUE}(?:{_GAP}|(?!{_LINK_NAME}){_ATTRIBUTE})*+"
 _NEXT_LINK = rf"(?is)\G{_UP_TO_LINK}<(?:a()|img())(?:{_GAP}|({_FROM_LINK})|{_ATTRIBUTE})*+>"
 
 # Splits group 3 into the name with its opening quote, the value, and the rest of the tag.
 _VALUE_PARTS = rf"""(?s)\A(\w+[{_SPACE}]*=[{_SPACE}]*["']?)((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}]*)(.*)"""
 
 
-def html_links(html: Column) -> Column:
-    """An array of `(tag, url)`: every anchor in document order, then every image."""
+def links_in(html: Column) -> Column:
+    """An array of links for `tag_of` and `url_of`: every anchor in document order, then every image."""
     anchors_first = F.transform(
         F.array(_link_attributes(html)),
         lambda found: F.concat(F.filter(found, _is_href), F.filter(found, _is_src)),
     )
-    return F.transform(
-        F.get(anchors_first, 0),
-        lambda attribute: F.struct(
-            F.when(_is_href(attribute), "a").otherwise("img").alias("tag"), _url(attribute).alias("url")
-        ),
-    )
+    return F.get(anchors_first, 0)
+
+
+def tag_of(link: Column) -> Column:
+    return F.when(_is_href(link), "a").otherwise("img")
+
+
+def url_of(link: Column) -> Column:
+    """The link's value without its quotes and with character references decoded; empty if it has none."""
+    value = F.regexp_extract(link, _VALUE_PARTS, 2)
+    return F.when(link.contains("&"), decode_entities(value)).otherwise(value)
 
 
 def urls_by_tag(html: Column) -> Column:
     """The URL of each anchor and image in document order; empty for a tag that has none."""
-    return F.transform(_link_attributes(html), _url)
+    return F.transform(_link_attributes(html), url_of)
 
 
 def replace_urls(html: Column, new_urls: Column) -> Column:
@@ -89,11 +96,6 @@ def _is_src(attribute: Column) -> Column:
     return F.substring(attribute, 1, 1).isin("s", "S")
 
 
-def _url(attribute: Column) -> Column:
-    value = F.regexp_extract(attribute, _VALUE_PARTS, 2)
-    return F.when(attribute.contains("&"), decode_entities(value)).otherwise(value)
-
-
 def _with_url(stretch: Column, url: Column) -> Column:
     """A stretch of text that ends with a link's tag, with `url` as that link's value; null without one."""
     text, attribute = stretch["text"], stretch["attribute"]

@@ -33,6 +33,8 @@ def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
             F.bool_and(in_window).alias("label"),
         )
     )
+    # A creation date may be missing or too late, but a course is at least as old as its latest access.
+    age_days = F.datediff(today, F.least("date_created", "last_access").cast("date"))
     sizes = site.items.groupBy("course_pk1").agg(F.count("*").alias("items"))
     return (
         non_credit_courses(site.spark, site)
@@ -49,7 +51,7 @@ def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
             F.upper(F.regexp_extract("course_id", r"\A[A-Za-z]*", 0)).alias("family"),
             kind_of(F.col("course_id"), site.policy.courses).alias("kind"),
             F.log1p("idle_days").alias("log_idle_days"),
-            F.log1p(F.greatest(F.datediff(today, F.col("date_created").cast("date")), "idle_days")).alias("log_age_days"),
+            F.log1p(age_days).alias("log_age_days"),
             F.log1p("visitors").alias("log_visitors"),
             F.log1p(F.coalesce("items", F.lit(0))).alias("log_items"),
             (F.col("instructors") > 0).cast("int").alias("instructor_came"),

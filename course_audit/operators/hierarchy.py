@@ -45,7 +45,11 @@ def climb(forest: DataFrame) -> DataFrame:
 def ancestors(forest: DataFrame) -> DataFrame:
     """Pair each `node` of a forest with itself and, once, with each `ancestor` and its `distance`."""
     complete = F.col("next").isNull() | F.array_contains("trail", F.col("next"))
-    walks = _walk(forest.withColumn("label", F.col("node")), complete, lambda some, _: not some.where(~complete).isEmpty())
+
+    def some_are_incomplete(walks: DataFrame, _: int) -> bool:
+        return not walks.where(~complete).isEmpty()
+
+    walks = _walk(forest.withColumn("label", F.col("node")), complete, some_are_incomplete)
     upwards = F.posexplode(F.array_distinct(F.reverse("trail"))).alias("distance", "ancestor")
     return walks.select("node", upwards).select("node", "ancestor", "distance")
 

@@ -7,7 +7,7 @@ expression into later filters, so each document is read exactly once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from course_audit.functions.html import html_links
+from course_audit.functions.html import links_in, tag_of, url_of
 from course_audit.functions.urls import is_flagged, link_rule, normalize_url
 from course_audit.operators.frames import computed_once
 from course_audit.policy import LinkRules
@@ -15,14 +15,14 @@ from course_audit.policy import LinkRules
 
 def raw_links(documents: DataFrame, html: str = "body") -> DataFrame:
     """One row per link, with `pos`, `tag` and the `url` as written. Anchors come before images."""
-    links = documents.select("*", F.posexplode(html_links(F.col(html))).alias("pos", "link"))
-    return links.select("*", "link.*").drop(html, "link")
+    links = documents.select("*", F.posexplode(links_in(F.col(html))).alias("pos", "link"))
+    return links.withColumns({"tag": tag_of(F.col("link")), "url": url_of(F.col("link"))}).drop(html, "link")
 
 
 def judged_links(documents: DataFrame, rules: LinkRules, html: str = "body") -> DataFrame:
     """One row per link that is not blank, with `pos`, the normalised `url`, its `rule` and `flagged`."""
-    links = documents.select("*", F.posexplode(_normalized_urls(F.col(html), rules)).alias("pos", "url"))
-    return with_rule(links.drop(html).where(F.col("url") != ""), rules)
+    links = raw_links(documents, html).withColumn("url", computed_once(normalize_url(F.col("url"), rules)))
+    return with_rule(links.drop("tag").where(F.col("url") != ""), rules)
 
 
 def with_rule(links: DataFrame, rules: LinkRules) -> DataFrame:
@@ -42,7 +42,7 @@ def first_hardlinks(documents: DataFrame, rules: LinkRules, html: str = "body",
 
 def link_counts(documents: DataFrame, rules: LinkRules, html: str = "body") -> DataFrame:
     """Every document with its `link_count`, `flagged_count` and `first_hardlink`. Blank links don't count."""
-    urls = F.array_remove(_normalized_urls(F.coalesce(F.col(html), F.lit("")), rules), "")
+    urls = _normalized_urls(F.coalesce(F.col(html), F.lit("")), rules)
     judged = F.transform(
         F.array(urls), lambda found: F.struct(F.size(found).alias("links"), _flagged(found, rules).alias("hardlinks"))
     )
@@ -61,11 +61,12 @@ def link_counts(documents: DataFrame, rules: LinkRules, html: str = "body") -> D
 
 def hardlinks_in(html: Column, rules: LinkRules) -> Column:
     """The normalised URLs of a document's hard links, as an array."""
-    return _flagged(F.array_remove(_normalized_urls(html, rules), ""), rules)
+    return _flagged(_normalized_urls(html, rules), rules)
 
 
 def _normalized_urls(html: Column, rules: LinkRules) -> Column:
-    return F.transform(html_links(html), lambda link: normalize_url(link["url"], rules))
+    """A document's URLs that are not blank, anchors first."""
+    return F.array_remove(F.transform(links_in(html), lambda link: normalize_url(url_of(link), rules)), "")
 
 
 def _flagged(urls: Column, rules: LinkRules) -> Column:

@@ -107,7 +107,9 @@ def force_completion_alerts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def force_completion_student_exposure(spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM) -> DataFrame:
+def force_completion_student_exposure(
+    spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM
+) -> DataFrame:
     """For each student of the term, the number of deployed forced tests and of courses that have one."""
     site = open_site(spark, source)
     affected = forced_tests_by_course(site).join(term_courses(spark, site, term), "course_pk1", "left_semi")

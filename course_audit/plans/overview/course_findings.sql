@@ -6,7 +6,9 @@ FROM (
     (SELECT count(DISTINCT test_pk1) FROM placements WHERE course_pk1 = course.course_pk1 AND forced) AS forced_tests,
     (SELECT count(*) FROM flagged_items WHERE course_pk1 = course.course_pk1) AS hardlink_items,
     (
-      SELECT count(DISTINCT file_pk1) FROM deployed_html_files WHERE course_pk1 = course.course_pk1 AND kind = 'reported'
+      SELECT count(DISTINCT file_pk1)
+      FROM deployed_html_files
+      WHERE course_pk1 = course.course_pk1 AND kind = 'reported'
     ) AS html_files,
     (
       SELECT count(DISTINCT full_path)

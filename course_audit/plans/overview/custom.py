@@ -29,7 +29,9 @@ GROUP BY role
 AWKWARD_NAME_PARTS = ("'s notes", "100%", "' OR '1'='1")
 
 
-def run_query(spark: SparkSession, source: Source, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, source: Source, query: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
     """The result of a query that names source tables and `:parameters`.
 
     Values are bound by Spark and can never change the query; a parameter without a value is an

@@ -69,7 +69,9 @@ def foreign_key_values(site: Site) -> DataFrame:
         for key in FOREIGN_KEYS
     )
     existing = union_all(
-        site.table(target).select(F.lit(target), LMS_TABLES[target].names[0], F.lit(True)).toDF("target", "key", "found")
+        site.table(target)
+        .select(F.lit(target), LMS_TABLES[target].names[0], F.lit(True))
+        .toDF("target", "key", "found")
         for target in sorted({key.target for key in FOREIGN_KEYS})
     )
     state = F.when(F.col("key").isNull(), "null").when(F.col("found").isNull(), "dangling").otherwise("sound")

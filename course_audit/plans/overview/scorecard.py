@@ -110,7 +110,7 @@ def term_audit_trend(spark: SparkSession, source: Source) -> DataFrame:
 def unit_audit_rollup(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = STALE_AFTER_DAYS
 ) -> DataFrame:
-    """Every unit's totals of findings, and whether it has an enrolment manager. A course counts in each of its units."""
+    """Every unit's totals of findings, and whether it has an enrolment manager. A course counts in all its units."""
     site = open_site(spark, source)
     totals = (
         lookup(unit_memberships(site), course_findings(spark, site, as_of, days), "course_pk1", "left")

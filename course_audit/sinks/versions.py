@@ -30,7 +30,8 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 
 def current_versions(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
     """For each subfolder `<name>=<value>` that has a complete version: the value, and that version's path."""
-    found = {value: current_version(spark, f"{folder}/{name}={value}") for value in partition_values(spark, folder, name)}
+    values = partition_values(spark, folder, name)
+    found = {value: current_version(spark, f"{folder}/{name}={value}") for value in values}
     return {value: path for value, path in found.items() if path}
 
 

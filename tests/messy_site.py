@@ -7,34 +7,64 @@ occur many times within a few hundred rows.
 from datetime import datetime
 from random import Random
 
-from tests.support import TEST_HANDLER
+from tests.support import TEST_HANDLER, path
 
 COURSE_IDS = [
     *(f"{term}-UNI00-{subject}-{n}" for term in (1137, 1147, 1157, 1161) for subject in ("BIO", "ART") for n in (1, 2)),
-    *("1157-UNI00-BIO-3.UNI-SIS", "1157-UNI00-MAT-1.ZERO-CREDIT", "1157-UNI00-bio-1", "1157-UNI00-", "1157-UNI00-9X-1"),
-    *("1152-UNI00-BIO-1", "1157-uni00-BIO-1", "MASTER-1.CONTENT", "ORG 1", "org 1", "ORG-É.ZERO-CREDIT", "SANDBOX-1 "),
+    "1157-UNI00-BIO-3.UNI-SIS",
+    "1157-UNI00-MAT-1.ZERO-CREDIT",
+    "1157-UNI00-bio-1",
+    "1157-UNI00-",
+    "1157-UNI00-9X-1",
+    "1152-UNI00-BIO-1",
+    "1157-uni00-BIO-1",
+    "MASTER-1.CONTENT",
+    "ORG 1",
+    "org 1",
+    "ORG-É.ZERO-CREDIT",
+    "SANDBOX-1 ",
 ]
 TIMES = [
     None,
-    *(datetime(2013, 5, 1), datetime(2014, 9, 1), datetime(2014, 9, 1, 12), datetime(2015, 3, 2)),
-    *(datetime(2015, 3, 2, 0, 0, 0, 1), datetime(2015, 9, 1), datetime(2016, 3, 2)),
+    datetime(2013, 5, 1),
+    datetime(2014, 9, 1),
+    datetime(2014, 9, 1, 12),
+    datetime(2015, 3, 2),
+    datetime(2015, 3, 2, 0, 0, 0, 1),
+    datetime(2015, 9, 1),
+    datetime(2016, 3, 2),
 ]
-TITLES = [None, "", "Quiz", "N/A", "a > b", "a><b", " é, \"x\"\n", "VISTA_ORGANIZER_PAGES.label", "\\"]
+LOGINS = [None, "", "abc", "abc", "zed", "Abc", "éa", " a"]
+TITLES = [None, "", "Quiz", "N/A", "a > b", "a><b", ' é, "x"\n', "VISTA_ORGANIZER_PAGES.label", "\\"]
 HANDLERS = [
     None,
     *[TEST_HANDLER, "resource/x-bb-file"] * 3,
-    *("resource/x-bb-asmt--link", "resource/x-bb-asmt-link", "resource/x-bbgs-nbc-contentintegration"),
-]
-FILE_NAMES = [
-    *("a.mp3", "A.MP3", ".mp3", "a.mp3\n", "a b.mp4", "it's notes.pdf", "100%.pdf", "index.html", "old.htm"),
-    *("DVD12_a.html", "DVD12_a.html\n", "unit12_a.html", "T1_a.html", "T12_\r.html"),
+    "resource/x-bb-asmt--link",
+    "resource/x-bb-asmt-link",
+    "resource/x-bbgs-nbc-contentintegration",
 ]
+FILE_NAMES = ["a.mp3", "A.MP3", ".mp3", "a.mp3\n", "a b.mp4", "it's notes.pdf", "100%.pdf", "index.html", "old.htm"]
+FILE_NAMES += ["DVD12_a.html", "DVD12_a.html\n", "unit12_a.html", "T1_a.html", "T12_\r.html"]
 URLS = [
-    *("", " %20", "about:blank", "#top", "notes.PDF", "%20my notes.pdf ", "/webapps/login", "/webct/a"),
-    *("/bbcswebdav/institution/a.png", "https://unilms.example.edu/bbcswebdav/institution/a.png"),
-    *("/webapps/login/?next=/webapps/portal", "https://mail.example.edu/owa/redir.aspx?C=1&amp;URL=http%3A%2F%2Fa.example"),
-    *("HTTP://u:p@Host.example:80/courses", "https://host.example?a=@b", "http:///", "/images/ci/a.gif"),
-    *("https://media.example.edu/~video/mediaPlayer?c=1", "/bbcswebdav/xid-_1", "/bbcswebdav/courses/?x"),
+    "",
+    " %20",
+    "about:blank",
+    "#top",
+    "notes.PDF",
+    "%20my notes.pdf\u00a0",
+    "/webapps/login",
+    "/webct/a",
+    "/bbcswebdav/institution/a.png",
+    "https://unilms.example.edu/bbcswebdav/institution/a.png",
+    "/webapps/login/?next=/webapps/portal",
+    "https://mail.example.edu/owa/redir.aspx?C=1&amp;URL=http%3A%2F%2Fa.example",
+    "HTTP://u:p@Host.example:80/courses",
+    "https://host.example?a=@b",
+    "http:///",
+    "/images/ci/a.gif",
+    "https://media.example.edu/~video/mediaPlayer?c=1",
+    "/bbcswebdav/xid-_1",
+    "/bbcswebdav/courses/?x",
 ]
 MANAGER = "ENROLLMENT-MANAGER"
 SIZES = [None, 0, 1000, 1_000_000, 1_000_001, 1_050_000, 1_150_000, 50_000_000, 50_000_001, 6_000_000_000]
@@ -54,11 +84,8 @@ def messy_tables(seed: int, null_course_ids: bool = False) -> dict[str, list[tup
     ids = COURSE_IDS + random.sample(COURSE_IDS, 10) + [None if null_course_ids else ""] * 2
     paths = with_repeats(_paths(random))
     return {
-        "course_main": [(pk1, course_id, pick(TITLES), pick(TIMES[:2] + TIMES[1:3])) for pk1, course_id in enumerate(ids)],
-        "lms_users": [
-            (pk1, pick([None, "", "abc", "abc", "zed", "Abc", "éa", " a"]), "Al", pick(TITLES), pick([None, "a@x", "A@x"]))
-            for pk1 in range(20)
-        ],
+        "course_main": [(pk1, name, pick(TITLES), pick(TIMES[:2] + TIMES[1:3])) for pk1, name in enumerate(ids)],
+        "lms_users": [(pk1, pick(LOGINS), "Al", pick(TITLES), pick([None, "a@x", "A@x"])) for pk1 in range(20)],
         "course_users": with_repeats(
             [(key(40), key(20), pick([*"PPPSSSp", "P ", None]), pick(TIMES[:5] * 6 + TIMES)) for _ in range(220)]
         ),
@@ -83,7 +110,7 @@ def messy_tables(seed: int, null_course_ids: bool = False) -> dict[str, list[tup
 
 def _paths(random: Random) -> list[tuple]:
     """A file tree, and then rows that give entries further parents, stale paths or nulls."""
-    entries = [(0, None, "courses", "/courses"), (1, None, "internal", "/internal"), (2, 1, "courses", "/internal/courses")]
+    entries = [path(0, "/courses"), path(1, "/internal"), path(2, "/internal/courses", parent=1)]
 
     def add(parent, name):
         entries.append((len(entries), parent[0], name, f"{parent[3]}/{name}"))

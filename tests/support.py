@@ -124,7 +124,8 @@ def parsed_links(text: str) -> list[tuple[str, str]]:
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
     """What a column function gives for each of the values."""
-    return [row[0] for row in small_table(spark, zip(values), f"value {kind}").select(function(F.col("value"))).collect()]
+    table = small_table(spark, zip(values), f"value {kind}")
+    return [row[0] for row in table.select(function(F.col("value"))).collect()]
 
 
 def physical_plan(frame: DataFrame) -> str:

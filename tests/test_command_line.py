@@ -49,7 +49,9 @@ def test_the_password_comes_from_the_environment_and_is_never_shown(tmp_path, mo
 
 def test_a_report_is_written_under_its_run_name(spark, tmp_path, capsys):
     snapshot = write_snapshot(
-        tmp_path / "snapshot", xyf_urls=[path(1, "/courses/1161-UNI00-ART/é.ogg")], xyf_files=[(1, 1_250_000, "audio/ogg")]
+        tmp_path / "snapshot",
+        xyf_urls=[path(1, "/courses/1161-UNI00-ART/é.ogg")],
+        xyf_files=[(1, 1_250_000, "audio/ogg")],
     )
     text = f'snapshot = "{snapshot}"\nreport_folder = "{tmp_path}/reports"\n[media]\nextensions = ["ogg"]'
     options = ["--settings", settings_file(tmp_path, text), "--term", "1161", "--run-at", "2016-05-04T03:02:01"]

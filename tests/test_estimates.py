@@ -1,7 +1,6 @@
 """Estimates against exact figures, and predictions against outcomes that they were not shown."""
 
 from collections import Counter, defaultdict
-from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -96,7 +95,7 @@ def test_abandonment_scores_exactly_the_non_credit_courses_in_use(spark):
     site = site_of(
         spark,
         course_main=[course(pk1, course_id, created=None) for pk1, course_id in enumerate(accesses)],
-        course_users=[(pk1, n, "S", time) for pk1, times in enumerate(accesses.values()) for n, time in enumerate(times)],
+        course_users=[(pk1, 1, "S", time) for pk1, times in enumerate(accesses.values()) for time in times],
     )
     risks = dict(rows(abandonment.predict_course_abandonment(spark, site).select("course_id", "risk")))
     assert risks.keys() == {"SANDBOX-new", "ORG-new", *(f"ORG-{n}" for n in range(20))}
@@ -106,7 +105,8 @@ def test_abandonment_scores_exactly_the_non_credit_courses_in_use(spark):
 def test_hidden_media_types_are_recovered(spark, site, exact):
     hidden = {file_id: kind for file_id, _, kind in exact("live_files") if file_id % 10 == 0}
     files = site.table("xyf_files").withColumn("mime_type", F.when(F.col("file_id") % 10 != 0, F.col("mime_type")))
-    predictions = [row for row in rows(predict_missing_mime_type(spark, site.with_table("xyf_files", files))) if row[0] in hidden]
+    predicted = predict_missing_mime_type(spark, site.with_table("xyf_files", files))
+    predictions = [row for row in rows(predicted) if row[0] in hidden]
     accuracy = np.mean([kind == hidden[file_id] for file_id, _, kind, _ in predictions])
     assert len(predictions) > 0.9 * len(hidden) and accuracy > 0.9
     assert np.mean([confidence for *_, confidence in predictions]) == pytest.approx(accuracy, abs=0.03)
@@ -128,7 +128,8 @@ def test_media_types_fall_back_from_extension_to_size(spark):
         xyf_urls=[path(n, f"/{name}", parent=len(entries) - 1) for n, (name, _, _) in enumerate(entries)],
         xyf_files=[(n, size, kind) for n, (_, size, kind) in enumerate(entries)],
     )
-    assert bag(predict_missing_mime_type(spark, site).select("file_id", "predicted_type")) == bag(enumerate(untyped.values()))
+    predicted = predict_missing_mime_type(spark, site)
+    assert bag(predicted.select("file_id", "predicted_type")) == bag(enumerate(untyped.values()))
 
     untrained = site_of(spark, xyf_urls=[path(1, "/a.PDF")], xyf_files=[(1, 1, None)])
     assert rows(predict_missing_mime_type(spark, untrained)) == [(1, "pdf", None, None)]
@@ -151,11 +152,12 @@ def test_suggested_rules_pass_exactly_the_families_they_were_made_for(spark):
     assert bag(families.select("family", "proposal", "value")) == bag(advice.values())
     assert set(rows(families.select("link_count", "url_count", "course_count"))) == {(3, 3, 3)}
 
-    rules = LinkRules()
-    for _, proposal, value in advice.values():
-        if proposal in ("add_exemption", "add_safe_prefix", "add_safe_substring"):
-            setting = {"add_exemption": "exemptions", "add_safe_prefix": "safe_prefixes"}.get(proposal, "safe_substrings")
-            rules = replace(rules, **{setting: (*getattr(rules, setting), value)})
+    added, defaults = dict(rows(families.select("proposal", "value"))), LinkRules()
+    rules = LinkRules(
+        exemptions=(*defaults.exemptions, added["add_exemption"]),
+        safe_prefixes=(*defaults.safe_prefixes, added["add_safe_prefix"]),
+        safe_substrings=(*defaults.safe_substrings, added["add_safe_substring"]),
+    )
     passed = classify_links(spark, site_of(spark, Policy(links=rules), course_contents=items[:1])).where("NOT flagged")
     assert bag(passed.select("pos")) == bag([(1,), (3,), (4,)])
 

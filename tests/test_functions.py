@@ -123,7 +123,8 @@ def test_malformed_terms_are_refused(term):
 
 def test_parts_of_a_course_id(spark):
     def parts(course_id):
-        return F.struct(*(part(course_id, CourseRules()) for part in (courses.term_of, courses.subject_of, courses.kind_of)))
+        functions = (courses.term_of, courses.subject_of, courses.kind_of)
+        return F.struct(*(function(course_id, CourseRules()) for function in functions))
 
     cases = {
         "1157-UNI00-BIO-1.UNI-SIS": ("1157", "BIO", "credit"),

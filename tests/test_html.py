@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from course_audit.functions.entities import decode_entities
-from course_audit.functions.html import html_links, replace_urls, urls_by_tag
+from course_audit.functions.html import links_in, replace_urls, tag_of, url_of, urls_by_tag
 from course_audit.operators.frames import small_table
 from course_audit.plans.links.extraction import extract_links
 from tests.support import bag, evaluate, parsed_links
@@ -40,13 +40,17 @@ CASES = {
 
 
 def found_links(spark, texts):
-    return [[tuple(link) for link in links] for links in evaluate(spark, html_links, texts)]
+    def tags_and_urls(text):
+        return F.transform(links_in(text), lambda link: F.struct(tag_of(link), url_of(link)))
+
+    return [[tuple(link) for link in links] for links in evaluate(spark, tags_and_urls, texts)]
 
 
 def random_document(random):
     def attribute():
         name = random.choice(["href", "HREF", "src", "Src", "title", "data-href"])
-        value = "".join(random.choices(["a", "É", "📚", "/", "=", "&amp;", "&#65;", "%20", "href"], k=random.randint(1, 4)))
+        pieces = ["a", "É", "📚", "/", "=", "&amp;", "&#65;", "%20", "href"]
+        value = "".join(random.choices(pieces, k=random.randint(1, 4)))
         padding = random.choice(["", " ", ">", "\n", "<a href=x>"])
         written = random.choice([f'"{value}{padding}\'"', f"'{padding}{value}'", "v" + value, '""'])
         return name + random.choice(["", f"={written}", f"={written}", f" =\t{written}"])
@@ -92,7 +96,7 @@ def test_huge_and_hostile_texts_are_read_to_their_end(spark):
         last + "<!--" * times,
         last + "<script>" * times,
     ]
-    assert evaluate(spark, lambda text: html_links(text)[0]["url"], texts) == ["last"] * len(texts)
+    assert [links[0] for links in found_links(spark, texts)] == [("a", "last")] * len(texts)
 
 
 def test_every_named_character_is_decoded(spark):

@@ -15,7 +15,20 @@ from course_audit.policy import DEFAULT_RUN_AT, CourseRules, MediaRules
 from course_audit.settings import Settings
 from course_audit.sources.schemas import SourceError
 from course_audit.statements import statement
-from tests.support import CREATED, TEST_HANDLER, anchor, bag, course, csv_files, duckdb_over, item, path, rows, site_of, user
+from tests.support import (
+    CREATED,
+    TEST_HANDLER,
+    anchor,
+    bag,
+    course,
+    csv_files,
+    duckdb_over,
+    item,
+    path,
+    rows,
+    site_of,
+    user,
+)
 
 CUTOFF = datetime(2015, 3, 2)
 STAMP = "2016-03-01_060000"

@@ -47,7 +47,7 @@ def test_a_report_never_replaces_an_existing_folder(spark, tmp_path):
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     folder = str(tmp_path)
     publish(pairs(spark, (1, "old")), folder)
-    failing = spark.range(8).select(F.col("id").alias("key"), F.when(F.col("id") == 7, F.raise_error("stop")).otherwise("x"))
+    failing = spark.range(8).select("id", F.when(F.col("id") == 7, F.raise_error("stop")).otherwise("x"))
     with pytest.raises(Exception, match="stop"):
         publish(failing.toDF("key", "value"), folder)
     assert rows(read_published(spark, folder)) == [(1, "old")]

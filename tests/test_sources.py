@@ -23,8 +23,8 @@ def read_courses(spark, folder, columns):
 
 
 def test_compatible_types_are_converted_and_other_columns_ignored(spark, tmp_path):
-    stored = {"extra": [0], "PK1": [Decimal(1)], "course_id": ["A"], "course_name": ["Art"], "dtcreated": [date(2015, 1, 2)]}
-    courses = read_courses(spark, tmp_path, stored)
+    stored = {"PK1": [Decimal(1)], "course_id": ["A"], "course_name": ["Art"], "dtcreated": [date(2015, 1, 2)]}
+    courses = read_courses(spark, tmp_path, {"extra": [0]} | stored)
     assert courses.schema == LMS_TABLES["course_main"]
     assert rows(courses) == [(1, "A", "Art", datetime(2015, 1, 2))]
 
