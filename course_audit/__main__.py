@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from itertools import groupby
 from typing import Any
@@ -52,8 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--greedy", action="store_true", help="hardlinks: also list courses that deploy an HTML file")
     report.set_defaults(command=_report)
 
-    run = commands.add_parser("run", parents=[site, scope], help="run any audit or job and write its result")
-    run.add_argument("name", help="a name that the list command shows")
+    run = commands.add_parser("run", parents=[site, scope], help="run any audits or jobs and write their results")
+    run.add_argument("names", nargs="+", metavar="name", help="as the list command shows it; several share their work")
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="may be repeated")
     run.add_argument("--format", choices=["csv", "parquet"], default="csv")
     run.set_defaults(command=_run)
@@ -73,34 +73,51 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    settings, audit = load_settings(options.settings), audits().get(options.name)
-    if audit is None:
-        raise ValueError(f"unknown audit {options.name!r}; the list command shows all")
-    parameters = _parameters(audit, options)
+    settings, known = load_settings(options.settings), audits()
+    if unknown := [name for name in options.names if name not in known]:
+        raise ValueError(f"unknown audit {', '.join(unknown)}; the list command shows all")
+    chosen = {name: known[name] for name in options.names}
+
+    given = dict(setting.partition("=")[::2] for setting in options.set)
+    if options.term is not None:
+        given["term"] = options.term
+    accepted = sorted({name for audit in chosen.values() for name in _parameters(audit)})
+    if unused := sorted(given.keys() - accepted):
+        raise ValueError(f"no parameter {', '.join(unused)}; choose from: {', '.join(accepted) or 'none'}")
+    arguments = {name: _arguments(audit, given, options.run_at) for name, audit in chosen.items()}
+
     spark = build_session()
-    rows = audit(spark, open_site(spark, settings.source, settings.policy), **parameters)
-    name = "-".join(filter(None, [options.name, options.term, run_stamp(options.run_at)]))
-    folder = f"{settings.report_folder}/{name}"
-    if options.format == "csv":
-        write_report(rows, folder, {column: column for column in rows.columns})
-    else:
-        rows.write.parquet(folder)
-    print(folder)
-
-
-def _parameters(audit: Callable, options: argparse.Namespace) -> dict[str, Any]:
-    """The audit's arguments: the term and time of this run, and each `--set`, read as text or as a TOML value."""
-    accepted = dict(list(inspect.signature(audit).parameters.items())[2:])
-    if options.term and "term" not in accepted:
-        raise ValueError(f"{options.name} takes no term")
-    of_this_run = {"term": options.term, "run_at": options.run_at, "as_of": options.run_at.date()}
-    values = {name: value for name, value in of_this_run.items() if name in accepted}
-    for name, _, text in (setting.partition("=") for setting in options.set):
-        if name not in accepted:
-            raise ValueError(f"{options.name} has no parameter {name!r}; it takes: {', '.join(accepted) or 'none'}")
-        is_text = accepted[name].annotation in (str, str | None)
-        values[name] = text if is_text else tomllib.loads(f"value = {text}")["value"]
-    return values
+    site = open_site(spark, settings.source, settings.policy)
+    site = site.for_many_audits() if len(chosen) > 1 else site
+    for name, audit in chosen.items():
+        rows = audit(spark, site, **arguments[name])
+        parts = [name, arguments[name].get("term"), run_stamp(options.run_at)]
+        folder = f"{settings.report_folder}/{'-'.join(filter(None, parts))}"
+        if options.format == "csv":
+            write_report(rows, folder, {column: column for column in rows.columns})
+        else:
+            rows.write.parquet(folder)
+        print(folder)
+
+
+def _parameters(audit: Callable) -> dict[str, inspect.Parameter]:
+    """The audit's own parameters, which follow `spark` and `source`."""
+    return dict(list(inspect.signature(audit).parameters.items())[2:])
+
+
+def _arguments(audit: Callable, given: Mapping[str, str], run_at: datetime) -> dict[str, Any]:
+    """The given values that the audit takes, read as text or as TOML; else all terms and the time of this run."""
+    of_this_run = {"term": None, "run_at": run_at, "as_of": run_at.date()}
+    arguments = {}
+    for name, parameter in _parameters(audit).items():
+        if name in given:
+            is_text = parameter.annotation in (str, str | None)
+            arguments[name] = given[name] if is_text else tomllib.loads(f"value = {given[name]}")["value"]
+        elif name in of_this_run:
+            arguments[name] = of_this_run[name]
+    if "term" in arguments and arguments["term"] is None and _parameters(audit)["term"].annotation is str:
+        raise ValueError(f"{audit.__name__} needs a term")
+    return arguments
 
 
 def _extract(options: argparse.Namespace) -> None:

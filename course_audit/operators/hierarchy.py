@@ -90,17 +90,17 @@ def _jump(walks: DataFrame, known: DataFrame, labelled: bool) -> DataFrame:
     )
 
 
-def locate(rows: DataFrame, forest: DataFrame) -> DataFrame:
-    """Add `root`, `depth` and the `trail` of its ancestors' labels to each row that names a node of the forest.
+def locate(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """Add `root`, `depth` and the `trail` of its ancestors' labels to each row that has a `node` and its `parent`.
 
-    `rows` has `node` and `parent`, and `forest` also has `label`. The three new columns are null
-    on or below a cycle.
+    `folders` is what `climb` gives for the labelled folders of the forest. The three new columns
+    are null on or below a cycle.
     """
-    folders = climb(folders_of(forest)).select(
+    places = folders.select(
         F.col("node").alias("parent"), F.struct("root", (F.col("depth") + 1).alias("depth"), "trail").alias("place")
     )
     at_top = F.struct(F.col("node").alias("root"), F.lit(0).alias("depth"), F.array().alias("trail"))
-    located = lookup(rows, folders, "parent", "left").withColumn("place", F.coalesce("place", at_top))
+    located = lookup(rows, places, "parent", "left").withColumn("place", F.coalesce("place", at_top))
     return located.select(*rows.columns, "place.*")
 
 

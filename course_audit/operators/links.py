@@ -1,7 +1,7 @@
-"""Turn HTML documents into their links. Nothing here shuffles, and the HTML column is dropped.
+"""Turn HTML documents into their links, and judge those. Nothing here shuffles.
 
-Links are computed inside a generator (`explode`). That keeps the optimizer from copying the
-expression into later filters, so each document is read exactly once.
+`with_links` reduces each document to an array `links`. The other operators take that column in
+and leave it out of their result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +13,20 @@ from course_audit.operators.frames import computed_once
 from course_audit.policy import LinkRules
 
 
-def raw_links(documents: DataFrame, html: str = "body") -> DataFrame:
-    """One row per link, with `pos`, `tag` and the `url` as written. Anchors come before images."""
-    links = documents.select("*", F.posexplode(links_in(F.col(html))).alias("pos", "link"))
-    return links.withColumns({"tag": tag_of(F.col("link")), "url": url_of(F.col("link"))}).drop(html, "link")
+def with_links(documents: DataFrame, html: str = "body") -> DataFrame:
+    """Add the `links` of each document, anchors before images. A null document has none."""
+    return documents.withColumn("links", computed_once(links_in(F.coalesce(F.col(html), F.lit("")))))
 
 
-def judged_links(documents: DataFrame, rules: LinkRules, html: str = "body") -> DataFrame:
+def raw_links(documents: DataFrame) -> DataFrame:
+    """One row per link, with `pos`, `tag` and the `url` as written."""
+    links = documents.select("*", F.posexplode("links").alias("pos", "link"))
+    return links.withColumns({"tag": tag_of(F.col("link")), "url": url_of(F.col("link"))}).drop("links", "link")
+
+
+def judged_links(documents: DataFrame, rules: LinkRules) -> DataFrame:
     """One row per link that is not blank, with `pos`, the normalised `url`, its `rule` and `flagged`."""
-    links = raw_links(documents, html).withColumn("url", computed_once(normalize_url(F.col("url"), rules)))
+    links = raw_links(documents).withColumn("url", computed_once(normalize_url(F.col("url"), rules)))
     return with_rule(links.drop("tag").where(F.col("url") != ""), rules)
 
 
@@ -31,42 +36,38 @@ def with_rule(links: DataFrame, rules: LinkRules) -> DataFrame:
     return judged.withColumn("flagged", is_flagged(F.col("rule")))
 
 
-def first_hardlinks(documents: DataFrame, rules: LinkRules, html: str = "body", keep_clean: bool = False) -> DataFrame:
+def first_hardlinks(documents: DataFrame, rules: LinkRules, keep_clean: bool = False) -> DataFrame:
     """The documents that hold a hard link, with the first one as `hardlink`.
 
     With `keep_clean` the other documents stay, with a null `hardlink`.
     """
-    first = F.slice(hardlinks_in(F.col(html), rules), 1, 1)
-    return documents.withColumn("hardlink", F.explode_outer(first) if keep_clean else F.explode(first)).drop(html)
+    first = F.slice(hardlinks_among(F.col("links"), rules), 1, 1)
+    return documents.withColumn("hardlink", F.explode_outer(first) if keep_clean else F.explode(first)).drop("links")
 
 
-def link_counts(documents: DataFrame, rules: LinkRules, html: str = "body") -> DataFrame:
+def link_counts(documents: DataFrame, rules: LinkRules) -> DataFrame:
     """Every document with its `link_count`, `flagged_count` and `first_hardlink`. Blank links don't count."""
-    urls = _normalized_urls(F.coalesce(F.col(html), F.lit("")), rules)
-    judged = F.transform(
-        F.array(urls), lambda found: F.struct(F.size(found).alias("links"), _flagged(found, rules).alias("hardlinks"))
-    )
     return (
-        documents.select("*", F.inline(judged))
+        documents.withColumn("urls", computed_once(_normalized_urls(F.col("links"), rules)))
+        .withColumn("hardlinks", computed_once(_flagged(F.col("urls"), rules)))
         .withColumns(
             {
-                "link_count": F.col("links").cast("long"),
+                "link_count": F.size("urls").cast("long"),
                 "flagged_count": F.size("hardlinks").cast("long"),
                 "first_hardlink": F.get("hardlinks", 0),
             }
         )
-        .drop(html, "links", "hardlinks")
+        .drop("links", "urls", "hardlinks")
     )
 
 
-def hardlinks_in(html: Column, rules: LinkRules) -> Column:
+def hardlinks_among(links: Column, rules: LinkRules) -> Column:
     """The normalised URLs of a document's hard links, as an array."""
-    return _flagged(_normalized_urls(html, rules), rules)
+    return _flagged(_normalized_urls(links, rules), rules)
 
 
-def _normalized_urls(html: Column, rules: LinkRules) -> Column:
-    """A document's URLs that are not blank, anchors first."""
-    return F.array_remove(F.transform(links_in(html), lambda link: normalize_url(url_of(link), rules)), "")
+def _normalized_urls(links: Column, rules: LinkRules) -> Column:
+    return F.array_remove(F.transform(links, lambda link: normalize_url(url_of(link), rules)), "")
 
 
 def _flagged(urls: Column, rules: LinkRules) -> Column:

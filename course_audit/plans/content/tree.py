@@ -11,7 +11,7 @@ from course_audit.functions.text import breadcrumb, byte_length, replace_labels
 from course_audit.operators.frames import on_all_cores
 from course_audit.operators.hierarchy import ancestors, climb, cycle_members, folders_of, locate
 from course_audit.operators.joins import having, lookup
-from course_audit.operators.links import first_hardlinks
+from course_audit.operators.links import first_hardlinks, with_links
 from course_audit.sources.site import Site, Source, open_site
 
 _AS_NODES = {"item_pk1": "node", "parent_pk1": "parent"}
@@ -25,13 +25,13 @@ def display_titles(spark: SparkSession, source: Source) -> DataFrame:
     return site.items.select("item_pk1", "parent_pk1", title.alias("display_title"))
 
 
-def _labelled_forest(site: Site) -> DataFrame:
-    return display_titles(site.spark, site).toDF("node", "parent", "label")
+def _folder_trails(site: Site) -> DataFrame:
+    return climb(folders_of(display_titles(site.spark, site).toDF("node", "parent", "label")))
 
 
 def with_breadcrumbs(site: Site, rows: DataFrame) -> DataFrame:
     """Add `root_pk1`, `depth` and `breadcrumb` to rows that have an item's `item_pk1` and `parent_pk1`."""
-    located = locate(rows.withColumnsRenamed(_AS_NODES), _labelled_forest(site)).withColumnsRenamed(_AS_ITEMS)
+    located = locate(rows.withColumnsRenamed(_AS_NODES), site.shared(_folder_trails)).withColumnsRenamed(_AS_ITEMS)
     return located.withColumn("breadcrumb", breadcrumb(F.col("trail"))).drop("trail")
 
 
@@ -43,7 +43,7 @@ def content_breadcrumbs(spark: SparkSession, source: Source) -> DataFrame:
 
 def folder_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Every item that has children, with its top item and its `path` of titles, its own included."""
-    folders = climb(folders_of(_labelled_forest(open_site(spark, source)))).withColumnsRenamed(_AS_ITEMS)
+    folders = open_site(spark, source).shared(_folder_trails).withColumnsRenamed(_AS_ITEMS)
     return folders.select("item_pk1", "root_pk1", "depth", breadcrumb(F.col("trail")).alias("path"))
 
 
@@ -99,7 +99,7 @@ def content_effective_availability(spark: SparkSession, source: Source) -> DataF
         F.when(~shown, F.col("item_pk1")).alias("label"),
     )
     hidden_by = F.coalesce("label", F.get("trail", 0))
-    return locate(forest, forest).select(
+    return locate(forest, climb(folders_of(forest))).select(
         F.col("node").alias("item_pk1"), hidden_by.isNull().alias("visible"), hidden_by.alias("hidden_by_pk1")
     )
 
@@ -110,7 +110,7 @@ def content_subtree_totals(spark: SparkSession, source: Source) -> DataFrame:
     above = folder_ancestors(spark, site)
     folders = above.where(F.col("distance") == 0).select("item_pk1", F.lit(True).alias("is_folder"))
     sized = on_all_cores(site.items).withColumn("body_bytes", byte_length(F.col("body")))
-    items = first_hardlinks(sized, site.policy.links, keep_clean=True).join(folders, "item_pk1", "left")
+    items = first_hardlinks(with_links(sized), site.policy.links, keep_clean=True).join(folders, "item_pk1", "left")
 
     # A folder stands for itself. Leaves are added up at their parent before anything is passed upwards.
     is_folder = F.col("is_folder").isNotNull()

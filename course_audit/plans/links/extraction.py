@@ -5,17 +5,26 @@ from pyspark.sql import functions as F
 
 from course_audit.operators.frames import on_all_cores
 from course_audit.operators.joins import prefilter
-from course_audit.operators.links import first_hardlinks, judged_links, link_counts, raw_links
+from course_audit.operators.links import first_hardlinks, judged_links, link_counts, raw_links, with_links
 from course_audit.sources.site import Site, Source, open_site
 
+# The hard-link report reads only the bodies that contain this text, in lower case.
+ANCHOR_TEXT = "<a"
+
+
+def _read_bodies(site: Site) -> DataFrame:
+    items = on_all_cores(site.items).where(F.col("body").isNotNull())
+    marked = items.withColumn("has_anchor_text", F.col("body").contains(ANCHOR_TEXT))
+    return with_links(marked).select("item_pk1", "parent_pk1", "course_pk1", "title", "has_anchor_text", "links")
+
 
 def html_items(site: Site, courses: DataFrame | None = None) -> DataFrame:
-    """The items that have a body.
+    """The items that have a body, with that body reduced to its `links`.
 
-    Given `courses`, other courses' items are skipped where that is cheap. The caller still has to
-    join with `courses`, and should do so after the bodies have been reduced to links.
+    Given `courses`, other courses' bodies are skipped where that is cheap. The caller still has to
+    join with `courses`.
     """
-    items = on_all_cores(site.items).where(F.col("body").isNotNull())
+    items = site.shared(_read_bodies)
     return items if courses is None else prefilter(items, courses, "course_pk1")
 
 
@@ -50,4 +59,5 @@ def flagged_items(spark: SparkSession, source: Source) -> DataFrame:
 def audit_fetched_html_files(spark: SparkSession, source: Source) -> DataFrame:
     """For each fetched HTML file, its number of links and of hard links, and the first hard link."""
     site = open_site(spark, source)
-    return link_counts(on_all_cores(site.table("pages")), site.policy.links, html="html")
+    pages = with_links(on_all_cores(site.table("pages")), "html").drop("html")
+    return link_counts(pages, site.policy.links)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from course_audit.codes import CONTENT_ROOT, TRASH
 from course_audit.functions.html import replace_urls, urls_by_tag
 from course_audit.functions.urls import linked_path, links_to_course_files, managed_file_id, managed_url, normalize_url
-from course_audit.operators.frames import computed_once, on_all_cores
+from course_audit.operators.frames import on_all_cores
 from course_audit.operators.joins import lookup
-from course_audit.operators.links import hardlinks_in, with_rule
+from course_audit.operators.links import hardlinks_among, with_links, with_rule
 from course_audit.plans.links.extraction import item_links
 from course_audit.plans.storage.files import live_paths
 from course_audit.sources.site import Site, Source, open_site
@@ -50,9 +50,9 @@ def resolve_file_hardlinks(spark: SparkSession, source: Source) -> DataFrame:
 
 def split_by_file_hardlinks(site: Site) -> tuple[DataFrame, DataFrame]:
     """The items that have a hard link into a course's content folder, and all other items."""
-    has_one = F.coalesce(F.exists(hardlinks_in(F.col("body"), site.policy.links), links_to_course_files), F.lit(False))
-    items = on_all_cores(site.items).withColumn("affected", computed_once(has_one))
-    return items.where("affected").drop("affected"), items.where("NOT affected").drop("affected")
+    has_one = F.exists(hardlinks_among(F.col("links"), site.policy.links), links_to_course_files)
+    items = with_links(on_all_cores(site.items))
+    return items.where(has_one).drop("links"), items.where(~has_one).drop("links")
 
 
 def with_managed_links(site: Site, items: DataFrame) -> DataFrame:

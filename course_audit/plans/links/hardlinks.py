@@ -18,8 +18,6 @@ from course_audit.policy import DEFAULT_TERM, CourseRules
 from course_audit.sources.site import Site, Source, open_site
 from course_audit.workspace import materialize
 
-# The report reads only bodies that contain this text, in lower case.
-ANCHOR_TEXT = "<a"
 # What the greedy report shows in place of a link for a course that deploys an HTML file.
 HTML_FILE = "HTML FILE"
 
@@ -41,7 +39,7 @@ def _reported_courses(site: Site, terms: Sequence[str | None]) -> DataFrame:
 def hardlinks_of_terms(site: Site, terms: Sequence[str]) -> DataFrame:
     """The rows of `hardlinks_lazy` for several terms, from one pass over the content."""
     courses = _reported_courses(site, terms)
-    candidates = html_items(site, courses).where(F.col("body").contains(ANCHOR_TEXT))
+    candidates = html_items(site, courses).where("has_anchor_text")
     flagged = first_hardlinks(candidates, site.policy.links).select("course_pk1", "item_pk1", "hardlink")
     by_course = first_per_key(flagged, "course_pk1", "item_pk1").join(courses, "course_pk1")
     return first_per_key(by_course, "course_id", "item_pk1").select("course_id", F.col("hardlink").alias("link_found"))
@@ -117,12 +115,11 @@ def hardlink_blind_spots(spark: SparkSession, source: Source, term: str = DEFAUL
     """
     site = open_site(spark, source)
     courses = term_courses(spark, site, term)
-    items = html_items(site, courses).withColumn("is_read", F.col("body").contains(ANCHOR_TEXT))
     findings = (
-        lookup(first_hardlinks(items, site.policy.links), courses, "course_pk1")
+        lookup(first_hardlinks(html_items(site, courses), site.policy.links), courses, "course_pk1")
         .groupBy("course_id")
         .agg(
-            F.bool_or("is_read").alias("is_read"),
+            F.bool_or("has_anchor_text").alias("is_read"),
             F.count("*").alias("flagged_items"),
             F.min_by("hardlink", "item_pk1").alias("link_found"),
         )

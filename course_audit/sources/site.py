@@ -1,14 +1,16 @@
 """A site: the tables of one LMS together with that site's policy."""
 
 import os
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from course_audit.policy import Policy
 from course_audit.sources.schemas import SCHEMAS, SourceError, conform
 from course_audit.sources.snapshot import Snapshot
+from course_audit.workspace import materialize
 
 
 class TableStore(Protocol):
@@ -17,6 +19,7 @@ class TableStore(Protocol):
     def read(self, spark: SparkSession, table: str) -> DataFrame: ...
 
 
+@dataclass(frozen=True, eq=False)
 class Site:
     """Opens each table on first use, checked against its declared schema.
 
@@ -24,28 +27,35 @@ class Site:
     the plans use, where a key is called the same in every table, so that joins go by name.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: TableStore,
-        policy: Policy = Policy(),
-        opened: Mapping[str, DataFrame] | None = None,
-    ):
-        self.spark = spark
-        self.store = store
-        self.policy = policy
-        self._opened = dict(opened or {})
+    spark: SparkSession
+    store: TableStore
+    policy: Policy = Policy()
+    shares_steps: bool = False
+    _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _steps: dict[Callable, DataFrame] = field(default_factory=dict, repr=False, init=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise SourceError(f"unknown table {name!r}")
-        if name not in self._opened:
-            self._opened[name] = conform(self.store.read(self.spark, name), name)
-        return self._opened[name]
-
-    def with_table(self, name: str, rows: DataFrame) -> "Site":
-        """This site with other rows in one table, such as a stream or one batch of it."""
-        return Site(self.spark, self.store, self.policy, {**self._opened, name: conform(rows, name)})
+        if name not in self._tables:
+            self._tables[name] = conform(self.store.read(self.spark, name), name)
+        return self._tables[name]
+
+    def with_table(self, name: str, rows: DataFrame) -> Self:
+        """This site with other rows in one table, such as a stream or one batch of it. It shares no steps."""
+        return replace(self, shares_steps=False, _tables={**self._tables, name: conform(rows, name)})
+
+    def for_many_audits(self) -> Self:
+        """This site, set to store the costly steps that audits have in common, above all reading the HTML."""
+        return replace(self, shares_steps=True)
+
+    def shared(self, step: Callable[[Self], DataFrame]) -> DataFrame:
+        """The result of such a step: stored on first use if the site shares steps, else just its plan."""
+        if not self.shares_steps:
+            return step(self)
+        if step not in self._steps:
+            self._steps[step] = materialize(step(self))
+        return self._steps[step]
 
     @property
     def courses(self) -> DataFrame:
@@ -106,7 +116,7 @@ def open_site(spark: SparkSession, source: Source, policy: Policy | None = None)
     if not source:
         raise SourceError("no source is given: name a snapshot folder or a database")
     if isinstance(source, Site):
-        return source if policy is None else Site(spark, source.store, policy, source._opened)
+        return source if policy in (None, source.policy) else replace(source, policy=policy)
     store = Snapshot(os.fspath(source)) if isinstance(source, str | os.PathLike) else source
     return Site(spark, store, policy or Policy())
 

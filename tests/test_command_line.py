@@ -72,8 +72,9 @@ def test_any_audit_runs_with_its_parameters_as_of_now(spark, tmp_path, capsys):
         assert main(["run", *arguments, "--settings", settings]) == 0
         return capsys.readouterr().out.strip()
 
-    assert csv_files(run("course_activity_status", "--set", "days=7"))[0][1][-1] == "idle"
-    assert csv_files(run("course_instructors"))[0][1][3] == '["abc@example.edu"]'
+    activity, instructors = run("course_activity_status", "course_instructors", "--set", "days=7").split()
+    assert csv_files(activity)[0][1][-1] == "idle"
+    assert csv_files(instructors)[0][1][3] == '["abc@example.edu"]'
     assert rows(spark.read.parquet(run("course_members", "--set", "role=P", "--format", "parquet"))) == [(1, 1)]
 
 
@@ -83,8 +84,9 @@ def test_any_audit_runs_with_its_parameters_as_of_now(spark, tmp_path, capsys):
         (["report", "hardlinks"], "needs a term"),
         (["report", "stale-courses"], "table course_main is missing"),
         (["run", "grades"], "unknown audit"),
-        (["run", "course_catalog", "--term", "1157"], "takes no term"),
-        (["run", "stale_courses", "--set", "weeks=1"], "no parameter 'weeks'; it takes: as_of, days"),
+        (["run", "course_catalog", "--term", "1157"], "no parameter term; choose from: none"),
+        (["run", "course_catalog", "predict_hardlink_risk"], "predict_hardlink_risk needs a term"),
+        (["run", "stale_courses", "--set", "weeks=1"], "no parameter weeks; choose from: as_of, days"),
         (["extract", "somewhere"], "no [database]"),
     ],
 )

@@ -80,7 +80,8 @@ def test_passes_grow_with_the_logarithm_of_the_depth(spark, monkeypatch):
 
 def test_locate_gives_the_trail_without_the_node_itself(spark):
     forest = forest_of(spark, {1: None, 2: 1, 3: 2, 4: MISSING, 5: 5, 6: 5})
-    assert bag(hierarchy.locate(forest, forest).select("node", "root", "depth", "trail")) == bag(
+    folders = hierarchy.climb(hierarchy.folders_of(forest))
+    assert bag(hierarchy.locate(forest, folders).select("node", "root", "depth", "trail")) == bag(
         [(1, 1, 0, []), (2, 1, 1, ["1"]), (3, 1, 2, ["1", "2"]), (4, 4, 0, []), (5, *[None] * 3), (6, *[None] * 3)]
     )
 
