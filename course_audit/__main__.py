@@ -16,6 +16,7 @@ from course_audit.jobs.reports import REPORTS, Request, check_request, run_repor
 from course_audit.session import build_session
 from course_audit.settings import SettingsError, load_settings
 from course_audit.sinks.archive import run_stamp
+from course_audit.sinks.folders import require_unused
 from course_audit.sinks.report_files import write_report
 from course_audit.sources.database import Database
 from course_audit.sources.site import open_site
@@ -90,9 +91,10 @@ def _run(options: argparse.Namespace) -> None:
     site = open_site(spark, settings.source, settings.policy)
     site = site.for_many_audits() if len(chosen) > 1 else site
     for name, audit in chosen.items():
-        rows = audit(spark, site, **arguments[name])
         parts = [name, arguments[name].get("term"), run_stamp(options.run_at)]
         folder = f"{settings.report_folder}/{'-'.join(filter(None, parts))}"
+        require_unused(spark, folder)
+        rows = audit(spark, site, **arguments[name])
         if options.format == "csv":
             write_report(rows, folder, {column: column for column in rows.columns})
         else:

@@ -19,6 +19,7 @@ from course_audit.plans.storage.media import media_files
 from course_audit.policy import DEFAULT_RUN_AT, DEFAULT_TERM, CourseRules
 from course_audit.settings import Settings
 from course_audit.sinks.archive import run_stamp
+from course_audit.sinks.folders import require_unused
 from course_audit.sinks.report_files import NOT_AVAILABLE, write_report
 from course_audit.sources.site import Site, Source, open_site
 from course_audit.workspace import freeze, new_folder
@@ -147,6 +148,7 @@ def run_report(spark: SparkSession, settings: Settings, request: Request, run_at
     run_at = run_at or datetime.now()
     name = output_name(request, run_at)
     folder = f"{settings.report_folder}/{name}"
+    require_unused(spark, folder)
     log.info("running %s", name)
     rows = freeze(report.rows(open_site(spark, settings.source, settings.policy), request, run_at.date()))
     write_report(rows, folder, report.labels, report.null_as)

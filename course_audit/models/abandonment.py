@@ -1,18 +1,24 @@
-"""Which non-credit courses that are in use now will be stale a year from now."""
+"""Which non-credit courses that are in use now will be stale a year from now.
+
+The model learns from what became of the courses that were in use a year ago. The LMS keeps only
+each enrolment's latest access, so that past lacks the visits of everyone who came back later.
+Counts of visits would therefore mean departures then but activity now, and are not used. The one
+feature taken from accesses is the idle time. In the past it is overstated for courses that lived
+on, so the model underrates it. Trust the ranking more than the level of the risks.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from course_audit.codes import INSTRUCTOR
 from course_audit.functions.courses import cutoff, kind_of
 from course_audit.models.logistic import with_risk
 from course_audit.plans.courses.catalog import non_credit_courses
 from course_audit.policy import DEFAULT_AS_OF, STALE_AFTER_DAYS
 from course_audit.sources.site import Site, Source, open_site
 
-FEATURES = ("family", "kind", "log_idle_days", "log_age_days", "log_visitors", "log_items", "instructor_came")
+FEATURES = ("family", "kind", "age_band", "log_idle_days", "log_enrolments", "log_items")
 
 
 def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
@@ -20,25 +26,18 @@ def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
 
     `label` is true when nobody has opened the course since, which makes it stale `days` later.
     """
-    last_access, access_day = F.col("last_access"), F.col("last_access").cast("date")
-    today = cutoff(day).cast("date")
-    in_window = (last_access > cutoff(day, days)) & (access_day <= today)
-    visits = (
-        site.enrolments.where(last_access > cutoff(day, days))
-        .groupBy("course_pk1")
-        .agg(
-            F.max(F.when(in_window, last_access)).alias("last_access"),
-            F.count_if(in_window).alias("visitors"),
-            F.count_if(in_window & (F.col("role") == INSTRUCTOR)).alias("instructors"),
-            F.bool_and(in_window).alias("label"),
-        )
+    today, access_day = cutoff(day).cast("date"), F.col("last_access").cast("date")
+    use = site.enrolments.groupBy("course_pk1").agg(
+        F.max(F.when(access_day <= today, F.col("last_access"))).alias("last_access"),
+        F.count("*").alias("enrolments"),
+        F.bool_and(access_day <= today).alias("label"),
     )
-    # A creation date may be missing or too late, but a course is at least as old as its latest access.
-    age_days = F.datediff(today, F.least("date_created", "last_access").cast("date"))
     sizes = site.items.groupBy("course_pk1").agg(F.count("*").alias("items"))
+    # A creation date may be missing or too late, but a course is at least as old as its latest access.
+    age_months = F.datediff(today, F.least("date_created", "last_access").cast("date")) / 30
     return (
         non_credit_courses(site.spark, site)
-        .join(visits.where(F.col("visitors") > 0), "course_pk1")
+        .join(use.where(F.col("last_access") > cutoff(day, days)), "course_pk1")
         .join(sizes, "course_pk1", "left")
         .withColumn("idle_days", F.datediff(today, access_day))
         .select(
@@ -50,11 +49,11 @@ def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
             # A hand-made id starts with a word for its purpose, such as SANDBOX; a term course's has none.
             F.upper(F.regexp_extract("course_id", r"\A[A-Za-z]*", 0)).alias("family"),
             kind_of(F.col("course_id"), site.policy.courses).alias("kind"),
+            # Risk jumps when a term ends and falls again for old hands, so age is a category.
+            F.floor(F.log2(age_months + 1)).cast("string").alias("age_band"),
             F.log1p("idle_days").alias("log_idle_days"),
-            F.log1p(age_days).alias("log_age_days"),
-            F.log1p("visitors").alias("log_visitors"),
+            F.log1p("enrolments").alias("log_enrolments"),
             F.log1p(F.coalesce("items", F.lit(0))).alias("log_items"),
-            (F.col("instructors") > 0).cast("int").alias("instructor_came"),
         )
     )
 
@@ -62,12 +61,7 @@ def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
 def predict_course_abandonment(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = STALE_AFTER_DAYS
 ) -> DataFrame:
-    """Each non-credit course in use, with its `risk` of never being opened again, so that owners can be asked early.
-
-    It learns from what became of the courses that were in use `days` ago. The LMS keeps only each
-    enrolment's latest access, so that past lacks the visits of people who came back. The ranking is
-    therefore more trustworthy than the level of the risks.
-    """
+    """Each non-credit course in use, with its `risk` of never being opened again, so that owners can be asked early."""
     site = open_site(spark, source)
     examples = courses_in_use(site, as_of - timedelta(days), days)
     scored = with_risk(courses_in_use(site, as_of, days).drop("label"), examples, FEATURES)

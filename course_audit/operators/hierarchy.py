@@ -24,11 +24,11 @@ def folders_of(tree: DataFrame) -> DataFrame:
     return having(tree, tree.select(F.col("parent").alias("node")), "node")
 
 
-def climb(forest: DataFrame) -> DataFrame:
+def climb(forest: DataFrame, root_by: str = "node") -> DataFrame:
     """Give each `node` of a forest its `root` and `depth`. Both are null on or below a cycle.
 
-    Each node has one row. If the rows have a `label`, the result also has a `trail`: the labels
-    from the root down to the node itself.
+    Each node has one row, and `root` is the root row's value in the column `root_by`. If the rows
+    have a `label`, the result also has a `trail`: the labels from the root down to the node itself.
     """
     arrived = F.col("next").isNull()
 
@@ -37,7 +37,7 @@ def climb(forest: DataFrame) -> DataFrame:
         # parent as one more node). Without such a node, the walks still open are going in circles.
         return not walks.where(arrived & (F.col("depth") >= span - 2)).isEmpty()
 
-    walks = _walk(forest, arrived, some_may_arrive)
+    walks = _walk(forest.withColumn("root", F.col(root_by)), arrived, some_may_arrive)
     results = [F.when(arrived, F.col(name)).alias(name) for name in walks.columns if name not in ("node", "next")]
     return walks.select("node", *results)
 
@@ -49,19 +49,19 @@ def ancestors(forest: DataFrame) -> DataFrame:
     def some_are_incomplete(walks: DataFrame, _: int) -> bool:
         return not walks.where(~complete).isEmpty()
 
-    walks = _walk(forest.withColumn("label", F.col("node")), complete, some_are_incomplete)
+    walks = _walk(forest.selectExpr("node", "parent", "node AS root", "node AS label"), complete, some_are_incomplete)
     upwards = F.posexplode(F.array_distinct(F.reverse("trail"))).alias("distance", "ancestor")
     return walks.select("node", upwards).select("node", "ancestor", "distance")
 
 
 def _walk(forest: DataFrame, finished: Column, go_on: Callable[[DataFrame, int], bool]) -> DataFrame:
-    """Each node's walk upwards: the highest node reached as `root`, and that one's parent as `next`.
+    """Each node's walk upwards: the `root` value of the highest node reached, and that one's parent as `next`.
 
     A pass extends only the walks that are not `finished`. After it, `go_on` is asked about those
     walks and the number of nodes that an unfinished one now spans.
     """
     labelled = "label" in forest.columns
-    start = ["node", "parent AS next", "node AS root", "0 AS depth", *(["array(label) AS trail"] if labelled else [])]
+    start = ["node", "parent AS next", "root", "0 AS depth", *(["array(label) AS trail"] if labelled else [])]
     walks, done, span = materialize(forest.selectExpr(*start)), [], 1
     while span == 1 or go_on(walks, span):
         known = union_all([*done, walks])

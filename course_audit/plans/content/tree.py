@@ -96,10 +96,11 @@ def content_effective_availability(spark: SparkSession, source: Source) -> DataF
     forest = site.items.select(
         F.col("item_pk1").alias("node"),
         F.when(shown, F.col("parent_pk1")).alias("parent"),
-        F.when(~shown, F.col("item_pk1")).alias("label"),
+        F.when(~shown, F.col("item_pk1")).alias("key_if_hidden"),
     )
-    hidden_by = F.coalesce("label", F.get("trail", 0))
-    return locate(forest, climb(folders_of(forest))).select(
+    folders = climb(folders_of(forest), root_by="key_if_hidden").selectExpr("node AS parent", "root")
+    hidden_by = F.coalesce("key_if_hidden", "root")
+    return lookup(forest, folders, "parent", "left").select(
         F.col("node").alias("item_pk1"), hidden_by.isNull().alias("visible"), hidden_by.alias("hidden_by_pk1")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from course_audit.codes import CONTENT_ROOT
 from course_audit.operators.frames import union_all
 from course_audit.policy import DEFAULT_TERM
-from course_audit.sources.schemas import SCHEMAS
+from course_audit.sources.schemas import LMS_TABLES
 from course_audit.sources.site import Source, open_site
 
 FILE_SEARCH = """
@@ -39,7 +39,7 @@ def run_query(
     """
     site = open_site(spark, source)
     words = set(re.findall(r"\w+", query.lower()))
-    tables = {name: site.table(name) for name in SCHEMAS if name in words}
+    tables = {name: site.table(name) for name in LMS_TABLES if name in words}
     definitions = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables]
     text = query.strip().removesuffix(";")
     if tables:

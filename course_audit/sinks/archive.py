@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from course_audit.functions.courses import ALL_TERMS
-from course_audit.sinks.versions import current_versions, partition_values, write_version
+from course_audit.sinks.folders import partition_values
+from course_audit.sinks.versions import current_versions, write_version
 
 RUN_COLUMNS = ("report", "term", "run_at")
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from course_audit.operators.frames import small_table
-from course_audit.sinks.versions import current_version, partition_values, write_version
+from course_audit.sinks.folders import partition_values
+from course_audit.sinks.versions import current_version, write_version
 
 # Every batch whose number is a multiple of this holds a whole `UpsertTable`; the others only changes.
 FULL_COPY_EVERY = 16

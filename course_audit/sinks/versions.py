@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from course_audit.sinks.folders import exists, partition_values
+
 
 def write_version(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Write `frame` as the newest version in `folder`, and return that version's path."""
@@ -22,8 +24,7 @@ def write_version(frame: DataFrame, folder: str, partition_by: Sequence[str] = (
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version in `folder`, if there is one."""
     for number in sorted(map(int, partition_values(spark, folder, "version")), reverse=True):
-        file_system, marker = _hadoop_path(spark, f"{folder}/version={number}/_SUCCESS")
-        if file_system.exists(marker):
+        if exists(spark, f"{folder}/version={number}/_SUCCESS"):
             return f"{folder}/version={number}"
     return None
 
@@ -46,18 +47,3 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"nothing has been published in {folder}")
     return spark.read.parquet(path)
-
-
-def partition_values(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The values of the subfolders called `<name>=<value>`; none if `folder` doesn't exist yet."""
-    file_system, path = _hadoop_path(spark, folder)
-    if not file_system.exists(path):
-        return []
-    entries = (status.getPath().getName().partition("=") for status in file_system.listStatus(path))
-    return sorted(value for key, _, value in entries if key == name)
-
-
-def _hadoop_path(spark: SparkSession, location: str):
-    """The file system that holds `location`, and the location as a path of it."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -60,6 +60,9 @@ def test_a_report_is_written_under_its_run_name(spark, tmp_path, capsys):
     assert capsys.readouterr().out == f"{folder}\n"
     assert csv_files(folder)[0][1:] == [["/courses/1161-UNI00-ART/é.ogg", "é.ogg", "1.2", "audio/ogg"]]
 
+    assert main(["report", "mediafiles", *options]) == 1
+    assert "already exists" in capsys.readouterr().err
+
 
 def test_any_audit_runs_with_its_parameters_as_of_now(spark, tmp_path, capsys):
     last_month = datetime.now() - timedelta(days=30)

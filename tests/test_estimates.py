@@ -88,6 +88,12 @@ def test_abandonment_on_held_out_courses_beats_ranking_by_idle_days(site):
     assert area_under_curve(scored.risk, scored.label) > max(0.7, area_under_curve(scored.idle_days, scored.label))
 
 
+def test_courses_idle_for_months_rank_above_those_opened_this_week(spark, site):
+    scored = abandonment.predict_course_abandonment(spark, site).toPandas()
+    extremes = scored[(scored.idle_days > 180) | (scored.idle_days < 7)]
+    assert area_under_curve(extremes.risk, extremes.idle_days > 180) > 0.7
+
+
 def test_abandonment_scores_exactly_the_non_credit_courses_in_use(spark):
     last_year, now = datetime(2015, 2, 1), datetime(2016, 2, 1)
     accesses = {f"SANDBOX-{n}": [last_year] for n in range(20)} | {f"ORG-{n}": [last_year, now] for n in range(20)}
