@@ -35,7 +35,8 @@ def climb(forest: DataFrame, root_by: str = "node") -> DataFrame:
     def some_may_arrive(walks: DataFrame, span: int) -> bool:
         # A chain longer than the span holds a node that only just fitted into it (counting a missing
         # parent as one more node). Without such a node, the walks still open are going in circles.
-        return not walks.where(arrived & (F.col("depth") >= span - 2)).isEmpty()
+        just_fitted = walks.where(arrived & (F.col("depth") >= span - 2))
+        return not just_fitted.isEmpty() and not walks.where(~arrived).isEmpty()
 
     walks = _walk(forest.withColumn("root", F.col(root_by)), arrived, some_may_arrive)
     results = [F.when(arrived, F.col(name)).alias(name) for name in walks.columns if name not in ("node", "next")]
@@ -121,9 +122,11 @@ def closure(graph: DataFrame) -> DataFrame:
     """Like `ancestors`, where a node may have several rows and so several parents. Distances are the shortest.
 
     Each pass extends the pairs that lie exactly `span` apart by the pairs known so far, and writes
-    only what is new.
+    only what is new. A graph that turns out to be a forest takes the faster walk.
     """
     graph = materialize(graph.select("node", "parent").distinct())
+    if graph.groupBy("node").count().where("count > 1").isEmpty():
+        return ancestors(graph)
     pairs = farthest = graph.where("node != parent").selectExpr("node", "parent AS ancestor", "1 AS distance")
     span = 1
     while not farthest.isEmpty():

@@ -9,6 +9,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # One course or folder may hold a third of all rows: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bodies can approach a megabyte, and one batch of a column must stay below 2 GB.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams accept rows however late they come, so their state must be able to outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
