@@ -1,3 +1,4 @@
+-- A foreign key with no rows to check has a row of zeros, which is not stated here.
 WITH checked (table_name, column_name, value, found) AS (
   SELECT 'course_users', 'crsmain_pk1', crsmain_pk1, crsmain_pk1 IN (SELECT pk1 FROM course_main)
   FROM course_users

@@ -197,10 +197,14 @@ def run_report_requests(
 
 
 def report_stale_courses(
-    spark: SparkSession, source: Source, folder: str | None = None, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession,
+    source: Source,
+    term: str | None = None,
+    folder: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
-    """Write and return the non-credit courses that nobody has opened in the year before `run_at`."""
-    return run_report(spark, _settings(spark, source, folder), Request("stale-courses"), run_at).rows
+    """Write and return the non-credit courses that nobody has opened for a year. A term only names the output."""
+    return run_report(spark, _settings(spark, source, folder), Request("stale-courses", term), run_at).rows
 
 
 def report_force_completion(

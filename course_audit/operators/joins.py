@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 BROADCAST_KEY_LIMIT = 2_000_000
 # How many of the most crowded keys `fan_out` salts. Any others are joined the ordinary way.
 SALTED_KEY_LIMIT = 10_000
+# More groups per key than a cluster has tasks would only copy its partners more often.
+MAX_SALTS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,15 +62,17 @@ def prefilter(rows: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST
     return in_range.join(F.broadcast(keys.select(key)), key, "left_semi") if count <= limit else in_range
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_task: int = 100_000) -> DataFrame:
+def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_group: int = 200) -> DataFrame:
     """Pair each row with every partner of its key, as when each instructor is told of each finding.
 
     Adaptive execution judges a partition by its input, while here the output is what grows. So a
-    crowded key is salted into groups of about `rows_per_task`, and each group gets the partners.
+    crowded key is salted into groups of about `rows_per_group`, and each group gets the partners.
+    The groups are small, since a key may have very many partners; the copies still come to less
+    than one percent of the output.
     """
     crowded = F.broadcast(
         rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_group), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), key)
         .limit(SALTED_KEY_LIMIT)

@@ -4,11 +4,15 @@ WITH RECURSIVE ties AS (
   UNION
   SELECT to_course, from_course FROM cross_course_links WHERE target_exists
 ),
-reached AS (
-  SELECT DISTINCT lower(course_id) AS course, lower(course_id) AS origin FROM course_main WHERE course_id IS NOT NULL
-  UNION
-  SELECT other, origin FROM reached JOIN ties ON one = course WHERE origin < other
+smallest (course, group_id) USING KEY (course) AS (
+  SELECT DISTINCT lower(course_id), lower(course_id) FROM course_main WHERE course_id IS NOT NULL
+  UNION ALL
+  SELECT other, min(changed.group_id)
+  FROM smallest AS changed
+  JOIN ties ON one = changed.course
+  JOIN recurring.smallest AS known ON known.course = other
+  WHERE changed.group_id < known.group_id
+  GROUP BY other
 )
-SELECT course, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
-FROM reached
-GROUP BY course
+SELECT course, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
+FROM smallest

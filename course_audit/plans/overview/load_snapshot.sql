@@ -1,4 +1,5 @@
 -- Each table's rows become one text cell per column, so that a single aggregate covers them all.
+-- An empty table has no cells, so its rows of zeros are not stated here.
 WITH records AS (
   SELECT 'course_main' AS table_name, to_json(t) AS record FROM course_main AS t
   UNION ALL SELECT 'lms_users', to_json(t) FROM lms_users AS t

@@ -66,11 +66,19 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed, large_cluster
 def test_fan_out_salts_a_crowded_key_without_adaptive_execution(spark, skewed, session_conf):
     session_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     partners = small_table(spark, [(0, "a"), (0, "b"), (0, "b"), (1, "c"), (None, "d")], "key bigint, name string")
-    pairs = fan_out(skewed, partners, "key", rows_per_task=200)
+    pairs = fan_out(skewed, partners, "key")
     assert bag(pairs) == bag(skewed.join(partners, "key"))
     assert largest_task_share(pairs) < 0.25
 
 
+def test_fan_out_spreads_a_key_that_has_few_rows_but_many_partners(spark, large_cluster):
+    findings = spark.range(5000).select(F.lit(0).alias("key"), F.col("id").alias("finding"))
+    instructors = spark.range(400).select((F.col("id") % 2).alias("key"), F.col("id").alias("instructor"))
+    sizes = dict(rows(fan_out(findings, instructors, "key").groupBy(F.spark_partition_id()).count()))
+    assert sum(sizes.values()) == 5000 * 200
+    assert max(sizes.values()) < sum(sizes.values()) / 3
+
+
 def test_greatest_with_ties_keeps_repeats_and_ignores_nulls(spark):
     values = small_table(spark, [(1, 5), (1, 5), (1, 4), (1, None), (2, None), (3, 0)], "key bigint, value bigint")
     assert bag(greatest_with_ties(values, "key", "value")) == bag([(1, 5), (1, 5), (3, 0)])
