@@ -4,15 +4,26 @@ WITH observations AS (
   FROM storage_by_course JOIN course_catalog USING (course_pk1)
   WHERE term IS NOT NULL
   GROUP BY ALL
+),
+-- The normal equations, solved by Cramer's rule.
+solved AS (
+  SELECT
+    subject,
+    season,
+    count(*)::INTEGER AS term_count,
+    max(term_year) + 1 AS forecast_year,
+    count(*) * sum(term_year * term_year) - sum(term_year) * sum(term_year) AS determinant,
+    count(*) * sum(term_year * bytes) - sum(term_year) * sum(bytes) AS for_slope,
+    sum(term_year * term_year) * sum(bytes) - sum(term_year) * sum(term_year * bytes) AS for_intercept
+  FROM observations
+  GROUP BY subject, season
+  HAVING count(*) >= 2
 )
 SELECT
   subject,
   season,
-  count(*)::INTEGER AS term_count,
-  (count(*) * sum(term_year * bytes) - sum(term_year) * sum(bytes))
-    / (count(*) * sum(term_year * term_year) - sum(term_year) * sum(term_year)) AS bytes_per_year,
-  max(term_year) + 1 AS forecast_year,
-  greatest(0, avg(bytes) + bytes_per_year * (forecast_year - avg(term_year))) AS forecast_bytes
-FROM observations
-GROUP BY subject, season
-HAVING count(*) >= 2
+  term_count,
+  for_slope / determinant AS bytes_per_year,
+  forecast_year,
+  greatest(0, (for_intercept + for_slope * forecast_year) / determinant) AS forecast_bytes
+FROM solved

@@ -19,13 +19,16 @@ def forecast_term_storage(spark: SparkSession, source: Source) -> DataFrame:
     by_term = (
         storage_by_course(spark, site)
         .groupBy(subject_of(course_id, rules).alias("subject"), term_of(course_id, rules).alias("term"))
-        .agg(F.sum("content_bytes").alias("bytes"))
+        .agg(F.sum(F.col("content_bytes").cast("decimal(28, 0)")).alias("bytes"))
         .dropna(subset="term")
         .withColumns({"season": term_season(F.col("term")), "year": term_year(F.col("term"))})
     )
-    slope, next_year = F.regr_slope("bytes", "year"), F.max("year") + 1
-    # Going out from the means avoids the huge intercept at year zero, which would cost precision.
-    forecast = F.avg("bytes") + slope * (next_year - F.avg("year"))
+    # The sums are whole numbers and only the last division is not, so the order of rows cannot move a digit.
+    terms, years, total, next_year = F.count("*"), F.sum("year"), F.sum("bytes"), F.max("year") + 1
+    covariation = terms * F.sum(F.col("year") * F.col("bytes")) - years * total
+    spread = terms * F.sum(F.col("year") * F.col("year")) - years * years
+    slope = F.try_divide(covariation.cast("double"), spread)
+    forecast = F.try_divide((total * spread + covariation * (terms * next_year - years)).cast("double"), terms * spread)
     return (
         by_term.groupBy("subject", "season")
         .agg(

@@ -13,6 +13,7 @@ from course_audit.models import abandonment
 from course_audit.models.hardlink_risk import predict_hardlink_risk
 from course_audit.models.logistic import with_risk
 from course_audit.models.mime_types import predict_missing_mime_type
+from course_audit.models.storage_forecast import forecast_term_storage
 from course_audit.plans.courses.units import approx_active_users
 from course_audit.plans.links.extraction import classify_links
 from course_audit.plans.links.suggestions import suggest_link_rules
@@ -141,6 +142,21 @@ def test_media_types_fall_back_from_extension_to_size(spark):
     assert rows(predict_missing_mime_type(spark, untrained)) == [(1, "pdf", None, None)]
 
 
+def test_storage_forecast_follows_the_line_but_not_below_zero(spark):
+    sizes = {"1137-UNI00-UP": 100, "1147-UNI00-UP": 0, "1167-UNI00-UP": 700, "1161-UNI00-UP": 5}
+    sizes |= {"1141-UNI00-DOWN": 9 * 10**18, "1151-UNI00-DOWN": 10**18}
+    site = site_of(
+        spark,
+        course_main=[course(pk1, course_id) for pk1, course_id in enumerate(sizes)],
+        xyf_urls=[path(file_id, f"/courses/{course_id}/a") for file_id, course_id in enumerate(sizes)],
+        xyf_files=[(file_id, size or None, "x") for file_id, size in enumerate(sizes.values())],
+    )
+    line = np.polyfit([13, 14, 16], [100, 0, 700], 1)
+    assert bag(forecast_term_storage(spark, site)) == bag(
+        [("UP", 7, 3, line[0], 2017, np.polyval(line, 17)), ("DOWN", 1, 2, -8e18, 2016, 0.0)]
+    )
+
+
 def test_suggested_rules_pass_exactly_the_families_they_were_made_for(spark):
     advice = {
         "/bbcswebdav/courses/c{0}/a/b/c.pdf": ("/bbcswebdav/courses/*", "repair", None),
