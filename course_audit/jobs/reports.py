@@ -66,6 +66,7 @@ def _hardlinks(site: Site, request: Request, _: date) -> DataFrame:
     return (hardlinks_greedy if request.greedy else hardlinks_lazy)(site.spark, site, request.term)
 
 
+# The standing reports under the names, and with the column headers, that their readers know.
 REPORTS = {
     "stale-courses": Report(
         lambda site, _, today: stale_courses(site.spark, site, today),

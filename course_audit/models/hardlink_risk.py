@@ -7,8 +7,9 @@ from course_audit.codes import DOCUMENT_HANDLER
 from course_audit.functions.courses import in_term, kind_of, subject_of
 from course_audit.models.logistic import with_risk
 from course_audit.operators.joins import having
+from course_audit.operators.links import first_hardlinks
 from course_audit.plans.content.attachments import html_attachments
-from course_audit.plans.links.extraction import flagged_items
+from course_audit.plans.links.extraction import html_items
 from course_audit.policy import DEFAULT_TERM
 from course_audit.sources.site import Site, Source, open_site
 from course_audit.workspace import materialize
@@ -53,7 +54,8 @@ def predict_hardlink_risk(spark: SparkSession, source: Source, term: str = DEFAU
     site = open_site(spark, source)
     is_scored = F.coalesce(in_term(F.col("course_id"), term, site.policy.courses), F.lit(False))
     courses = materialize(course_features(site))
-    flagged = flagged_items(spark, site).selectExpr("course_pk1", "true AS label").distinct()
-    examples = courses.where(~is_scored).join(flagged, "course_pk1", "left").fillna(False, "label")
+    audited = courses.where(~is_scored)
+    flagged = first_hardlinks(html_items(site, audited), site.policy.links).selectExpr("course_pk1", "true AS label")
+    examples = audited.join(flagged.distinct(), "course_pk1", "left").fillna(False, "label")
     features = courses.drop("course_pk1", "course_id").columns
     return with_risk(courses.where(is_scored), examples, features).select("course_pk1", "course_id", "risk")

@@ -7,9 +7,9 @@ from course_audit.codes import CONTENT_ROOT, YES
 from course_audit.functions.courses import ALL_TERMS, in_term
 from course_audit.functions.files import folder_under
 from course_audit.functions.text import matches_pattern
-from course_audit.operators.joins import fan_out, lookup
+from course_audit.operators.joins import fan_out, lookup, prefilter
 from course_audit.operators.ranking import ordered
-from course_audit.plans.courses.catalog import course_terms
+from course_audit.plans.courses.catalog import course_terms, term_courses
 from course_audit.plans.courses.people import student_counts, teaching_assignments
 from course_audit.policy import DEFAULT_TERM
 from course_audit.sources.site import Source, open_site
@@ -35,7 +35,8 @@ def content_by_embedded_url(
     """Instructors, courses and titles of a term's items that link to, embed or merely mention an address."""
     site = open_site(spark, source)
     instructors = teaching_assignments(spark, site).where(in_term(F.col("course_id"), term, site.policy.courses))
-    return ordered(_per_instructor(items_mentioning(spark, site, text), instructors), "course_id", "title")
+    items = prefilter(items_mentioning(spark, site, text), term_courses(spark, site, term), "course_pk1")
+    return ordered(_per_instructor(items, instructors), "course_id", "title")
 
 
 def _per_instructor(items: DataFrame, instructors: DataFrame) -> DataFrame:
