@@ -27,6 +27,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions a shuffle of the frame's session starts out with."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a plain scan over the cluster if it would leave most cores idle.
 

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are ever broadcast: some tens of megabytes as a hash table of longs.
-BROADCAST_KEY_LIMIT = 2_000_000
-# How many of the most crowded keys `fan_out` salts. Any others are joined the ordinary way.
+from course_audit.operators.frames import shuffle_partitions
+
+# The most 64-bit words in a bitmap of keys: some tens of megabytes as a broadcast table of longs.
+BITMAP_WORDS = 2**20
+# How many of the most crowded keys `fan_out` splits. None of the others holds 0.01% of the output.
 SALTED_KEY_LIMIT = 10_000
-# More groups per key than a cluster has tasks would only copy its partners more often.
-MAX_SALTS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,17 +18,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Spark splits an oversized partition only if the join has shuffles of its own. It cannot when a
     side arrives already partitioned by the key, from an aggregate or another join, and it will not
-    when a later step counts on the join's partitioning. So the partitioning is hidden from all
-    three. Outer, semi and anti joins can only split `rows`, so `table` must then have no hot key.
-    Spark still broadcasts a side that it measures to be small.
+    when a later step counts on the join's partitioning. So the join gets one more key, derived from
+    the others, that no other step shares. Filters on the real keys still reach both scans. Outer,
+    semi and anti joins can only split `rows`, so `table` must then have no hot key. Spark still
+    broadcasts a side that it measures to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _unpartitioned(_unpartitioned(rows, keys).join(_unpartitioned(table, keys), keys, how), keys)
-
-
-def _unpartitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows and values, but the planner no longer knows that they are partitioned by `keys`."""
-    return frame.withColumns({key: F.greatest(key, key) for key in keys})
+    own_key = {"_key_parity": F.hash(*keys).bitwiseAND(1)}
+    return rows.withColumns(own_key).join(table.withColumns(own_key), [*keys, *own_key], how).drop(*own_key)
 
 
 def having(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -50,34 +47,64 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lacking(rows.where(F.col(key).isNotNull() & (unknown_keys == 0)), others, key)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Drop as many rows that cannot match `keys` as is possible without a shuffle.
+def prefilter(rows: DataFrame, keys: DataFrame, key: str, words: int = BITMAP_WORDS) -> DataFrame:
+    """Drop rows that cannot match `keys`, without a shuffle. The caller must still join exactly.
 
     It spares costly work on wide rows, such as reading HTML. The range of the keys is pushed into
-    the scan. The keys themselves are counted first and broadcast only up to `limit`, so the caller
-    must still join exactly.
+    the scan, and the rows within it are tested as in `split_by_keys`.
+    """
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return split_by_keys(rows.where(F.col(key).between(F.lit(lowest), F.lit(highest))), keys, key, words)[0]
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str, words: int = BITMAP_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `keys`, and those whose key surely doesn't. Neither are shuffled.
+
+    The keys are hashed into a bitmap of at most `words` words, which is broadcast. A row without a
+    match lands among the first by chance, as often as the bitmap's bits are set.
     """
-    count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-    in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(F.broadcast(keys.select(key)), key, "left_semi") if count <= limit else in_range
+    slot = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), F.lit(64 * words))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_bitmap_word")).agg(F.bit_or(bit).alias("_bitmap_bits")))
+    marked = (word == F.col("_bitmap_word")) & (F.col("_bitmap_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, key: str, rows_per_group: int = 200) -> DataFrame:
+def without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Like `lacking`, for a wide table that loses few rows: it is read twice, but only suspects are shuffled."""
+    suspects, clear = split_by_keys(rows, others, key)
+    return clear.unionByName(lacking(suspects, others, key))
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, key: str, pairs_per_cell: int = 40_000) -> DataFrame:
     """Pair each row with every partner of its key, as when each instructor is told of each finding.
 
-    Adaptive execution judges a partition by its input, while here the output is what grows. So a
-    crowded key is salted into groups of about `rows_per_group`, and each group gets the partners.
-    The groups are small, since a key may have very many partners; the copies still come to less
-    than one percent of the output.
+    Adaptive execution judges a partition by its input, while here the output is what grows. So the
+    pairs of a crowded key are cut into a grid of cells of about `pairs_per_cell`, along whichever
+    sides are long. The cells are dealt to a fixed number of partitions, which Spark does not merge.
     """
-    crowded = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_group), F.lit(MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), key)
+    sides = rows.select(key, F.lit(True).alias("is_row")).union(partners.select(key, F.lit(False)))
+    n_rows, n_partners = F.col("n_rows").cast("double"), F.col("n_partners").cast("double")
+
+    def strips(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.lit(pairs_per_cell**0.5), pairs_per_cell / other))
+
+    grids = F.broadcast(
+        sides.groupBy(key)
+        .agg(F.count_if("is_row").alias("n_rows"), F.count_if(~F.col("is_row")).alias("n_partners"))
+        .where(n_rows * n_partners > pairs_per_cell)
+        .orderBy(F.desc(n_rows * n_partners), key)
         .limit(SALTED_KEY_LIMIT)
+        .select(key, strips(n_rows, n_partners).alias("_down"), strips(n_partners, n_rows).alias("_across"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = partners.join(crowded, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+    cell = [key, "_down", "_across"]
+
+    def dealt(side: DataFrame, cut: str, copied: str) -> DataFrame:
+        return (
+            side.join(grids, key, "left")
+            .withColumn(cut, F.pmod(F.xxhash64(*side.columns), F.coalesce(cut, F.lit(1))))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.coalesce(copied, F.lit(1)) - 1)))
+            .repartition(shuffle_partitions(side), *cell)
+        )
+
+    return dealt(rows, "_down", "_across").join(dealt(partners, "_across", "_down"), cell).drop("_down", "_across")

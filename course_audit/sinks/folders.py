@@ -1,4 +1,6 @@
-"""Look at folders on any file system that Spark can write to."""
+"""Folders and small files on any file system that Spark can write to."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,19 @@ def partition_values(spark: SparkSession, folder: str, name: str) -> list[str]:
     return sorted(value for key, _, value in entries if key == name)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and whole path, which means the same on every machine."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one new file. A file that exists is an error."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(content)
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     """The file system that holds `location`, and the location as a path of it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))

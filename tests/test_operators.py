@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from course_audit.operators.frames import on_all_cores, small_table
-from course_audit.operators.joins import fan_out, having, lacking, lookup, not_in, prefilter
+from course_audit.operators.joins import fan_out, having, lacking, lookup, not_in, prefilter, split_by_keys, without
 from course_audit.operators.ranking import first_per_key, greatest_with_ties, ordered, top_per_key
 from tests.support import bag, physical_plan, rows
 
@@ -42,13 +42,31 @@ def test_not_in_never_forces_a_broadcast(skewed, large_cluster):
     assert "Broadcast" not in physical_plan(not_in(skewed, skewed.select(F.nullif("value", "key").alias("key")), "key"))
 
 
-def test_prefilter_broadcasts_only_up_to_its_limit(spark):
-    left, right = keys(spark, 1, 2, 3, 4, None), keys(spark, 1, 3)
-    assert bag(prefilter(left, right, "key", limit=2)) == bag([(1,), (3,)])
-    assert bag(prefilter(left, right, "key", limit=1)) == bag([(1,), (2,), (3,)])
+def test_prefilter_keeps_the_rows_of_the_keys(spark):
+    left = keys(spark, 1, 2, 3, 4, None)
+    assert bag(prefilter(left, keys(spark, 1, 3), "key")) == bag([(1,), (3,)])
     assert rows(prefilter(left, keys(spark), "key")) == []
 
 
+def test_prefilter_still_filters_by_millions_of_keys(spark):
+    everything = spark.range(9_000_000).toDF("key")
+    kept = prefilter(everything, everything.where("key % 3 = 0"), "key")
+    wanted, by_chance = kept.selectExpr("count_if(key % 3 = 0)", "count_if(key % 3 != 0)").first()
+    assert wanted == 3_000_000 and by_chance < 0.05 * 6_000_000
+
+
+def test_a_full_bitmap_loses_no_row(spark):
+    everything = spark.range(2000).toDF("key")
+    suspects, clear = split_by_keys(everything, everything.where("key < 100"), "key", words=1)
+    assert suspects.where("key < 100").count() == 100
+    assert bag(suspects.union(clear)) == bag(everything)
+
+
+def test_without_matches_keys_of_another_width(spark):
+    gone = keys(spark, 1, 3, None).select(F.col("key").cast("int"))
+    assert bag(without(keys(spark, 1, 1, 2, 2, 3, None), gone, "key")) == bag([(2,), (2,), (None,)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed, large_cluster, how):
     table = skewed.where("key % 2 = 0").groupBy("key").agg(F.max("value").alias("greatest")).where("greatest != 0")
@@ -66,7 +84,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed, large_cluster
 def test_fan_out_salts_a_crowded_key_without_adaptive_execution(spark, skewed, session_conf):
     session_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     partners = small_table(spark, [(0, "a"), (0, "b"), (0, "b"), (1, "c"), (None, "d")], "key bigint, name string")
-    pairs = fan_out(skewed, partners, "key")
+    pairs = fan_out(skewed, partners, "key", pairs_per_cell=600)
     assert bag(pairs) == bag(skewed.join(partners, "key"))
     assert largest_task_share(pairs) < 0.25
 
@@ -79,6 +97,19 @@ def test_fan_out_spreads_a_key_that_has_few_rows_but_many_partners(spark, large_
     assert max(sizes.values()) < sum(sizes.values()) / 3
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize(("n_findings", "n_instructors"), [(200, 20_000), (5000, 2000), (2, 1_000_000)])
+def test_fan_out_stays_spread_when_partitions_are_coalesced(
+    spark, session_conf, n_findings, n_instructors, broadcast_limit
+):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    findings = spark.range(n_findings).select((F.col("id") < 0).alias("key"), F.col("id").alias("finding"))
+    instructors = spark.range(n_instructors).select((F.col("id") < 0).alias("key"), F.col("id").alias("instructor"))
+    sizes = dict(rows(fan_out(findings, instructors, "key").groupBy(F.spark_partition_id()).count()))
+    assert sum(sizes.values()) == n_findings * n_instructors
+    assert max(sizes.values()) < sum(sizes.values()) / 3
+
+
 def test_greatest_with_ties_keeps_repeats_and_ignores_nulls(spark):
     values = small_table(spark, [(1, 5), (1, 5), (1, 4), (1, None), (2, None), (3, 0)], "key bigint, value bigint")
     assert bag(greatest_with_ties(values, "key", "value")) == bag([(1, 5), (1, 5), (3, 0)])
