@@ -1,7 +1,6 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 from functools import lru_cache, partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +16,10 @@ from course_audit.llm.texts import or_empty
 
 # How ids are stored in a binary column: unsigned, 32 bits, little-endian.
 TOKEN_TYPE = np.dtype("<u4")
-# A worker forgets the words that it met last once their ids take more than this.
-WORD_CACHE_BYTES = 64 * 2**20
+# Once its words and their ids take more than this, a worker forgets the half that it met last.
+WORD_CACHE_BYTES = 40 * 2**20
 
-_BATCH_BYTES = 24 * 2**20
+_BATCH_BYTES = 10 * 2**20
 _WORDS_PER_CALL = 256
 # A tokenizer that makes any use of white space gives this text other ids than it gives its words.
 _SPACING_PROBE = " The cat's\n\n1 2  hat,\tin New York .\r\n(é)\x0ba\x0cb "
@@ -44,19 +43,29 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._drops_white_space:
             return [np.array(self._encode(text).ids, TOKEN_TYPE) for text in texts.to_pylist()]
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new_words = batched(coded.dictionary[known:].to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, new_words)])
-        remembered = len(word_ids) // (1 + (coded.dictionary.nbytes + word_ids.nbytes) // self._cache_bytes)
-        self._words, self._word_ids = coded.dictionary[:remembered], word_ids[:remembered]
-        tokens = word_ids.take(coded.indices[known:])
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        tokens = self._ids_of(coded.dictionary).take(coded.indices)
         return np.split(tokens.values.to_numpy(), tokens.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
 
+    def _ids_of(self, distinct_words: pa.Array) -> pa.ListArray:
+        # The known words are looked up among those of the batch, which needs the smaller hash table.
+        places = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct_words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = distinct_words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new_words))
+        calls = (new_words[n : n + _WORDS_PER_CALL].to_pylist() for n in range(0, len(new_words), _WORDS_PER_CALL))
+        words = pa.concat_arrays([self._words, new_words])
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
+        remembered = len(words) // (1 + (words.nbytes + word_ids.nbytes) // self._cache_bytes)
+        self._words, self._word_ids = words[:remembered], word_ids[:remembered]
+        return word_ids.take(rows)
+
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._encode(" ".join(words))
         word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
         offsets = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
@@ -89,4 +98,6 @@ def _cut(definition: Broadcast, max_tokens: int, end_id: int, doc_ids: pa.Array,
         for piece, start in enumerate(range(0, len(ids), max_tokens)):
             own = ids[start : start + max_tokens]
             pieces.append((doc_id, piece, start, len(own), own.tobytes()))
+    # Arrays that grow with every batch never fit the space of those before, which Arrow would hold on to.
+    pa.default_memory_pool().release_unused()
     return zip(*pieces)
