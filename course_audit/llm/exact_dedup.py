@@ -13,7 +13,7 @@ from course_audit.llm.texts import BLANK, or_empty, utf8
 from course_audit.operators.joins import having, lookup, split_by_keys
 from course_audit.workspace import materialize
 
-# How much text the first step deduplicates at a time.
+# The first step deduplicates whatever batch Spark hands it, up to this size.
 LOCAL_BYTES = 64 * 2**20
 
 _BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")

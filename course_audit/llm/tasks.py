@@ -22,6 +22,8 @@ BATCH_BYTES = 4 * 2**20
 # One list or array for each output column. `zip(*rows)` makes them from rows, even from none.
 Columns = Iterable[Sequence]
 
+# Spark's default lets 64 MB of text go to Python at once, which both sides then hold several times over.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 9 * 2**20
 _LIBRARY_ARCHIVE = "course_audit_sources.zip"
 _shipping = threading.Lock()
 
@@ -93,7 +95,9 @@ def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Make sure that the executors can import this library, and give `schema` in Arrow's terms."""
+    """Ship this library to the executors, bound the batches unless the session does, and give `schema` for Arrow."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     context, package = spark.sparkContext, Path(course_audit.__file__).parent
     with _shipping:
         # A library that isn't a folder was imported from an archive, which spark-submit ships itself.
