@@ -5,6 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from course_audit.sinks.folders import partition_values, write_file
+
+# Where a job keeps what its next run builds on, and where a job writes one run's files. The command
+# line fills in parameters of these types. Without a value, a job works in a new part of the shared folder.
+type JobFolder = str | None
+type OutputFolder = str | None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -22,12 +29,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def job_folder(spark: SparkSession, folder: JobFolder, job: str) -> str:
+    """`folder`, marked as belonging to `job`. A folder that another job has marked is refused."""
+    if not folder:
+        return new_folder(spark, job)
+    owners = partition_values(spark, folder, ".job")
+    if not owners:
+        write_file(spark, f"{folder}/.job={job}", b"")
+    elif owners != [job]:
+        raise ValueError(f"{folder} belongs to the job {owners[0]}, and {job} needs a folder of its own")
+    return folder
+
+
+def materialize(frame: DataFrame, narrow: bool = False) -> DataFrame:
     """Compute `frame` once, as a Parquet table in the shared folder, and return that table.
 
     Unlike a checkpoint, a table tells the optimizer its true size. A checkpoint inherits the
     estimate of its plan, and in a loop of self-joins that estimate grows without bound.
+
+    Call a table `narrow` if it is far smaller than what it is computed from. Its rows are then gathered
+    into at most one file for each core, where every task would otherwise leave a tiny file.
     """
+    if narrow:
+        frame = frame.hint("rebalance").coalesce(frame.sparkSession.sparkContext.defaultParallelism)
     folder = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
