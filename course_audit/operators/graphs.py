@@ -36,7 +36,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 def _distinct_ties(edges: DataFrame) -> DataFrame:
     """Each tie once, pointing from its larger to its smaller end."""
     ties = edges.where("tail != head").selectExpr("greatest(tail, head) AS tail", "least(tail, head) AS head")
-    return materialize(ties.distinct())
+    return materialize(ties.distinct(), narrow=True)
 
 
 def _ends(edges: DataFrame, child: str, parent: str) -> DataFrame:
@@ -55,23 +55,28 @@ def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that can be reached from the `node`s of `sources`, its fewest `steps`, and that `source`.
 
-    Of equally near sources the lowest wins. The search is breadth-first. If it runs long, every
-    unbranched chain gets shortcuts, so that its length no longer costs passes.
+    Of equally near sources the lowest wins. The search is breadth-first, and a pass writes only the
+    nodes whose route is new or better. If it runs long, every unbranched chain gets shortcuts, so
+    that its length no longer costs passes.
     """
     sources = materialize(sources.select("node").distinct())
-    roads = edges.where(F.col("tail") != F.col("head")).select("tail", "head", F.lit(1).alias("length"))
-    best = frontier = sources.select("node", F.lit(0).alias("steps"), F.col("node").alias("source"))
+    roads = materialize(edges.where(F.col("tail") != F.col("head")).select("tail", "head", F.lit(1).alias("length")))
+    frontier = sources.select("node", F.lit(0).alias("steps"), F.col("node").alias("source"))
+    found = [frontier]
+    no_better = F.expr("node = known_node AND (steps > known_steps OR steps = known_steps AND source >= known_source)")
     for passes in count(1):
-        routes = [best.withColumn("unexplored", F.lit(False))]
+        routes = []
         for hop in range(1, HOPS_PER_PASS + 1):
             frontier = _one_edge_further(frontier, roads)
             routes.append(frontier.withColumn("unexplored", F.lit(hop == HOPS_PER_PASS)))
-        best = materialize(_shortest(union_all(routes)))
-        frontier = best.where("unexplored")
+        known = union_all(found).toDF("known_node", "known_steps", "known_source")
+        improved = materialize(_shortest(union_all(routes)).join(known, no_better, "left_anti"))
+        found.append(improved.drop("unexplored"))
+        frontier = improved.where("unexplored")
         if frontier.isEmpty():
-            return best.drop("unexplored")
+            return _shortest(union_all(found))
         if passes == PASSES_BEFORE_SHORTCUTS:
-            roads, frontier = materialize(roads.unionByName(_chain_shortcuts(roads, sources))), best
+            roads, frontier = roads.unionByName(materialize(_chain_shortcuts(roads, sources))), union_all(found)
 
 
 def _one_edge_further(frontier: DataFrame, roads: DataFrame) -> DataFrame:

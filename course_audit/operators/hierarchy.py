@@ -6,13 +6,11 @@ take part; the far more numerous leaves are attached by one join at the end. Inp
 `node` and `parent`. A parent without a row of its own ends a chain just as a null does.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from course_audit.operators.frames import union_all
-from course_audit.operators.joins import having, lookup
+from course_audit.operators.joins import having, lacking, lookup
 from course_audit.workspace import materialize
 
 # Each pass over a forest follows this many pointers, so that two passes cover 36 levels.
@@ -24,53 +22,100 @@ def folders_of(tree: DataFrame) -> DataFrame:
     return having(tree, tree.select(F.col("parent").alias("node")), "node")
 
 
-def climb(forest: DataFrame, root_by: str = "node") -> DataFrame:
-    """Give each `node` of a forest its `root` and `depth`. Both are null on or below a cycle.
+def climb(forest: DataFrame, root_by: str = "node", seeds: DataFrame | None = None) -> DataFrame:
+    """Give each `node` of a forest, or only those in `seeds`, its `root` and `depth`: null on or below a cycle.
 
     Each node has one row, and `root` is the root row's value in the column `root_by`. If the rows
     have a `label`, the result also has a `trail`: the labels from the root down to the node itself.
     """
-    arrived = F.col("next").isNull()
+    if seeds is not None:
+        results = {"root": F.element_at("chain", -1)[root_by], "depth": F.size("chain") - 1}
+        results |= {"trail": F.reverse("chain.label")} if "label" in forest.columns else {}
+        unless_circular = [F.when(~F.col("circular"), value).alias(name) for name, value in results.items()]
+        return chains(forest, seeds).select("node", *unless_circular)
+    walks = _walk(forest.withColumn("root", F.col(root_by)))
+    return walks.select("node", *(F.when(F.isnull("next"), F.col(name)).alias(name) for name in walks.columns[2:]))
 
-    def some_may_arrive(walks: DataFrame, span: int) -> bool:
-        # A chain longer than the span holds a node that only just fitted into it (counting a missing
-        # parent as one more node). Without such a node, the walks still open are going in circles.
-        just_fitted = walks.where(arrived & (F.col("depth") >= span - 2))
-        return not just_fitted.isEmpty() and not walks.where(~arrived).isEmpty()
 
-    walks = _walk(forest.withColumn("root", F.col(root_by)), arrived, some_may_arrive)
-    results = [F.when(arrived, F.col(name)).alias(name) for name in walks.columns if name not in ("node", "next")]
-    return walks.select("node", *results)
+def ancestors(forest: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Pair each `node` of a forest, or only those in `seeds`, with itself and once with each `ancestor`."""
+    stored = materialize(forest.select("node", "parent"))
+    existing = having(_ancestor_keys(stored, seeds), stored.selectExpr("node AS ancestor"), "ancestor")
+    return existing.select("node", "ancestor", "distance")
 
 
-def ancestors(forest: DataFrame) -> DataFrame:
-    """Pair each `node` of a forest with itself and, once, with each `ancestor` and its `distance`."""
-    complete = F.col("next").isNull() | F.array_contains("trail", F.col("next"))
+def chains(forest: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `node` in `seeds` with its `chain`, and whether that is `circular`.
 
-    def some_are_incomplete(walks: DataFrame, _: int) -> bool:
-        return not walks.where(~complete).isEmpty()
+    A chain holds the node's own row of the forest and then those of its ancestors, each once. The walk
+    reads only keys, and the other columns are joined to its result.
+    """
+    stored = materialize(forest)
+    rows = stored.selectExpr("node AS ancestor", "struct(*) AS row")
+    linked = lookup(_ancestor_keys(stored, seeds), rows, "ancestor")
+    found = linked.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("distance", "row")))["row"].alias("chain"))
+    leads_back = F.array_contains("chain.node", F.element_at("chain", -1)["parent"])
+    return found.withColumn("circular", leads_back.eqNullSafe(True))
+
+
+def _ancestor_keys(stored: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Like `ancestors`, but a missing parent is listed too. Only the seeds' walks are written."""
+    starts = stored if seeds is None else having(stored, seeds, "node")
+    pairs, done = starts.selectExpr("node", "node AS ancestor", "0 AS distance"), []
+    jumps, span = stored.select("node", "parent"), 1
+    while True:
+        nearest = F.min(F.col("distance") + F.col("jumps") * span).alias("distance")
+        pairs = materialize(landings(pairs, jumps).groupBy("node", "ancestor").agg(nearest))
+        going_on = pairs.where(F.col("distance") == span * (JUMPS_PER_PASS + 1) - 1)
+        if going_on.isEmpty():
+            return union_all([*done, pairs])
+        done.append(lacking(pairs, going_on, "node"))
+        pairs = having(pairs, going_on, "node")
+        jumps, span = longer_jumps(jumps if span == 1 else materialize(jumps)), span * (JUMPS_PER_PASS + 1)
+
+
+def landings(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each row with a `node` and an `ancestor`, once for every `ancestor` that 0 to `JUMPS_PER_PASS` `jumps` reach."""
+    stops = _stops(rows, jumps).drop("ancestor")
+    return stops.select("*", F.posexplode("stops").alias("jumps", "ancestor")).drop("stops").dropna(subset="ancestor")
+
+
+def longer_jumps(jumps: DataFrame) -> DataFrame:
+    """Jumps that each go one further than `landings` gets with the given ones."""
+    return _stops(jumps.toDF("node", "ancestor"), jumps).selectExpr("node", "ancestor AS parent").dropna()
+
+
+def _stops(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+    carried, onward = rows.drop("ancestor").columns, jumps.toDF("origin", "target")
+    # As in `_jump`, a walk that has ended is keyed by its own node.
+    continues = F.expr("coalesce(ancestor, node) = origin AND ancestor IS NOT NULL")
+    rows = rows.withColumn("stops", F.array("ancestor"))
+    for _ in range(JUMPS_PER_PASS):
+        rows = rows.join(onward, continues, "left").selectExpr(
+            *carried, "target AS ancestor", "concat(stops, array(target)) AS stops"
+        )
+    return rows
 
-    walks = _walk(forest.selectExpr("node", "parent", "node AS root", "node AS label"), complete, some_are_incomplete)
-    upwards = F.posexplode(F.array_distinct(F.reverse("trail"))).alias("distance", "ancestor")
-    return walks.select("node", upwards).select("node", "ancestor", "distance")
 
+def _walk(forest: DataFrame) -> DataFrame:
+    """Each node's walk upwards: the `root` value of the highest node reached, and that one's parent as `next`."""
+    labelled, arrived = "label" in forest.columns, F.col("next").isNull()
 
-def _walk(forest: DataFrame, finished: Column, go_on: Callable[[DataFrame, int], bool]) -> DataFrame:
-    """Each node's walk upwards: the `root` value of the highest node reached, and that one's parent as `next`.
+    def some_may_arrive(walks: DataFrame, span: int) -> bool:
+        # A chain longer than the span holds a node that only just fitted into it (counting a missing
+        # parent as one more node). Without such a node, the walks still open are going in circles.
+        just_fitted = walks.where(arrived & (F.col("depth") >= span - 2))
+        return not just_fitted.isEmpty() and not walks.where(~arrived).isEmpty()
 
-    A pass extends only the walks that are not `finished`. After it, `go_on` is asked about those
-    walks and the number of nodes that an unfinished one now spans.
-    """
-    labelled = "label" in forest.columns
     start = ["node", "parent AS next", "root", "0 AS depth", *(["array(label) AS trail"] if labelled else [])]
-    walks, done, span = materialize(forest.selectExpr(*start)), [], 1
-    while span == 1 or go_on(walks, span):
+    walks, done, span = materialize(forest.selectExpr(*start), narrow=not labelled), [], 1
+    while span == 1 or some_may_arrive(walks, span):
         known = union_all([*done, walks])
-        done.append(walks.where(finished))
-        walks = walks.where(~finished)
+        done.append(walks.where(arrived))
+        walks = walks.where(~arrived)
         for _ in range(JUMPS_PER_PASS):
             walks = _jump(walks, known, labelled)
-        walks, span = materialize(walks), span * (JUMPS_PER_PASS + 1)
+        walks, span = materialize(walks, narrow=not labelled), span * (JUMPS_PER_PASS + 1)
     return union_all([*done, walks])
 
 
@@ -105,13 +150,13 @@ def locate(rows: DataFrame, folders: DataFrame) -> DataFrame:
     return located.select(*rows.columns, "place.*")
 
 
-def cycle_members(trapped: DataFrame) -> DataFrame:
-    """Out of the rows that lie on or below a cycle, the `node`s that lie on one.
+def cycle_members(forest: DataFrame) -> DataFrame:
+    """The `node`s of a forest that lie on a cycle.
 
-    Jumping far enough from any such node lands on its cycle, and every node of a cycle is landed
+    Jumping far enough from any node lands on a cycle or nowhere, and every node of a cycle is landed
     on. The set of landing places stops shrinking exactly when nothing else is left in it.
     """
-    jumps, nodes_before = materialize(trapped.select("node", "parent")), 0
+    jumps, nodes_before = materialize(forest.select("node", "parent")), 0
     while (nodes := jumps.count()) != nodes_before:
         doubled = lookup(folders_of(jumps), jumps.toDF("parent", "further"), "parent")
         jumps, nodes_before = materialize(doubled.selectExpr("node", "further AS parent")), nodes

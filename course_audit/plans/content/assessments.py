@@ -15,7 +15,6 @@ from course_audit.plans.courses.catalog import term_courses
 from course_audit.plans.courses.people import course_members, has_reported_login, reported_users, teaching_assignments
 from course_audit.policy import DEFAULT_TERM
 from course_audit.sources.site import Site, Source, open_site
-from course_audit.workspace import materialize
 
 
 def assessment_items(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,6 +75,7 @@ def force_completion(spark: SparkSession, source: Source, term: str | None = DEF
     site = open_site(spark, source)
     courses = term_courses(spark, site, term)
     deployed = lookup(placements(spark, site).where("forced"), courses, "course_pk1")
+    deployed = deployed.select("course_pk1", "course_id", "course_name", "item_pk1", "parent_pk1", "title")
     findings = with_breadcrumbs(site, deployed).select(
         "course_pk1", "item_pk1", "course_id", "course_name", F.col("title").alias("test_name"), "breadcrumb"
     )
@@ -86,7 +86,7 @@ def force_completion(spark: SparkSession, source: Source, term: str | None = DEF
         "last_name AS pi_last_name",
         "email AS pi_email",
     )
-    notices = fan_out(materialize(findings), instructors, "course_pk1").drop("course_pk1").distinct()
+    notices = fan_out(findings, instructors, "course_pk1").drop("course_pk1").distinct()
     no_path = F.raise_error(F.format_string("content item %d lies on or below a cycle", "item_pk1"))
     report = notices.select(
         *instructors.columns[1:],

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from course_audit.codes import YES
 from course_audit.functions.text import breadcrumb, byte_length, replace_labels
 from course_audit.operators.frames import on_all_cores
-from course_audit.operators.hierarchy import ancestors, climb, cycle_members, folders_of, locate
+from course_audit.operators.hierarchy import ancestors, chains, climb, cycle_members, folders_of, locate
 from course_audit.operators.joins import having, lookup
 from course_audit.operators.links import first_hardlinks, with_links
+from course_audit.operators.rollups import subtree_totals
 from course_audit.sources.site import Site, Source, open_site
+from course_audit.workspace import materialize
 
 _AS_NODES = {"item_pk1": "node", "parent_pk1": "parent"}
 _AS_ITEMS = {"node": "item_pk1", "parent": "parent_pk1", "root": "root_pk1", "ancestor": "ancestor_pk1"}
@@ -25,20 +27,52 @@ def display_titles(spark: SparkSession, source: Source) -> DataFrame:
     return site.items.select("item_pk1", "parent_pk1", title.alias("display_title"))
 
 
+def _titled_tree(site: Site) -> DataFrame:
+    return display_titles(site.spark, site).toDF("node", "parent", "label")
+
+
 def _folder_trails(site: Site) -> DataFrame:
-    return climb(folders_of(display_titles(site.spark, site).toDF("node", "parent", "label")))
+    return climb(folders_of(_titled_tree(site)))
 
 
-def with_breadcrumbs(site: Site, rows: DataFrame) -> DataFrame:
-    """Add `root_pk1`, `depth` and `breadcrumb` to rows that have an item's `item_pk1` and `parent_pk1`."""
-    located = locate(rows.withColumnsRenamed(_AS_NODES), site.shared(_folder_trails)).withColumnsRenamed(_AS_ITEMS)
+def _with_places(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    located = locate(rows.withColumnsRenamed(_AS_NODES), folders).withColumnsRenamed(_AS_ITEMS)
     return located.withColumn("breadcrumb", breadcrumb(F.col("trail"))).drop("trail")
 
 
+def with_breadcrumbs(site: Site, rows: DataFrame) -> DataFrame:
+    """Add `root_pk1`, `depth` and `breadcrumb` to rows that have an item's `item_pk1` and `parent_pk1`.
+
+    Trails are built only for the parents of these rows.
+    """
+    rows = materialize(rows)
+    return _with_places(rows, climb(folders_of(_titled_tree(site)), seeds=rows.selectExpr("parent_pk1 AS node")))
+
+
+def with_ancestry(site: Site, rows: DataFrame) -> DataFrame:
+    """Add `ancestor_pk1s` (nearest first), `breadcrumb` and `chain_end` to rows with `item_pk1` and `parent_pk1`.
+
+    The chain ends at the `top`, at a `missing_parent`, or in a `cycle`, which leaves no breadcrumb.
+    Only the chains above these rows are walked.
+    """
+    rows = materialize(rows)
+    above = chains(folders_of(_titled_tree(site)), rows.selectExpr("parent_pk1 AS node"))
+    last_parent = F.when(F.isnull("chain"), F.col("parent_pk1")).otherwise(F.element_at("chain", -1)["parent"])
+    chain_end = F.when(F.col("circular"), "cycle").when(last_parent.isNull(), "top").otherwise("missing_parent")
+    trail = breadcrumb(F.reverse(F.coalesce("chain.label", F.array())))
+    return lookup(rows, above.withColumnRenamed("node", "parent_pk1"), "parent_pk1", "left").select(
+        *rows.columns,
+        # On a cycle an item is among its parent's ancestors.
+        F.array_remove(F.coalesce("chain.node", F.array()), F.col("item_pk1")).alias("ancestor_pk1s"),
+        F.when(chain_end != "cycle", trail).alias("breadcrumb"),
+        chain_end.alias("chain_end"),
+    )
+
+
 def content_breadcrumbs(spark: SparkSession, source: Source) -> DataFrame:
     """Every item's top item, depth, and the trail of titles above it. All are null on or below a cycle."""
     site = open_site(spark, source)
-    return with_breadcrumbs(site, site.items.select("item_pk1", "parent_pk1")).drop("parent_pk1")
+    return _with_places(site.items.select("item_pk1", "parent_pk1"), site.shared(_folder_trails)).drop("parent_pk1")
 
 
 def folder_paths(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,27 +142,27 @@ def content_effective_availability(spark: SparkSession, source: Source) -> DataF
 def content_subtree_totals(spark: SparkSession, source: Source) -> DataFrame:
     """For each item with descendants: their number, how many hold hard links, their bytes, and the height."""
     site = open_site(spark, source)
-    above = folder_ancestors(spark, site)
-    folders = above.where(F.col("distance") == 0).select("item_pk1", F.lit(True).alias("is_folder"))
+    folders = site.items.selectExpr("parent_pk1 AS item_pk1", "true AS is_folder").distinct()
     sized = on_all_cores(site.items).withColumn("body_bytes", byte_length(F.col("body")))
     items = first_hardlinks(with_links(sized), site.policy.links, keep_clean=True).join(folders, "item_pk1", "left")
 
-    # A folder stands for itself. Leaves are added up at their parent before anything is passed upwards.
+    # A folder stands for itself and its leaves, which are added up before anything is passed upwards.
     is_folder = F.col("is_folder").isNotNull()
-    parts = items.groupBy(
-        F.when(is_folder, F.col("item_pk1")).otherwise(F.col("parent_pk1")).alias("item_pk1"),
-        F.when(is_folder, 0).otherwise(1).alias("steps_taken"),
-    ).agg(F.count("*").alias("items"), F.count("hardlink").alias("flagged"), F.sum("body_bytes").alias("bytes"))
-
-    steps = F.col("steps_taken") + F.col("distance")
-    return (
-        lookup(parts, above, "item_pk1")
-        .where(steps > 0)
-        .groupBy(F.col("ancestor_pk1").alias("item_pk1"))
-        .agg(
-            F.sum("items").alias("descendant_count"),
-            F.sum("flagged").alias("hardlink_items"),
-            F.sum("bytes").alias("body_bytes"),
-            F.max(steps).alias("height"),
-        )
+    parts = items.groupBy(F.when(is_folder, F.col("item_pk1")).otherwise(F.col("parent_pk1")).alias("node")).agg(
+        F.bool_or(is_folder).alias("exists"),
+        F.max(F.when(is_folder, F.col("parent_pk1"))).alias("parent"),
+        F.max((~is_folder).cast("int")).alias("height"),
+        F.count("*").alias("items"),
+        F.count("hardlink").alias("flagged"),
+        F.sum("body_bytes").alias("bytes"),
+        F.count(F.when(is_folder, F.col("hardlink"))).alias("own_flagged"),
+        F.sum(F.when(is_folder, F.col("body_bytes"))).alias("own_bytes"),
+    )
+    totals = subtree_totals(parts.where(F.col("exists")), ["items", "flagged", "bytes"])
+    return totals.where(F.col("items") > 1).selectExpr(
+        "node AS item_pk1",
+        "items - 1 AS descendant_count",
+        "flagged - own_flagged AS hardlink_items",
+        "bytes - own_bytes AS body_bytes",
+        "height",
     )

@@ -1,41 +1,36 @@
 """Whether the store agrees with itself. Some reports trust its paths, others its parents and totals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from course_audit.operators.hierarchy import closure, folders_of
-from course_audit.operators.joins import lacking, lookup
+from course_audit.operators.joins import having, lookup
+from course_audit.operators.rollups import distinct_totals
 from course_audit.sources.site import Source, open_site
+from course_audit.workspace import materialize
 
 
 def folder_size_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every folder's size recomputed from the distinct leaves below it, and the drift of its stored size."""
     site = open_site(spark, source)
     tree = site.paths.where(F.col("file_id").isNotNull()).selectExpr("file_id AS node", "parent_id AS parent")
-    sizes = site.files.selectExpr("file_id AS node", "file_size")
-    above = closure(folders_of(tree))
-    folders = above.where(F.col("distance") == 0).select("node")
-
+    entries = materialize(
+        tree.groupBy("node")
+        .agg(F.min("parent").alias("parent"), (F.min("parent") < F.max("parent")).alias("shared"))
+        .join(tree.selectExpr("parent AS node", "true AS is_folder").distinct(), "node", "left")
+        .join(site.files.selectExpr("file_id AS node", "file_size"), "node", "left")
+        .fillna(False)
+    )
     # Leaves with one parent are added up there. A leaf with several keeps its identity, so that it
     # counts once in a folder that it reaches by two routes.
-    filed = lacking(tree.where(F.col("parent").isNotNull()), folders, "node").distinct()
-    leaves = filed.groupBy("node").agg(F.count("*").alias("parents")).join(sizes, "node", "left")
-    parts = (
-        lookup(filed, leaves, "node")
-        .groupBy("parent", F.when(F.col("parents") > 1, F.col("node")).alias("shared_leaf"))
-        .agg(F.count("*").alias("leaves"), F.sum("file_size").alias("bytes"))
-    )
-    totals = (
-        lookup(parts, above.withColumnRenamed("node", "parent"), "parent")
-        .groupBy("ancestor", "shared_leaf")
-        .agg(_once_if_shared("leaves"), _once_if_shared("bytes"))
-        .groupBy(F.col("ancestor").alias("node"))
-        .agg(F.sum("leaves").alias("leaf_count"), F.sum("bytes").alias("computed_bytes"))
+    leaves = (
+        entries.where("NOT is_folder")
+        .groupBy(F.when(F.col("shared"), F.col("node")).otherwise(F.col("parent")).alias("node"))
+        .agg(F.count("*").alias("leaf_count"), F.sum("file_size").alias("computed_bytes"))
     )
     return (
-        folders.join(totals, "node", "left")
-        .fillna(0, ["leaf_count", "computed_bytes"])
-        .join(sizes, "node", "left")
+        distinct_totals(having(tree, entries.where("is_folder OR shared"), "node"), leaves)
+        .fillna(0)
+        .join(entries.where("is_folder"), "node")
         .selectExpr(
             "node AS folder_id",
             "leaf_count",
@@ -46,10 +41,6 @@ def folder_size_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def _once_if_shared(name: str) -> Column:
-    return F.when(F.col("shared_leaf").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name)
-
-
 def file_path_check(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct store entries that are `incomplete`, have a `missing_parent`, or a path that is a `mismatch`.
 

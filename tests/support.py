@@ -2,11 +2,13 @@
 
 import csv
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from html.parser import HTMLParser
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from course_audit import Policy, Site
 from course_audit.operators.frames import small_table
 from course_audit.sources.schemas import SCHEMAS
+from course_audit.workspace import shared_folder
 
 TEST_HANDLER = "resource/x-bb-asmt-test-link"
 CREATED = datetime(2010, 1, 1)
@@ -63,10 +66,12 @@ def write_table(file: Path, table: str, table_rows: Iterable[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), file)
 
 
-def write_snapshot(folder: Path, **tables: Sequence[tuple]) -> str:
-    """A snapshot folder with the given rows. Tables that aren't named are empty."""
+def write_snapshot(folder: Path, **tables: Sequence[tuple] | None) -> str:
+    """A snapshot folder with the given rows. Tables that aren't named are empty, and None leaves a bare folder."""
     for table in SCHEMAS:
-        write_table(folder / f"{table}.parquet" / "part-0.parquet", table, tables.get(table, []))
+        (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+        if (table_rows := tables.get(table, [])) is not None:
+            write_table(folder / f"{table}.parquet" / "part-0.parquet", table, table_rows)
     return str(folder)
 
 
@@ -95,6 +100,21 @@ def _comparable(value):
     return tuple(value) if isinstance(value, list) else value
 
 
+def assert_rows(frame: DataFrame, *expected: Sequence) -> None:
+    """The frame has just these rows, in any order."""
+    missing, extra = bag(expected) - (actual := bag(frame)), actual - bag(expected)
+    assert not missing and not extra, f"missing {list(missing.elements())}, but has {list(extra.elements())}"
+
+
+@contextmanager
+def stored_tables(spark: SparkSession) -> Iterator[list[pa.Table]]:
+    """Afterwards, the list holds the intermediate tables that were written meanwhile."""
+    folder, tables = Path(urlparse(shared_folder(spark)).path), []
+    before = set(folder.glob("stage-*"))
+    yield tables
+    tables.extend(map(pq.read_table, set(folder.glob("stage-*")) - before))
+
+
 def csv_files(folder: str | Path) -> list[list[list[str]]]:
     """The lines of each CSV file in a folder, in the order of the files' names, read without Spark."""
     csv.field_size_limit(2**30)

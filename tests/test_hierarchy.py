@@ -8,8 +8,8 @@ import pytest
 from course_audit.operators import hierarchy
 from course_audit.operators.frames import small_table
 from course_audit.operators.graphs import connected_groups, nearest_source
-from course_audit.workspace import materialize
-from tests.support import bag
+from course_audit.operators.rollups import distinct_totals, subtree_totals
+from tests.support import bag, stored_tables
 
 MISSING = -1
 
@@ -70,10 +70,9 @@ def test_a_chain_that_just_misses_a_pass_is_not_taken_for_a_cycle(spark, length,
     assert bag(hierarchy.climb(forest_of(spark, parents))) == bag(expected_climb(parents))
 
 
-def test_passes_grow_with_the_logarithm_of_the_depth(spark, monkeypatch):
-    writes = []
-    monkeypatch.setattr(hierarchy, "materialize", lambda frame: writes.append(frame) or materialize(frame))
-    depths = hierarchy.climb(forest_of(spark, chain(0, 5000)).drop("label"))
+def test_passes_grow_with_the_logarithm_of_the_depth(spark):
+    with stored_tables(spark) as writes:
+        depths = hierarchy.climb(forest_of(spark, chain(0, 5000)).drop("label"))
     assert bag(depths) == bag((node, 0, node) for node in range(5000))
     assert len(writes) <= 6
 
@@ -92,6 +91,46 @@ def test_ancestors(spark):
     assert bag(hierarchy.ancestors(forest_of(spark, parents))) == bag(expected)
 
 
+def test_walks_from_seeds(spark):
+    parents, seeds = tangled_forest(), [*range(0, 200, 9), 1040, 1040, 3020, 4000, MISSING, None]
+    forest, starts = forest_of(spark, parents), small_table(spark, zip(seeds), "node bigint")
+    assert bag(hierarchy.climb(forest, seeds=starts)) == bag(row for row in expected_climb(parents) if row[0] in seeds)
+    expected = [(node, above, n) for node in set(seeds) for n, above in enumerate(walk_up(parents, node)[0])]
+    assert bag(hierarchy.ancestors(forest, starts)) == bag(expected)
+
+
+def test_subtree_totals(spark):
+    parents, below = tangled_forest(), defaultdict(dict)
+    for node in parents:
+        for distance, above in enumerate(walk_up(parents, node)[0]):
+            below[above][node] = distance
+    totals = subtree_totals(forest_of(spark, parents).selectExpr("*", "0 height", "node amount"), ["amount"])
+    expected = [(node, sum(nodes), max(nodes.values())) for node, nodes in below.items()]
+    assert bag(totals.select("node", "amount", "height")) == bag(expected)
+
+
+def test_distinct_totals_with_shared_nodes_and_cycles(spark):
+    random = Random(4)
+    edges = [(node, random.choice([None, *range(130)])) for node in [*range(120), *range(25)]] * 2
+    edges += [(200, 201), (201, 202), (202, 200), (202, 5), (203, 201), (300, 301), (301, 300), (3, 300)]
+    nodes = {node for node, _ in edges}
+    reached = {node: distances(edges, node) for node in nodes}
+    values = small_table(spark, [(node, node + 1) for node in nodes], "node bigint, amount bigint")
+    totals = distinct_totals(small_table(spark, edges, "node bigint, parent bigint"), values)
+    assert bag(totals) == bag((top, sum(node + 1 for node in nodes if top in reached[node])) for top in nodes)
+
+
+def test_totals_write_rows_in_proportion_to_the_depth(spark):
+    def rows_written(depth):
+        graph = small_table(spark, [*chain(0, depth).items(), (-5, depth - 1), (-5, 3)], "node bigint, parent bigint")
+        with stored_tables(spark) as tables:
+            totals = distinct_totals(graph, graph.selectExpr("node", "1 amount").distinct())
+            assert totals.where("node = 0").first().amount == depth + 1
+        return sum(map(len, tables))
+
+    assert rows_written(200) < 5 * rows_written(50)
+
+
 def test_cycle_members(spark):
     parents = tangled_forest()
     trapped = {node: parent for node, parent in parents.items() if walk_up(parents, node)[1]}
