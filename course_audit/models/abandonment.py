@@ -2,9 +2,10 @@
 
 The model learns from what became of the courses that were in use a year ago. The LMS keeps only
 each enrolment's latest access, so that past lacks the visits of everyone who came back later.
-Counts of visits would therefore mean departures then but activity now, and are not used. The one
-feature taken from accesses is the idle time. In the past it is overstated for courses that lived
-on, so the model underrates it. Trust the ranking more than the level of the risks.
+Counts of visits would therefore mean departures then but activity now, and are not used. Nor are
+the numbers of enrolments and items, which are known only for today. The one feature taken from
+accesses is the idle time. In the past it is overstated for courses that lived on, so the model
+underrates it. Trust the ranking more than the level of the risks.
 """
 
 from datetime import date, timedelta
@@ -14,46 +15,45 @@ from pyspark.sql import functions as F
 
 from course_audit.functions.courses import cutoff, kind_of
 from course_audit.models.logistic import with_risk
+from course_audit.plans.courses.activity import is_stale
 from course_audit.plans.courses.catalog import non_credit_courses
 from course_audit.policy import DEFAULT_AS_OF, STALE_AFTER_DAYS
 from course_audit.sources.site import Site, Source, open_site
 
-FEATURES = ("family", "kind", "age_band", "log_idle_days", "log_enrolments", "log_items")
+FEATURES = ("family", "kind", "age_band", "log_idle_days")
 
 
 def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
     """The non-credit courses opened in the `days` up to and including `day`, as they looked then.
 
-    `label` is true when nobody has opened the course since, which makes it stale `days` later.
+    A course `can_go_stale` if the stale rule holds `days` later unless it is opened again. It cannot
+    when its creation date is missing or after that access. `label` is true if it can and was left alone.
     """
     today, access_day = cutoff(day).cast("date"), F.col("last_access").cast("date")
     use = site.enrolments.groupBy("course_pk1").agg(
         F.max(F.when(access_day <= today, F.col("last_access"))).alias("last_access"),
-        F.count("*").alias("enrolments"),
-        F.bool_and(access_day <= today).alias("label"),
+        F.bool_and(access_day <= today).alias("left_alone"),
     )
-    sizes = site.items.groupBy("course_pk1").agg(F.count("*").alias("items"))
+    can_go_stale = is_stale(site.policy.courses, day + timedelta(days), days)
     # A creation date may be missing or too late, but a course is at least as old as its latest access.
     age_months = F.datediff(today, F.least("date_created", "last_access").cast("date")) / 30
     return (
         non_credit_courses(site.spark, site)
         .join(use.where(F.col("last_access") > cutoff(day, days)), "course_pk1")
-        .join(sizes, "course_pk1", "left")
         .withColumn("idle_days", F.datediff(today, access_day))
         .select(
             "course_pk1",
             "course_id",
             "last_access",
             "idle_days",
-            "label",
+            can_go_stale.alias("can_go_stale"),
+            (can_go_stale & F.col("left_alone")).alias("label"),
             # A hand-made id starts with a word for its purpose, such as SANDBOX; a term course's has none.
             F.upper(F.regexp_extract("course_id", r"\A[A-Za-z]*", 0)).alias("family"),
             kind_of(F.col("course_id"), site.policy.courses).alias("kind"),
             # Risk jumps when a term ends and falls again for old hands, so age is a category.
             F.floor(F.log2(age_months + 1)).cast("string").alias("age_band"),
             F.log1p("idle_days").alias("log_idle_days"),
-            F.log1p("enrolments").alias("log_enrolments"),
-            F.log1p(F.coalesce("items", F.lit(0))).alias("log_items"),
         )
     )
 
@@ -61,8 +61,9 @@ def courses_in_use(site: Site, day: date, days: int) -> DataFrame:
 def predict_course_abandonment(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = STALE_AFTER_DAYS
 ) -> DataFrame:
-    """Each non-credit course in use, with its `risk` of never being opened again, so that owners can be asked early."""
+    """Each non-credit course in use, with its `risk` of being stale in `days`, so that owners can be asked early."""
     site = open_site(spark, source)
-    examples = courses_in_use(site, as_of - timedelta(days), days)
+    examples = courses_in_use(site, as_of - timedelta(days), days).where("can_go_stale")
     scored = with_risk(courses_in_use(site, as_of, days).drop("label"), examples, FEATURES)
-    return scored.select("course_pk1", "course_id", "last_access", "idle_days", "risk")
+    risk = F.when(F.col("can_go_stale"), F.col("risk")).otherwise(0.0)
+    return scored.select("course_pk1", "course_id", "last_access", "idle_days", risk.alias("risk"))

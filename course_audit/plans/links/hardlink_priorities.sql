@@ -12,3 +12,4 @@ FROM (
   JOIN course_main ON pk1 = course_pk1
   GROUP BY pk1, course_id
 )
+ORDER BY exposure DESC, course_pk1

@@ -27,7 +27,8 @@ def course_page_links(spark: SparkSession, source: Source) -> DataFrame:
     """Hard links to LMS pages that name a course by its key, counted per linking and linked course.
 
     The `target` is the `own_course`, which works until the course is copied; an `other_course`,
-    which its students may not be allowed to open; or a `deleted_course`.
+    which its students may not be allowed to open; or a `deleted_course`. If the linking item has no
+    course, own and other cannot be told apart, and the target is an `existing_course`.
     """
     site = open_site(spark, source)
     links = (
@@ -40,6 +41,7 @@ def course_page_links(spark: SparkSession, source: Source) -> DataFrame:
     existing = site.courses.selectExpr("course_pk1 AS linked_pk1", "true AS found")
     target = (
         F.when(F.col("found").isNull(), "deleted_course")
+        .when(F.col("course_pk1").isNull(), "existing_course")
         .when(F.col("linked_pk1") == F.col("course_pk1"), "own_course")
         .otherwise("other_course")
     )
@@ -50,7 +52,7 @@ def course_page_links(spark: SparkSession, source: Source) -> DataFrame:
 def hardlink_priorities(spark: SparkSession, source: Source) -> DataFrame:
     """Each course with hard links: how many flagged items its students can really see, and how many students it has.
 
-    `exposure` is the product of the two. Fixing the highest first helps the most people soonest.
+    `exposure` is the product of the two. The highest comes first, since fixing it helps the most people.
     """
     site = open_site(spark, source)
     by_course = (
@@ -65,4 +67,5 @@ def hardlink_priorities(spark: SparkSession, source: Source) -> DataFrame:
         .join(student_counts(site), "course_pk1", "left")
         .fillna(0, "student_count")
         .withColumn("exposure", F.col("visible_items") * F.col("student_count"))
+        .orderBy(F.desc("exposure"), "course_pk1")
     )

@@ -17,11 +17,10 @@ from course_audit.workspace import materialize
 
 def _reach(course_key: str) -> list[Column]:
     """How many links a group has, and how many different URLs, items and courses they cover."""
-    # An inline image is a URL of up to megabytes. Its digest tells it apart just as well in a shuffle.
-    url = F.when(F.octet_length("url") > 1000, F.sha2("url", 256)).otherwise(F.col("url"))
     return [
         F.count("*").alias("link_count"),
-        F.count_distinct(url).alias("url_count"),
+        # An inline image is a URL of up to megabytes. Digests tell URLs apart just as well in a shuffle.
+        F.count_distinct(F.unhex(F.sha2("url", 256))).alias("url_count"),
         F.count_distinct("item_pk1").alias("item_count"),
         F.count_distinct(course_key).alias("course_count"),
     ]

@@ -6,7 +6,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from course_audit.codes import CONTENT_ROOT
 from course_audit.operators.frames import union_all
 from course_audit.policy import DEFAULT_TERM
 from course_audit.sources.schemas import LMS_TABLES
@@ -25,8 +24,10 @@ WHERE startswith(course_id, :prefix)
 GROUP BY role
 """
 
-# Parts of file names that break tools which paste them into SQL text or a LIKE pattern.
-AWKWARD_NAME_PARTS = ("'s notes", "100%", "' OR '1'='1")
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+# Quoted text and comments are matched only to be put back, since a semicolon within them ends nothing.
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:\s|{_COMMENT})*+\Z)", re.DOTALL)
 
 
 def run_query(
@@ -41,7 +42,7 @@ def run_query(
     words = set(re.findall(r"\w+", query.lower()))
     tables = {name: site.table(name) for name in LMS_TABLES if name in words}
     definitions = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables]
-    text = query.strip().removesuffix(";")
+    text = _FINAL_SEMICOLON.sub(r"\1", query)
     if tables:
         # Spark fills the braces with the tables, so the query's own braces have to be doubled.
         text = text.replace("{", "{{").replace("}", "}}")
@@ -49,15 +50,12 @@ def run_query(
     return spark.sql(f"WITH {', '.join(definitions)} SELECT * FROM report", args=dict(parameters or {}), **tables)
 
 
-def custom_report_with_parameters(
-    spark: SparkSession,
-    source: Source,
-    query: str = FILE_SEARCH,
-    parameter_sets: Sequence[Mapping[str, Any]] = tuple(
-        {"folder": CONTENT_ROOT + "/", "needle": part, "min_bytes": 1000} for part in AWKWARD_NAME_PARTS
-    ),
+def custom_report(
+    spark: SparkSession, source: Source, query: str = "", parameter_sets: Sequence[Mapping[str, Any]] = ({},)
 ) -> DataFrame:
-    """Run a query once per set of parameters and return all rows. By default it finds awkward file names."""
+    """Run your own query, such as `FILE_SEARCH`, once per set of parameters, and return all rows."""
+    if not query:
+        raise ValueError("custom_report needs a query")
     site = open_site(spark, source)
     return union_all(run_query(spark, site, query, parameters) for parameters in parameter_sets)
 

@@ -33,8 +33,12 @@ LMS_TABLES = {
     "domain_admin": _schema(domain_pk1=_KEY, system_role=_TEXT),
 }
 
-# HTML files fetched from the store lie beside a snapshot, but are no part of the database.
-SCHEMAS = {**LMS_TABLES, "pages": _schema(page_id=_KEY, url=_TEXT, html=_TEXT)}
+# The log of visits and the HTML files fetched from the store lie beside a snapshot, but are no part of the database.
+SCHEMAS = {
+    **LMS_TABLES,
+    "access_log": _schema(crsmain_pk1=_KEY, users_pk1=_KEY, visited_at=_TIME),
+    "pages": _schema(page_id=_KEY, url=_TEXT, html=_TEXT),
+}
 
 
 class SourceError(ValueError):
@@ -56,9 +60,16 @@ def conform(stored: DataFrame, table: str) -> DataFrame:
                 f"column {table}.{field.name} is {stored_types[field.name].simpleString()}, "
                 f"which cannot be used as {field.dataType.simpleString()}"
             )
-    return stored.selectExpr(
-        *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in SCHEMAS[table])
-    )
+    return stored.selectExpr(*(_cast(table, field, stored_types[field.name]) for field in SCHEMAS[table]))
+
+
+def _cast(table: str, field: T.StructField, stored: T.DataType) -> str:
+    """SQL for the column in its declared type. Reading a fraction fails, where a plain cast would cut it off."""
+    value = name = f"`{field.name}`"
+    if isinstance(stored, T.DecimalType) and stored.scale > 0:
+        problem = f"'column {table}.{field.name} holds ' || {name} || ', which is no whole number'"
+        value = f"if({name} != floor({name}), raise_error({problem}), {name})"
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {name}"
 
 
 def _converts(stored: T.DataType, declared: T.DataType) -> bool:

@@ -69,6 +69,10 @@ class Site:
     def enrolments(self) -> DataFrame:
         return self.table("course_users").toDF("course_pk1", "user_pk1", "role", "last_access")
 
+    @property
+    def visits(self) -> DataFrame:
+        return self.table("access_log").toDF("course_pk1", "user_pk1", "visited_at")
+
     @property
     def items(self) -> DataFrame:
         return self.table("course_contents").toDF(

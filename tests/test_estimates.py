@@ -20,7 +20,7 @@ from course_audit.plans.links.suggestions import suggest_link_rules
 from course_audit.plans.storage.files import approx_file_size_quantiles
 from course_audit.policy import LinkRules
 from course_audit.statements import statement
-from tests.support import anchor, bag, course, duckdb_over, item, path, rows, site_of
+from tests.support import CREATED, anchor, bag, course, duckdb_over, item, path, rows, site_of
 
 
 @pytest.fixture(scope="module")
@@ -99,14 +99,17 @@ def test_abandonment_scores_exactly_the_non_credit_courses_in_use(spark):
     last_year, now = datetime(2015, 2, 1), datetime(2016, 2, 1)
     accesses = {f"SANDBOX-{n}": [last_year] for n in range(20)} | {f"ORG-{n}": [last_year, now] for n in range(20)}
     accesses |= {"SANDBOX-new": [now], "ORG-new": [now], "ORG-never": [None], "ORG.UNI-SIS": [now], None: [now]}
+    created = {"SANDBOX-undated": None, "SANDBOX-restored": now}
+    accesses |= dict.fromkeys(created, [now])
     site = site_of(
         spark,
-        course_main=[course(pk1, course_id, created=None) for pk1, course_id in enumerate(accesses)],
+        course_main=[course(pk1, name, created=created.get(name, CREATED)) for pk1, name in enumerate(accesses)],
         course_users=[(pk1, 1, "S", time) for pk1, times in enumerate(accesses.values()) for time in times],
     )
     risks = dict(rows(abandonment.predict_course_abandonment(spark, site).select("course_id", "risk")))
-    assert risks.keys() == {"SANDBOX-new", "ORG-new", *(f"ORG-{n}" for n in range(20))}
+    assert risks.keys() == {"SANDBOX-new", "ORG-new", *created, *(f"ORG-{n}" for n in range(20))}
     assert risks["SANDBOX-new"] > 0.8 and risks["ORG-new"] < 0.2
+    assert risks["SANDBOX-undated"] == risks["SANDBOX-restored"] == 0
 
 
 def test_hidden_media_types_are_recovered(spark, site, exact):

@@ -45,6 +45,12 @@ def test_an_unusable_type_is_named(spark, tmp_path, column, value):
         read_courses(spark, tmp_path, COURSES | {column: [value]})
 
 
+def test_a_decimal_key_must_be_whole(spark, tmp_path):
+    assert read_courses(spark, tmp_path, COURSES | {"pk1": [Decimal("2.00")]}).first().pk1 == 2
+    with pytest.raises(Exception, match="course_main.pk1 holds 1.25"):
+        read_courses(spark, tmp_path, COURSES | {"pk1": [Decimal("1.25")]}).selectExpr("count(pk1)").collect()
+
+
 def test_load_snapshot_accounts_for_empty_tables_and_blank_text(spark):
     site = site_of(spark, course_main=[course(1, ""), course(2, " "), course(3, None)])
     counts = {row[:2]: row[2:] for row in rows(load_snapshot(spark, site))}
@@ -68,6 +74,11 @@ def test_a_query_keeps_its_order(spark):
     assert rows(run_query(spark, site, "SELECT pk1 FROM course_main ORDER BY pk1 DESC -- newest")) == [(3,), (2,), (1,)]
 
 
+@pytest.mark.parametrize("ending", ["", ";", "; -- it's done", " ; /* a; b */\n-- c;\n"])
+def test_comments_may_follow_the_final_semicolon(spark, ending):
+    assert rows(run_query(spark, site_of(spark), "SELECT '; -- x'" + ending)) == [("; -- x",)]
+
+
 @pytest.mark.parametrize("parameters", [{}, {"other": 1}])
 def test_a_parameter_without_a_value_fails(spark, parameters):
     with pytest.raises(AnalysisException, match="wanted"):
