@@ -4,18 +4,22 @@ After a stop, Spark runs the unfinished batch again under the same number. Each
 on lower numbers and replaces its own, so no row is lost or repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from course_audit.operators.frames import small_table
+from course_audit.operators.joins import prefilter
 from course_audit.sinks.folders import partition_values
 from course_audit.sinks.versions import current_version, write_version
+from course_audit.workspace import materialize
 
 # Every batch whose number is a multiple of this holds a whole `UpsertTable`; the others only changes.
 FULL_COPY_EVERY = 16
+# An `AppendTable` merges this many batches into one folder, then this many of those, and so on.
+MERGE_FACTOR = 16
 
 
 @dataclass(frozen=True)
@@ -28,37 +32,62 @@ class _BatchTable:
     def _write(self, rows: DataFrame, batch: int) -> None:
         write_version(rows.select(*self._empty().columns), f"{self.folder}/batch={batch}")
 
-    def _stored(self, before: int | None, back_to_multiple_of: int | None = None) -> list[str]:
-        """The paths of the complete batches below `before`, newest first."""
-        paths = []
+    def _complete_batches(self, before: int | None) -> Iterator[tuple[int, str]]:
+        """The number and path of each complete batch below `before`, newest first."""
         for batch in sorted(map(int, partition_values(self.spark, self.folder, "batch")), reverse=True):
-            if before is not None and batch >= before:
-                continue
-            if path := current_version(self.spark, f"{self.folder}/batch={batch}"):
-                paths.append(path)
-                if back_to_multiple_of and batch % back_to_multiple_of == 0:
-                    break
-        return paths
+            if (before is None or batch < before) and (path := self._current(f"batch={batch}")):
+                yield batch, path
 
-    def _rows(self, paths: Sequence[str]) -> DataFrame:
-        """The rows of those batches, each with its `batch` number."""
-        if not paths:
-            return self._empty().withColumn("batch", F.lit(0))
-        return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths).drop("version")
+    def _current(self, subfolder: str) -> str | None:
+        return current_version(self.spark, f"{self.folder}/{subfolder}")
 
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
 
 
 class AppendTable(_BatchTable):
-    """A table that takes each key once. A batch's folder holds exactly the rows that were new in it."""
+    """A table that takes each key once. A batch's folder holds exactly the rows that were new in it.
+
+    Runs of batches are also merged into folders sorted by key, so reading opens only a logarithmic
+    number of folders, and a batch skips the files that lie outside the range of its keys.
+    """
 
     def append_new(self, rows: DataFrame, batch: int) -> None:
         """Add those of the rows, which must have distinct non-null keys, whose key is not stored yet."""
-        self._write(rows.join(self.read(before=batch), list(self.key), "left_anti"), batch)
+        if (span := _merged_span(batch)) > 1:
+            merged = self._between(batch - span, batch).orderBy(*self.key)
+            write_version(merged, f"{self.folder}/{_run_folder(batch, span)}")
+        if batch:
+            rows = materialize(rows)
+            rows = rows.join(prefilter(self._between(0, batch), rows, self.key[0]), list(self.key), "left_anti")
+        self._write(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self._between(0, next((batch + 1 for batch, _ in self._complete_batches(None)), 0))
+
+    def _between(self, first: int, end: int) -> DataFrame:
+        """The rows of the batches from `first` to before `end`."""
+        paths = []
+        while end > first:
+            # A run is merged only when the batch after it begins.
+            span = _merged_span(end) if paths else 1
+            paths.append(self._current(_run_folder(end, span)))
+            end -= span
+        if None in paths:
+            raise FileNotFoundError(f"{self.folder} lacks some of its batches")
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._rows(self._stored(before)).drop("batch")
+
+def _run_folder(end: int, span: int) -> str:
+    return f"batch={end - 1}" if span == 1 else f"batches={end - span}-{end - 1}"
+
+
+def _merged_span(end: int) -> int:
+    """How many batches the longest merged run before batch `end` has."""
+    span = 1
+    while end and end % (span * MERGE_FACTOR) == 0:
+        span *= MERGE_FACTOR
+    return span
 
 
 class UpsertTable(_BatchTable):
@@ -66,14 +95,34 @@ class UpsertTable(_BatchTable):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert the rows, which must have distinct keys, or replace the stored rows that have their keys."""
-        if batch % FULL_COPY_EVERY == 0 and (earlier := self._stored(batch, FULL_COPY_EVERY)):
+        if batch % FULL_COPY_EVERY == 0 and (earlier := self._since_full_copy(batch)):
             rows = self._newest(self._rows(earlier).unionByName(rows.withColumn("batch", F.lit(batch))))
         self._write(rows, batch)
 
+    def amend(self, rows: DataFrame) -> None:
+        """Replace stored rows between two batches, by writing the latest batch again with them."""
+        if not rows.isEmpty():
+            batch, path = next(self._complete_batches(None))
+            self._write(self._newest(self._rows([path]).unionByName(rows.withColumn("batch", F.lit(batch + 1)))), batch)
+
     def read(self, before: int | None = None) -> DataFrame:
-        paths = self._stored(before, FULL_COPY_EVERY)
+        paths = self._since_full_copy(before)
         return self._newest(self._rows(paths)) if len(paths) > 1 else self._rows(paths).drop("batch")
 
+    def _since_full_copy(self, before: int | None) -> list[str]:
+        paths = []
+        for batch, path in self._complete_batches(before):
+            paths.append(path)
+            if batch % FULL_COPY_EVERY == 0:
+                break
+        return paths
+
+    def _rows(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of those batches, each with its `batch` number."""
+        if not paths:
+            return self._empty().withColumn("batch", F.lit(0))
+        return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths).drop("version")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         row = F.struct(*rows.drop("batch").columns)
         return rows.groupBy(*self.key).agg(F.max_by(row, "batch").alias("row")).select("row.*")

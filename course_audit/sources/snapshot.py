@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from course_audit.sources.schemas import SourceError
+from course_audit.sinks.folders import exists
+from course_audit.sources.schemas import SCHEMAS, SourceError, conform
 
 _NO_SUCH_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -26,8 +27,18 @@ class Snapshot:
             raise
 
     def read_stream(self, spark: SparkSession, table: str, files_per_batch: int) -> DataFrame:
-        """The table's files, present and future, as a stream."""
+        """The table's files, present and future, as a stream in its declared schema.
+
+        The table's folder may still be empty. If it has files, their columns are checked first.
+        """
+        try:
+            stored = self.read(spark, table)
+        except SourceError:
+            if not exists(spark, self.path(table)):
+                raise
+        else:
+            conform(stored, table)
         # By default a stream silently skips a file that is dated a week before the newest one.
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # A file stream refuses the path of a single file, but accepts a glob that matches it.
-        return reader.schema(self.read(spark, table).schema).parquet(self.path(f"{{{table}}}"))
+        return reader.schema(SCHEMAS[table]).parquet(self.path(f"{{{table}}}"))

@@ -12,33 +12,41 @@ from course_audit.policy import DEFAULT_AS_OF, STALE_AFTER_DAYS
 from course_audit.sinks.batch_tables import UpsertTable
 from course_audit.sources.site import Source, open_site
 from course_audit.streaming.runner import FILES_PER_BATCH, catch_up, streamed
-from course_audit.workspace import new_folder
+from course_audit.workspace import JobFolder, job_folder
+
+_LAST_ACCESS = "course_pk1 bigint, course_id string, last_access timestamp_ntz, stale boolean"
 
 
 def stream_course_last_access(
     spark: SparkSession,
     source: Source,
-    folder: str | None = None,
+    folder: JobFolder = None,
     files_per_batch: int = FILES_PER_BATCH,
     as_of: date = DEFAULT_AS_OF,
     days: int = STALE_AFTER_DAYS,
 ) -> DataFrame:
     """Each existing course's latest access, and whether that makes it stale.
 
-    The state is one time per course, which a late or repeated row cannot lower. The flag is worked
-    out when the table is read, because a course goes stale precisely when no row arrives for it.
+    The state is one time per course, which a late or repeated row cannot lower. A course goes stale
+    precisely when no row arrives for it, so each run also corrects the stored flags for its `as_of`.
     """
     site = open_site(spark, source)
-    folder = folder or new_folder(spark, "last-access")
-    table = UpsertTable(spark, f"{folder}/table", "course_pk1 bigint, last_access timestamp_ntz", ["course_pk1"])
-    latest = last_access_by_course(spark, streamed(site, "course_users", files_per_batch))
-    catch_up(latest, folder, table.upsert, "update")
-    stale = is_stale(site.policy.courses, as_of, days).alias("stale")
-    return table.read().join(site.courses, "course_pk1").select("course_pk1", "course_id", "last_access", stale)
+    folder = job_folder(spark, folder, "last-access")
+    table = UpsertTable(spark, f"{folder}/table", _LAST_ACCESS, ["course_pk1"])
+    stale = is_stale(site.policy.courses, as_of, days)
+    columns = ["course_pk1", "course_id", "last_access", stale.alias("stale")]
+
+    def store(accesses: DataFrame, batch: int) -> None:
+        table.upsert(accesses.join(site.courses, "course_pk1").select(*columns), batch)
+
+    catch_up(last_access_by_course(spark, streamed(site, "course_users", files_per_batch)), folder, store, "update")
+    stored = table.read().drop("course_id").join(site.courses, "course_pk1")
+    table.amend(stored.where(F.col("stale") != stale).select(*columns))
+    return table.read()
 
 
 def stream_daily_access(
-    spark: SparkSession, source: Source, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, folder: JobFolder = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per day and term, the number of different enrolments that were last seen on that day.
 
@@ -46,7 +54,7 @@ def stream_daily_access(
     enrolment and day, and each batch adds only those that it sees for the first time.
     """
     site = open_site(spark, source)
-    folder = folder or new_folder(spark, "daily-access")
+    folder = job_folder(spark, folder, "daily-access")
     key = ["access_date", "term"]
     table = UpsertTable(spark, f"{folder}/table", "access_date date, term string, enrolment_count bigint", key)
 

@@ -14,26 +14,26 @@ from course_audit.plans.storage.media import large_file_alerts
 from course_audit.sinks.batch_tables import AppendTable
 from course_audit.sources.site import Site, Source, open_site
 from course_audit.streaming.runner import FILES_PER_BATCH, catch_up, streamed
-from course_audit.workspace import new_folder
+from course_audit.workspace import JobFolder, job_folder
 
 _LARGE_FILES = "file_id bigint, full_path string, file_size bigint, mime_type string"
 _FORCED_TESTS = "test_pk1 bigint, item_pk1 bigint, user_pk1 bigint, course_id string, email string, test_name string"
 
 
 def stream_large_file_alerts(
-    spark: SparkSession, source: Source, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, folder: JobFolder = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One alert per file and path, raised when a media or oversized file appears in a course folder."""
-    folder = folder or new_folder(spark, "large-file-alerts")
+    folder = job_folder(spark, folder, "large-file-alerts")
     alerts = AppendTable(spark, f"{folder}/table", _LARGE_FILES, ["file_id", "full_path"])
     return _raise_alerts(open_site(spark, source), "xyf_urls", large_file_alerts, alerts, folder, files_per_batch)
 
 
 def stream_force_completion_alerts(
-    spark: SparkSession, source: Source, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, folder: JobFolder = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One alert per test, item and instructor, raised when a test that forces completion is deployed."""
-    folder = folder or new_folder(spark, "force-completion-alerts")
+    folder = job_folder(spark, folder, "force-completion-alerts")
     alerts = AppendTable(spark, f"{folder}/table", _FORCED_TESTS, ["test_pk1", "item_pk1", "user_pk1"])
     site = open_site(spark, source)
     return _raise_alerts(site, "content_link", force_completion_alerts, alerts, folder, files_per_batch)

@@ -6,13 +6,13 @@ from course_audit.plans.links.hardlinks import findings_by_course_key, with_cour
 from course_audit.sinks.batch_tables import UpsertTable
 from course_audit.sources.site import Source, open_site
 from course_audit.streaming.runner import FILES_PER_BATCH, catch_up, streamed
-from course_audit.workspace import new_folder
+from course_audit.workspace import JobFolder, job_folder
 
-_FINDINGS = "course_pk1 bigint, item_pk1 bigint, link_found string, flagged_items bigint"
+_FINDINGS = "course_pk1 bigint, course_id string, flagged_items bigint, item_pk1 bigint, link_found string"
 
 
 def stream_hardlink_findings(
-    spark: SparkSession, source: Source, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, folder: JobFolder = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Each existing course with a hard link: its number of flagged items, and the lowest one as an example.
 
@@ -20,7 +20,11 @@ def stream_hardlink_findings(
     a lower item key that comes later replaces the example.
     """
     site = open_site(spark, source)
-    folder = folder or new_folder(spark, "hardlink-findings")
+    folder = job_folder(spark, folder, "hardlink-findings")
     table = UpsertTable(spark, f"{folder}/table", _FINDINGS, ["course_pk1"])
-    catch_up(findings_by_course_key(streamed(site, "course_contents", files_per_batch)), folder, table.upsert, "update")
-    return with_course_ids(site, table.read())
+
+    def store(findings: DataFrame, batch: int) -> None:
+        table.upsert(with_course_ids(site, findings), batch)
+
+    catch_up(findings_by_course_key(streamed(site, "course_contents", files_per_batch)), folder, store, "update")
+    return table.read()

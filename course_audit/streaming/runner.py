@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from course_audit.sources.schemas import SourceError
 from course_audit.sources.site import Site
 from course_audit.sources.snapshot import Snapshot
+from course_audit.workspace import materialize
 
 # Every batch reads the static tables again, so batches should be large.
 FILES_PER_BATCH = 10_000
@@ -21,9 +22,14 @@ def streamed(site: Site, table: str, files_per_batch: int) -> Site:
 
 def catch_up(rows: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None], mode: str) -> None:
     """Hand everything that has arrived to `write_batch`, going on from the progress saved in `folder`."""
+
+    def write_whole_batch(batch_rows: DataFrame, batch: int) -> None:
+        # A partition commits its state only when read to its end, which a join need not do.
+        write_batch(materialize(batch_rows) if mode == "update" else batch_rows, batch)
+
     query = (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_whole_batch)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
         .start()

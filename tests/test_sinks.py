@@ -94,3 +94,12 @@ def test_an_append_table_takes_each_key_once(spark, tmp_path):
     for _ in range(2):
         table.append_new(pairs(spark, (1, "again"), (2, "second")), 1)
     assert bag(table.read()) == bag([(1, "first"), (2, "second")])
+
+
+def test_an_append_table_reads_merged_runs_of_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_FACTOR", 2)
+    table = AppendTable(spark, str(tmp_path), PAIRS, ["key"])
+    for batch in [0, 1, 2, 3, 4, 4, 5, 6]:
+        table.append_new(pairs(spark, *((key, f"batch {batch}") for key in range(batch + 1))), batch)
+        assert bag(table.read()) == bag((key, f"batch {key}") for key in range(batch + 1))
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"batches=0-3", "batches=4-5", "batch=6"}

@@ -2,20 +2,21 @@
 
 import os
 import time
+from datetime import date, datetime
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from course_audit.sinks import batch_tables
-from course_audit.sinks.versions import write_version
+from course_audit.sinks.versions import read_published, write_version
 from course_audit.sources.schemas import SourceError
 from course_audit.statements import statement
 from course_audit.streaming.access import stream_course_last_access, stream_daily_access
 from course_audit.streaming.alerts import stream_force_completion_alerts, stream_large_file_alerts
 from course_audit.streaming.findings import stream_hardlink_findings
 from tests.messy_site import messy_tables
-from tests.support import bag, duckdb_over, physical_plan, site_of, write_snapshot, write_table
+from tests.support import bag, course, duckdb_over, physical_plan, rows, site_of, write_snapshot, write_table
 
 STREAMS = {
     "stream_course_last_access": (stream_course_last_access, "course_users"),
@@ -32,7 +33,7 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     tables = messy_tables(seed=2, null_course_ids=True)
     shuffled = Random(0).sample(tables[table], len(tables[table]))
     first, second, late = shuffled[::3], shuffled[1::3], shuffled[2::3]
-    snapshot, folder = write_snapshot(tmp_path / "snapshot", **(tables | {table: first})), str(tmp_path / "job")
+    snapshot, folder = write_snapshot(tmp_path / "snapshot", **(tables | {table: None})), str(tmp_path / "job")
 
     def arrive(file_name, table_rows):
         """Add a file that was written a year ago and is only now moved into place."""
@@ -45,6 +46,8 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, tmp_path, monkeypat
         if target.endswith("batch=1"):
             raise InterruptedError("stopped for the test")
 
+    assert job(spark, snapshot, folder).isEmpty()
+    arrive("first", first)
     arrive("second", second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         patch.setattr(batch_tables, "write_version", crash_after_writing_the_second_batch)
@@ -54,7 +57,20 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, tmp_path, monkeypat
     arrive("late", late if table == "course_contents" else late + first)
     expected = bag(duckdb_over(snapshot).sql(statement(name)).fetchall())
     assert bag(job(spark, snapshot, folder)) == expected
-    assert bag(job(spark, snapshot, folder)) == expected
+    assert bag(result := job(spark, snapshot, folder)) == expected
+    kind = batch_tables.AppendTable if name.endswith("alerts") else batch_tables.UpsertTable
+    assert bag(kind(spark, f"{folder}/table", result.schema.toDDL(), result.columns[:2]).read()) == expected
+
+
+def test_stored_courses_go_stale_without_new_rows(spark, tmp_path):
+    seen, folder = datetime(2015, 6, 1), str(tmp_path / "job")
+    enrolments = [(1, 1, "S", seen), (9, 1, "S", seen)]
+    snapshot = write_snapshot(tmp_path / "snapshot", course_main=[course(1, "ORG")], course_users=enrolments)
+    for as_of, stale in [(date(2016, 3, 1), False), (date(2016, 7, 1), True)]:
+        assert rows(stream_course_last_access(spark, snapshot, folder, as_of=as_of)) == [(1, "ORG", seen, stale)]
+        assert rows(read_published(spark, f"{folder}/table/batch=0")) == [(1, "ORG", seen, stale)]
+    with pytest.raises(ValueError, match="belongs to the job last-access"):
+        stream_daily_access(spark, snapshot, folder)
 
 
 def test_only_a_snapshot_can_be_streamed(spark):
