@@ -9,10 +9,11 @@ from course_audit.functions.files import folder_under
 from course_audit.functions.text import matches_pattern
 from course_audit.operators.joins import fan_out, lookup, prefilter
 from course_audit.operators.ranking import ordered
+from course_audit.plans.content.tree import with_ancestry
 from course_audit.plans.courses.catalog import course_terms, term_courses
 from course_audit.plans.courses.people import student_counts, teaching_assignments
 from course_audit.policy import DEFAULT_TERM
-from course_audit.sources.site import Source, open_site
+from course_audit.sources.site import Site, Source, open_site
 
 
 def items_mentioning(spark: SparkSession, source: Source, text: str | None = None) -> DataFrame:
@@ -57,18 +58,30 @@ def files_by_name_pattern(
     )
 
 
+def _service_uses(site: Site) -> DataFrame:
+    """Each item once for each retiring `service` that it uses: the `integration` or the `player`."""
+    rules = site.policy.content
+    services = F.array(
+        F.when(F.col("handler") == rules.retiring_handler, "integration"),
+        F.when(F.col("body").contains(rules.retiring_player), "player"),
+    )
+    service = F.explode(F.array_compact(services)).alias("service")
+    return site.items.select("item_pk1", "parent_pk1", "course_pk1", "title", service)
+
+
+def retired_service_worklist(spark: SparkSession, source: Source) -> DataFrame:
+    """Every use of the retiring integration or player, with its item's place in the course, for staff to replace it."""
+    site = open_site(spark, source)
+    return lookup(with_ancestry(site, _service_uses(site)), site.courses, "course_pk1", "left").select(
+        "item_pk1", "service", "course_id", "title", "ancestor_pk1s", "breadcrumb", "chain_end"
+    )
+
+
 def retired_service_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Per course, its uses of the retiring `integration`, `player` and `reserves`, and its number of students."""
     site = open_site(spark, source)
-    rules = site.policy.content
-    services = F.array_compact(
-        F.array(
-            F.when(F.col("handler") == rules.retiring_handler, "integration"),
-            F.when(F.col("body").contains(rules.retiring_player), "player"),
-        )
-    )
     use_count = F.count("*").alias("use_count")
-    in_items = site.items.withColumn("service", F.explode(services)).groupBy("course_pk1", "service").agg(use_count)
+    in_items = _service_uses(site).groupBy("course_pk1", "service").agg(use_count)
     in_folders = (
         files_by_name_pattern(spark, site, term=None)
         .select("full_path")
