@@ -12,14 +12,15 @@ from typing import Any
 
 from course_audit.directory import audits
 from course_audit.jobs.extracts import extract_database
-from course_audit.jobs.reports import REPORTS, Request, check_request, run_report
+from course_audit.jobs.reports import REPORTS, Request, check_request, run_report, run_report_requests
 from course_audit.session import build_session
-from course_audit.settings import SettingsError, load_settings
+from course_audit.settings import Settings, SettingsError, load_settings
 from course_audit.sinks.archive import run_stamp
 from course_audit.sinks.folders import require_unused
 from course_audit.sinks.report_files import write_report
 from course_audit.sources.database import Database
 from course_audit.sources.site import open_site
+from course_audit.workspace import JobFolder, OutputFolder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,11 +40,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     site = argparse.ArgumentParser(add_help=False)
     site.add_argument("--settings", required=True, metavar="FILE", help="source, report folder and policy, as TOML")
-    scope = argparse.ArgumentParser(add_help=False)
-    scope.add_argument("--term", help="audit one term, such as 1157, instead of all")
-    scope.add_argument(
+    moment = argparse.ArgumentParser(add_help=False)
+    moment.add_argument(
         "--run-at", type=datetime.fromisoformat, default=datetime.now(), metavar="TIME", help="audit as of then"
     )
+    scope = argparse.ArgumentParser(add_help=False, parents=[moment])
+    scope.add_argument("--term", help="audit one term, such as 1157, instead of all")
 
     parser = argparse.ArgumentParser(prog="course-audit", description="Audit an LMS and its file store.")
     commands = parser.add_subparsers(required=True)
@@ -53,6 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--greedy", action="store_true", help="hardlinks: also list courses that deploy an HTML file")
     report.set_defaults(command=_report)
 
+    batch = commands.add_parser("batch", parents=[site, moment], help="write several standing reports side by side")
+    batch.add_argument("requests", nargs="+", type=Request.parse, metavar="REPORT[:TERM][:greedy]")
+    batch.set_defaults(command=_batch)
+
     run = commands.add_parser("run", parents=[site, scope], help="run any audits or jobs and write their results")
     run.add_argument("names", nargs="+", metavar="name", help="as the list command shows it; several share their work")
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="may be repeated")
@@ -73,6 +79,15 @@ def _report(options: argparse.Namespace) -> None:
     print(run_report(build_session(), settings, request, options.run_at).folder)
 
 
+def _batch(options: argparse.Namespace) -> None:
+    settings = load_settings(options.settings)
+    outcomes = run_report_requests(build_session(), settings, options.requests, options.run_at).collect()
+    for outcome in outcomes:
+        print(f"{settings.report_folder}/{outcome.output_name}" if outcome.output_name else outcome.status)
+    if refused := [str(outcome.request_no) for outcome in outcomes if outcome.output_name is None]:
+        raise ValueError(f"refused request {', '.join(refused)}")
+
+
 def _run(options: argparse.Namespace) -> None:
     settings, known = load_settings(options.settings), audits()
     if unknown := [name for name in options.names if name not in known]:
@@ -91,10 +106,10 @@ def _run(options: argparse.Namespace) -> None:
     site = open_site(spark, settings.source, settings.policy)
     site = site.for_many_audits() if len(chosen) > 1 else site
     for name, audit in chosen.items():
-        parts = [name, arguments[name].get("term"), run_stamp(options.run_at)]
-        folder = f"{settings.report_folder}/{'-'.join(filter(None, parts))}"
+        run_name = "-".join(filter(None, [name, arguments[name].get("term"), run_stamp(options.run_at)]))
+        folder = f"{settings.report_folder}/{run_name}"
         require_unused(spark, folder)
-        rows = audit(spark, site, **arguments[name])
+        rows = audit(spark, site, **arguments[name], **_own_folders(audit, given, settings, run_name))
         if options.format == "csv":
             write_report(rows, folder, {column: column for column in rows.columns})
         else:
@@ -112,6 +127,8 @@ def _arguments(audit: Callable, given: Mapping[str, str], run_at: datetime) -> d
     of_this_run = {"term": None, "run_at": run_at, "as_of": run_at.date()}
     arguments = {}
     for name, parameter in _parameters(audit).items():
+        if parameter.annotation in (JobFolder, OutputFolder):
+            continue
         if name in given:
             is_text = parameter.annotation in (str, str | None)
             arguments[name] = given[name] if is_text else tomllib.loads(f"value = {given[name]}")["value"]
@@ -122,6 +139,17 @@ def _arguments(audit: Callable, given: Mapping[str, str], run_at: datetime) -> d
     return arguments
 
 
+def _own_folders(job: Callable, given: Mapping[str, str], settings: Settings, run_name: str) -> dict[str, str]:
+    """The folders that a job writes to. A given folder is a root, in which each job has its own."""
+    state_folder, folders = settings.state_folder or f"{settings.report_folder}/state", {}
+    for name, parameter in _parameters(job).items():
+        if parameter.annotation is JobFolder:
+            folders[name] = f"{given.get(name, state_folder)}/{job.__name__}"
+        elif parameter.annotation is OutputFolder:
+            folders[name] = f"{given.get(name, settings.report_folder)}/{run_name}-files"
+    return folders
+
+
 def _extract(options: argparse.Namespace) -> None:
     database = load_settings(options.settings).source
     if not isinstance(database, Database):

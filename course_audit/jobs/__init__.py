@@ -1,4 +1,6 @@
 """Plans put to work: each job writes its result, and returns what it wrote.
 
-A job that is given no folder writes to a new one below `spark.checkpoint.dir`.
+A job that builds on its earlier runs marks its `folder` as its own, and refuses another job's. The
+command line gives each job the same folder every time. Called without one, a job starts afresh below
+`spark.checkpoint.dir`.
 """

@@ -1,51 +1,90 @@
-"""Keep report runs in an archive, and read their history."""
+"""Keep report runs in an archive, read their history, and show what changed from one run to another."""
 
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from course_audit.jobs.parallel import side_by_side
+from course_audit.jobs.reports import REPORTS, Request
 from course_audit.plans.courses.activity import stale_courses
 from course_audit.plans.storage.media import media_files
 from course_audit.policy import DEFAULT_RUN_AT, DEFAULT_TERM
 from course_audit.sinks.archive import Archive
 from course_audit.sources.site import Source, open_site
-from course_audit.workspace import new_folder
+from course_audit.workspace import JobFolder, job_folder
 
+# The standing reports whose changes are followed, under the names that they have in the archive.
+FOLLOWED_REPORTS = {
+    "report_stale_courses": "stale-courses",
+    "report_force_completion": "force-completion",
+    "report_hardlinks_greedy": "hardlinks",
+    "report_media_files": "mediafiles",
+    "report_orphaned_folders": "orphaned-internal",
+}
 
-class MediaRun(NamedTuple):
-    term: str | None
-    mb_threshold: float
-    run_at: datetime
 
-
-# A run, the next day's runs with a higher threshold and for the next term, and a repeat of the first.
-TRIAL_MEDIA_RUNS = (
-    MediaRun(DEFAULT_TERM, 50, DEFAULT_RUN_AT),
-    MediaRun(DEFAULT_TERM, 100, DEFAULT_RUN_AT + timedelta(days=1)),
-    MediaRun("1161", 50, DEFAULT_RUN_AT + timedelta(days=1)),
-    MediaRun(DEFAULT_TERM, 50, DEFAULT_RUN_AT),
-)
-
-
-def archive_report_runs(
-    spark: SparkSession, source: Source, runs: Sequence[MediaRun] = TRIAL_MEDIA_RUNS, folder: str | None = None
+def archive_media_report(
+    spark: SparkSession,
+    source: Source,
+    term: str | None = DEFAULT_TERM,
+    run_at: datetime = DEFAULT_RUN_AT,
+    folder: JobFolder = None,
 ) -> DataFrame:
-    """Store runs of the media report in the archive at `folder`, and return that report's whole history."""
-    site = open_site(spark, source)
-    archive = Archive(spark, folder or new_folder(spark, "archive"))
-    for run in runs:
-        policy = replace(site.policy, media=replace(site.policy.media, mb_threshold=run.mb_threshold))
-        archive.store(media_files(spark, open_site(spark, site, policy), run.term), "mediafiles", run.term, run.run_at)
+    """Store one run of the media report in the archive at `folder`, and return that report's history."""
+    archive = Archive(spark, job_folder(spark, folder, "archive"))
+    archive.store(media_files(spark, source, term), "mediafiles", term, run_at)
     return archive.history("mediafiles")
 
 
-def archive_stale_courses(
-    spark: SparkSession, source: Source, run_at: datetime = DEFAULT_RUN_AT, folder: str | None = None
+def archive_stale_report(
+    spark: SparkSession, source: Source, run_at: datetime = DEFAULT_RUN_AT, folder: JobFolder = None
 ) -> DataFrame:
     """Store one run of the stale-course report in the archive at `folder`, and return that report's history."""
-    archive = Archive(spark, folder or new_folder(spark, "archive"))
+    archive = Archive(spark, job_folder(spark, folder, "archive"))
     archive.store(stale_courses(spark, source, run_at.date()), "stale-courses", None, run_at)
     return archive.history("stale-courses")
+
+
+def changes_since_last_run(
+    spark: SparkSession,
+    source: Source,
+    term: str = DEFAULT_TERM,
+    run_at: datetime = DEFAULT_RUN_AT,
+    folder: JobFolder = None,
+) -> DataFrame:
+    """Store a run of every standing report, and return the findings that changed since the run before it.
+
+    A first run has no changes. Each row has the columns of all reports, null where its own lacks one.
+    """
+    site, archive = open_site(spark, source), Archive(spark, job_folder(spark, folder, "archive"))
+
+    def store_and_compare(name: str) -> DataFrame:
+        request = Request(FOLLOWED_REPORTS[name], term, greedy=True)
+        archive.store(REPORTS[request.report].rows(site, request, run_at.date()), name, term, run_at)
+        earlier = [time for time in archive.run_times(name, term) if time < run_at.replace(microsecond=0, tzinfo=None)]
+        return run_changes(archive, name, term, max(earlier, default=run_at), run_at)
+
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    changes = reduce(stack, side_by_side(spark, store_and_compare, FOLLOWED_REPORTS))
+    leading = ["report", "change", "rows_before", "rows_after", "course_id", "course_name"]
+    return changes.select(*leading, *changes.drop(*leading).columns)
+
+
+def run_changes(archive: Archive, report: str, term: str | None, before: datetime, after: datetime) -> DataFrame:
+    """The distinct rows that two stored runs of any report hold a different number of times.
+
+    The `change` is that a row has `appeared` or `disappeared`, or was `recounted`. Nulls compare equal.
+    """
+    earlier, later = archive.run(report, term, before), archive.run(report, term, after)
+    rows_before, rows_after = F.col("rows_before"), F.col("rows_after")
+    change = F.when(rows_before == 0, "appeared").when(rows_after == 0, "disappeared").otherwise("recounted")
+    return (
+        earlier.withColumn("_is_later", F.lit(False))
+        .unionByName(later.withColumn("_is_later", F.lit(True)))
+        .groupBy(*later.columns)
+        .agg(F.count_if(~F.col("_is_later")).alias("rows_before"), F.count_if("_is_later").alias("rows_after"))
+        .where(rows_before != rows_after)
+        .select(F.lit(report).alias("report"), change.alias("change"), rows_before, rows_after, *later.columns)
+    )

@@ -18,7 +18,7 @@ from course_audit.operators.frames import small_table
 from course_audit.plans.links.hardlinks import hardlinks_of_terms
 from course_audit.sinks.versions import current_version, write_version
 from course_audit.sources.site import Source, open_site
-from course_audit.workspace import new_folder
+from course_audit.workspace import JobFolder, job_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def finished_terms(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def backfill_hardlinks_all_terms(
-    spark: SparkSession, source: Source, folder: str | None = None, terms_per_pass: int = 16
+    spark: SparkSession, source: Source, folder: JobFolder = None, terms_per_pass: int = 16
 ) -> DataFrame:
     """Write the lazy hard-link report of each term that isn't finished yet, and return all terms' reports.
 
@@ -41,7 +41,7 @@ def backfill_hardlinks_all_terms(
     work at a stop, but scan more often.
     """
     site = open_site(spark, source)
-    folder = folder or new_folder(spark, "hardlink-backfill")
+    folder = job_folder(spark, folder, "hardlink-backfill")
     term = term_of(F.col("course_id"), site.policy.courses).alias("term")
     # The term pattern allows only a few hundred codes.
     all_terms = {row.term for row in site.courses.select(term).dropna().distinct().collect()}

@@ -11,7 +11,7 @@ from course_audit.plans.courses.activity import course_staleness
 from course_audit.policy import DEFAULT_AS_OF, STALE_AFTER_DAYS
 from course_audit.sinks.versions import current_versions, publish
 from course_audit.sources.site import Source, open_site
-from course_audit.workspace import new_folder
+from course_audit.workspace import JobFolder, job_folder
 
 FINDINGS = (
     "course_pk1 bigint, course_id string, status string, first_found date, last_found date, last_access timestamp_ntz"
@@ -23,7 +23,7 @@ def merge_stale_findings(
     source: Source,
     as_of: date = DEFAULT_AS_OF,
     days: int = STALE_AFTER_DAYS,
-    folder: str | None = None,
+    folder: JobFolder = None,
 ) -> DataFrame:
     """Merge one stale-course run into the findings table at `folder`, by course key, and return the table.
 
@@ -31,7 +31,7 @@ def merge_stale_findings(
     run again changes nothing, and a stop leaves the earlier table readable. An older run is refused.
     """
     site, day = open_site(spark, source), f"{as_of:%Y-%m-%d}"
-    folder = folder or new_folder(spark, "stale-findings")
+    folder = job_folder(spark, folder, "stale-findings")
     merged = current_versions(spark, folder, "as_of")
     if max(merged, default=day) > day:
         raise ValueError(f"the findings in {folder} already include the later run of {max(merged)}")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ from course_audit.sinks.archive import run_stamp
 from course_audit.sinks.folders import require_unused
 from course_audit.sinks.report_files import NOT_AVAILABLE, write_report
 from course_audit.sources.site import Site, Source, open_site
-from course_audit.workspace import freeze, new_folder
+from course_audit.workspace import OutputFolder, freeze, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,12 @@ class Request:
     term: str | None = None
     greedy: bool = False
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A request that is written as `report[:term][:greedy]`."""
+        report, _, term = text.removesuffix(":greedy").partition(":")
+        return cls(report, term or None, text.endswith(":greedy"))
+
 
 class RequestRefused(ValueError):
     """A request that cannot be run. `status` is `unknown_report`, `invalid_term` or `term_required`."""
@@ -106,20 +112,6 @@ REPORTS = {
     ),
 }
 
-# A batch that runs every standing report and meets every kind of refusal, to try out an installation.
-TRIAL_REQUESTS = (
-    Request("stale-courses"),
-    Request("force-completion", DEFAULT_TERM),
-    Request("hardlinks", DEFAULT_TERM),
-    Request("hardlinks", DEFAULT_TERM, greedy=True),
-    Request("mediafiles", greedy=True),
-    Request("orphaned-internal", DEFAULT_TERM),
-    Request("hardlinks"),
-    Request("mediafiles", "1152"),
-    Request("stale-courses", "1157%"),
-    Request("grades", DEFAULT_TERM),
-)
-
 
 def check_request(request: Request, rules: CourseRules) -> Report:
     """The report that the request names, or `RequestRefused` with the first thing that is wrong."""
@@ -157,23 +149,19 @@ def run_report(spark: SparkSession, settings: Settings, request: Request, run_at
     return ReportRun(name, folder, rows)
 
 
-def _settings(spark: SparkSession, source: Source, folder: str | None) -> Settings:
+def _settings(spark: SparkSession, source: Source, folder: OutputFolder) -> Settings:
     site = open_site(spark, source)
     return Settings(site, new_folder(spark, "reports") if folder is None else folder, site.policy)
 
 
 def run_report_requests(
-    spark: SparkSession,
-    source: Source,
-    requests: Sequence[Request] = TRIAL_REQUESTS,
-    folder: str | None = None,
-    run_at: datetime = DEFAULT_RUN_AT,
+    spark: SparkSession, settings: Settings, requests: Sequence[Request], run_at: datetime | None = None
 ) -> DataFrame:
     """Run a batch of requests, and return the `status` of each with its output name and number of rows.
 
     A refused request doesn't stop the others. Requests that come to the same output are run once.
     """
-    settings = _settings(spark, source, folder)
+    run_at = run_at or datetime.now()
     outcomes, accepted = [], {}
     for request in requests:
         try:
@@ -201,7 +189,7 @@ def report_stale_courses(
     spark: SparkSession,
     source: Source,
     term: str | None = None,
-    folder: str | None = None,
+    folder: OutputFolder = None,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """Write and return the non-credit courses that nobody has opened for a year. A term only names the output."""
@@ -212,7 +200,7 @@ def report_force_completion(
     spark: SparkSession,
     source: Source,
     term: str | None = DEFAULT_TERM,
-    folder: str | None = None,
+    folder: OutputFolder = None,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """Write and return a term's tests that force completion, per instructor, with the path to each."""
@@ -220,7 +208,7 @@ def report_force_completion(
 
 
 def report_force_completion_all_terms(
-    spark: SparkSession, source: Source, folder: str | None = None, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession, source: Source, folder: OutputFolder = None, run_at: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:
     """Write and return the force-completion report for every course, also those outside any term."""
     return report_force_completion(spark, source, None, folder, run_at)
@@ -230,7 +218,7 @@ def report_hardlinks_lazy(
     spark: SparkSession,
     source: Source,
     term: str = DEFAULT_TERM,
-    folder: str | None = None,
+    folder: OutputFolder = None,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """Write and return a term's courses whose HTML holds a hard link, with one such link each."""
@@ -241,7 +229,7 @@ def report_hardlinks_greedy(
     spark: SparkSession,
     source: Source,
     term: str = DEFAULT_TERM,
-    folder: str | None = None,
+    folder: OutputFolder = None,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """Write and return a term's courses with a hard link, and those that deploy an HTML file."""
@@ -252,7 +240,7 @@ def report_media_files(
     spark: SparkSession,
     source: Source,
     term: str | None = DEFAULT_TERM,
-    folder: str | None = None,
+    folder: OutputFolder = None,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """Write and return a term's media files and other files above the site's size threshold."""
@@ -260,14 +248,14 @@ def report_media_files(
 
 
 def report_media_files_all_terms(
-    spark: SparkSession, source: Source, folder: str | None = None, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession, source: Source, folder: OutputFolder = None, run_at: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:
     """Write and return the media report for the content folders of all courses."""
     return report_media_files(spark, source, None, folder, run_at)
 
 
 def report_orphaned_folders(
-    spark: SparkSession, source: Source, folder: str | None = None, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession, source: Source, folder: OutputFolder = None, run_at: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:
     """Write and return the upload folders whose course no longer exists, largest first."""
     return run_report(spark, _settings(spark, source, folder), Request("orphaned-internal"), run_at).rows

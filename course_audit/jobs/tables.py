@@ -12,30 +12,30 @@ from course_audit.plans.storage.cleanup import orphan_contents
 from course_audit.policy import DEFAULT_AS_OF
 from course_audit.sinks.versions import publish
 from course_audit.sources.site import Source, open_site
-from course_audit.workspace import materialize, new_folder
+from course_audit.workspace import JobFolder, job_folder, materialize
 
 
 def course_audit_scorecard(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, folder: str | None = None
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, folder: JobFolder = None
 ) -> DataFrame:
     """Publish and return the scorecard: the findings of all audits, one row per course."""
-    return publish(course_findings(spark, source, as_of), folder or new_folder(spark, "scorecard"))
+    return publish(course_findings(spark, source, as_of), job_folder(spark, folder, "scorecard"))
 
 
-def orphan_deletion_manifest(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def orphan_deletion_manifest(spark: SparkSession, source: Source, folder: JobFolder = None) -> DataFrame:
     """Publish and return the list of everything in or below an orphaned upload folder. Nothing is removed."""
-    return publish(orphan_contents(spark, source), folder or new_folder(spark, "orphan-manifest"))
+    return publish(orphan_contents(spark, source), job_folder(spark, folder, "orphan-manifest"))
 
 
-def check_references(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def check_references(spark: SparkSession, source: Source, folder: JobFolder = None) -> DataFrame:
     """Count each foreign key's null and dangling values, and publish the offending rows at `folder`."""
     site = open_site(spark, source)
     values = materialize(foreign_key_values(site))
-    publish(offending_rows(site, values), folder or new_folder(spark, "offending-rows"))
+    publish(offending_rows(site, values), job_folder(spark, folder, "offending-rows"))
     return foreign_key_summary(values)
 
 
-def repair_file_hardlinks(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def repair_file_hardlinks(spark: SparkSession, source: Source, folder: JobFolder = None) -> DataFrame:
     """Publish a copy of `course_contents` in which resolvable file hard links have become managed links.
 
     It returns the changed items with their number of repairs and new body. The source is only read,
@@ -45,5 +45,5 @@ def repair_file_hardlinks(spark: SparkSession, source: Source, folder: str | Non
     affected, others = split_by_file_hardlinks(site)
     checked = materialize(with_managed_links(site, materialize(affected)))
     copy = others.unionByName(checked.drop("repaired_links"))
-    publish(copy.toDF(*site.table("course_contents").columns), folder or new_folder(spark, "repaired-content"))
+    publish(copy.toDF(*site.table("course_contents").columns), job_folder(spark, folder, "repaired-content"))
     return checked.where(F.col("repaired_links") > 0).selectExpr("item_pk1", "repaired_links", "body AS new_body")

@@ -17,9 +17,12 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Settings:
+    """Jobs that build on their earlier runs each get a folder in `state_folder`, by default `<report_folder>/state`."""
+
     source: Source
     report_folder: str
     policy: Policy = Policy()
+    state_folder: str | None = None
 
     def __post_init__(self) -> None:
         if not self.source:
@@ -33,12 +36,12 @@ def load_settings(path: str | os.PathLike) -> Settings:
     with open(path, "rb") as file:
         values = tomllib.load(file)
     sections = [section.name for section in fields(Policy)]
-    _check_keys(values, ["snapshot", "database", "report_folder", *sections], "the settings")
+    _check_keys(values, ["snapshot", "database", "report_folder", "state_folder", *sections], "the settings")
     if "snapshot" in values and "database" in values:
         raise SettingsError("name either a snapshot or a database, not both")
     source = _database(values["database"]) if "database" in values else values.get("snapshot")
     policy = Policy(**{name: _rules(name, values.get(name, {})) for name in sections})
-    return Settings(source, values.get("report_folder"), policy)
+    return Settings(source, values.get("report_folder"), policy, values.get("state_folder"))
 
 
 def _rules(section: str, values: Mapping[str, Any]) -> Any:

@@ -8,14 +8,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from course_audit.functions.courses import ALL_TERMS
 from course_audit.sinks.folders import partition_values
-from course_audit.sinks.versions import current_versions, write_version
+from course_audit.sinks.versions import current_version, current_versions, write_version
 
 RUN_COLUMNS = ("report", "term", "run_at")
+_STAMP = "%Y-%m-%d_%H%M%S"
 
 
 def run_stamp(run_at: datetime) -> str:
     """A run time as it appears in names."""
-    return f"{run_at:%Y-%m-%d_%H%M%S}"
+    return run_at.strftime(_STAMP)
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,19 @@ class Archive:
 
     def store(self, rows: DataFrame, report: str, term: str | None, run_at: datetime) -> None:
         """Store one run. Storing it again replaces that run and touches no other."""
-        write_version(rows, f"{self.folder}/report={report}/term={term or ALL_TERMS}/run_at={run_stamp(run_at)}")
+        write_version(rows, f"{self._runs_folder(report, term)}/run_at={run_stamp(run_at)}")
+
+    def run_times(self, report: str, term: str | None) -> list[datetime]:
+        """The times of the stored runs, earliest first."""
+        stamps = current_versions(self.spark, self._runs_folder(report, term), "run_at")
+        return [datetime.strptime(stamp, _STAMP) for stamp in stamps]
+
+    def run(self, report: str, term: str | None, run_at: datetime) -> DataFrame:
+        """The rows of one run. A run that was never stored is an error, unlike one without findings."""
+        path = current_version(self.spark, f"{self._runs_folder(report, term)}/run_at={run_stamp(run_at)}")
+        if path is None:
+            raise FileNotFoundError(f"{self.folder} holds no run of {report} at {run_stamp(run_at)}")
+        return self.spark.read.parquet(path)
 
     def history(self, report: str) -> DataFrame:
         """All runs of a report as one table, led by `report`, `term` and `run_at`. Filters on these skip runs."""
@@ -42,3 +55,6 @@ class Archive:
         columns = [StructField(name, StringType()) for name in RUN_COLUMNS]
         schema = StructType(columns + self.spark.read.parquet(runs[-1]).schema.fields)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*runs).select(*schema.names)
+
+    def _runs_folder(self, report: str, term: str | None) -> str:
+        return f"{self.folder}/report={report}/term={term or ALL_TERMS}"

@@ -81,6 +81,25 @@ def test_any_audit_runs_with_its_parameters_as_of_now(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(run("course_members", "--set", "role=P", "--format", "parquet"))) == [(1, 1)]
 
 
+def test_streams_named_together_keep_apart_and_resume(spark, data_dir, tmp_path, capsys):
+    settings = settings_file(tmp_path, f'snapshot = "{data_dir}/sf0.01"\nreport_folder = "{tmp_path}/reports"')
+    streams = ["stream_large_file_alerts", "stream_force_completion_alerts"]
+    for day in ("2016-03-01", "2016-03-02"):
+        assert main(["run", *streams, "--format", "parquet", "--run-at", day, "--settings", settings]) == 0
+        assert [spark.read.parquet(folder).count() for folder in capsys.readouterr().out.split()] == [502, 583]
+    written = (tmp_path / "reports" / "state").glob("*/table/batch=*/version=*")
+    assert sorted(folder.parts[-4] for folder in written) == sorted(streams)
+
+
+def test_a_batch_writes_to_the_report_folder_and_names_what_it_refused(spark, tmp_path, capsys):
+    text = f'snapshot = "{write_snapshot(tmp_path / "snapshot")}"\nreport_folder = "{tmp_path}/reports"'
+    options = ["--settings", settings_file(tmp_path, text), "--run-at", "2016-05-04"]
+    assert main(["batch", "hardlinks:1161:greedy", "hardlinks", "mediafiles", *options]) == 1
+    names = ["hardlinks-greedy-1161-2016-05-04_000000", "mediafiles-all-2016-05-04_000000"]
+    assert sorted(folder.name for folder in (tmp_path / "reports").iterdir()) == names
+    assert capsys.readouterr().out.split()[1] == "term_required"
+
+
 @pytest.mark.parametrize(
     ("arguments", "problem"),
     [

@@ -27,10 +27,23 @@ from tests.support import (
     path,
     rows,
     site_of,
+    stored_tables,
     user,
 )
 
 CUTOFF = datetime(2015, 3, 2)
+BATCH = [
+    Request("stale-courses"),
+    Request("force-completion", "1157"),
+    Request("hardlinks", "1157"),
+    Request("hardlinks", "1157", greedy=True),
+    Request("mediafiles", greedy=True),
+    Request("orphaned-internal", "1157"),
+    Request("hardlinks"),
+    Request("mediafiles", "1152"),
+    Request("stale-courses", "1157%"),
+    Request("grades", "1157"),
+]
 STAMP = "2016-03-01_060000"
 EVERY_INITIAL = Policy(courses=CourseRules(letter_initials_only=False))
 UPLOADS = [path(1, "/internal/courses"), path(2, "/internal/courses/A", 1), path(3, "/internal/courses/a ", 1)]
@@ -79,6 +92,16 @@ def test_paths_to_forced_tests(spark):
     assert bag(report.select("path_to_test")) == bag(zip(["Course Content >  > a><b"] * 2 + ["Unit", "", ""]))
 
 
+def test_a_deep_chain_costs_trails_only_above_a_reported_test(spark):
+    chain = [item(pk1, parent=pk1 - 1, course=2, title=str(pk1)) for pk1 in range(100, 2100)]
+    with stored_tables(spark) as tables:
+        report = force_completion(spark, forced_test_site(spark, [*chain, item(1), item(2, 1, handler=TEST_HANDLER)]))
+        assert rows(report.select("path_to_test")) == [("Item",)]
+    assert sum(len(table) for table in tables if {"ancestor", "trail"} & set(table.column_names)) == 1
+    report = force_completion(spark, forced_test_site(spark, [*chain, item(2, 2099, handler=TEST_HANDLER)]))
+    assert rows(report.select("path_to_test")) == [(" > ".join(map(str, range(100, 2100))),)]
+
+
 @pytest.mark.parametrize(("policy", "expected"), [(Policy(), ["abc"]), (EVERY_INITIAL, ["1bc", "Abc", "abc", None])])
 def test_force_completion_addresses_lower_case_logins_unless_told_otherwise(spark, policy, expected):
     site = forced_test_site(spark, [item(1, handler=TEST_HANDLER)], ["abc", "abc", "Abc", "1bc", None], policy)
@@ -172,7 +195,7 @@ def test_media_limits_come_from_the_settings(spark, tmp_path):
 
 def test_empty_reports_still_have_their_header_and_name(spark, tmp_path):
     forced = "PI UID,PI First Name,PI Last Name,PI Email,Course ID,Course Name,Test Name,Path to Test"
-    run_report_requests(spark, site_of(spark), folder=str(tmp_path))
+    run_report_requests(spark, Settings(site_of(spark), str(tmp_path)), BATCH, DEFAULT_RUN_AT)
     assert {folder.name: csv_files(folder) for folder in tmp_path.iterdir()} == {
         f"stale-courses-all-{STAMP}": [[["last access", "date created", "course id", "course name"]]],
         f"force-completion-1157-{STAMP}": [[forced.split(",")]],
@@ -184,7 +207,7 @@ def test_empty_reports_still_have_their_header_and_name(spark, tmp_path):
 
 
 def test_a_batch_counts_what_it_wrote_and_says_why_it_refused(spark, data_dir, tmp_path):
-    outcomes = rows(run_report_requests(spark, data_dir / "sf0.001", folder=str(tmp_path)))
+    outcomes = rows(run_report_requests(spark, Settings(data_dir / "sf0.001", str(tmp_path)), BATCH, DEFAULT_RUN_AT))
     database = duckdb_over(data_dir / "sf0.001")
     reports = "stale_courses force_completion hardlinks_lazy hardlinks_greedy media_files_all_terms orphaned_folders"
     for (_, status, name, count), report in zip(outcomes, reports.split()):
@@ -200,8 +223,8 @@ def test_a_batch_counts_what_it_wrote_and_says_why_it_refused(spark, data_dir, t
 
 
 def test_requests_for_the_same_output_share_one_run(spark, tmp_path):
-    request = Request("mediafiles")
-    outcomes = run_report_requests(spark, site_of(spark), [request, replace(request, greedy=True)], str(tmp_path))
+    request, settings = Request("mediafiles"), Settings(site_of(spark), str(tmp_path))
+    outcomes = run_report_requests(spark, settings, [request, replace(request, greedy=True)], DEFAULT_RUN_AT)
     assert rows(outcomes) == [(number, "written", f"mediafiles-all-{STAMP}", 0) for number in (1, 2)]
 
 
