@@ -61,7 +61,8 @@ def combine_groups(local: DataFrame, salts: int) -> DataFrame:
             (F.col("wins_salt") & (F.row_number().over(in_final) == 1)).alias("wins"),
             F.min("salt_id").over(whole_final).alias("keep_id"),
             F.sum("salt_size").over(whole_final).alias("group_size"),
-        )
+        ),
+        narrow=True,
     )
     winners, losers = decided.where("wins_salt"), decided.where("NOT wins_salt").drop("keep_id", "group_size")
     informed = lookup(losers, winners.select("salt_group", "keep_id", "group_size"), "salt_group")
@@ -80,7 +81,7 @@ def combine_groups(local: DataFrame, salts: int) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame, salts: int = 256) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    decisions = materialize(exact_duplicates(documents, salts))
+    decisions = materialize(exact_duplicates(documents, salts), narrow=True)
     suspects, clear = split_by_keys(documents, decisions.where("NOT kept"), "doc_id")
     digest = F.sha2(F.regexp_replace(or_empty("text"), f"{BLANK}+", " "), 256)
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("text_sha256"))

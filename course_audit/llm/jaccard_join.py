@@ -49,7 +49,8 @@ class JaccardJoin:
     def membership(self) -> DataFrame:
         """For each input row: `doc_id`, `n_shingles`, and the smallest id with the same set as `representative_id`."""
         describe = partial(_describe_sets, self._width)
-        sets = materialize(map_batches(self._texts, describe, "doc_id long, n_shingles long, set_key binary"))
+        schema = "doc_id long, n_shingles long, set_key binary"
+        sets = materialize(map_batches(self._texts, describe, schema), narrow=True)
         classes = (
             sets.where("n_shingles > 0")
             .groupBy("set_key")
@@ -57,8 +58,8 @@ class JaccardJoin:
             .where("first_id < last_id")
         )
         representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id"))
-        members = lookup(sets, classes, "set_key", "left")
-        return materialize(members.select("doc_id", "n_shingles", representative.alias("representative_id")))
+        members = lookup(sets, classes, "set_key", "left").withColumn("representative_id", representative)
+        return materialize(members.select("doc_id", "n_shingles", "representative_id"), narrow=True)
 
     def links(self) -> DataFrame:
         """Every link between two representatives: `left_id` < `right_id`, `n_common` and `n_union`."""
@@ -76,7 +77,7 @@ class JaccardJoin:
         copies = self.membership.selectExpr("representative_id AS head", "doc_id AS tail")
         groups = connected_groups(copies.unionByName(self._verify(self._sweep_tiles(), _ties_in_tile, schema)))
         if not self._crowded.isEmpty():
-            groups = materialize(groups)
+            groups = materialize(groups, narrow=True)
             tiles = self._closing_tiles(_with_component(self._crowded, groups))
             further_ties = self._verify(tiles, _ties_in_tile, schema)
             groups = connected_groups(groups.toDF("tail", "head").unionByName(further_ties))
@@ -86,23 +87,25 @@ class JaccardJoin:
     def _neighbours(self) -> DataFrame:
         """Each `pivot` with every `doc_id` in its neighbourhood, its own included."""
         by_document = self.membership.groupBy("doc_id").agg(F.max("representative_id").alias("representative_id"))
-        copies = materialize(by_document.where("representative_id < doc_id"))
+        copies = materialize(by_document.where("representative_id < doc_id"), narrow=True)
         representatives = without(self._texts.where("doc_id IS NOT NULL"), copies, "doc_id")
         shingles = self.membership.agg(F.sum("n_shingles")).first()[0] or 0
         shards = max(shingles // SHINGLES_PER_SHARD, 4 * shuffle_partitions(representatives))
 
         sign = partial(_signature_parcels, self._width, self._scheme, shards)
         parcels = map_batches(representatives, sign, "shard long, signatures array<long>, doc_ids array<long>")
-        shared = materialize(map_groups(parcels, ["shard"], _shared_signatures, "signature long, doc_id long"))
+        matched = map_groups(parcels, ["shard"], _shared_signatures, "signature long, doc_id long")
+        shared = materialize(matched, narrow=True)
         pivots = shared.groupBy("signature").agg(F.min("doc_id").alias("pivot"))
-        return materialize(lookup(shared, pivots, "signature").select("pivot", "doc_id").distinct())
+        return materialize(lookup(shared, pivots, "signature").select("pivot", "doc_id").distinct(), narrow=True)
 
     @cached_property
     def _candidates(self) -> DataFrame:
         """`doc_id`, `text` and `weight` of the documents that have neighbours."""
         suspects, _ = split_by_keys(self._texts, self._neighbours, "doc_id")
         texts = having(suspects, self._neighbours, "doc_id").distinct()
-        return materialize(texts.withColumn("weight", F.octet_length("text").cast("long") + DOCUMENT_BYTES))
+        weight = F.octet_length("text").cast("long") + DOCUMENT_BYTES
+        return materialize(texts.withColumn("weight", weight), narrow=True)
 
     @cached_property
     def _members(self) -> DataFrame:
@@ -110,7 +113,7 @@ class JaccardJoin:
         weights = self._candidates.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
         weighed = lookup(self._neighbours, weights, "doc_id")
         blocks = weighed.groupBy("pivot").agg(self._blocks("weight").alias("blocks"))
-        return materialize(lookup(weighed, blocks, "pivot"))
+        return materialize(lookup(weighed, blocks, "pivot"), narrow=True)
 
     @property
     def _crowded(self) -> DataFrame:
@@ -135,7 +138,7 @@ class JaccardJoin:
         The heaviest component of a neighbourhood is its core, and the rest is its fringe. Each block
         of the fringe meets every block, but the blocks of the core need not meet each other.
         """
-        members = materialize(having(members, self._may_link_outside(members), "doc_id"))
+        members = materialize(having(members, self._may_link_outside(members), "doc_id"), narrow=True)
         cores = (
             members.groupBy("pivot", "component_id")
             .agg(F.sum("weight").alias("weight"))
@@ -179,7 +182,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     Rows that `JaccardJoin` links with nothing all stay.
     """
     components = JaccardJoin(documents, shingle_words, threshold).components()
-    return without(documents, materialize(components.where("component_id < doc_id")), "doc_id")
+    return without(documents, materialize(components.where("component_id < doc_id"), narrow=True), "doc_id")
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def drop_repeated_lines(
         .where(F.col("holders") >= min_documents)
     )
     losers = lookup(suspects, repeated, "key").where("doc_id != keeper_id")
-    losses = materialize(losers.groupBy("doc_id").agg(F.collect_set("key").alias("lost_keys")))
+    losses = materialize(losers.groupBy("doc_id").agg(F.collect_set("key").alias("lost_keys")), narrow=True)
 
     touched, untouched = split_by_keys(documents.select("doc_id", F.struct("*").alias("row")), losses, "doc_id")
     rows = lookup(touched, losses, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)

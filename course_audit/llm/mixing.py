@@ -32,7 +32,7 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     longest counts. A row with a null `doc_id` is left out, since no block could refer to it.
     """
     measures = F.struct("source", word_count("text").alias("size"))
-    return materialize(_one_per_id(documents, measures).select("doc_id", "row.*"))
+    return materialize(_one_per_id(documents, measures).select("doc_id", "row.*"), narrow=True)
 
 
 def source_sizes(sizes: DataFrame) -> dict[Source, int]:

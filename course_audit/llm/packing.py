@@ -36,7 +36,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000
     for exchange in count():
         partitions = max(1, -(-unsettled.count() // partition_pieces))
         dealt = unsettled.withColumn("partition", F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions)))
-        packed = materialize(map_groups(dealt, ["partition"], partial(_repack, capacity), _PLACES))
+        packed = materialize(map_groups(dealt, ["partition"], partial(_repack, capacity), _PLACES), narrow=True)
         if partitions == 1 or exchange >= exchanges:
             break
         settled.append(packed.where("gap = 0 OR room = 0"))

@@ -78,10 +78,10 @@ def write_archive(
         .withColumn("content", F.sha2("payload", 256))
         .withColumn("record_id", _record_id("page_id", F.hex("url"), "content"))
     )
-    large = materialize(captures.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
+    large = materialize(captures.where(F.length("payload") >= min_revisit_bytes).drop("payload"), narrow=True)
     originals = large.groupBy("content").agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"))
     revisits = lookup(large, originals, "content").where("record_id != original.record_id")
-    revisits = materialize(revisits.select("record_id", "page_id", "original").distinct())
+    revisits = materialize(revisits.select("record_id", "page_id", "original").distinct(), narrow=True)
     suspects, responses = split_by_keys(captures, revisits, "page_id")
     records = (
         lookup(suspects, revisits.drop("page_id"), "record_id", "left")
@@ -121,7 +121,8 @@ def archive_catalog(records: DataFrame) -> DataFrame:
     `page_id` it `refers_to`.
     """
     measures = [F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")]
-    measured = materialize(records.select("page_id", *measures, "record_type", "record_id", "refers_to_record"))
+    columns = ["page_id", *measures, "record_type", "record_id", "refers_to_record"]
+    measured = materialize(records.select(*columns), narrow=True)
     responses, revisits = measured.where("record_type = 'response'"), measured.where("record_type = 'revisit'")
     targets = responses.selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest"
