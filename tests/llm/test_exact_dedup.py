@@ -29,9 +29,9 @@ ODD_ROWS = [
 
 @pytest.mark.parametrize(("partitions", "salts"), [(1, 256), (8, 1), (8, 256)])
 def test_odd_rows_whichever_step_combines_them(spark, partitions, salts):
-    frame = with_clashes(documents(spark, (row[:2] for row in ODD_ROWS)), "salt", "digest", "kept").coalesce(partitions)
+    frame = with_clashes(documents(spark, (row[:2] for row in ODD_ROWS)), "salt", "digest", "kept")
     expected = [(doc_id, *rest, hashlib.sha256(normal.encode()).hexdigest()) for doc_id, _, normal, *rest in ODD_ROWS]
-    assert bag(exact_duplicates(frame, salts)) == bag(expected)
+    assert bag(exact_duplicates(frame.repartition(partitions), salts)) == bag(expected)
 
 
 def test_dropping_keeps_whole_rows_as_they_were(spark):
