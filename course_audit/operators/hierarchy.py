@@ -6,11 +6,11 @@ take part; the far more numerous leaves are attached by one join at the end. Inp
 `node` and `parent`. A parent without a row of its own ends a chain just as a null does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from course_audit.operators.frames import union_all
-from course_audit.operators.joins import having, lacking, lookup
+from course_audit.operators.joins import having, lookup
 from course_audit.workspace import materialize
 
 # Each pass over a forest follows this many pointers, so that two passes cover 36 levels.
@@ -65,12 +65,13 @@ def _ancestor_keys(stored: DataFrame, seeds: DataFrame | None) -> DataFrame:
     jumps, span = stored.select("node", "parent"), 1
     while True:
         nearest = F.min(F.col("distance") + F.col("jumps") * span).alias("distance")
-        pairs = materialize(landings(pairs, jumps).groupBy("node", "ancestor").agg(nearest))
-        going_on = pairs.where(F.col("distance") == span * (JUMPS_PER_PASS + 1) - 1)
-        if going_on.isEmpty():
-            return union_all([*done, pairs])
-        done.append(lacking(pairs, going_on, "node"))
-        pairs = having(pairs, going_on, "node")
+        reached = landings(pairs, jumps).repartition("node").groupBy("node", "ancestor").agg(nearest)
+        goes_on = F.max("distance").over(Window.partitionBy("node")) == span * (JUMPS_PER_PASS + 1) - 1
+        reached = materialize(reached.withColumn("goes_on", goes_on))
+        done.append(reached.where("NOT goes_on").drop("goes_on"))
+        pairs = reached.where("goes_on").drop("goes_on")
+        if pairs.isEmpty():
+            return union_all(done)
         jumps, span = longer_jumps(jumps if span == 1 else materialize(jumps)), span * (JUMPS_PER_PASS + 1)
 
 

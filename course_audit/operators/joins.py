@@ -63,7 +63,7 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key: str, words: int = BITMA
     The keys are hashed into a bitmap of at most `words` words, which is broadcast. A row without a
     match lands among the first by chance, as often as the bitmap's bits are set.
     """
-    slot = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), F.lit(64 * words))
+    slot = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString())), F.lit(64 * words))
     word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     bitmap = F.broadcast(keys.groupBy(word.alias("_bitmap_word")).agg(F.bit_or(bit).alias("_bitmap_bits")))
     marked = (word == F.col("_bitmap_word")) & (F.col("_bitmap_bits").bitwiseAND(bit) != 0)
