@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from course_audit.llm.texts import or_empty
 from course_audit.operators.frames import computed_once
-from course_audit.operators.joins import lookup
+from course_audit.operators.joins import lookup, split_by_keys
+from course_audit.workspace import materialize
 
 # The ChatML markers around a message.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
@@ -32,12 +33,16 @@ def rotate_perspectives(
     """
     spoken = turns.select("conv_id", "turn", F.col(speaker).alias("speaker"), or_empty("text").alias("text"))
     segment = F.coalesce(F.expr(f"turn DIV {max_turns:d}"), F.lit(0))
-    segmented = spoken.distinct().withColumn("dialogue", F.struct("conv_id", segment.alias("segment")))
-    sizes = segmented.groupBy("dialogue").agg(F.ceil(F.count("*") / (2 * max_turns)).alias("parts"))
+    segmented = spoken.withColumn("dialogue", F.struct("conv_id", segment.alias("segment")))
+    draw = F.xxhash64("turn", "speaker", "text")
+    sizes = segmented.groupBy("dialogue").agg(F.ceil(F.count_distinct(draw) / (2 * max_turns)).alias("parts"))
+    crowded = materialize(sizes.where("parts > 1"))
+    suspects, ordinary = split_by_keys(segmented, crowded, "dialogue")
     dialogues = (
-        lookup(segmented, sizes.where("parts > 1"), "dialogue", "left")
-        .groupBy("dialogue", F.pmod(F.xxhash64("turn", "speaker", "text"), F.coalesce("parts", F.lit(1))).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+        lookup(suspects, crowded, "dialogue", "left")
+        .unionByName(ordinary, allowMissingColumns=True)
+        .groupBy("dialogue", F.pmod(draw, F.coalesce("parts", F.lit(1))).alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
     )
     participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != system_speaker)
     messages = F.transform("turns", lambda turn: _message(turn, F.col("participant"), system_speaker))
