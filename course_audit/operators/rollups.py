@@ -32,8 +32,8 @@ def subtree_totals(forest: DataFrame, amounts: Sequence[str]) -> DataFrame:
         totals = materialize(gathered(handed_up, F.col("jumps") * span))
         jumps, span = longer_jumps(jumps), span * (JUMPS_PER_PASS + 1)
     if not circling.isEmpty():
-        handed_round = lookup(ancestors(having(forest, circling, "node")), totals, "node")
-        totals = lacking(totals, circling, "node").unionByName(gathered(handed_round, F.col("distance")))
+        handed_on = lookup(ancestors(having(forest, circling, "node")), totals, "node")
+        totals = lacking(totals, circling, "node").unionByName(gathered(handed_on, F.col("distance")))
     return forest.drop("height", *amounts).join(totals, "node")
 
 
