@@ -12,24 +12,26 @@ from course_audit.workspace import materialize
 
 # One paragraph in eight has a digest below this, and so closes its section.
 _CLOSING_DIGESTS_BELOW = "2"
+# One space in so many, picked by the words on its two sides, ends a phrase.
+_WORDS_PER_PHRASE = 8
 
 
 def merkle_tree(text: Column | str) -> Column:
     """A struct of the `root` and the `sections`, each with its `digest`, `first` paragraph number and `paragraphs`.
 
-    A paragraph is a line, given by its SHA-256 `digest` and its `length` in code points. A section ends
-    with an empty line, or with a paragraph picked by its digest. So a text without empty lines has
-    branches too, and an insertion doesn't move the later sections' bounds. Null counts as the empty
-    text, which is one empty paragraph. Roots are equal exactly if the texts are.
-    """
+    A paragraph is a line, with its `digest`, its `length` in code points and its `phrases`. These are the
+    leaves: runs of words, each with its SHA-256 `digest`, `first` word number and `length`. They keep the
+    rest of a long paragraph recognisable when a part of it is edited.
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(_digest("paragraph", paragraph).alias("digest"), F.length(paragraph).alias("length"))
+    A section ends with an empty line, or with a paragraph picked by its digest. Phrases are cut by content
+    too. So a text without empty lines has branches, and an insertion doesn't move the later bounds. Null
+    counts as the empty text, which is one empty paragraph. Roots are equal exactly if the texts are.
+    """
 
     def tree(sections: Column) -> Column:
         return F.struct(_digest("root", sections["digest"]).alias("root"), sections.alias("sections"))
 
-    return _let(_let(F.transform(F.split(or_empty(text), "\n"), leaf), _sections), tree)
+    return _let(_let(F.transform(F.split(or_empty(text), "\n"), _paragraph), _sections), tree)
 
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
@@ -38,16 +40,16 @@ def with_fingerprints(documents: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs, by length, that both have. It is 1 only for equal roots."""
+    """The share of two trees' distinct phrases, by length, that both have. It is 1 only for equal roots."""
 
     def leaves(of: Column) -> Column:
         # As strings, leaves are intersected by hashing; structs would be compared pair by pair.
-        paragraphs = F.flatten(of["sections"]["paragraphs"])
-        return F.array_distinct(F.transform(paragraphs, lambda leaf: F.concat_ws(":", leaf["length"], leaf["digest"])))
+        phrases = F.flatten(F.flatten(of["sections"]["paragraphs"])["phrases"])
+        return F.array_distinct(F.transform(phrases, lambda leaf: F.concat_ws(":", leaf["length"], leaf["digest"])))
 
     def weight(some: Column) -> Column:
         lengths = F.transform(some, lambda leaf: F.substring_index(leaf, ":", 1).cast("int"))
-        return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length + len("\n"))
+        return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length + len(" "))
 
     def share(own: Column, others: Column) -> Column:
         return 2 * weight(F.array_intersect(own, others)) / (weight(own) + weight(others) + 1)
@@ -64,16 +66,31 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     merely moved is no edit, and all paragraphs of a document without a counterpart are. A null `doc_id`
     is an id like any other, and rows that share an id are each compared with all of the other side's.
     """
-    versions = [side.select("doc_id", "tree") for side in (before, after)]
-    changed = _unmatched(versions, "tree.root")
+    return _changes(_edited_paragraphs(before, after), "twig.length")
+
+
+def locate_phrase_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like `locate_edits`, one level down: each phrase that differs, with its first `word` in its paragraph."""
+    phrases = [side.withColumn("leaf", F.explode("twig.phrases")) for side in _edited_paragraphs(before, after)]
+    differing = _unmatched([side.drop("twig") for side in phrases], "leaf.digest")
+    return _changes(differing, "leaf.first AS word", "leaf.length")
+
+
+def _edited_paragraphs(before: DataFrame, after: DataFrame) -> list[DataFrame]:
+    changed = _unmatched([side.select("doc_id", "tree") for side in (before, after)], "tree.root")
     sections = [side.select("doc_id", F.posexplode("tree.sections").alias("section", "branch")) for side in changed]
-    paragraphs = [
-        side.select("doc_id", "section", "branch.first", F.posexplode("branch.paragraphs").alias("place", "leaf"))
+    opened = [
+        side.select("*", F.posexplode("branch.paragraphs").alias("place", "twig"))
         for side in _unmatched(sections, "branch.digest")
     ]
+    paragraphs = [side.selectExpr("doc_id", "section", "branch.first + place AS paragraph", "twig") for side in opened]
+    return _unmatched(paragraphs, "twig.digest")
+
+
+def _changes(sides: list[DataFrame], *details: str) -> DataFrame:
     removed, added = (
-        side.selectExpr("doc_id", f"'{change}' AS change", "section", "first + place AS paragraph", "leaf.length")
-        for change, side in zip(("removed", "added"), _unmatched(paragraphs, "leaf.digest"), strict=True)
+        side.selectExpr("doc_id", f"'{change}' AS change", "section", "paragraph", *details)
+        for change, side in zip(("removed", "added"), sides, strict=True)
     )
     return removed.unionByName(added)
 
@@ -84,24 +101,55 @@ def _unmatched(sides: list[DataFrame], digest: str) -> list[DataFrame]:
     return [materialize(lacking(own, other, "node")) for own, other in ((first, second), (second, first))]
 
 
-def _sections(leaves: Column) -> Column:
+def _paragraph(line: Column) -> Column:
+    def paragraph(phrases: Column) -> Column:
+        digest = _digest("paragraph", phrases["digest"])
+        return F.struct(digest.alias("digest"), F.length(line).alias("length"), phrases.alias("phrases"))
+
+    return _let(_let(F.split(line, " "), _phrases), paragraph)
+
+
+def _phrases(words: Column) -> Column:
+    def closes_phrase(count: Column) -> Column:
+        return F.xxhash64(words[count - 1], F.get(words, count)) % _WORDS_PER_PHRASE == 0
+
+    def phrase(first: Column, own: Column) -> Column:
+        def leaf(text: Column) -> Column:
+            digest = _digest("phrase", text)
+            return F.struct(digest.alias("digest"), first.alias("first"), F.length(text).alias("length"))
+
+        return _let(F.array_join(own, " "), leaf)
+
+    return _runs(words, closes_phrase, phrase)
+
+
+def _sections(paragraphs: Column) -> Column:
     def closes_section(count: Column) -> Column:
-        last = leaves[count - 1]
-        return (count == F.size(leaves)) | (last["length"] == 0) | (last["digest"] < _CLOSING_DIGESTS_BELOW)
+        last = paragraphs[count - 1]
+        return (last["length"] == 0) | (last["digest"] < _CLOSING_DIGESTS_BELOW)
 
-    def section(first: Column, end: Column) -> Column:
-        own = F.slice(leaves, first + 1, end - first)
+    def section(first: Column, own: Column) -> Column:
         digest = _digest("section", own["digest"])
         return F.struct(digest.alias("digest"), first.alias("first"), own.alias("paragraphs"))
 
+    return _runs(paragraphs, closes_section, section)
+
+
+def _runs(items: Column, closes: Callable[[Column], Column], node: Callable[[Column, Column], Column]) -> Column:
+    """`node(first, run)` for each run of `items`. Runs end at the last item, and after each count that `closes`."""
+
+    def run(first: Column, end: Column) -> Column:
+        return node(first, F.slice(items, first + 1, end - first))
+
     def between(ends: Column) -> Column:
-        return F.transform(ends, lambda end, n: section(F.coalesce(F.get(ends, n - 1), F.lit(0)), end))
+        return F.transform(ends, lambda end, n: run(F.coalesce(F.get(ends, n - 1), F.lit(0)), end))
 
-    return _let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes_section), between)
+    counts = F.sequence(F.lit(1), F.size(items))
+    return _let(F.filter(counts, lambda count: (count == F.size(items)) | closes(count)), between)
 
 
 def _digest(level: str, content: Column) -> Column:
-    """The digest of a text or a list of digests. The level keeps a paragraph from posing as a branch."""
+    """The digest of a text or a list of digests. The level keeps a phrase from posing as a branch."""
     return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
 
 
