@@ -12,20 +12,20 @@ from course_audit.workspace import materialize
 
 # One paragraph in eight has a digest below this, and so closes its section.
 _CLOSING_DIGESTS_BELOW = "2"
-# One space in so many, picked by the words on its two sides, ends a phrase.
-_WORDS_PER_PHRASE = 8
+# The space after a sentence. Looking back only once a space is found keeps the search fast.
+_SENTENCE_BREAK = " (?<=[.!?] )"
 
 
 def merkle_tree(text: Column | str) -> Column:
     """A struct of the `root` and the `sections`, each with its `digest`, `first` paragraph number and `paragraphs`.
 
-    A paragraph is a line, with its `digest`, its `length` in code points and its `phrases`. These are the
-    leaves: runs of words, each with its SHA-256 `digest`, `first` word number and `length`. They keep the
-    rest of a long paragraph recognisable when a part of it is edited.
+    A paragraph is a line, with its `digest`, its `length` in code points and its `sentences`, which are
+    parted by a space after `.`, `!` or `?`. These are the leaves, each with its SHA-256 `digest` and its
+    `length`. They keep the rest of a long paragraph recognisable when a part of it is edited.
 
-    A section ends with an empty line, or with a paragraph picked by its digest. Phrases are cut by content
-    too. So a text without empty lines has branches, and an insertion doesn't move the later bounds. Null
-    counts as the empty text, which is one empty paragraph. Roots are equal exactly if the texts are.
+    A section ends with an empty line, or with a paragraph picked by its digest. So a text without empty
+    lines has branches too, and an insertion doesn't move the later sections' bounds. Null counts as the
+    empty text, which is one empty paragraph. Roots are equal exactly if the texts are.
     """
 
     def tree(sections: Column) -> Column:
@@ -40,12 +40,12 @@ def with_fingerprints(documents: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' distinct phrases, by length, that both have. It is 1 only for equal roots."""
+    """The share of two trees' distinct sentences, by length, that both have. It is 1 only for equal roots."""
 
     def leaves(of: Column) -> Column:
         # As strings, leaves are intersected by hashing; structs would be compared pair by pair.
-        phrases = F.flatten(F.flatten(of["sections"]["paragraphs"])["phrases"])
-        return F.array_distinct(F.transform(phrases, lambda leaf: F.concat_ws(":", leaf["length"], leaf["digest"])))
+        sentences = F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
+        return F.array_distinct(F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["length"], leaf["digest"])))
 
     def weight(some: Column) -> Column:
         lengths = F.transform(some, lambda leaf: F.substring_index(leaf, ":", 1).cast("int"))
@@ -69,11 +69,13 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     return _changes(_edited_paragraphs(before, after), "twig.length")
 
 
-def locate_phrase_edits(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Like `locate_edits`, one level down: each phrase that differs, with its first `word` in its paragraph."""
-    phrases = [side.withColumn("leaf", F.explode("twig.phrases")) for side in _edited_paragraphs(before, after)]
-    differing = _unmatched([side.drop("twig") for side in phrases], "leaf.digest")
-    return _changes(differing, "leaf.first AS word", "leaf.length")
+def locate_sentence_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like `locate_edits`, one level down: the number of each `sentence` that differs, from 0, and its `length`."""
+    sentences = [
+        side.select("doc_id", "section", "paragraph", F.posexplode("twig.sentences").alias("sentence", "leaf"))
+        for side in _edited_paragraphs(before, after)
+    ]
+    return _changes(_unmatched(sentences, "leaf.digest"), "sentence", "leaf.length")
 
 
 def _edited_paragraphs(before: DataFrame, after: DataFrame) -> list[DataFrame]:
@@ -102,54 +104,34 @@ def _unmatched(sides: list[DataFrame], digest: str) -> list[DataFrame]:
 
 
 def _paragraph(line: Column) -> Column:
-    def paragraph(phrases: Column) -> Column:
-        digest = _digest("paragraph", phrases["digest"])
-        return F.struct(digest.alias("digest"), F.length(line).alias("length"), phrases.alias("phrases"))
-
-    return _let(_let(F.split(line, " "), _phrases), paragraph)
-
-
-def _phrases(words: Column) -> Column:
-    def closes_phrase(count: Column) -> Column:
-        return F.xxhash64(words[count - 1], F.get(words, count)) % _WORDS_PER_PHRASE == 0
-
-    def phrase(first: Column, own: Column) -> Column:
-        def leaf(text: Column) -> Column:
-            digest = _digest("phrase", text)
-            return F.struct(digest.alias("digest"), first.alias("first"), F.length(text).alias("length"))
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence).alias("digest"), F.length(sentence).alias("length"))
 
-        return _let(F.array_join(own, " "), leaf)
+    def paragraph(leaves: Column) -> Column:
+        digest = _digest("paragraph", leaves["digest"])
+        return F.struct(digest.alias("digest"), F.length(line).alias("length"), leaves.alias("sentences"))
 
-    return _runs(words, closes_phrase, phrase)
+    return _let(F.transform(F.split(line, _SENTENCE_BREAK), leaf), paragraph)
 
 
 def _sections(paragraphs: Column) -> Column:
     def closes_section(count: Column) -> Column:
         last = paragraphs[count - 1]
-        return (last["length"] == 0) | (last["digest"] < _CLOSING_DIGESTS_BELOW)
+        return (count == F.size(paragraphs)) | (last["length"] == 0) | (last["digest"] < _CLOSING_DIGESTS_BELOW)
 
-    def section(first: Column, own: Column) -> Column:
+    def section(first: Column, end: Column) -> Column:
+        own = F.slice(paragraphs, first + 1, end - first)
         digest = _digest("section", own["digest"])
         return F.struct(digest.alias("digest"), first.alias("first"), own.alias("paragraphs"))
 
-    return _runs(paragraphs, closes_section, section)
-
-
-def _runs(items: Column, closes: Callable[[Column], Column], node: Callable[[Column, Column], Column]) -> Column:
-    """`node(first, run)` for each run of `items`. Runs end at the last item, and after each count that `closes`."""
-
-    def run(first: Column, end: Column) -> Column:
-        return node(first, F.slice(items, first + 1, end - first))
-
     def between(ends: Column) -> Column:
-        return F.transform(ends, lambda end, n: run(F.coalesce(F.get(ends, n - 1), F.lit(0)), end))
+        return F.transform(ends, lambda end, n: section(F.coalesce(F.get(ends, n - 1), F.lit(0)), end))
 
-    counts = F.sequence(F.lit(1), F.size(items))
-    return _let(F.filter(counts, lambda count: (count == F.size(items)) | closes(count)), between)
+    return _let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes_section), between)
 
 
 def _digest(level: str, content: Column) -> Column:
-    """The digest of a text or a list of digests. The level keeps a phrase from posing as a branch."""
+    """The digest of a text or a list of digests. The level keeps a sentence from posing as a branch."""
     return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
 
 

@@ -1,42 +1,25 @@
 import hashlib
-import random
-from itertools import pairwise
+import re
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from course_audit.llm.merkle import likeness, locate_edits, locate_phrase_edits, merkle_tree, with_fingerprints
+from course_audit.llm.merkle import likeness, locate_edits, locate_sentence_edits, merkle_tree, with_fingerprints
 from course_audit.operators.frames import small_table
-from tests.llm.support import documents, random_words, with_clashes
+from tests.llm.support import documents, with_clashes
 from tests.support import bag, physical_plan, rows
 
 LINES = [f"paragraph {n}" for n in range(50_000)]
 
 
-def plain_phrases(paragraph):
-    words = paragraph.split(" ")
-    phrases = [words[:1]]
-    for word, following in pairwise(words):
-        if xxh64_intdigest(following.encode(), xxh64_intdigest(word.encode(), 42)) % 8 == 0:
-            phrases.append([])
-        phrases[-1].append(following)
-    return [" ".join(phrase) for phrase in phrases]
-
-
-def plain_likeness(*texts):
-    own, others = ({phrase for line in text.split("\n") for phrase in plain_phrases(line)} for text in texts)
-    shared, total = (sum(len(phrase) + 1 for phrase in some) for some in (own & others, [*own, *others]))
-    return 2 * shared / (total + 1)
-
-
 def plain_root(text):
     def digest(*parts):
         return hashlib.sha256(":".join(parts).encode()).hexdigest()
 
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(digest("paragraph", *(digest("phrase", phrase) for phrase in plain_phrases(paragraph))))
+        sentences = re.split("(?<=[.!?]) ", paragraph)
+        sections[-1].append(digest("paragraph", *(digest("sentence", sentence) for sentence in sentences)))
         if not paragraph or sections[-1][-1][0] in "01":
             sections.append([])
     return digest("root", *(digest("section", *leaves) for leaves in sections if leaves))
@@ -44,7 +27,7 @@ def plain_root(text):
 
 def test_roots_equal_a_plain_computation_and_differ_for_different_texts(spark):
     texts = ["", "\n", "\n\n", "a", "a\n", "a\nb", "b\na", "a\n\nb", "a:b", "é📚", "\n".join(LINES)]
-    texts += [" ", "a ", " a", "a b", "a  b", " ".join(LINES)]
+    texts += [" ", "a.", "a. ", "a.b", "a. b", "a.  b", "a.\nb", "a! b? c", ". ".join(LINES)]
     table = [*enumerate(texts), (None, "a"), (3, "a"), (20, None)]
     marked = with_fingerprints(with_clashes(documents(spark, table), "tree", "fingerprint"))
     assert bag(marked.select("doc_id", "fingerprint")) == bag((doc_id, plain_root(text)) for doc_id, text in table)
@@ -52,16 +35,14 @@ def test_roots_equal_a_plain_computation_and_differ_for_different_texts(spark):
 
 
 def test_likeness(spark):
-    overlapping = "\n".join(LINES[10_000:30_000]), "\n".join(LINES[20_000:40_000])
-    assert plain_likeness(*overlapping) == pytest.approx(0.5, abs=0.005)
     cases = [
         (None, "", 1.0),
         ("abc\nde", "abc\nde", 1.0),
         ("abc\nde", "de\nabc", 14 / 15),
         ("abc\nde", "abc\nxyzw", 8 / 17),
         ("abc", "", 0.0),
-        (*(text.replace(" ", "_") for text in overlapping), 0.5),
-        (*overlapping, plain_likeness(*overlapping)),
+        ("ab. de", "ab. xyzw", 8 / 17),
+        ("\n".join(LINES[10_000:30_000]), "\n".join(LINES[20_000:40_000]), 0.5),
     ]
     pairs = small_table(spark, cases, "one string, other string, expected double")
     for actual, expected in rows(pairs.select(likeness(merkle_tree("one"), merkle_tree("other")), "expected")):
@@ -82,15 +63,14 @@ def test_edits_are_located(spark):
 
 
 def test_an_edit_within_one_long_paragraph_leaves_the_rest_alike(spark):
-    words = random_words(random.Random(3), 2000)
-    old, new = " ".join(words), " ".join([*words[:700], "inserted", *words[700:]])
+    old, new = ". ".join(LINES[:200]), ". ".join(["inserted", *LINES[:120], "changed", *LINES[121:200]])
     pair = small_table(spark, [(old, new)], "one string, other string")
-    assert 0.98 < pair.select(likeness(merkle_tree("one"), merkle_tree("other"))).first()[0] < 1
+    assert 0.99 < pair.select(likeness(merkle_tree("one"), merkle_tree("other"))).first()[0] < 1
 
     before, after = (with_fingerprints(documents(spark, [(1, f"title\n{text}")])) for text in (old, new))
-    edits = locate_phrase_edits(before, after).collect()
-    assert all(edit.paragraph == 1 and 650 < edit.word <= 701 for edit in edits)
-    assert sum((edit.length + 1) * (1 if edit.change == "added" else -1) for edit in edits) == len("inserted ")
+    assert bag(locate_sentence_edits(before, after).drop("section")) == bag(
+        [(1, "added", 1, 0, 9), (1, "removed", 1, 120, 14), (1, "added", 1, 121, 8)]
+    )
 
 
 def test_no_python_runs_on_the_executors(spark):
@@ -100,4 +80,4 @@ def test_no_python_runs_on_the_executors(spark):
 
 def test_empty_table(spark):
     nothing = with_fingerprints(documents(spark, []))
-    assert rows(nothing) == rows(locate_edits(nothing, nothing)) == rows(locate_phrase_edits(nothing, nothing)) == []
+    assert rows(nothing) == rows(locate_edits(nothing, nothing)) == rows(locate_sentence_edits(nothing, nothing)) == []
