@@ -24,24 +24,19 @@ def rotate_perspectives(
     participant's own words with their end markers. The others appear as named users, and
     `system_speaker` as the system, which is no participant.
 
-    A long dialogue is cut into segments of `max_turns` turn numbers, so that no row grows without bound.
-    If repeated numbers crowd over twice that many turns into a segment, it is dealt into parts. Turns
-    with equal numbers are ordered by speaker and text, and those without one open segment 0. Repeated
-    rows count once. A null text is empty, a null speaker is the user `unknown` and no participant, and
-    the rows without `conv_id` form one dialogue. A marker within a text is defused by a space. Other
-    columns are not read.
+    A dialogue of up to `max_turns` turns stays whole, however they are numbered. A longer one is cut into
+    segments of that many on average, by equal ranges of turn numbers, so that no row grows without bound.
+    If over twice as many crowd into a segment, it is dealt into parts. Turns with equal numbers are
+    ordered by speaker and text, and those without one open segment 0. Repeated rows count once. A null
+    text is empty, a null speaker is the user `unknown` and no participant, and the rows without `conv_id`
+    form one dialogue. A marker within a text is defused by a space. Other columns are not read.
     """
-    spoken = turns.select("conv_id", "turn", F.col(speaker).alias("speaker"), or_empty("text").alias("text"))
-    segment = F.coalesce(F.expr(f"turn DIV {max_turns:d}"), F.lit(0))
-    segmented = spoken.withColumn("dialogue", F.struct("conv_id", segment.alias("segment")))
-    draw = F.xxhash64("turn", "speaker", "text")
-    sizes = segmented.groupBy("dialogue").agg(F.ceil(F.count_distinct(draw) / (2 * max_turns)).alias("parts"))
-    crowded = materialize(sizes.where("parts > 1"))
-    suspects, ordinary = split_by_keys(segmented, crowded, "dialogue")
+    spoken = turns.select(
+        F.struct("conv_id").alias("dialogue"), "turn", F.col(speaker).alias("speaker"), or_empty("text").alias("text")
+    )
     dialogues = (
-        lookup(suspects, crowded, "dialogue", "left")
-        .unionByName(ordinary, allowMissingColumns=True)
-        .groupBy("dialogue", F.pmod(draw, F.coalesce("parts", F.lit(1))).alias("part"))
+        _in_segments(spoken, max_turns)
+        .groupBy("dialogue", "segment", "part")
         .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
     )
     participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != system_speaker)
@@ -53,7 +48,8 @@ def rotate_perspectives(
         .withColumn("rendered", computed_once(F.transform("messages", _rendered)))
         .withColumn("ends", computed_once(ends))
         .select(
-            "dialogue.*",
+            "dialogue.conv_id",
+            "segment",
             "part",
             "participant",
             "messages",
@@ -63,6 +59,27 @@ def rotate_perspectives(
     )
 
 
+def _in_segments(spoken: DataFrame, max_turns: int) -> DataFrame:
+    """Each turn with its `segment` and `part`. Only the dialogues with too many rows are measured further."""
+    crowded = materialize(spoken.groupBy("dialogue").count().where(F.col("count") > max_turns))
+    suspects, short = split_by_keys(spoken, crowded, "dialogue")
+
+    number, draw = F.col("turn").cast("double"), F.xxhash64("turn", "speaker", "text")
+    mean_step = F.try_divide(F.max(number) - F.min(number), F.count_distinct("turn") - 1)
+    long = materialize(
+        suspects.groupBy("dialogue")
+        .agg(F.count_distinct(draw).alias("size"), F.min(number).alias("first"), mean_step.alias("step"))
+        .where(F.col("size") > max_turns)
+    )
+    segment = F.floor(F.try_divide(number - F.col("first"), max_turns * F.col("step")))
+    segmented = lookup(suspects, long, "dialogue", "left").withColumn("segment", F.coalesce(segment, F.lit(0)))
+
+    parts = F.ceil(F.count_distinct(draw) / (2 * max_turns)).alias("parts")
+    overfull = materialize(segmented.groupBy("dialogue", "segment").agg(parts).where("parts > 1"))
+    dealt = lookup(segmented, overfull, ["dialogue", "segment"], "left").withColumn("part", F.pmod(draw, "parts"))
+    return dealt.unionByName(short, allowMissingColumns=True).fillna(0, ["segment", "part"])
+
+
 def _message(turn: Column, participant: Column, system_speaker: str) -> Column:
     own, system = turn["speaker"].eqNullSafe(participant), turn["speaker"].eqNullSafe(system_speaker)
     name = F.regexp_replace(F.coalesce(turn["speaker"], F.lit(UNKNOWN_SPEAKER)), r"[\s<|>]", "_")

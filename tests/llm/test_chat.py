@@ -59,6 +59,20 @@ def test_a_huge_dialogue_is_cut_but_loses_no_turn(spark):
     assert [trained(example) for example in examples if example.segment == 3] == [[str(n) for n in range(150, 200)]]
 
 
+def test_gaps_in_the_numbering_cut_no_dialogue(spark):
+    numbers = {1: [3, 4, 5], 2: [-(2**62), 0, 2**62], 3: [0, 10, 20, 30] * 3, 4: range(7000, 17_000, 1000)}
+    table = [(conv_id, turn, "a", str(turn)) for conv_id, own in numbers.items() for turn in own]
+    examples = rotate_perspectives(turns(spark, table), max_turns=4).collect()
+    assert {(one.conv_id, one.segment, one.part): list(map(int, trained(one))) for one in examples} == {
+        (1, 0, 0): numbers[1],
+        (2, 0, 0): numbers[2],
+        (3, 0, 0): [0, 10, 20, 30],
+        (4, 0, 0): [7000, 8000, 9000, 10_000],
+        (4, 1, 0): [11_000, 12_000, 13_000, 14_000],
+        (4, 2, 0): [15_000, 16_000],
+    }
+
+
 def test_the_masks_of_a_corpus_give_back_every_turn_once(spark, data_dir):
     examples = chat_perspectives(spark, data_dir / "sf0.01")
     spoken = read_table(spark, data_dir / "sf0.01", "conversations").where("role != 'system'").drop("turn")
