@@ -1,7 +1,6 @@
 """Judge URLs by lists of allowed and blocked sites, held as memory-mapped arrays of sorted digests."""
 
 import string
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -16,7 +15,6 @@ from xxhash import xxh64_intdigest
 
 from course_audit.llm.tasks import Columns, derived_struct, map_groups, rows_of
 from course_audit.llm.texts import or_empty, utf8
-from course_audit.sinks.folders import write_file
 from course_audit.workspace import materialize, new_folder
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,8 +31,8 @@ class SortedDigests:
 
     @classmethod
     def mapped(cls, file: str) -> Self:
-        """The entries of an Arrow file. All workers of a machine share its pages, and read only those they probe."""
-        return cls(pa.ipc.open_file(pa.memory_map(file)).get_batch(0))
+        """The entries of a shard's file. All workers of a machine share its pages, and read only those they probe."""
+        return cls(pa.ipc.open_stream(pa.memory_map(file)).read_next_batch())
 
     def find(self, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
         """The row of each key, or -1. Rows with an equal digest are tried in turn until one has the same key."""
@@ -56,7 +54,7 @@ class RuleIndex:
     of its rules' paths. So a URL costs one probe for each label of its host, and a few for its path.
     """
 
-    files: dict[int, str]
+    files: tuple[str, ...]
     shards: int
     longest_key: int
 
@@ -85,8 +83,9 @@ class RuleIndex:
     def _get(self, keys: Sequence[bytes], field: str) -> list:
         digests = np.fromiter((xxh64_intdigest(key, _SEED) for key in keys), np.uint64).view(np.int64)
         whole_keys, shard_of, values = pa.array(keys, pa.binary()), digests % self.shards, [None] * len(keys)
-        for shard, file in self.files.items():
-            index, asked = SortedDigests.mapped(SparkFiles.get(file)), np.flatnonzero(shard_of == shard)
+        for file in self.files:
+            index = SortedDigests.mapped(SparkFiles.get(file))
+            asked = np.flatnonzero(shard_of == index.entries["digest"][0].as_py() % self.shards)
             rows = index.find(digests[asked], whole_keys.take(asked))
             for n, value in zip(asked[rows >= 0], index.entries[field].take(rows[rows >= 0]).to_pylist(), strict=True):
                 values[n] = value
@@ -96,12 +95,11 @@ class RuleIndex:
 def index_rules(rules: DataFrame, shard_bytes: int = 2**25, max_bytes: int = 2**35) -> RuleIndex:
     """Sort a table of `host`, `path` and `verdict` into an index, and hand it to the executors.
 
-    Tasks build the shards, which are then stored one at a time. Each executor keeps all of them on its
+    Tasks build the shards and write them to the shared folder. Each executor keeps all of them on its
     disk, so rules of over `max_bytes` are refused. A path that doesn't start with `/` is given one,
     unless it is null or empty and so fits every URL of the host. Rules without a host, or with a
     verdict other than `allow` or `block`, are ignored. Of rules that contradict each other, `block` wins.
     """
-    spark = rules.sparkSession
     host, path = utf8(_ascii_lower(F.col("host"))), utf8(F.regexp_replace("path", "^(?=[^/])", "/"))
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     entries = materialize(
@@ -116,12 +114,7 @@ def index_rules(rules: DataFrame, shard_bytes: int = 2**25, max_bytes: int = 2**
         raise ValueError(f"the rules take {size} bytes, but an executor may keep only {max_bytes}")
     shards = size // shard_bytes + 1
     sharded = entries.withColumn("shard", F.pmod("digest", F.lit(shards)))
-    built = materialize(map_groups(sharded, ["shard"], _shard_file, "first_digest long, content binary"))
-    folder, files = new_folder(spark, "url-rules"), {}
-    for first_digest, content in built.toLocalIterator():
-        files[first_digest % shards] = file = f"url-rules-{uuid.uuid4().hex}.arrow"
-        write_file(spark, f"{folder}/{file}", content)
-        spark.sparkContext.addFile(f"{folder}/{file}")
+    files = _publish(map_groups(sharded, ["shard"], _shard_content, "content binary"))
     return RuleIndex(files, shards, longest_key)
 
 
@@ -147,9 +140,22 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _shard_file(*columns: pa.Array) -> Columns:
+def _shard_content(*columns: pa.Array) -> Columns:
     entries = pa.record_batch(list(columns), names=["digest", "key", "verdict", "path_lengths"]).sort_by("digest")
     content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, entries.schema) as file:
-        file.write_batch(entries)
-    return entries["digest"][:1], [content.getvalue().to_pybytes()]
+    with pa.ipc.new_stream(content, entries.schema) as stream:
+        stream.write_batch(entries)
+    return [[content.getvalue().to_pybytes()]]
+
+
+def _publish(shards: DataFrame) -> tuple[str, ...]:
+    """Write each row's `content` as a file that every executor fetches, and give the files' names."""
+    spark = shards.sparkSession
+    folder = new_folder(spark, "url-rules")
+    # The text writer stores the bytes as they are. Its line break follows the end of the Arrow stream.
+    shards.select(F.col("content").cast("string")).write.options(maxRecordsPerFile=1, compression="none").text(folder)
+    written = spark.read.format("binaryFile").load(folder).where("length > 0")
+    files = tuple(name for (name,) in written.select("_metadata.file_name").collect())
+    for file in files:
+        spark.sparkContext.addFile(f"{folder}/{file}")
+    return files
