@@ -72,7 +72,7 @@ def _ancestor_keys(stored: DataFrame, seeds: DataFrame | None) -> DataFrame:
         pairs = reached.where("goes_on").drop("goes_on")
         if pairs.isEmpty():
             return union_all(done)
-        jumps, span = longer_jumps(jumps if span == 1 else materialize(jumps)), span * (JUMPS_PER_PASS + 1)
+        jumps, span = materialize(longer_jumps(jumps)), span * (JUMPS_PER_PASS + 1)
 
 
 def landings(rows: DataFrame, jumps: DataFrame) -> DataFrame:
