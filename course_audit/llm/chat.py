@@ -1,17 +1,21 @@
 """Training examples from dialogues of any number of speakers, in SQL expressions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from course_audit.llm.texts import or_empty
 from course_audit.operators.frames import computed_once
-from course_audit.operators.joins import lookup, split_by_keys
+from course_audit.operators.joins import fan_out, lookup, split_by_keys
 from course_audit.workspace import materialize
 
 # The ChatML markers around a message.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
+_TURN_ORDER = ("turn", "speaker", "text")
+# A segment is a wide row, so a task renders few of one dialogue.
+_SEGMENTS_PER_CELL = 16
+
 
 def rotate_perspectives(
     turns: DataFrame, speaker: str = "role", system_speaker: str = "system", max_turns: int = 512
@@ -19,39 +23,44 @@ def rotate_perspectives(
     """One example for each participant of each dialogue, in which that one is the assistant.
 
     `turns` has `conv_id`, `turn`, `text` and the column `speaker`. The result has `conv_id`, `segment`,
-    `part`, `participant`, the `messages` (`role`, `name`, `content`, `trained`), their ChatML `text`, and
-    `loss_spans`: the code points from `start` to before `end` that are trained on. Those are the
-    participant's own words with their end markers. The others appear as named users, and
+    `participant`, `system_context`, the `messages` (`role`, `name`, `content`, `trained`), their ChatML
+    `text`, and `loss_spans`: the code points of `text` from `start` to before `end` that are trained on.
+    Those are the participant's own words with their end markers. The others appear as named users, and
     `system_speaker` as the system, which is no participant.
 
-    A dialogue of up to `max_turns` turns stays whole, however they are numbered. A longer one is cut into
-    segments of that many on average, by equal ranges of turn numbers, so that no row grows without bound.
-    If over twice as many crowd into a segment, it is dealt into parts. Turns with equal numbers are
-    ordered by speaker and text, and those without one open segment 0. Repeated rows count once. A null
+    An example of over `max_turns` turns takes several rows: its segments, from 0, each with the next
+    `max_turns` turns. Every participant has every segment, even one in which they are silent. Joined in
+    order they are exactly the whole example, once each span is moved by the length of the texts before
+    its own. For reading a segment alone, `system_context` renders all system turns of those before it.
+
+    Turns are ordered by number, speaker and text, nulls first. Repeated rows count once. A null
     text is empty, a null speaker is the user `unknown` and no participant, and the rows without `conv_id`
     form one dialogue. A marker within a text is defused by a space. Other columns are not read.
     """
     spoken = turns.select(
         F.struct("conv_id").alias("dialogue"), "turn", F.col(speaker).alias("speaker"), or_empty("text").alias("text")
     )
-    dialogues = (
-        _in_segments(spoken, max_turns)
-        .groupBy("dialogue", "segment", "part")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
+    crowded = materialize(spoken.groupBy("dialogue").count().where(F.col("count") > max_turns))
+    suspects, short = split_by_keys(spoken, crowded, "dialogue")
+    perspectives = _short_perspectives(short, system_speaker).unionByName(
+        _long_perspectives(_in_segments(suspects, max_turns), system_speaker), allowMissingColumns=True
     )
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != system_speaker)
-    messages = F.transform("turns", lambda turn: _message(turn, F.col("participant"), system_speaker))
+
+    def message(turn: Column) -> Column:
+        return _message(turn, F.col("participant"), system_speaker)
+
+    earlier = F.filter("system_turns", lambda turn: turn["segment"] < F.col("segment"))
+    context = F.array_join(F.transform(earlier, lambda turn: _rendered(message(turn))), "")
     ends = F.aggregate("rendered", F.array(F.lit(0)), lambda at, one: F.array_append(at, _last(at) + F.length(one)))
     return (
-        dialogues.withColumn("participant", F.explode(participants))
-        .withColumn("messages", computed_once(messages))
+        perspectives.withColumn("messages", computed_once(F.transform("turns", message)))
         .withColumn("rendered", computed_once(F.transform("messages", _rendered)))
         .withColumn("ends", computed_once(ends))
         .select(
             "dialogue.conv_id",
             "segment",
-            "part",
             "participant",
+            or_empty(context).alias("system_context"),
             "messages",
             F.array_join("rendered", "").alias("text"),
             _loss_spans(F.col("messages"), F.col("ends")).alias("loss_spans"),
@@ -59,25 +68,44 @@ def rotate_perspectives(
     )
 
 
+def _short_perspectives(spoken: DataFrame, system_speaker: str) -> DataFrame:
+    """The `turns` of each dialogue as one `segment`, once for each `participant`."""
+    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != system_speaker)
+    return _gathered(spoken.withColumn("segment", F.lit(0))).withColumn("participant", F.explode(participants))
+
+
+def _long_perspectives(segmented: DataFrame, system_speaker: str) -> DataFrame:
+    """The `turns` of each `segment`, once for each `participant` of the whole dialogue, with its `system_turns`."""
+    speaker = F.col("speaker")
+    participants = segmented.where(speaker != system_speaker).select("dialogue", speaker.alias("participant"))
+    system_turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "segment"))).alias("system_turns")
+    system = segmented.where(speaker == system_speaker).groupBy("dialogue").agg(system_turns)
+    briefed = lookup(participants.distinct(), system, "dialogue", "left")
+    return fan_out(_gathered(segmented), briefed, "dialogue", _SEGMENTS_PER_CELL)
+
+
+def _gathered(segmented: DataFrame) -> DataFrame:
+    turns = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER)))
+    return segmented.groupBy("dialogue", "segment").agg(turns.alias("turns"))
+
+
 def _in_segments(spoken: DataFrame, max_turns: int) -> DataFrame:
-    """Each turn with its `segment` and `part`. Only the dialogues with too many rows are measured further."""
-    crowded = materialize(spoken.groupBy("dialogue").count().where(F.col("count") > max_turns))
-    suspects, short = split_by_keys(spoken, crowded, "dialogue")
+    """Each distinct turn with its `segment`: its rank in the dialogue, divided by `max_turns`.
 
-    number, draw = F.col("turn").cast("double"), F.xxhash64("turn", "speaker", "text")
-    mean_step = F.try_divide(F.max(number) - F.min(number), F.count_distinct("turn") - 1)
-    long = materialize(
-        suspects.groupBy("dialogue")
-        .agg(F.count_distinct(draw).alias("size"), F.min(number).alias("first"), mean_step.alias("step"))
-        .where(F.col("size") > max_turns)
+    The turns are sorted into buckets, so that no task ranks a whole dialogue. A rank is the count of the
+    buckets before plus the place in its own. The buckets are stored because their bounds differ by run.
+    """
+    ordered = materialize(
+        spoken.distinct()
+        .repartitionByRange("dialogue", *_TURN_ORDER)
+        .sortWithinPartitions("dialogue", *_TURN_ORDER)
+        .withColumns({"bucket": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    segment = F.floor(F.try_divide(number - F.col("first"), max_turns * F.col("step")))
-    segmented = lookup(suspects, long, "dialogue", "left").withColumn("segment", F.coalesce(segment, F.lit(0)))
-
-    parts = F.ceil(F.count_distinct(draw) / (2 * max_turns)).alias("parts")
-    overfull = materialize(segmented.groupBy("dialogue", "segment").agg(parts).where("parts > 1"))
-    dealt = lookup(segmented, overfull, ["dialogue", "segment"], "left").withColumn("part", F.pmod(draw, "parts"))
-    return dealt.unionByName(short, allowMissingColumns=True).fillna(0, ["segment", "part"])
+    before = F.sum("size").over(Window.partitionBy("dialogue").orderBy("bucket")) - F.col("size")
+    buckets = ordered.groupBy("dialogue", "bucket").agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    segment = F.expr(f"(before + place - first) DIV {max_turns:d}").alias("segment")
+    placed = lookup(ordered, buckets.withColumn("before", before), ["dialogue", "bucket"])
+    return placed.select("dialogue", segment, *_TURN_ORDER)
 
 
 def _message(turn: Column, participant: Column, system_speaker: str) -> Column:

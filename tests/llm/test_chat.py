@@ -1,5 +1,7 @@
 """All speakers and chat turns here are made up for the tests."""
 
+import pytest
+
 from course_audit.llm.chat import rotate_perspectives
 from course_audit.llm.queries import chat_perspectives, read_table
 from course_audit.operators.frames import small_table
@@ -55,24 +57,58 @@ def test_a_huge_dialogue_is_cut_but_loses_no_turn(spark):
     frame = spark.range(2000).selectExpr("1L conv_id", "if(id < 1000, id, NULL) turn", "'a' role", "string(id) text")
     examples = rotate_perspectives(frame, max_turns=50).collect()
     assert sorted(int(text) for example in examples for text in trained(example)) == list(range(2000))
-    assert max(len(example.messages) for example in examples) < 150
-    assert [trained(example) for example in examples if example.segment == 3] == [[str(n) for n in range(150, 200)]]
+    assert max(len(example.messages) for example in examples) == 50
+    # The 1,000 turns without a number fill the first 20 segments.
+    assert [trained(example) for example in examples if example.segment == 23] == [[str(n) for n in range(150, 200)]]
 
 
 def test_gaps_in_the_numbering_cut_no_dialogue(spark):
     numbers = {1: [3, 4, 5], 2: [-(2**62), 0, 2**62], 3: [0, 10, 20, 30] * 3, 4: range(7000, 17_000, 1000)}
     table = [(conv_id, turn, "a", str(turn)) for conv_id, own in numbers.items() for turn in own]
     examples = rotate_perspectives(turns(spark, table), max_turns=4).collect()
-    assert {(one.conv_id, one.segment, one.part): list(map(int, trained(one))) for one in examples} == {
-        (1, 0, 0): numbers[1],
-        (2, 0, 0): numbers[2],
-        (3, 0, 0): [0, 10, 20, 30],
-        (4, 0, 0): [7000, 8000, 9000, 10_000],
-        (4, 1, 0): [11_000, 12_000, 13_000, 14_000],
-        (4, 2, 0): [15_000, 16_000],
+    assert {(one.conv_id, one.segment): list(map(int, trained(one))) for one in examples} == {
+        (1, 0): numbers[1],
+        (2, 0): numbers[2],
+        (3, 0): [0, 10, 20, 30],
+        (4, 0): [7000, 8000, 9000, 10_000],
+        (4, 1): [11_000, 12_000, 13_000, 14_000],
+        (4, 2): [15_000, 16_000],
     }
 
 
+def joined(examples):
+    wholes = {}
+    for one in sorted(examples, key=lambda one: one.segment):
+        text, messages, spans = wholes.get((one.conv_id, one.participant), ("", [], []))
+        moved = [(span.start + len(text), span.end + len(text)) for span in one.loss_spans]
+        wholes[one.conv_id, one.participant] = (text + one.text, messages + one.messages, spans + moved)
+    return wholes
+
+
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_the_segments_of_each_participant_give_back_the_whole_example(spark, session_conf, merge_partitions):
+    session_conf({"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions})
+    numbers = {1: range(1100), 2: [7] * 1100, 3: [*range(1099), 2**62], None: [None] * 600 + [5, 2**60] * 250}
+    rare = {0: "system", 1: "cy", 2: None, 700: "system"}
+    table = [
+        (conv_id, turn, rare.get(n, "ab"[n % 2]), f"🍵 {n}")
+        for conv_id, own in numbers.items()
+        for n, turn in enumerate(own)
+    ]
+    frame = turns(spark, table + table[::9])
+    examples = rotate_perspectives(frame).collect()
+    assert joined(examples) == joined(rotate_perspectives(frame, max_turns=10_000).collect())
+    assert bag((one.conv_id, one.participant, one.segment, len(one.messages)) for one in examples) == bag(
+        (conv_id, name, segment, size)
+        for conv_id in numbers
+        for name in ("a", "b", "cy")
+        for segment, size in enumerate((512, 512, 76))
+    )
+    first, second = (f"<|im_start|>system\n🍵 {n}<|im_end|>\n" for n in (0, 700))
+    contexts = {(one.segment, one.system_context) for one in examples if one.conv_id == 1}
+    assert contexts == {(0, ""), (1, first), (2, first + second)}
+
+
 def test_the_masks_of_a_corpus_give_back_every_turn_once(spark, data_dir):
     examples = chat_perspectives(spark, data_dir / "sf0.01")
     spoken = read_table(spark, data_dir / "sf0.01", "conversations").where("role != 'system'").drop("turn")
