@@ -11,7 +11,7 @@ from course_audit.llm.exact_dedup import drop_exact_duplicates
 from course_audit.llm.jaccard_join import drop_near_duplicates
 from course_audit.llm.mixing import mixed_documents
 from course_audit.llm.quality import drop_low_quality
-from course_audit.llm.queries import MIN_QUALITY, mix_shares, packing_plan, quality_model, read_table
+from course_audit.llm.queries import MIN_QUALITY, mix_shares, quality_model, read_table, training_sequences
 from course_audit.workspace import materialize
 
 
@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of every row, repeats included, their places in training sequences. Null text is empty."""
-    return packing_plan(docs)
+    """Pack the token ids of every row, repeats included, into one row for each sequence. Null text is empty."""
+    return training_sequences(docs)
 
 
 STAGES = [

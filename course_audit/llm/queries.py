@@ -16,9 +16,9 @@ from course_audit.llm.exact_dedup import exact_duplicates
 from course_audit.llm.jaccard_join import JaccardJoin
 from course_audit.llm.line_dedup import drop_repeated_lines
 from course_audit.llm.mixing import document_sizes, mix_blocks, source_sizes, source_targets, tokens_taken
-from course_audit.llm.packing import pack_pieces
+from course_audit.llm.packing import pack_pieces, packed_sequences
 from course_audit.llm.quality import fit_quality_model, with_quality
-from course_audit.llm.tokens import token_pieces
+from course_audit.llm.tokens import token_pieces, with_plain_ids
 from course_audit.llm.url_filter import ALLOW, BLOCK, index_rules, judge_urls
 from course_audit.llm.warc import archive_catalog, read_archive, write_archive
 from course_audit.operators.frames import small_table
@@ -117,11 +117,20 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces, with a checksum in place of their ids. `tokenizer_dir` defaults to `$TOKENIZER_DIR`."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = token_pieces(documents, _tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """All tokens in sequences of up to `SEQUENCE_TOKENS`: their `ids`, and their pieces' `doc_ids` and `offsets`."""
+    pieces = token_pieces(documents, _tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT, compressed=True)
+    return with_plain_ids(packed_sequences(pack_pieces(pieces, SEQUENCE_TOKENS)))
+
+
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for the kind and amount of spacing."""
     return exact_duplicates(read_table(spark, folder, "documents"))

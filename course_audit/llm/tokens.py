@@ -10,8 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from course_audit.llm.tasks import Columns, map_batches
+from course_audit.llm.tasks import Columns, derived_struct, map_batches
 from course_audit.llm.texts import or_empty
 
 # How ids are stored in a binary column: unsigned, 32 bits, little-endian.
@@ -72,32 +73,50 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(encoding.ids, pa.uint32()))
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, compressed: bool = False
+) -> DataFrame:
     """Each text's ids and then `end_id`, cut only if longer than `max_tokens`, into pieces of that length.
 
     Rows have `doc_id`, `piece` (from 0), `start` (the ids before it), `length`, and the `ids` as bytes of
     `TOKEN_TYPE`. Only the submitting machine needs the `tokenizer_file`. A null text is empty, and so is
     one piece of one token. Each row is cut on its own, whether its `doc_id` is null, repeated or neither.
     Other columns are not read.
+
+    If `compressed`, each piece's `ids` are a Zstandard frame, which is cheaper to store and shuffle.
+    Frames may be concatenated like plain ids, and `with_plain_ids` restores them.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")))
-    cut = partial(_cut, definition, max_tokens, end_id)
+    cut = partial(_cut, definition, max_tokens, end_id, compressed)
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary", _BATCH_BYTES)
 
 
+def with_plain_ids(rows: DataFrame) -> DataFrame:
+    """`rows` with their `ids`, each one or more compressed pieces, as bytes of `TOKEN_TYPE`."""
+    return rows.withColumn("ids", derived_struct(rows.sparkSession, _decompress, "ids binary", F.col("ids"))["ids"])
+
+
+def _decompress(ids: pa.Array) -> Columns:
+    reader = partial(ZstdDecompressor().stream_reader, read_across_frames=True)
+    return [[reader(frames).read() for frames in ids.to_pylist()]]
+
+
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _cut(definition: Broadcast, max_tokens: int, end_id: int, doc_ids: pa.Array, texts: pa.Array) -> Columns:
+def _cut(
+    definition: Broadcast, max_tokens: int, end_id: int, compressed: bool, doc_ids: pa.Array, texts: pa.Array
+) -> Columns:
+    stored = ZstdCompressor(level=1).compress if compressed else bytes
     pieces, end = [], np.array([end_id], TOKEN_TYPE)
     for doc_id, text_ids in zip(doc_ids.to_pylist(), _worker_encoder(definition.value).encode(texts), strict=True):
         ids = np.concatenate((text_ids, end), dtype=TOKEN_TYPE)
         for piece, start in enumerate(range(0, len(ids), max_tokens)):
             own = ids[start : start + max_tokens]
-            pieces.append((doc_id, piece, start, len(own), own.tobytes()))
+            pieces.append((doc_id, piece, start, len(own), stored(own.tobytes())))
     # Arrays that grow with every batch never fit the space of those before, which Arrow would hold on to.
     pa.default_memory_pool().release_unused()
     return zip(*pieces)
