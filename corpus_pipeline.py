@@ -33,8 +33,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target. Rows without id or words are left out.
 
-    At most one copy for each source is cut short, so `n_chars` is counted anew. Of rows that share a
-    `doc_id`, only the longest takes part.
+    Every copy is whole, so a source may miss its target by half a document. `n_chars` is counted anew.
+    Of rows that share a `doc_id`, only the longest takes part.
     """
     return mixed_documents(docs, mix_shares(docs)).withColumn("n_chars", F.length("text").cast("long"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from course_audit.llm.tasks import Columns, map_batches
-from course_audit.llm.texts import first_words, word_count
+from course_audit.llm.texts import word_count
 from course_audit.operators.frames import small_table
 from course_audit.workspace import materialize
 
@@ -123,12 +123,12 @@ def tokens_taken(sizes: DataFrame, spans: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows of `documents`, each as often as `tokens_taken` says.
 
-    Where a source's target ends within a document, the `text` of that copy ends there too.
+    No text is cut. Where a source's target ends within a document, that copy is taken or left whole,
+    whichever lands nearer the target. At exactly half it is taken.
     """
     rows = _one_per_id(documents, F.struct("*")).join(taken.where("taken > 0"), "doc_id")
-    copies = rows.withColumn("words_left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
-    text = F.when(F.col("words_left") < F.col("size"), first_words("row.text", F.col("words_left")))
-    return copies.select(F.col("row").withField("text", text.otherwise(F.col("row.text"))).alias("row")).select("row.*")
+    counted = rows.withColumn("copies", F.expr("(2 * taken + size) DIV nullif(2 * size, 0)")).where("copies > 0")
+    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _one_per_id(documents: DataFrame, row: Column) -> DataFrame:

@@ -19,8 +19,3 @@ def utf8(text: Column | str) -> Column:
 
 def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
-
-
-def first_words(text: Column | str, count: Column) -> Column:
-    """The text up to the end of its word number `count`."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"\\G{BLANK}*{WORD}"), 0), 1, count.cast("int")), "")

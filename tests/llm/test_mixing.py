@@ -7,7 +7,7 @@ import pytest
 from course_audit.llm.mixing import mix_blocks, mixed_documents, slot_schedule, source_targets
 from course_audit.llm.queries import mix_shares
 from course_audit.operators.frames import small_table
-from tests.llm.support import with_clashes, words_of
+from tests.llm.support import with_clashes
 from tests.support import bag, rows
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -65,9 +65,16 @@ def test_odd_rows(spark):
     )
     mixed = mixed_documents(frame, shares)
     assert mixed.columns == frame.columns
-    cut, *whole = sorted(rows(mixed.select("doc_id", "text")))
+    whole = sorted(rows(mixed.select("doc_id", "text")))
     assert whole == [(1, long), (4, "x y"), (4, "x y"), (5, "p q r"), (5, "p q r")]
-    assert long.startswith(cut[1]) and len(words_of(cut[1])) == round(rest) - 200_000
+
+
+def test_the_copy_at_the_target_is_taken_or_left_whole(spark):
+    copies = {0: 0, 1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2, 8: 2}
+    frame = small_table(spark, [(taken, " w x y z ", "a") for taken in copies], DOCUMENTS)
+    shares = small_table(spark, [(taken, 4, taken) for taken in copies], "doc_id long, size long, taken long")
+    expected = [(taken, " w x y z ", "a") for taken, count in copies.items() for _ in range(count)]
+    assert bag(mixed_documents(frame, shares)) == bag(expected)
 
 
 def test_empty_table(spark):
