@@ -1,7 +1,7 @@
 """Each operator with its production settings, applied to a folder of Parquet tables.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `pages`
-(page_id, url, html) and `conversations` (conv_id, turn, role, text).
+(page_id, url, html), `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding).
 """
 
 import os
@@ -10,6 +10,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from course_audit.llm.alignment import TokenAlignment
 from course_audit.llm.chat import rotate_perspectives
 from course_audit.llm.crf import ChainCRF
 from course_audit.llm.exact_dedup import exact_duplicates
@@ -19,8 +20,11 @@ from course_audit.llm.mixing import document_sizes, mix_blocks, source_sizes, so
 from course_audit.llm.packing import pack_pieces, packed_sequences
 from course_audit.llm.quality import fit_quality_model, with_quality
 from course_audit.llm.tokens import token_pieces, with_plain_ids
+from course_audit.llm.top_k import top_k_search
 from course_audit.llm.url_filter import ALLOW, BLOCK, index_rules, judge_urls
+from course_audit.llm.vectors import quantized
 from course_audit.llm.warc import archive_catalog, read_archive, write_archive
+from course_audit.llm.whitening import fit_whitening, with_whitened
 from course_audit.operators.frames import small_table
 from course_audit.sources.snapshot import Snapshot
 from course_audit.workspace import new_folder
@@ -37,6 +41,12 @@ URL_RULES = (
 )
 MIN_QUALITY = 0.3
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+# An embedding's entries are counted in 64ths.
+VECTOR_SCALE = 64
+WHITENING_OFFSET, WHITENED_COMPONENTS = 1_000_000, 16
+# Every twentieth id is a query, and gets twenty neighbours.
+QUERY_EVERY, NEIGHBOURS = 20, 20
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -127,10 +137,40 @@ def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -
     return with_plain_ids(packed_sequences(pack_pieces(pieces, SEQUENCE_TOKENS)))
 
 
-def _tokenizer_file(tokenizer_dir: str | None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def _tokenizer_file(tokenizer_dir: str | None, name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for the kind and amount of spacing."""
     return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding on each of the leading components, whitened, with the figures of the fit."""
+    vectors = quantized(read_table(spark, folder, "embeddings"), VECTOR_SCALE, WHITENING_OFFSET)
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    values = with_whitened(vectors, model).select("*", F.posexplode("whitened").alias("place", "value"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of the two `ALIGNED_TOKENIZERS` line up in each document, with a digest of its groups."""
+    files = (_tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZERS)
+    aligned = TokenAlignment(read_table(spark, folder, "documents"), *files).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is a multiple of `QUERY_EVERY`, the others with the highest inner products."""
+    vectors = quantized(read_table(spark, folder, "embeddings"), VECTOR_SCALE)
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)

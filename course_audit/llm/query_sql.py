@@ -94,3 +94,19 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM contents
 WINDOW copies AS (PARTITION BY content)
 """
+
+NEAREST_EMBEDDINGS = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda entry: floor(64 * CAST(entry AS DOUBLE))) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda entry: isfinite(entry))) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, CAST(list_dot_product(query.vector, other.vector) AS BIGINT) AS score
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 20
+"""

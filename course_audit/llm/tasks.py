@@ -47,9 +47,8 @@ def map_batches(
     """Call `function` with the columns of each batch. A batch has at most `batch_bytes`, or a single row."""
 
     def apply(batches):
-        for batch in batches:
-            for piece in _bounded(batch, batch_bytes):
-                yield function(*piece.columns)
+        for batch in bounded_batches(batches, batch_bytes):
+            yield function(*batch.columns)
 
     return map_partitions(frame, apply, schema)
 
@@ -77,6 +76,12 @@ def derived_struct(spark: SparkSession, function: Callable[..., Columns], schema
     return F.arrow_udf(apply, StructType.fromDDL(schema))(*arguments)
 
 
+def bounded_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `batch_bytes`, or of a single row. None is empty."""
+    for batch in batches:
+        yield from _bounded(batch, batch_bytes)
+
+
 def rows_of(*columns: pa.Array) -> Iterator[tuple]:
     """The columns as rows of Python values."""
     return zip(*(column.to_pylist() for column in columns), strict=True)

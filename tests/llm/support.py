@@ -1,4 +1,4 @@
-"""Small tables of documents. All their texts are made up for the tests."""
+"""Small tables of documents and vectors. All their texts are made up for the tests."""
 
 import random
 import re
@@ -14,6 +14,14 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return small_table(spark, rows, "doc_id long, text string")
 
 
+def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return small_table(spark, rows, "vec_id long, embedding array<double>")
+
+
+def vectors(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return small_table(spark, rows, "vec_id long, vector array<long>")
+
+
 def with_clashes(frame: DataFrame, *names: str) -> DataFrame:
     """The frame with more columns: of names that an operator uses itself, and of one that needs quoting."""
     return frame.withColumns({name: F.lit("extra") for name in (*names, "a.b")})

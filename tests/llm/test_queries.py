@@ -15,12 +15,13 @@ from tests.support import bag
         (queries.deduplicated_lines, query_sql.DEDUPLICATED_LINES),
         (queries.archived_pages, query_sql.ARCHIVED_PAGES),
         (queries.exact_duplicate_groups, query_sql.EXACT_DUPLICATE_GROUPS),
+        (queries.nearest_embeddings, query_sql.NEAREST_EMBEDDINGS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_agrees_with_sql(spark, data_dir, query, statement):
     database = duckdb.connect()
-    for table in ("documents", "pages"):
+    for table in ("documents", "pages", "embeddings"):
         database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/sf0.01/{table}.parquet'")
     result, expected = query(spark, data_dir / "sf0.01"), database.sql(statement)
     assert result.columns == expected.columns
