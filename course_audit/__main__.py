@@ -19,7 +19,6 @@ from course_audit.sinks.archive import run_stamp
 from course_audit.sinks.folders import require_unused
 from course_audit.sinks.report_files import write_report
 from course_audit.sources.database import Database
-from course_audit.sources.site import open_site
 from course_audit.workspace import JobFolder, OutputFolder
 
 
@@ -103,7 +102,7 @@ def _run(options: argparse.Namespace) -> None:
     arguments = {name: _arguments(audit, given, options.run_at) for name, audit in chosen.items()}
 
     spark = build_session()
-    site = open_site(spark, settings.source, settings.policy)
+    site = settings.site(spark)
     site = site.for_many_audits() if len(chosen) > 1 else site
     for name, audit in chosen.items():
         run_name = "-".join(filter(None, [name, arguments[name].get("term"), run_stamp(options.run_at)]))
@@ -141,10 +140,10 @@ def _arguments(audit: Callable, given: Mapping[str, str], run_at: datetime) -> d
 
 def _own_folders(job: Callable, given: Mapping[str, str], settings: Settings, run_name: str) -> dict[str, str]:
     """The folders that a job writes to. A given folder is a root, in which each job has its own."""
-    state_folder, folders = settings.state_folder or f"{settings.report_folder}/state", {}
+    folders = {}
     for name, parameter in _parameters(job).items():
         if parameter.annotation is JobFolder:
-            folders[name] = f"{given.get(name, state_folder)}/{job.__name__}"
+            folders[name] = f"{given[name]}/{job.__name__}" if name in given else settings.job_folder(job.__name__)
         elif parameter.annotation is OutputFolder:
             folders[name] = f"{given.get(name, settings.report_folder)}/{run_name}-files"
     return folders

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import NamedTuple, Self
 
@@ -16,7 +16,7 @@ from course_audit.plans.courses.activity import stale_courses
 from course_audit.plans.links.hardlinks import hardlinks_greedy, hardlinks_lazy
 from course_audit.plans.storage.cleanup import orphaned_folders
 from course_audit.plans.storage.media import media_files
-from course_audit.policy import DEFAULT_RUN_AT, DEFAULT_TERM, CourseRules
+from course_audit.policy import DEFAULT_RUN_AT, DEFAULT_TERM, CourseRules, OrphanRules
 from course_audit.settings import Settings
 from course_audit.sinks.archive import run_stamp
 from course_audit.sinks.folders import require_unused
@@ -143,7 +143,7 @@ def run_report(spark: SparkSession, settings: Settings, request: Request, run_at
     folder = f"{settings.report_folder}/{name}"
     require_unused(spark, folder)
     log.info("running %s", name)
-    rows = freeze(report.rows(open_site(spark, settings.source, settings.policy), request, run_at.date()))
+    rows = freeze(report.rows(settings.site(spark), request, run_at.date()))
     write_report(rows, folder, report.labels, report.null_as)
     log.info("wrote %s", folder)
     return ReportRun(name, folder, rows)
@@ -255,7 +255,17 @@ def report_media_files_all_terms(
 
 
 def report_orphaned_folders(
-    spark: SparkSession, source: Source, folder: OutputFolder = None, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession,
+    source: Source,
+    folder: OutputFolder = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    in_terabytes: bool | None = None,
 ) -> DataFrame:
-    """Write and return the upload folders whose course no longer exists, largest first."""
-    return run_report(spark, _settings(spark, source, folder), Request("orphaned-internal"), run_at).rows
+    """Write and return the upload folders whose course no longer exists, largest first.
+
+    `in_terabytes` overrides the policy's switch of that name.
+    """
+    settings = _settings(spark, source, folder)
+    if in_terabytes is not None:
+        settings = replace(settings, policy=replace(settings.policy, orphans=OrphanRules(in_terabytes)))
+    return run_report(spark, settings, Request("orphaned-internal"), run_at).rows

@@ -6,9 +6,10 @@ take part; the far more numerous leaves are attached by one join at the end. Inp
 `node` and `parent`. A parent without a row of its own ends a chain just as a null does.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from course_audit.operators.ancestry import AncestorIndex, chains, is_circular, with_values
 from course_audit.operators.frames import union_all
 from course_audit.operators.joins import having, lookup
 from course_audit.workspace import materialize
@@ -29,73 +30,27 @@ def climb(forest: DataFrame, root_by: str = "node", seeds: DataFrame | None = No
     have a `label`, the result also has a `trail`: the labels from the root down to the node itself.
     """
     if seeds is not None:
-        results = {"root": F.element_at("chain", -1)[root_by], "depth": F.size("chain") - 1}
-        results |= {"trail": F.reverse("chain.label")} if "label" in forest.columns else {}
-        unless_circular = [F.when(~F.col("circular"), value).alias(name) for name, value in results.items()]
-        return chains(forest, seeds).select("node", *unless_circular)
+        results = {"root": F.element_at("values", -1)[root_by], "depth": F.size("keys") - 1}
+        results |= {"trail": F.reverse("values.label")} if "label" in forest.columns else {}
+        found = with_values(chains(forest, seeds), forest.selectExpr("node", "struct(*) AS value"))
+        return found.select("node", *(F.when(~is_circular(), value).alias(name) for name, value in results.items()))
     walks = _walk(forest.withColumn("root", F.col(root_by)))
     return walks.select("node", *(F.when(F.isnull("next"), F.col(name)).alias(name) for name in walks.columns[2:]))
 
 
 def ancestors(forest: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Pair each `node` of a forest, or only those in `seeds`, with itself and once with each `ancestor`."""
-    stored = materialize(forest.select("node", "parent"))
-    existing = having(_ancestor_keys(stored, seeds), stored.selectExpr("node AS ancestor"), "ancestor")
-    return existing.select("node", "ancestor", "distance")
+    if seeds is None:
+        found = AncestorIndex.build(materialize(forest.select("node", "parent"))).chains()
+    else:
+        found = chains(forest, seeds)
+    return ancestor_pairs(found)
 
 
-def chains(forest: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each `node` in `seeds` with its `chain`, and whether that is `circular`.
-
-    A chain holds the node's own row of the forest and then those of its ancestors, each once. The walk
-    reads only keys, and the other columns are joined to its result.
-    """
-    stored = materialize(forest)
-    rows = stored.selectExpr("node AS ancestor", "struct(*) AS row")
-    linked = lookup(_ancestor_keys(stored, seeds), rows, "ancestor")
-    found = linked.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("distance", "row")))["row"].alias("chain"))
-    leads_back = F.array_contains("chain.node", F.element_at("chain", -1)["parent"])
-    return found.withColumn("circular", leads_back.eqNullSafe(True))
-
-
-def _ancestor_keys(stored: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    """Like `ancestors`, but a missing parent is listed too. Only the seeds' walks are written."""
-    starts = stored if seeds is None else having(stored, seeds, "node")
-    pairs, done = starts.selectExpr("node", "node AS ancestor", "0 AS distance"), []
-    jumps, span = stored.select("node", "parent"), 1
-    while True:
-        nearest = F.min(F.col("distance") + F.col("jumps") * span).alias("distance")
-        reached = landings(pairs, jumps).repartition("node").groupBy("node", "ancestor").agg(nearest)
-        goes_on = F.max("distance").over(Window.partitionBy("node")) == span * (JUMPS_PER_PASS + 1) - 1
-        reached = materialize(reached.withColumn("goes_on", goes_on))
-        done.append(reached.where("NOT goes_on").drop("goes_on"))
-        pairs = reached.where("goes_on").drop("goes_on")
-        if pairs.isEmpty():
-            return union_all(done)
-        jumps, span = materialize(longer_jumps(jumps)), span * (JUMPS_PER_PASS + 1)
-
-
-def landings(rows: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Each row with a `node` and an `ancestor`, once for every `ancestor` that 0 to `JUMPS_PER_PASS` `jumps` reach."""
-    stops = _stops(rows, jumps).drop("ancestor")
-    return stops.select("*", F.posexplode("stops").alias("jumps", "ancestor")).drop("stops").dropna(subset="ancestor")
-
-
-def longer_jumps(jumps: DataFrame) -> DataFrame:
-    """Jumps that each go one further than `landings` gets with the given ones."""
-    return _stops(jumps.toDF("node", "ancestor"), jumps).selectExpr("node", "ancestor AS parent").dropna()
-
-
-def _stops(rows: DataFrame, jumps: DataFrame) -> DataFrame:
-    carried, onward = rows.drop("ancestor").columns, jumps.toDF("origin", "target")
-    # As in `_jump`, a walk that has ended is keyed by its own node.
-    continues = F.expr("coalesce(ancestor, node) = origin AND ancestor IS NOT NULL")
-    rows = rows.withColumn("stops", F.array("ancestor"))
-    for _ in range(JUMPS_PER_PASS):
-        rows = rows.join(onward, continues, "left").selectExpr(
-            *carried, "target AS ancestor", "concat(stops, array(target)) AS stops"
-        )
-    return rows
+def ancestor_pairs(found: DataFrame) -> DataFrame:
+    """Chains as rows of `node`, `ancestor` and `distance`."""
+    pairs = found.select("node", F.posexplode("keys").alias("distance", "ancestor"))
+    return pairs.select("node", "ancestor", "distance")
 
 
 def _walk(forest: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from course_audit.operators.frames import shuffle_partitions
+from course_audit.workspace import materialize
 
 # The most 64-bit words in a bitmap of keys: some tens of megabytes as a broadcast table of longs.
 BITMAP_WORDS = 2**20
@@ -70,6 +71,11 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key: str, words: int = BITMA
     return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
 
 
+def only(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Like `having`, for a wide table of which few rows are wanted: only suspects are shuffled."""
+    return having(split_by_keys(rows, others, key)[0], others, key)
+
+
 def without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Like `lacking`, for a wide table that loses few rows: it is read twice, but only suspects are shuffled."""
     suspects, clear = split_by_keys(rows, others, key)
@@ -82,21 +88,32 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, pairs_per_cell: int
     Adaptive execution judges a partition by its input, while here the output is what grows. So the
     pairs of a crowded key are cut into a grid of cells of about `pairs_per_cell`, along whichever
     sides are long. The cells are dealt to a fixed number of partitions, which Spark does not merge.
+
+    Both inputs are computed once, into one table, and their keys are counted there. If none is crowded,
+    a plain join does.
     """
-    sides = rows.select(key, F.lit(True).alias("is_row")).union(partners.select(key, F.lit(False)))
+    sides = rows.select(key, F.struct("*").alias("row"), F.lit(True).alias("is_row")).unionByName(
+        partners.select(key, F.struct("*").alias("partner"), F.lit(False).alias("is_row")), allowMissingColumns=True
+    )
+    sides = materialize(sides.where(F.col(key).isNotNull()))
+    rows, partners = sides.where("is_row").select("row.*"), sides.where("NOT is_row").select("partner.*")
     n_rows, n_partners = F.col("n_rows").cast("double"), F.col("n_partners").cast("double")
 
     def strips(own: Column, other: Column) -> Column:
         return F.ceil(own / F.greatest(F.lit(pairs_per_cell**0.5), pairs_per_cell / other))
 
-    grids = F.broadcast(
+    crowded = (
         sides.groupBy(key)
         .agg(F.count_if("is_row").alias("n_rows"), F.count_if(~F.col("is_row")).alias("n_partners"))
         .where(n_rows * n_partners > pairs_per_cell)
         .orderBy(F.desc(n_rows * n_partners), key)
-        .limit(SALTED_KEY_LIMIT)
         .select(key, strips(n_rows, n_partners).alias("_down"), strips(n_partners, n_rows).alias("_across"))
+        .limit(SALTED_KEY_LIMIT)
     )
+    counted = crowded.toArrow()
+    if not len(counted):
+        return lookup(rows, partners, key)
+    grids = F.broadcast(sides.sparkSession.createDataFrame(counted, crowded.schema))
     cell = [key, "_down", "_across"]
 
     def dealt(side: DataFrame, cut: str, copied: str) -> DataFrame:

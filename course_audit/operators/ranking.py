@@ -50,6 +50,15 @@ def ordered(rows: DataFrame, *keys: str, descending: bool = False) -> DataFrame:
     The other columns break ties. That makes the order repeatable, and it lets the sort spread the
     rows of one hot key over many partitions.
     """
+    return rows.orderBy(*_total_order(rows, keys, descending))
+
+
+def ordered_distinct(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows, `ordered`, for a single shuffle. `rows` is computed twice, first to sample the ranges."""
+    order = _total_order(rows, keys)
+    return rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+
+
+def _total_order(rows: DataFrame, keys: tuple[str, ...], descending: bool = False) -> list[Column]:
     direction = F.desc_nulls_first if descending else F.asc_nulls_last
-    tie_breakers = [F.asc_nulls_last(column) for column in rows.columns if column not in keys]
-    return rows.orderBy(*map(direction, keys), *tie_breakers)
+    return [*map(direction, keys), *(F.asc_nulls_last(column) for column in rows.columns if column not in keys)]

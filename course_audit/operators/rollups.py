@@ -2,39 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from course_audit.operators.hierarchy import JUMPS_PER_PASS, ancestors, closure, cycle_members, landings, longer_jumps
+from course_audit.operators.ancestry import AncestorIndex
+from course_audit.operators.hierarchy import ancestors, closure, cycle_members
 from course_audit.operators.joins import having, lacking, lookup
-from course_audit.workspace import materialize
+from course_audit.workspace import materialize, materialize_flagged
 
 
 def subtree_totals(forest: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """The rows of a forest, with each of `amounts` summed over the `node` and everything below it.
 
     A row's `height` is how far its own content reaches below it, and becomes that of the whole subtree.
-    Each pass hands the totals so far up by ever longer jumps, and writes one row for each node. Cycles
-    are cut first, and only their members are paired with each other.
+    The totals are handed up along the stretches of an `AncestorIndex`, by one join and one sum per level.
     """
     forest = materialize(forest)
-    circling = cycle_members(forest)
+    return forest.drop("height", *amounts).join(_totals(forest, AncestorIndex.build(forest), amounts), "node")
 
-    def gathered(rows: DataFrame, distance: Column) -> DataFrame:
+
+def _totals(forest: DataFrame, index: AncestorIndex, amounts: Sequence[str]) -> DataFrame:
+    def gathered(rows: DataFrame) -> DataFrame:
         sums = [F.sum(amount).alias(amount) for amount in amounts]
-        height = F.max(F.col("height") + distance).alias("height")
+        height = F.max(F.col("height") + F.col("distance")).cast("int").alias("height")
         return rows.groupBy(F.col("ancestor").alias("node")).agg(height, *sums)
 
-    totals = forest.select("node", "height", *amounts)
-    jumps, span = lacking(forest, circling, "node").select("node", "parent").dropna(), 1
-    while not (jumps := materialize(jumps)).isEmpty():
-        handed_up = landings(totals.withColumn("ancestor", F.col("node")), jumps)
-        totals = materialize(gathered(handed_up, F.col("jumps") * span))
-        jumps, span = longer_jumps(jumps), span * (JUMPS_PER_PASS + 1)
-    if not circling.isEmpty():
-        handed_on = lookup(ancestors(having(forest, circling, "node")), totals, "node")
-        totals = lacking(totals, circling, "node").unionByName(gathered(handed_on, F.col("distance")))
-    return forest.drop("height", *amounts).join(totals, "node")
+    def handed_up(along: AncestorIndex) -> DataFrame:
+        totals = forest
+        for level in reversed(range(len(along.levels))):
+            starts = totals.selectExpr("node AS ancestor", "0 AS distance", "height", *amounts)
+            totals = gathered(along.landings(starts, level))
+        return totals
+
+    # One stretch names each node of a cycle once, but several in a row might go round it again.
+    if len(index.levels) == 1 or (circling := cycle_members(forest)).isEmpty():
+        return handed_up(index)
+    cut = lacking(forest, circling, "node").unionByName(circling, allowMissingColumns=True)
+    below = materialize(handed_up(AncestorIndex.build(materialize(cut.select("node", "parent")))))
+    handed_round = lookup(ancestors(having(forest, circling, "node")), below, "node")
+    return lacking(below, circling, "node").unionByName(gathered(handed_round))
 
 
 def distinct_totals(graph: DataFrame, values: DataFrame) -> DataFrame:
@@ -42,26 +48,31 @@ def distinct_totals(graph: DataFrame, values: DataFrame) -> DataFrame:
 
     A node may have several rows in `graph`, and so several parents. It still counts once in each node
     that it reaches. Cutting such shared nodes loose leaves a forest, and only they are then paired with
-    the nodes above them, to pass on the totals of their trees.
+    the nodes above them, to pass on the totals of their trees. Both steps read one index of that forest.
     """
     amounts = values.drop("node").columns
     graph = materialize(graph.select("node", "parent").distinct())
     is_shared = F.count("parent") > 1
     forest = graph.groupBy("node").agg(F.when(~is_shared, F.max("parent")).alias("parent"), is_shared.alias("shared"))
-    trees = subtree_totals(forest.join(values, "node", "left").withColumn("height", F.lit(0)), amounts)
-    pairs = _above_shared_nodes(graph, forest)
+    forest = materialize(forest.join(values, "node", "left").withColumn("height", F.lit(0)))
+    index = AncestorIndex.build(forest)
+    trees = materialize(_totals(forest, index, amounts))
+    pairs = _above_shared_nodes(graph, forest.where("shared").select("node"), index)
     # A node that its own tree's top reaches gets the whole tree from there, itself included.
     own = lacking(trees, pairs.where("node = top").selectExpr("ancestor AS node"), "node").select("node", *amounts)
     passed_on = lookup(pairs, trees, "node").selectExpr("ancestor AS node", *amounts)
     return own.unionByName(passed_on).groupBy("node").agg(*(F.sum(amount).alias(amount) for amount in amounts))
 
 
-def _above_shared_nodes(graph: DataFrame, forest: DataFrame) -> DataFrame:
+def _above_shared_nodes(graph: DataFrame, shared: DataFrame, index: AncestorIndex) -> DataFrame:
     """Each shared `node` with each `ancestor` that it reaches, and the shared `top`, if any, of that one's tree."""
-    shared = forest.where("shared").select("node")
-    exits = having(graph, shared, "node")
-    upwards = ancestors(forest, seeds=exits.selectExpr("parent AS node")).selectExpr("node AS parent", "ancestor")
-    tops = having(upwards, shared.toDF("ancestor"), "ancestor").selectExpr("parent", "ancestor AS top")
-    direct = materialize(lookup(lookup(exits, tops, "parent", "left"), upwards, "parent").drop("parent").distinct())
+    exits = lookup(graph, shared, "node", "left_semi")
+    upwards = index.chains(exits.selectExpr("parent AS node")).selectExpr("node AS parent", "keys")
+    routes = lookup(exits, upwards, "parent").withColumn("root", F.element_at("keys", -1))
+    routes = lookup(routes, shared.selectExpr("node AS root", "node AS top"), "root", "left")
+    direct = routes.select("node", "top", F.explode("keys").alias("ancestor")).distinct()
+    direct, any_nested = materialize_flagged(direct.withColumn("nested", F.isnotnull("top")), "nested")
+    if not any_nested:
+        return direct
     via_others = closure(direct.selectExpr("node", "top AS parent")).selectExpr("node", "ancestor AS via")
-    return lookup(via_others, direct.withColumnRenamed("node", "via"), "via").drop("via").distinct()
+    return materialize(lookup(via_others, direct.withColumnRenamed("node", "via"), "via").drop("via").distinct())

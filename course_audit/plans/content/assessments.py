@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from course_audit.codes import ASSESSMENT_HANDLERS, ASSESSMENT_LINK, INSTRUCTOR, STUDENT, YES
 from course_audit.operators.joins import fan_out, lookup
-from course_audit.operators.ranking import ordered
-from course_audit.plans.content.tree import with_breadcrumbs
+from course_audit.operators.ranking import ordered_distinct
+from course_audit.plans.content.tree import with_ancestry
 from course_audit.plans.courses.catalog import term_courses
 from course_audit.plans.courses.people import course_members, has_reported_login, reported_users, teaching_assignments
 from course_audit.policy import DEFAULT_TERM
@@ -26,18 +26,22 @@ def assessment_items(spark: SparkSession, source: Source) -> DataFrame:
 def assessment_breadcrumbs(spark: SparkSession, source: Source) -> DataFrame:
     """Every item that deploys a test, with the trail of titles that leads to it."""
     site = open_site(spark, source)
-    return with_breadcrumbs(site, assessment_items(spark, site)).select("item_pk1", "title", "breadcrumb")
+    return with_ancestry(site, assessment_items(spark, site)).select("item_pk1", "title", "breadcrumb")
 
 
 def placements(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct pairs of a test and an item that deploys it, with both their courses."""
     site = open_site(spark, source)
+    return _placements(site, _tests(site))
+
+
+def _placements(site: Site, tests: DataFrame) -> DataFrame:
     # The key of a link may name any kind of object, so the kind must be tested before the join.
     pairs = site.item_targets.where(F.col("target_kind") == ASSESSMENT_LINK).select(
         F.col("target_pk1").alias("test_pk1"), "item_pk1"
     )
-    items = assessment_items(spark, site).withColumnRenamed("course_pk1", "item_course_pk1")
-    return lookup(lookup(pairs.distinct(), _tests(site), "test_pk1"), items, "item_pk1").select(
+    items = assessment_items(site.spark, site).withColumnRenamed("course_pk1", "item_course_pk1")
+    return lookup(lookup(pairs.distinct(), tests, "test_pk1"), items, "item_pk1").select(
         "test_pk1", "item_pk1", "forced", "course_pk1", "item_course_pk1", "parent_pk1", "title"
     )
 
@@ -73,29 +77,32 @@ def force_completion(spark: SparkSession, source: Source, term: str | None = DEF
     path to that item can be given; `content_tree_defects` shows where the cycle is.
     """
     site = open_site(spark, source)
-    courses = term_courses(spark, site, term)
-    deployed = lookup(placements(spark, site).where("forced"), courses, "course_pk1")
+    # A term's test may be deployed in any course, and so items are looked for in the whole site.
+    own = site.for_term(term)
+    courses = term_courses(spark, own, term)
+    deployed = lookup(_placements(site, _tests(own).where("forced")), courses, "course_pk1")
     deployed = deployed.select("course_pk1", "course_id", "course_name", "item_pk1", "parent_pk1", "title")
-    findings = with_breadcrumbs(site, deployed).select(
+    findings = with_ancestry(site, deployed).select(
         "course_pk1", "item_pk1", "course_id", "course_name", F.col("title").alias("test_name"), "breadcrumb"
     )
-    instructors = lookup(course_members(spark, site, INSTRUCTOR), reported_users(spark, site), "user_pk1").selectExpr(
+    teaching = lookup(course_members(spark, own, INSTRUCTOR), courses, "course_pk1", "left_semi")
+    instructors = lookup(teaching, reported_users(spark, own), "user_pk1").selectExpr(
         "course_pk1",
         "user_id AS pi_uid",
         "first_name AS pi_first_name",
         "last_name AS pi_last_name",
         "email AS pi_email",
     )
-    notices = fan_out(findings, instructors, "course_pk1").drop("course_pk1").distinct()
     no_path = F.raise_error(F.format_string("content item %d lies on or below a cycle", "item_pk1"))
-    report = notices.select(
+    notices = fan_out(findings, instructors, "course_pk1").select(
         *instructors.columns[1:],
         "course_id",
         "course_name",
         "test_name",
         F.coalesce("breadcrumb", no_path).alias("path_to_test"),
+        "item_pk1",
     )
-    return ordered(report, "pi_uid")
+    return ordered_distinct(notices, "pi_uid").drop("item_pk1")
 
 
 def force_completion_alerts(spark: SparkSession, source: Source) -> DataFrame:

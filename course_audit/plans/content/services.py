@@ -7,8 +7,8 @@ from course_audit.codes import CONTENT_ROOT, YES
 from course_audit.functions.courses import ALL_TERMS, in_term
 from course_audit.functions.files import folder_under
 from course_audit.functions.text import matches_pattern
-from course_audit.operators.joins import fan_out, lookup, prefilter
-from course_audit.operators.ranking import ordered
+from course_audit.operators.joins import fan_out, lookup
+from course_audit.operators.ranking import ordered_distinct
 from course_audit.plans.content.tree import with_ancestry
 from course_audit.plans.courses.catalog import course_terms, term_courses
 from course_audit.plans.courses.people import student_counts, teaching_assignments
@@ -27,29 +27,29 @@ def content_by_handler(spark: SparkSession, source: Source, handler: str | None
     """Instructors, courses and titles of the items with a handler, by default the retiring integration's."""
     site = open_site(spark, source)
     items = site.items.where(F.col("handler") == (handler or site.policy.content.retiring_handler))
-    return ordered(_per_instructor(items, teaching_assignments(spark, site)), "user_id", "course_id")
+    return ordered_distinct(_per_instructor(items, teaching_assignments(spark, site)), "user_id", "course_id")
 
 
 def content_by_embedded_url(
     spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM, text: str | None = None
 ) -> DataFrame:
     """Instructors, courses and titles of a term's items that link to, embed or merely mention an address."""
-    site = open_site(spark, source)
+    site = open_site(spark, source).for_term(term)
     instructors = teaching_assignments(spark, site).where(in_term(F.col("course_id"), term, site.policy.courses))
-    items = prefilter(items_mentioning(spark, site, text), term_courses(spark, site, term), "course_pk1")
-    return ordered(_per_instructor(items, instructors), "course_id", "title")
+    items = lookup(items_mentioning(spark, site, text), term_courses(spark, site, term), "course_pk1", "left_semi")
+    return ordered_distinct(_per_instructor(items, instructors), "course_id", "title")
 
 
 def _per_instructor(items: DataFrame, instructors: DataFrame) -> DataFrame:
     titles = items.where(F.col("course_pk1").isNotNull()).select("course_pk1", "title").distinct()
-    return fan_out(titles, instructors, "course_pk1").select("user_id", "email", "course_id", "title").distinct()
+    return fan_out(titles, instructors, "course_pk1").select("user_id", "email", "course_id", "title")
 
 
 def files_by_name_pattern(
     spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM, pattern: str | None = None
 ) -> DataFrame:
     """Names and paths in a term's course folders whose whole name matches, by default the library reserves."""
-    site = open_site(spark, source)
+    site = open_site(spark, source).for_term(term)
     return (
         site.paths.where(in_term(F.col("full_path"), term, site.policy.courses, under=CONTENT_ROOT + "/"))
         .where(matches_pattern(F.col("file_name"), pattern or site.policy.content.reserve_pattern))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from course_audit.codes import YES
 from course_audit.functions.text import breadcrumb, byte_length, replace_labels
+from course_audit.operators.ancestry import AncestorIndex, chains, is_circular, with_values
 from course_audit.operators.frames import on_all_cores
-from course_audit.operators.hierarchy import ancestors, chains, climb, cycle_members, folders_of, locate
+from course_audit.operators.hierarchy import ancestor_pairs, ancestors, climb, cycle_members, folders_of, locate
 from course_audit.operators.joins import having, lookup
 from course_audit.operators.links import first_hardlinks, with_links
 from course_audit.operators.rollups import subtree_totals
@@ -27,44 +28,44 @@ def display_titles(spark: SparkSession, source: Source) -> DataFrame:
     return site.items.select("item_pk1", "parent_pk1", title.alias("display_title"))
 
 
-def _titled_tree(site: Site) -> DataFrame:
-    return display_titles(site.spark, site).toDF("node", "parent", "label")
+def _item_links(site: Site) -> DataFrame:
+    return site.items.selectExpr("item_pk1 AS node", "parent_pk1 AS parent")
 
 
-def _folder_trails(site: Site) -> DataFrame:
-    return climb(folders_of(_titled_tree(site)))
-
+def folder_links(site: Site) -> DataFrame:
+    """The items that have children, as a forest of `node` and `parent`."""
+    return folders_of(_item_links(site))
 
-def _with_places(rows: DataFrame, folders: DataFrame) -> DataFrame:
-    located = locate(rows.withColumnsRenamed(_AS_NODES), folders).withColumnsRenamed(_AS_ITEMS)
-    return located.withColumn("breadcrumb", breadcrumb(F.col("trail"))).drop("trail")
 
+def _stored_index(site: Site) -> AncestorIndex | None:
+    folder = site.content_index_folder()
+    return AncestorIndex.find(site.spark, folder) if folder else None
 
-def with_breadcrumbs(site: Site, rows: DataFrame) -> DataFrame:
-    """Add `root_pk1`, `depth` and `breadcrumb` to rows that have an item's `item_pk1` and `parent_pk1`.
 
-    Trails are built only for the parents of these rows.
-    """
-    rows = materialize(rows)
-    return _with_places(rows, climb(folders_of(_titled_tree(site)), seeds=rows.selectExpr("parent_pk1 AS node")))
+def _folder_trails(site: Site) -> DataFrame:
+    return climb(folders_of(display_titles(site.spark, site).toDF("node", "parent", "label")))
 
 
 def with_ancestry(site: Site, rows: DataFrame) -> DataFrame:
     """Add `ancestor_pk1s` (nearest first), `breadcrumb` and `chain_end` to rows with `item_pk1` and `parent_pk1`.
 
     The chain ends at the `top`, at a `missing_parent`, or in a `cycle`, which leaves no breadcrumb.
-    Only the chains above these rows are walked.
+    The keys above these rows come from the site's stored index, or else from a walk that starts at their
+    parents. Titles are then fetched for just those keys.
     """
-    rows = materialize(rows)
-    above = chains(folders_of(_titled_tree(site)), rows.selectExpr("parent_pk1 AS node"))
-    last_parent = F.when(F.isnull("chain"), F.col("parent_pk1")).otherwise(F.element_at("chain", -1)["parent"])
-    chain_end = F.when(F.col("circular"), "cycle").when(last_parent.isNull(), "top").otherwise("missing_parent")
-    trail = breadcrumb(F.reverse(F.coalesce("chain.label", F.array())))
-    return lookup(rows, above.withColumnRenamed("node", "parent_pk1"), "parent_pk1", "left").select(
+    rows, index = materialize(rows), _stored_index(site)
+    parents = rows.selectExpr("parent_pk1 AS node")
+    keys = index.chains(parents) if index else chains(_item_links(site), parents)
+    above = with_values(keys, display_titles(site.spark, site).selectExpr("item_pk1 AS node", "display_title AS value"))
+
+    last_parent = F.when(F.isnull("keys"), F.col("parent_pk1")).otherwise(F.col("last_parent"))
+    chain_end = F.when(is_circular(), "cycle").when(last_parent.isNull(), "top").otherwise("missing_parent")
+    # Both sides are shuffled before their sizes are known, so a late broadcast would only add a step.
+    return lookup(rows, above.withColumnRenamed("node", "parent_pk1").hint("merge"), "parent_pk1", "left").select(
         *rows.columns,
         # On a cycle an item is among its parent's ancestors.
-        F.array_remove(F.coalesce("chain.node", F.array()), F.col("item_pk1")).alias("ancestor_pk1s"),
-        F.when(chain_end != "cycle", trail).alias("breadcrumb"),
+        F.array_remove(F.coalesce("keys", F.array()), F.col("item_pk1")).alias("ancestor_pk1s"),
+        F.when(~is_circular(), breadcrumb(F.reverse(F.coalesce("values", F.array())))).alias("breadcrumb"),
         chain_end.alias("chain_end"),
     )
 
@@ -72,7 +73,8 @@ def with_ancestry(site: Site, rows: DataFrame) -> DataFrame:
 def content_breadcrumbs(spark: SparkSession, source: Source) -> DataFrame:
     """Every item's top item, depth, and the trail of titles above it. All are null on or below a cycle."""
     site = open_site(spark, source)
-    return _with_places(site.items.select("item_pk1", "parent_pk1"), site.shared(_folder_trails)).drop("parent_pk1")
+    located = locate(_item_links(site), site.shared(_folder_trails)).withColumnsRenamed(_AS_ITEMS)
+    return located.select("item_pk1", "root_pk1", "depth", breadcrumb(F.col("trail")).alias("breadcrumb"))
 
 
 def folder_paths(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,8 +85,9 @@ def folder_paths(spark: SparkSession, source: Source) -> DataFrame:
 
 def folder_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     """Every item that has children, paired with itself and with each of its ancestors."""
-    tree = open_site(spark, source).items.withColumnsRenamed(_AS_NODES)
-    return ancestors(folders_of(tree)).withColumnsRenamed(_AS_ITEMS)
+    site = open_site(spark, source)
+    index = _stored_index(site)
+    return (ancestor_pairs(index.chains()) if index else ancestors(folder_links(site))).withColumnsRenamed(_AS_ITEMS)
 
 
 def content_ancestors(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,7 @@ from course_audit.sources.site import Site, Source, open_site
 
 def term_courses(spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM) -> DataFrame:
     """The courses of a term or, with no term, every course that has an id."""
-    site = open_site(spark, source)
+    site = open_site(spark, source).for_term(term)
     return site.courses.where(in_term(F.col("course_id"), term, site.policy.courses))
 
 

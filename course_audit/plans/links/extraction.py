@@ -25,7 +25,7 @@ def html_items(site: Site, courses: DataFrame | None = None) -> DataFrame:
     join with `courses`.
     """
     items = site.shared(_read_bodies)
-    return items if courses is None else prefilter(items, courses, "course_pk1")
+    return items if courses is None or site.has_one_term else prefilter(items, courses, "course_pk1")
 
 
 def item_links(site: Site) -> DataFrame:

@@ -11,7 +11,7 @@ from course_audit.operators.joins import having, lookup, prefilter
 from course_audit.operators.links import first_hardlinks, judged_links
 from course_audit.operators.ranking import first_per_key
 from course_audit.plans.content.attachments import REPORTED, html_deployments
-from course_audit.plans.content.tree import with_breadcrumbs
+from course_audit.plans.content.tree import with_ancestry
 from course_audit.plans.courses.catalog import term_courses
 from course_audit.plans.links.extraction import flagged_items, html_items
 from course_audit.policy import DEFAULT_TERM, CourseRules
@@ -51,12 +51,12 @@ def hardlinks_lazy(spark: SparkSession, source: Source, term: str = DEFAULT_TERM
     The report takes two shortcuts: it skips subjects that don't start with A-Z, and bodies without
     a lower-case `<a`. `hardlink_blind_spots` shows what that costs.
     """
-    return hardlinks_of_terms(open_site(spark, source), [term])
+    return hardlinks_of_terms(open_site(spark, source).for_term(term), [term])
 
 
 def hardlinks_greedy(spark: SparkSession, source: Source, term: str = DEFAULT_TERM) -> DataFrame:
     """The lazy report, plus an `HTML FILE` row for each course id that deploys one, as these often hide more."""
-    site = open_site(spark, source)
+    site = open_site(spark, source).for_term(term)
     deploying = having(
         _reported_courses(site, [term]), html_deployments(site).where(F.col("kind") == REPORTED), "course_pk1"
     )
@@ -98,12 +98,12 @@ def hardlink_worklist(spark: SparkSession, source: Source, term: str | None = DE
     site = open_site(spark, source)
     courses = term_courses(spark, site, term)
     links = (
-        judged_links(html_items(site, courses), site.policy.links)
+        judged_links(html_items(site.for_term(term), courses), site.policy.links)
         .where("flagged")
         .groupBy("item_pk1", "parent_pk1", "course_pk1", "title", "url", "rule")
         .agg(F.count("*").alias("occurrences"))
     )
-    return with_breadcrumbs(site, lookup(links, courses, "course_pk1")).select(
+    return with_ancestry(site, lookup(links, courses, "course_pk1")).select(
         "item_pk1", "url", "course_id", "title", "breadcrumb", "rule", "occurrences"
     )
 
@@ -113,7 +113,7 @@ def hardlink_blind_spots(spark: SparkSession, source: Source, term: str = DEFAUL
 
     The `reason` is the shortcut that hid them: the subject's `initial`, or `no_anchor_text`.
     """
-    site = open_site(spark, source)
+    site = open_site(spark, source).for_term(term)
     courses = term_courses(spark, site, term)
     findings = (
         lookup(first_hardlinks(html_items(site, courses), site.policy.links), courses, "course_pk1")

@@ -13,7 +13,7 @@ from course_audit.operators.ranking import ordered
 from course_audit.plans.courses.activity import course_staleness
 from course_audit.policy import DEFAULT_AS_OF, MEGABYTE, STALE_AFTER_DAYS
 from course_audit.sources.schemas import SourceError
-from course_audit.sources.site import Source, open_site
+from course_audit.sources.site import Site, Source, open_site
 
 
 def folder_entries(spark: SparkSession, source: Source, folder: str = UPLOAD_ROOT) -> DataFrame:
@@ -39,15 +39,17 @@ def orphaned_entries(spark: SparkSession, source: Source, root: str = UPLOAD_ROO
 
 
 def orphaned_folders(
-    spark: SparkSession, source: Source, root: str = UPLOAD_ROOT, in_terabytes: bool = False
+    spark: SparkSession, source: Source, root: str = UPLOAD_ROOT, in_terabytes: bool | None = None
 ) -> DataFrame:
     """The orphan report: upload folders whose course is gone, largest first, by their stored size.
 
     `in_terabytes` fills the size column with whole megabytes divided by a million, for comparing
-    with older spreadsheets that show it that way.
+    with older spreadsheets that show it that way. By default the site's policy decides.
     """
+    site = open_site(spark, source)
+    in_terabytes = site.policy.orphans.in_terabytes if in_terabytes is None else in_terabytes
     size = F.expr(f"file_size DIV {MEGABYTE}") if in_terabytes else F.col("file_size")
-    return ordered(orphaned_entries(spark, source, root), "file_size", descending=True).select(
+    return ordered(orphaned_entries(spark, site, root), "file_size", descending=True).select(
         F.col("file_name").alias("course_id"), size_mb(size).alias("size_mb"), F.col("full_path").alias("path")
     )
 
@@ -81,7 +83,16 @@ def reclaimable_storage(
     each lies in a folder of a deleted or a `stale_course`.
     """
     site = open_site(spark, source)
-    owners = course_staleness(site, as_of, days).groupBy("course_id").agg(F.bool_and("stale").alias("stale"))
+    return _reclaimable(site, course_staleness(site, as_of, days))
+
+
+def ownerless_files(site: Site) -> DataFrame:
+    """The rows of `reclaimable_storage` that don't depend on any course being stale."""
+    return _reclaimable(site, site.courses.withColumn("stale", F.lit(False)))
+
+
+def _reclaimable(site: Site, courses: DataFrame) -> DataFrame:
+    owners = courses.groupBy("course_id").agg(F.bool_and("stale").alias("stale"))
     paths = lookup(site.paths.withColumn("course_id", course_folder(F.col("full_path"))), owners, "course_id", "left")
     is_orphaned = F.col("course_id").isNotNull() & F.col("stale").isNull()
     holders = paths.groupBy("file_id").agg(

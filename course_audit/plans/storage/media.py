@@ -33,7 +33,7 @@ def _is_reported(policy: Policy, term: str | None = None) -> Column:
 
 def oversized_paths(spark: SparkSession, source: Source, term: str | None = None) -> DataFrame:
     """The paths in course folders, of one term or all, whose live file breaks the site's size limits."""
-    site = open_site(spark, source)
+    site = open_site(spark, source).for_term(term)
     return live_paths(spark, site).where(_is_reported(site.policy, term))
 
 

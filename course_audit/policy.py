@@ -91,6 +91,13 @@ class MediaRules:
     )
 
 
+@dataclass(frozen=True)
+class OrphanRules:
+    """`in_terabytes` has the orphan report show sizes as older spreadsheets do: whole megabytes over a million."""
+
+    in_terabytes: bool = False
+
+
 @dataclass(frozen=True)
 class Policy:
     """Everything that differs from one site to the next."""
@@ -99,3 +106,4 @@ class Policy:
     content: ContentRules = ContentRules()
     links: LinkRules = LinkRules()
     media: MediaRules = MediaRules()
+    orphans: OrphanRules = OrphanRules()

@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from course_audit.policy import Policy
 from course_audit.sources.database import Database
-from course_audit.sources.site import Source
+from course_audit.sources.site import Site, Source, open_site
 
 
 class SettingsError(ValueError):
@@ -30,6 +32,14 @@ class Settings:
         if not self.report_folder:
             raise SettingsError("no report_folder is set")
 
+    def job_folder(self, job: str) -> str:
+        return f"{self.state_folder or f'{self.report_folder}/state'}/{job}"
+
+    def site(self, spark: SparkSession) -> Site:
+        """The source under this policy. Unless it is open already, it uses what `index_content_tree` has stored."""
+        index_folder = None if isinstance(self.source, Site) else self.job_folder("index_content_tree")
+        return open_site(spark, self.source, self.policy, index_folder)
+
 
 def load_settings(path: str | os.PathLike) -> Settings:
     """Read a settings file; `settings.example.toml` shows its keys. A misspelt key is an error."""

@@ -38,6 +38,13 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         file.write(content)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     """The file system that holds `location`, and the location as a path of it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))

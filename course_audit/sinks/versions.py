@@ -5,22 +5,34 @@ that counts. So a stop during a write leaves the earlier version readable, also
 which cannot rename a folder atomically. One folder must have only one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from course_audit.sinks.folders import exists, partition_values
+from course_audit.sinks.folders import exists, partition_values, write_file
 
 
 def write_version(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Write `frame` as the newest version in `folder`, and return that version's path."""
-    numbers = map(int, partition_values(frame.sparkSession, folder, "version"))
-    path = f"{folder}/version={max(numbers, default=0) + 1}"
+    path = _next_version(frame.sparkSession, folder)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(path)
     return path
 
 
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path for a version that consists of several tables. It counts once the block has ended without an error."""
+    path = _next_version(spark, folder)
+    yield path
+    write_file(spark, f"{path}/_SUCCESS", b"")
+
+
+def _next_version(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/version={max(map(int, partition_values(spark, folder, 'version')), default=0) + 1}"
+
+
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version in `folder`, if there is one."""
     for number in sorted(map(int, partition_values(spark, folder, "version")), reverse=True):

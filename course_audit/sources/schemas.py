@@ -45,8 +45,8 @@ class SourceError(ValueError):
     """A source lacks a table or a column, or stores a column in a type that cannot be used."""
 
 
-def conform(stored: DataFrame, table: str) -> DataFrame:
-    """The declared columns of `table`, in their declared types. Undeclared columns are ignored.
+def conform(stored: DataFrame, table: str, *further: str) -> DataFrame:
+    """The declared columns of `table`, in their declared types, and any `further` SQL expressions.
 
     Reading Parquet with a given schema would turn a missing column into nulls, and a null
     `course_id` makes every course look deleted. So the stored schema is checked instead.
@@ -60,7 +60,7 @@ def conform(stored: DataFrame, table: str) -> DataFrame:
                 f"column {table}.{field.name} is {stored_types[field.name].simpleString()}, "
                 f"which cannot be used as {field.dataType.simpleString()}"
             )
-    return stored.selectExpr(*(_cast(table, field, stored_types[field.name]) for field in SCHEMAS[table]))
+    return stored.selectExpr(*(_cast(table, field, stored_types[field.name]) for field in SCHEMAS[table]), *further)
 
 
 def _cast(table: str, field: T.StructField, stored: T.DataType) -> str:

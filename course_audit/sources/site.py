@@ -8,8 +8,10 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from course_audit.policy import Policy
+from course_audit.sinks.folders import exists
 from course_audit.sources.schemas import SCHEMAS, SourceError, conform
 from course_audit.sources.snapshot import Snapshot
+from course_audit.sources.term_layout import TermLayout
 from course_audit.workspace import materialize
 
 
@@ -23,27 +25,66 @@ class TableStore(Protocol):
 class Site:
     """Opens each table on first use, checked against its declared schema.
 
-    `table` gives a table as it is stored. The properties give the same rows under the names that
+    `table` gives a table's declared columns. The properties give the same rows under the names that
     the plans use, where a key is called the same in every table, so that joins go by name.
+    `index_folder` is where `index_content_tree` keeps its indexes.
     """
 
     spark: SparkSession
     store: TableStore
     policy: Policy = Policy()
     shares_steps: bool = False
-    _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    index_folder: str | None = None
+    _stored: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _replaced: frozenset[str] = frozenset()
+    _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False, init=False)
     _steps: dict[Callable, DataFrame] = field(default_factory=dict, repr=False, init=False)
+    _terms: dict[str, Self] = field(default_factory=dict, repr=False, init=False)
 
     def table(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise SourceError(f"unknown table {name!r}")
         if name not in self._tables:
-            self._tables[name] = conform(self.store.read(self.spark, name), name)
+            self._tables[name] = conform(self._as_stored(name), name)
         return self._tables[name]
 
+    def whole_rows(self, name: str) -> DataFrame:
+        """`table`, and as the struct `row` all that is stored, declared or not. Copies are made from that."""
+        return conform(self._as_stored(name), name, "struct(*) AS row")
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise SourceError(f"unknown table {name!r}")
+        if name not in self._stored:
+            self._stored[name] = self.store.read(self.spark, name)
+        return self._stored[name]
+
     def with_table(self, name: str, rows: DataFrame) -> Self:
         """This site with other rows in one table, such as a stream or one batch of it. It shares no steps."""
-        return replace(self, shares_steps=False, _tables={**self._tables, name: conform(rows, name)})
+        return replace(self, shares_steps=False, _stored=self._stored | {name: rows}, _replaced=self._replaced | {name})
+
+    def for_term(self, term: str | None) -> Self:
+        """A site that has at least the rows of the term: just those if they are stored apart, else all.
+
+        The caller must still filter by the term, and gets the same result either way.
+        """
+        is_apart = isinstance(self.store, TermLayout) and self.store.follows(self.policy.courses) and not self._replaced
+        if term is None or not is_apart or self.has_one_term:
+            return self
+        self.policy.courses.term_prefix(term)
+        return self._terms.setdefault(term, replace(self, store=replace(self.store, term=term), _stored={}))
+
+    @property
+    def has_one_term(self) -> bool:
+        return isinstance(self.store, TermLayout) and self.store.term is not None
+
+    def content_index_folder(self) -> str | None:
+        """Where the ancestor index of just these items belongs. Items that may change unnoticed have no such place."""
+        if "course_contents" in self._replaced:
+            return None
+        if isinstance(self.store, TermLayout):
+            return self.store.index_folder
+        if isinstance(self.store, Snapshot) and self.index_folder and exists(self.spark, self.index_folder):
+            return f"{self.index_folder}/content={self.store.fingerprint(self.spark, 'course_contents')}"
+        return None
 
     def for_many_audits(self) -> Self:
         """This site, set to store the costly steps that audits have in common, above all reading the HTML."""
@@ -115,14 +156,22 @@ class Site:
 Source = str | os.PathLike | TableStore | Site
 
 
-def open_site(spark: SparkSession, source: Source, policy: Policy | None = None) -> Site:
-    """The site behind a snapshot folder or a table store. An open site stays as it is, but for `policy`."""
+def open_site(
+    spark: SparkSession, source: Source, policy: Policy | None = None, index_folder: str | None = None
+) -> Site:
+    """The site behind a table store, or a snapshot folder that is flat or stored by term.
+
+    An open site stays as it is, but for a `policy` or an `index_folder` that is given.
+    """
     if not source:
         raise SourceError("no source is given: name a snapshot folder or a database")
     if isinstance(source, Site):
-        return source if policy in (None, source.policy) else replace(source, policy=policy)
-    store = Snapshot(os.fspath(source)) if isinstance(source, str | os.PathLike) else source
-    return Site(spark, store, policy or Policy())
+        policy, index_folder = policy or source.policy, index_folder or source.index_folder
+        is_same = (policy, index_folder) == (source.policy, source.index_folder)
+        return source if is_same else replace(source, policy=policy, index_folder=index_folder)
+    if isinstance(source, str | os.PathLike):
+        source = TermLayout.find(spark, os.fspath(source)) or Snapshot(os.fspath(source))
+    return Site(spark, source, policy or Policy(), index_folder=index_folder)
 
 
 def source_table(spark: SparkSession, source: Source, name: str = "course_users") -> DataFrame:

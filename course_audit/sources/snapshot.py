@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from course_audit.sinks.folders import exists
 from course_audit.sources.schemas import SCHEMAS, SourceError, conform
@@ -26,11 +27,18 @@ class Snapshot:
                 raise SourceError(f"table {table} is missing from {self.folder}") from error
             raise
 
+    def fingerprint(self, spark: SparkSession, table: str) -> str:
+        """A name for the table's present state, from the paths, sizes and dates of its files. None is opened."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(table))
+        return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
     def read_stream(self, spark: SparkSession, table: str, files_per_batch: int) -> DataFrame:
-        """The table's files, present and future, as a stream in its declared schema.
+        """The table's files, present and future, as a stream of its declared columns.
 
-        The table's folder may still be empty. If it has files, their columns are checked first.
+        If the table has files, their columns are checked first, and later files must store the same types.
+        If its folder is still empty, they must store the declared ones.
         """
+        schema = SCHEMAS[table]
         try:
             stored = self.read(spark, table)
         except SourceError:
@@ -38,7 +46,8 @@ class Snapshot:
                 raise
         else:
             conform(stored, table)
+            schema = stored.select(*schema.names).schema
         # By default a stream silently skips a file that is dated a week before the newest one.
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # A file stream refuses the path of a single file, but accepts a glob that matches it.
-        return reader.schema(SCHEMAS[table]).parquet(self.path(f"{{{table}}}"))
+        return conform(reader.schema(schema).parquet(self.path(f"{{{table}}}")), table)

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from course_audit.sinks.folders import partition_values, write_file
+from course_audit.sinks.folders import exists, partition_values, write_file
 
 # Where a job keeps what its next run builds on, and where a job writes one run's files. The command
 # line fills in parameters of these types. Without a value, a job works in a new part of the shared folder.
@@ -30,9 +30,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def job_folder(spark: SparkSession, folder: JobFolder, job: str) -> str:
-    """`folder`, marked as belonging to `job`. A folder that another job has marked is refused."""
-    if not folder:
-        return new_folder(spark, job)
+    """`folder` or a new one, marked as belonging to `job`. A folder that another job has marked is refused."""
+    folder = folder or new_folder(spark, job)
     owners = partition_values(spark, folder, ".job")
     if not owners:
         write_file(spark, f"{folder}/.job={job}", b"")
@@ -41,6 +40,11 @@ def job_folder(spark: SparkSession, folder: JobFolder, job: str) -> str:
     return folder
 
 
+def belongs_to(spark: SparkSession, folder: str, job: str) -> bool:
+    """Whether `job_folder` has marked `folder` for that job."""
+    return exists(spark, f"{folder}/.job={job}")
+
+
 def materialize(frame: DataFrame, narrow: bool = False) -> DataFrame:
     """Compute `frame` once, as a Parquet table in the shared folder, and return that table.
 
@@ -57,6 +61,17 @@ def materialize(frame: DataFrame, narrow: bool = False) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_flagged(frame: DataFrame, flag: str, folder: str | None = None) -> tuple[DataFrame, bool]:
+    """Like `materialize`, and whether the last column, a boolean `flag`, is true in any row.
+
+    The flagged rows are stored apart. So the answer takes no job, and a filter on the flag reads only its rows.
+    """
+    folder = folder or new_folder(frame.sparkSession, "stage")
+    frame.write.partitionBy(flag).parquet(folder)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return table, exists(frame.sparkSession, f"{folder}/{flag}=true")
+
+
 def freeze(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, as a reliable checkpoint, which keeps the order of its rows."""
     shared_folder(frame.sparkSession)

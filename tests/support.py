@@ -9,6 +9,7 @@ from datetime import datetime
 from html.parser import HTMLParser
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -59,6 +60,14 @@ def site_of(spark: SparkSession, policy: Policy = Policy(), **tables: Sequence[t
     return Site(spark, _Rows(tables), policy)
 
 
+def with_extra_columns(site: Site) -> Site:
+    """The site with undeclared columns that hold a, b, c and d, under names that jobs use or that need quoting."""
+    extra = {name: F.lit(value) for name, value in zip(("owner", "term", "row", "grade.old"), "abcd")}
+    for table in SCHEMAS:
+        site = site.with_table(table, site.table(table).withColumns(extra))
+    return site
+
+
 def write_table(file: Path, table: str, table_rows: Iterable[tuple]) -> None:
     schema = SCHEMAS[table]
     records = [dict(zip(schema.names, row, strict=True)) for row in table_rows]
@@ -107,12 +116,26 @@ def assert_rows(frame: DataFrame, *expected: Sequence) -> None:
 
 
 @contextmanager
-def stored_tables(spark: SparkSession) -> Iterator[list[pa.Table]]:
+def stored_tables(spark: SparkSession, names: str = "stage-*") -> Iterator[list[pa.Table]]:
     """Afterwards, the list holds the intermediate tables that were written meanwhile."""
     folder, tables = Path(urlparse(shared_folder(spark)).path), []
-    before = set(folder.glob("stage-*"))
+    before = set(folder.glob(names))
     yield tables
-    tables.extend(map(pq.read_table, set(folder.glob("stage-*")) - before))
+    tables.extend(map(pq.read_table, set(folder.glob(names)) - before))
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list holds the ids of the Spark jobs that were started meanwhile."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+    assert jobs
 
 
 def csv_files(folder: str | Path) -> list[list[list[str]]]:

@@ -6,12 +6,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from course_audit import Policy
-from course_audit.jobs.reports import Request, RequestRefused, run_report, run_report_requests
+from course_audit.jobs.reports import Request, RequestRefused, report_orphaned_folders, run_report, run_report_requests
 from course_audit.plans.content.assessments import force_completion
 from course_audit.plans.courses.activity import stale_courses
 from course_audit.plans.links.hardlinks import hardlink_blind_spots, hardlinks_greedy, hardlinks_lazy
 from course_audit.plans.storage.cleanup import orphaned_folders
-from course_audit.policy import DEFAULT_RUN_AT, CourseRules, MediaRules
+from course_audit.policy import DEFAULT_RUN_AT, CourseRules, MediaRules, OrphanRules
 from course_audit.settings import Settings
 from course_audit.sources.schemas import SourceError
 from course_audit.statements import statement
@@ -94,10 +94,11 @@ def test_paths_to_forced_tests(spark):
 
 def test_a_deep_chain_costs_trails_only_above_a_reported_test(spark):
     chain = [item(pk1, parent=pk1 - 1, course=2, title=str(pk1)) for pk1 in range(100, 2100)]
-    with stored_tables(spark) as tables:
+    with stored_tables(spark, "*") as tables:
         report = force_completion(spark, forced_test_site(spark, [*chain, item(1), item(2, 1, handler=TEST_HANDLER)]))
         assert rows(report.select("path_to_test")) == [("Item",)]
-    assert sum(len(table) for table in tables if {"ancestor", "trail"} & set(table.column_names)) == 1
+    # The test, the chain above it, and then the finding and its instructor.
+    assert sorted(map(len, tables)) == [1, 1, 2]
     report = force_completion(spark, forced_test_site(spark, [*chain, item(2, 2099, handler=TEST_HANDLER)]))
     assert rows(report.select("path_to_test")) == [(" > ".join(map(str, range(100, 2100))),)]
 
@@ -155,6 +156,19 @@ def test_orphan_sizes(spark):
     assert rows(orphaned_folders(spark, site, in_terabytes=True)) == [("a ", 0.0, "/internal/courses/a ")]
 
 
+@pytest.mark.parametrize(
+    ("by_policy", "asked", "size"),
+    [(False, None, 1150000.9), (True, None, 1.1), (False, True, 1.1), (True, False, 1150000.9)],
+)
+def test_the_written_orphan_report_can_show_terabytes(spark, tmp_path, by_policy, asked, size):
+    # Only dropping the fraction of a megabyte first gives 1.1 rather than 1.2.
+    policy = Policy(orphans=OrphanRules(in_terabytes=by_policy))
+    site = site_of(spark, policy, xyf_urls=UPLOADS, xyf_files=[(2, 1_150_000_900_000, None)])
+    report = report_orphaned_folders(spark, site, str(tmp_path), in_terabytes=asked)
+    assert rows(report) == [("A", size, "/internal/courses/A")]
+    assert csv_files(tmp_path / f"orphaned-internal-{STAMP}")[0][1:] == [["A", str(size), "/internal/courses/A"]]
+
+
 @pytest.mark.parametrize(("paths", "course_id"), [(UPLOADS, None), (UPLOADS[1:], "A")])
 def test_a_null_course_id_or_a_missing_root_leaves_no_orphans(spark, paths, course_id):
     site = site_of(spark, xyf_urls=paths, xyf_files=UPLOAD_SIZES, course_main=[course(1, course_id)])

@@ -5,6 +5,8 @@ import time
 from datetime import date, datetime
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -83,3 +85,12 @@ def test_alert_batches_get_adaptive_execution(spark, data_dir, monkeypatch):
     monkeypatch.setattr(batch_tables, "write_version", lambda frame, _: plans.append(physical_plan(frame)))
     stream_large_file_alerts(spark, data_dir / "sf0.001")
     assert plans[0].startswith("AdaptiveSparkPlan")
+
+
+def test_a_stream_reads_keys_that_are_stored_as_decimals(spark, tmp_path):
+    seen = datetime(2016, 1, 1)
+    snapshot = write_snapshot(tmp_path, course_main=[course(1)], course_users=None)
+    key = pa.array([1]).cast(pa.decimal128(38, 0))
+    stored = pa.table({"grade": ["A"], "CRSMAIN_PK1": key, "users_pk1": key, "role": ["S"], "last_access_date": [seen]})
+    pq.write_table(stored, tmp_path / "course_users.parquet" / "part-0.parquet")
+    assert rows(stream_course_last_access(spark, snapshot).select("course_pk1", "last_access")) == [(1, seen)]
