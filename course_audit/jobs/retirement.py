@@ -1,4 +1,4 @@
-"""Carry out the deletion plan on a copy, by splitting the site into what is archived and what is kept."""
+"""Carry out the plans for deletion on a copy, by splitting tables into what goes and what is kept."""
 
 from datetime import date
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from course_audit.functions.files import course_folder
 from course_audit.jobs.parallel import side_by_side
-from course_audit.operators.frames import small_table
-from course_audit.operators.joins import having, lacking, lookup, split_by_keys
+from course_audit.operators.frames import small_table, union_all
+from course_audit.operators.joins import having, lookup, only, without
 from course_audit.plans.links.course_graph import stale_course_deletion_plan
+from course_audit.plans.storage.purge import storage_purge_plan
 from course_audit.policy import DEFAULT_AS_OF, STALE_AFTER_DAYS
 from course_audit.sources.site import Site, Source, open_site
 from course_audit.sources.snapshot import Snapshot
@@ -25,7 +26,7 @@ def archive_stale_courses(
 ) -> DataFrame:
     """Write the deletable stale courses, with all their rows and files, to one snapshot, and the rest to another.
 
-    The snapshots are `archived` and `kept` in `folder`, and every row lands unchanged in exactly one.
+    The snapshots are `archived` and `kept` in `folder`. Every row lands in exactly one, with all its columns.
     An attachment or stored file stays if anything that stays names it, and so does a row whose key is
     null or dangling. The source is only read. The result counts each table's rows as written.
     """
@@ -35,19 +36,46 @@ def archive_stale_courses(
     def split(table: str) -> tuple[str, int, int]:
         owner, leaving = owners[table]
         # Most rows stay, and go from the source to their copy without a shuffle.
-        suspects, clear = split_by_keys(site.table(table).withColumn("owner", owner), leaving, "owner")
-        sides = {
-            "archived": having(suspects, leaving, "owner"),
-            "kept": clear.unionByName(lacking(suspects, leaving, "owner")),
-        }
-        for side, rows in sides.items():
-            rows.select(*site.table(table).columns).write.parquet(Snapshot(f"{folder}/{side}").path(table))
+        rows = site.whole_rows(table).select("row", owner.alias("owner"))
+        sides = {"archived": only(rows, leaving, "owner"), "kept": without(rows, leaving, "owner")}
+        _write_sides(sides, folder, table)
         return table, *(Snapshot(f"{folder}/{side}").read(spark, table).count() for side in sides)
 
     totals = side_by_side(spark, split, owners)
     return small_table(spark, totals, "table_name string, archived_rows bigint, kept_rows bigint")
 
 
+def purge_unused_storage(spark: SparkSession, source: Source, folder: OutputFolder = None) -> DataFrame:
+    """Carry out `storage_purge_plan` on a copy of the file store's two tables, and return that plan.
+
+    A purged entry loses its row in `xyf_files`, and every row of `xyf_urls` that names it as file or parent.
+    Those rows go to the snapshot `removed` in `folder` and all others to `kept`, with all their columns, so
+    that the two together undo the purge. The plan is stored last, as `plan`. The source is only read.
+    """
+    site, folder = open_site(spark, source), folder or new_folder(spark, "storage-purge")
+    plan = materialize(storage_purge_plan(spark, site))
+    purged = plan.where("action = 'purged'").selectExpr("file_id", "file_id AS parent_id")
+
+    files = site.whole_rows("xyf_files").select("row", "file_id")
+    sides = {"removed": only(files, purged, "file_id"), "kept": without(files, purged, "file_id")}
+    _write_sides(sides, folder, "xyf_files")
+
+    # As a struct, the two keys can be joined on even if one is null.
+    paths = site.whole_rows("xyf_urls").withColumn("filing", F.struct("file_id", "parent_id"))
+    leaving = materialize(union_all(only(paths, purged, key).select("filing") for key in purged.columns))
+    paths = paths.select("row", "filing")
+    sides = {"removed": only(paths, leaving, "filing"), "kept": without(paths, leaving, "filing")}
+    _write_sides(sides, folder, "xyf_urls")
+
+    plan.write.parquet(f"{folder}/plan")
+    return plan
+
+
+def _write_sides(sides: dict[str, DataFrame], folder: str, table: str) -> None:
+    for side, rows in sides.items():
+        rows.select("row.*").write.parquet(Snapshot(f"{folder}/{side}").path(table))
+
+
 def _owners(site: Site, deletable: DataFrame) -> dict[str, tuple[Column, DataFrame]]:
     """For each table: what its rows belong to, and which values of that `owner` are archived."""
     courses = materialize(having(site.courses.withColumn("course", F.lower("course_id")), deletable, "course"))

@@ -39,11 +39,17 @@ def repair_file_hardlinks(spark: SparkSession, source: Source, folder: JobFolder
     """Publish a copy of `course_contents` in which resolvable file hard links have become managed links.
 
     It returns the changed items with their number of repairs and new body. The source is only read,
-    and the many bodies without such a link go straight from it to the copy, with no join.
+    and the many bodies without such a link go straight from it to the copy, with no join. All other
+    columns, declared or not, are copied as they are stored.
     """
     site = open_site(spark, source)
-    affected, others = split_by_file_hardlinks(site)
+    stored = site.whole_rows("course_contents")
+    body = next(name for name in stored.schema["row"].dataType.names if name.lower() == "main_data")
+    rest = F.col("row").withField(body, F.lit("")).alias("row")
+    items = stored.select(F.col("pk1").alias("item_pk1"), F.col("main_data").alias("body"), rest)
+    affected, others = split_by_file_hardlinks(site, items)
     checked = materialize(with_managed_links(site, materialize(affected)))
-    copy = others.unionByName(checked.drop("repaired_links"))
-    publish(copy.toDF(*site.table("course_contents").columns), job_folder(spark, folder, "repaired-content"))
+    merged = others.unionByName(checked.drop("repaired_links"))
+    copy = merged.select(F.col("row").withField(body, F.col("body")).alias("row")).select("row.*")
+    publish(copy, job_folder(spark, folder, "repaired-content"))
     return checked.where(F.col("repaired_links") > 0).selectExpr("item_pk1", "repaired_links", "body AS new_body")

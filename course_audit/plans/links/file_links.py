@@ -48,10 +48,10 @@ def resolve_file_hardlinks(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def split_by_file_hardlinks(site: Site) -> tuple[DataFrame, DataFrame]:
-    """The items that have a hard link into a course's content folder, and all other items."""
+def split_by_file_hardlinks(site: Site, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items whose `body` has a hard link into a course's content folder, and all other items."""
     has_one = F.exists(hardlinks_among(F.col("links"), site.policy.links), links_to_course_files)
-    items = with_links(on_all_cores(site.items))
+    items = with_links(on_all_cores(items))
     return items.where(has_one).drop("links"), items.where(~has_one).drop("links")
 
 
