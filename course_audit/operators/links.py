@@ -61,6 +61,14 @@ def link_counts(documents: DataFrame, rules: LinkRules) -> DataFrame:
     )
 
 
+def judged_array(links: Column, rules: LinkRules) -> Column:
+    """The rows that `judged_links` gives for a document, as an array of structs."""
+    urls = F.transform(links, lambda link, n: F.struct(n.alias("pos"), normalize_url(url_of(link), rules).alias("url")))
+    filled = F.filter(urls, lambda link: link["url"] != "")
+    ruled = F.transform(filled, lambda link: link.withField("rule", link_rule(link["url"], rules)))
+    return F.transform(ruled, lambda link: link.withField("flagged", is_flagged(link["rule"])))
+
+
 def hardlinks_among(links: Column, rules: LinkRules) -> Column:
     """The normalised URLs of a document's hard links, as an array."""
     return _flagged(_normalized_urls(links, rules), rules)
