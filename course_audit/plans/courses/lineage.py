@@ -3,7 +3,7 @@
 A copy repeats its source's files under new ids, so a file is known by its name, size and type.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from course_audit.codes import CONTENT_ROOT
@@ -11,6 +11,7 @@ from course_audit.functions.files import folder_under
 from course_audit.operators.frames import union_all
 from course_audit.operators.hierarchy import climb
 from course_audit.operators.joins import fan_out, lookup
+from course_audit.operators.overlaps import best_earlier, set_digest, shared_weights
 from course_audit.plans.links.course_graph import cross_course_links
 from course_audit.plans.storage.files import live_paths
 from course_audit.sources.site import Site, Source, open_site
@@ -24,8 +25,8 @@ def course_copy_lineage(spark: SparkSession, source: Source, popular_from: int =
     links to most, and then to the earliest. Courses without a creation date count as the latest.
 
     Only the holders of rare files are paired directly. A file that `popular_from` courses hold, such
-    as a template, is popular. Courses with the same popular files have one profile, and are compared
-    through that. The limit changes the work, never the result.
+    as a template, is popular. Courses with the same popular files have one profile, and `best_earlier`
+    searches among the profiles without pairing them all. The limit changes the work, never the result.
     """
     site = open_site(spark, source)
     courses = site.courses.select(
@@ -33,15 +34,14 @@ def course_copy_lineage(spark: SparkSession, source: Source, popular_from: int =
     )
     holdings = materialize(_holdings(site, courses, popular_from))
     rare, popular = holdings.where("NOT popular").drop("popular"), holdings.where("popular").drop("popular")
-    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "file")).alias(half) for half in ("low", "high")))
-    profiles = materialize(popular.groupBy("course").agg(signature.alias("profile")))
-    overlaps = materialize(_profile_overlaps(popular, profiles))
+    profiles = materialize(_profiles(popular))
+    bundles = materialize(_bundles(popular, profiles))
 
     by_rare_file = fan_out(rare, rare.withColumnRenamed("course", "source"), "file")
     evidence = [
         by_rare_file.selectExpr("course", "source", "1L AS rare_files", "0L AS links"),
         _links(site, courses).selectExpr("course", "source", "0L AS rare_files", "link_count AS links"),
-        _best_by_profile(profiles, overlaps).selectExpr("course", "source", "0L AS rare_files", "0L AS links"),
+        _best_by_profile(profiles, bundles).selectExpr("course", "source", "0L AS rare_files", "0L AS links"),
     ]
     candidates = (
         union_all(evidence)
@@ -50,10 +50,10 @@ def course_copy_lineage(spark: SparkSession, source: Source, popular_from: int =
         .agg(F.sum("rare_files").alias("rare_files"), F.sum("links").alias("links"))
     )
     candidates = lookup(candidates, profiles, "course", "left")
-    candidates = lookup(candidates, profiles.toDF("source", "source_profile"), "source", "left")
-    shared = F.col("rare_files") + F.coalesce("popular_files", F.lit(0))
+    candidates = materialize(lookup(candidates, profiles.toDF("source", "other"), "source", "left"))
+    shared = F.col("rare_files") + F.coalesce("shared", F.lit(0))
     best = (
-        lookup(candidates, overlaps.drop("source"), ["profile", "source_profile"], "left")
+        lookup(candidates, shared_weights(candidates.select("owner", "other"), bundles), ["owner", "other"], "left")
         .where(shared > 0)
         .groupBy("course.course_pk1")
         .agg(
@@ -85,21 +85,25 @@ def _holdings(site: Site, courses: DataFrame, popular_from: int) -> DataFrame:
     return lookup(held, held.groupBy("file").agg((F.count("*") >= popular_from).alias("popular")), "file")
 
 
-def _profile_overlaps(popular: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The `popular_files` that a `profile` shares with a `source_profile`, whose earliest course is `source`."""
-    earliest = profiles.groupBy("profile").agg(F.min("course").alias("course"))
-    files = materialize(lookup(popular, earliest, "course"))
-    sources = files.selectExpr("file", "profile AS source_profile", "course AS source")
-    pairs = fan_out(files.drop("course"), sources, "file")
-    return pairs.groupBy("profile", "source_profile", "source").agg(F.count("*").alias("popular_files"))
+def _profiles(popular: DataFrame) -> DataFrame:
+    """Each `course` that has popular files, and the earliest with just the same ones, who is the profile's `owner`."""
+    digests = popular.groupBy("course").agg(set_digest("file").alias("profile"))
+    owners = digests.groupBy("profile").agg(F.min("course").alias("owner"))
+    return lookup(digests, owners, "profile").select("course", "owner")
 
 
-def _best_by_profile(profiles: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """For each `course`, every `source` that shares more popular files with it than any course before that one."""
-    before = Window.partitionBy("profile").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    earliest = overlaps.groupBy("profile", "popular_files").agg(F.min("source").alias("source"))
-    rivals = earliest.withColumn("to_beat", F.max("popular_files").over(before))
-    return fan_out(profiles, rivals.where("popular_files > nvl(to_beat, 0)").select("profile", "source"), "profile")
+def _bundles(popular: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiles as sets. Files that always occur together are one `element`, whose `weight` is their number."""
+    held = lookup(popular, profiles.where("course = owner"), "course")
+    files = held.groupBy("file").agg(set_digest("owner").alias("element"))
+    return lookup(held, files, "file").groupBy("owner", "element").agg(F.count("*").alias("weight"))
+
+
+def _best_by_profile(profiles: DataFrame, bundles: DataFrame) -> DataFrame:
+    """For each `course`, the earliest `source` of those before it that share the most popular files with it."""
+    asking = profiles.withColumn("inclusive", F.col("course") != F.col("owner"))
+    answers = best_earlier(materialize(asking.select("owner", "inclusive").distinct()), bundles)
+    return lookup(asking, answers, ["owner", "inclusive"]).selectExpr("course", "other AS source")
 
 
 def _links(site: Site, courses: DataFrame) -> DataFrame:
