@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from course_audit.llm.texts import or_empty
 from course_audit.operators.frames import computed_once
-from course_audit.operators.joins import fan_out, lookup, split_by_keys
+from course_audit.operators.joins import fan_out, lookup
+from course_audit.operators.ranking import ordered_distinct
 from course_audit.workspace import materialize
 
 # The ChatML markers around a message.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
-_TURN_ORDER = ("turn", "speaker", "text")
-# A segment is a wide row, so a task renders few of one dialogue.
-_SEGMENTS_PER_CELL = 16
+# Running values along a dialogue are taken within runs of so many segments, and then over the runs.
+_SEGMENTS_PER_RUN = 4096
 
 
 def rotate_perspectives(
@@ -23,44 +23,48 @@ def rotate_perspectives(
     """One example for each participant of each dialogue, in which that one is the assistant.
 
     `turns` has `conv_id`, `turn`, `text` and the column `speaker`. The result has `conv_id`, `segment`,
-    `participant`, `system_context`, the `messages` (`role`, `name`, `content`, `trained`), their ChatML
+    `participant`, `system_segment`, the `messages` (`role`, `name`, `content`, `trained`), their ChatML
     `text`, and `loss_spans`: the code points of `text` from `start` to before `end` that are trained on.
     Those are the participant's own words with their end markers. The others appear as named users, and
     `system_speaker` as the system, which is no participant.
 
-    An example of over `max_turns` turns takes several rows: its segments, from 0, each with the next
-    `max_turns` turns. Every participant has every segment, even one in which they are silent. Joined in
-    order they are exactly the whole example, once each span is moved by the length of the texts before
-    its own. For reading a segment alone, `system_context` renders all system turns of those before it.
+    An example is stored as segments, numbered from 0, each a row with the next `max_turns` turns. Every
+    participant has every segment, even one in which they are silent. Joined in order they are exactly the
+    whole example, once each span is moved by the length of the texts before its own. `system_segment` is
+    the latest earlier segment that has a system turn, or null. Following it back finds all of those.
 
-    Turns are ordered by number, speaker and text, nulls first. Repeated rows count once. A null
-    text is empty, a null speaker is the user `unknown` and no participant, and the rows without `conv_id`
-    form one dialogue. A marker within a text is defused by a space. Other columns are not read.
+    Turns are ordered by number and speaker, nulls first, and then by the `xxhash64` of their text. Repeated
+    rows count once. A null text is empty, a null speaker is the user `unknown` and no participant, and the
+    rows without `conv_id` form one dialogue. A marker within a text is defused by a space. Other columns
+    are not read, and an empty table gives no rows.
     """
-    spoken = turns.select(
-        F.struct("conv_id").alias("dialogue"), "turn", F.col(speaker).alias("speaker"), or_empty("text").alias("text")
+    text = or_empty("text")
+    key = F.struct("turn", F.col(speaker).alias("speaker"), F.xxhash64(text).alias("digest"))
+    spoken = turns.select(F.struct("conv_id").alias("dialogue"), key.alias("key"), text.alias("text"))
+    # Everything but the gathering of the texts is worked out on their keys.
+    ranked = materialize(_in_segments(spoken.drop("text"), max_turns))
+    gathered = (
+        lookup(spoken, materialize(ranked.where("segment > 0"), narrow=True), ["dialogue", "key"], "left")
+        .fillna(0, "segment")
+        .groupBy("dialogue", "segment")
+        .agg(F.sort_array(F.collect_set(F.struct("key.*", "text"))).alias("turns"))
     )
-    crowded = materialize(spoken.groupBy("dialogue").count().where(F.col("count") > max_turns))
-    suspects, short = split_by_keys(spoken, crowded, "dialogue")
-    perspectives = _short_perspectives(short, system_speaker).unionByName(
-        _long_perspectives(_in_segments(suspects, max_turns), system_speaker), allowMissingColumns=True
-    )
-
-    def message(turn: Column) -> Column:
-        return _message(turn, F.col("participant"), system_speaker)
+    participants = ranked.select("dialogue", F.col("key.speaker").alias("participant")).distinct()
+    participants = participants.where(F.col("participant") != system_speaker)
+    outline = fan_out(_segments(ranked, system_speaker), participants, "dialogue")
 
-    earlier = F.filter("system_turns", lambda turn: turn["segment"] < F.col("segment"))
-    context = F.array_join(F.transform(earlier, lambda turn: _rendered(message(turn))), "")
+    messages = F.transform("turns", lambda turn: _message(turn, F.col("participant"), system_speaker))
     ends = F.aggregate("rendered", F.array(F.lit(0)), lambda at, one: F.array_append(at, _last(at) + F.length(one)))
     return (
-        perspectives.withColumn("messages", computed_once(F.transform("turns", message)))
+        gathered.join(outline, ["dialogue", "segment"])
+        .withColumn("messages", computed_once(messages))
         .withColumn("rendered", computed_once(F.transform("messages", _rendered)))
         .withColumn("ends", computed_once(ends))
         .select(
             "dialogue.conv_id",
             "segment",
             "participant",
-            or_empty(context).alias("system_context"),
+            "system_segment",
             "messages",
             F.array_join("rendered", "").alias("text"),
             _loss_spans(F.col("messages"), F.col("ends")).alias("loss_spans"),
@@ -68,44 +72,34 @@ def rotate_perspectives(
     )
 
 
-def _short_perspectives(spoken: DataFrame, system_speaker: str) -> DataFrame:
-    """The `turns` of each dialogue as one `segment`, once for each `participant`."""
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != system_speaker)
-    return _gathered(spoken.withColumn("segment", F.lit(0))).withColumn("participant", F.explode(participants))
-
-
-def _long_perspectives(segmented: DataFrame, system_speaker: str) -> DataFrame:
-    """The `turns` of each `segment`, once for each `participant` of the whole dialogue, with its `system_turns`."""
-    speaker = F.col("speaker")
-    participants = segmented.where(speaker != system_speaker).select("dialogue", speaker.alias("participant"))
-    system_turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "segment"))).alias("system_turns")
-    system = segmented.where(speaker == system_speaker).groupBy("dialogue").agg(system_turns)
-    briefed = lookup(participants.distinct(), system, "dialogue", "left")
-    return fan_out(_gathered(segmented), briefed, "dialogue", _SEGMENTS_PER_CELL)
-
-
-def _gathered(segmented: DataFrame) -> DataFrame:
-    turns = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER)))
-    return segmented.groupBy("dialogue", "segment").agg(turns.alias("turns"))
-
+def _in_segments(keys: DataFrame, max_turns: int) -> DataFrame:
+    """Each distinct `key` of a `dialogue` with its `segment`: its rank there, divided by `max_turns`.
 
-def _in_segments(spoken: DataFrame, max_turns: int) -> DataFrame:
-    """Each distinct turn with its `segment`: its rank in the dialogue, divided by `max_turns`.
-
-    The turns are sorted into buckets, so that no task ranks a whole dialogue. A rank is the count of the
+    The keys are sorted into buckets, so that no task ranks a whole dialogue. A rank is the count of the
     buckets before plus the place in its own. The buckets are stored because their bounds differ by run.
     """
-    ordered = materialize(
-        spoken.distinct()
-        .repartitionByRange("dialogue", *_TURN_ORDER)
-        .sortWithinPartitions("dialogue", *_TURN_ORDER)
-        .withColumns({"bucket": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    )
+    places = {"bucket": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = materialize(ordered_distinct(keys, "dialogue").withColumns(places))
     before = F.sum("size").over(Window.partitionBy("dialogue").orderBy("bucket")) - F.col("size")
     buckets = ordered.groupBy("dialogue", "bucket").agg(F.count("*").alias("size"), F.min("place").alias("first"))
-    segment = F.expr(f"(before + place - first) DIV {max_turns:d}").alias("segment")
     placed = lookup(ordered, buckets.withColumn("before", before), ["dialogue", "bucket"])
-    return placed.select("dialogue", segment, *_TURN_ORDER)
+    return placed.selectExpr("dialogue", "key", f"(before + place - first) DIV {max_turns:d} AS segment")
+
+
+def _segments(ranked: DataFrame, system_speaker: str) -> DataFrame:
+    """Each `segment` of each `dialogue` with its `system_segment`."""
+    briefing = F.max(F.when(F.col("key.speaker") == system_speaker, F.col("segment"))).alias("briefing")
+    run = F.expr(f"segment DIV {_SEGMENTS_PER_RUN:d}")
+    segments = ranked.groupBy("dialogue", "segment").agg(briefing).withColumn("run", run)
+
+    def latest_before(order: str, *within: str) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("briefing").over(earlier)
+
+    runs = segments.groupBy("dialogue", "run").agg(F.max("briefing").alias("briefing"))
+    inherited = runs.select("dialogue", "run", latest_before("run", "dialogue").alias("inherited"))
+    latest = F.coalesce(latest_before("segment", "dialogue", "run"), "inherited")
+    return segments.join(inherited, ["dialogue", "run"]).select("dialogue", "segment", latest.alias("system_segment"))
 
 
 def _message(turn: Column, participant: Column, system_speaker: str) -> Column:

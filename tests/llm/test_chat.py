@@ -1,7 +1,11 @@
 """All speakers and chat turns here are made up for the tests."""
 
+from collections import defaultdict
+
 import pytest
+from xxhash import xxh64_digest
 
+from course_audit.llm import chat
 from course_audit.llm.chat import rotate_perspectives
 from course_audit.llm.queries import chat_perspectives, read_table
 from course_audit.operators.frames import small_table
@@ -85,6 +89,30 @@ def joined(examples):
     return wholes
 
 
+def plain_examples(table):
+    def order(row):
+        _, turn, speaker, text = row
+        digest = int.from_bytes(xxh64_digest(text.encode(), seed=42), signed=True)
+        return turn is not None, turn, speaker is not None, speaker, digest
+
+    dialogues, wholes = defaultdict(list), {}
+    for conv_id, _, speaker, content in sorted(set(table), key=order):
+        dialogues[conv_id].append((speaker, content))
+    for conv_id, dialogue in dialogues.items():
+        for participant in {speaker for speaker, _ in dialogue} - {None, "system"}:
+            text, messages, spans = "", [], []
+            for speaker, content in dialogue:
+                role = {participant: "assistant", "system": "system"}.get(speaker, "user")
+                name = (speaker or "unknown") if role == "user" else None
+                text += f"<|im_start|>{role} name={name}\n" if name else f"<|im_start|>{role}\n"
+                if role == "assistant":
+                    spans.append((len(text), len(text + content + "<|im_end|>")))
+                text += f"{content}<|im_end|>\n"
+                messages.append((role, name, content, role == "assistant"))
+            wholes[conv_id, participant] = (text, messages, spans)
+    return wholes
+
+
 @pytest.mark.parametrize("merge_partitions", ["true", "false"])
 def test_the_segments_of_each_participant_give_back_the_whole_example(spark, session_conf, merge_partitions):
     session_conf({"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions})
@@ -97,16 +125,31 @@ def test_the_segments_of_each_participant_give_back_the_whole_example(spark, ses
     ]
     frame = turns(spark, table + table[::9])
     examples = rotate_perspectives(frame).collect()
-    assert joined(examples) == joined(rotate_perspectives(frame, max_turns=10_000).collect())
+    assert joined(examples) == joined(rotate_perspectives(frame, max_turns=10_000).collect()) == plain_examples(table)
     assert bag((one.conv_id, one.participant, one.segment, len(one.messages)) for one in examples) == bag(
         (conv_id, name, segment, size)
         for conv_id in numbers
         for name in ("a", "b", "cy")
         for segment, size in enumerate((512, 512, 76))
     )
-    first, second = (f"<|im_start|>system\n🍵 {n}<|im_end|>\n" for n in (0, 700))
-    contexts = {(one.segment, one.system_context) for one in examples if one.conv_id == 1}
-    assert contexts == {(0, ""), (1, first), (2, first + second)}
+    assert {(one.segment, one.system_segment) for one in examples if one.conv_id == 1} == {(0, None), (1, 0), (2, 1)}
+
+
+def test_each_segment_names_the_latest_earlier_one_with_a_system_turn(spark, monkeypatch):
+    monkeypatch.setattr(chat, "_SEGMENTS_PER_RUN", 3)
+    briefings = [1, 2, 9, 13]
+    table = [(1, n, "system" if n % 2 and n // 2 in briefings else "a", "") for n in range(30)]
+    found = rotate_perspectives(turns(spark, table), max_turns=2).select("segment", "system_segment")
+    assert bag(found) == bag((n, max((at for at in briefings if at < n), default=None)) for n in range(15))
+
+
+def test_the_output_grows_in_proportion_to_the_turns(spark):
+    def size(count):
+        role = "if(id % 6 = 0, 'system', string(id % 2)) AS role"
+        frame = spark.range(count).selectExpr("1L conv_id", "id turn", role, "'some words' text")
+        return rotate_perspectives(frame).selectExpr("sum(length(to_json(struct(*))))").first()[0]
+
+    assert size(24_000) / size(6000) == pytest.approx(4, rel=0.02)
 
 
 def test_the_masks_of_a_corpus_give_back_every_turn_once(spark, data_dir):
