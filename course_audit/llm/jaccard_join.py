@@ -22,6 +22,8 @@ from course_audit.workspace import materialize
 SHINGLES_PER_SHARD = 1_000_000
 # What a document weighs in a tile besides its text, which bounds the number of documents there.
 DOCUMENT_BYTES = 1024
+# The bits of a kind of block. Two blocks that have one of them in common need not meet.
+_CORE, _PADDED, _KINDS = 1, 2, 4
 
 
 class JaccardJoin:
@@ -36,7 +38,7 @@ class JaccardJoin:
     Words are parted by ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit
     hash. A text of fewer words has one shingle. A null text or one without words is linked with
     nothing, and so is a row with a null `doc_id`. Rows that share a `doc_id` are one document, linked
-    through any of its texts. Only `doc_id` and `text` are read.
+    through any of its texts. Only `doc_id` and `text` are read, and an empty table gives empty results.
     """
 
     def __init__(self, documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_bytes: int = 2**23):
@@ -105,7 +107,7 @@ class JaccardJoin:
         suspects, _ = split_by_keys(self._texts, self._neighbours, "doc_id")
         texts = having(suspects, self._neighbours, "doc_id").distinct()
         weight = F.octet_length("text").cast("long") + DOCUMENT_BYTES
-        return materialize(texts.withColumn("weight", weight), narrow=True)
+        return materialize(texts.withColumn("weight", weight))
 
     @cached_property
     def _members(self) -> DataFrame:
@@ -135,33 +137,36 @@ class JaccardJoin:
     def _closing_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which any two neighbours of different `component_id` meet, unless they cannot be similar.
 
-        The heaviest component of a neighbourhood is its core, and the rest is its fringe. Each block
-        of the fringe meets every block, but the blocks of the core need not meet each other.
+        The heaviest component of a neighbourhood is its core, whose members need not meet each other.
+        Neither do padded documents, such as short texts below a long template. So the members are cut into
+        blocks by these two marks, and only blocks that have neither in common get a tile.
         """
-        members = materialize(having(members, self._may_link_outside(members), "doc_id"), narrow=True)
+        members = _merge_neighbourhoods(self._may_link_outside(members))
         cores = (
             members.groupBy("pivot", "component_id")
             .agg(F.sum("weight").alias("weight"))
             .groupBy("pivot")
             .agg(F.max(F.struct("weight", "component_id"))["component_id"].alias("core_id"))
         )
-        members, in_core = lookup(members, cores, "pivot"), F.col("component_id") == F.col("core_id")
-        counts = members.groupBy("pivot").agg(
-            self._blocks(F.when(in_core, F.col("weight"))).alias("core"),
-            self._blocks(F.when(~in_core, F.col("weight"))).alias("fringe"),
-        )
-        core, fringe, draw = F.col("core"), F.col("fringe"), F.xxhash64("doc_id")
+        marks = _CORE * (F.col("component_id") == F.col("core_id")).cast("int") + _PADDED * F.col("padded").cast("int")
+        members, kind = lookup(members, cores, "pivot").withColumn("kind", marks), F.col("kind")
+        counts = F.array(*(self._blocks(F.when(kind == other, F.col("weight"))) for other in range(_KINDS)))
+        own = F.pmod(F.xxhash64("doc_id"), F.col("counts")[kind]) * _KINDS + kind
+        met = F.col("block") * _KINDS + F.col("other")
         return (
-            lookup(members, counts.where(fringe > 0), "pivot")
-            .withColumn("own", F.when(in_core, fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe)))
-            .withColumn("met", F.explode(F.sequence(F.lit(0), F.when(in_core, fringe).otherwise(fringe + core) - 1)))
-            .select(F.array("pivot", F.least("own", "met"), F.greatest("own", "met")).alias("tile"), "doc_id")
+            lookup(members, members.groupBy("pivot").agg(counts.alias("counts")), "pivot")
+            .select("*", F.posexplode("counts").alias("other", "blocks"))
+            .where("kind & other = 0 AND blocks > 0")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.array("pivot", F.least(own, met), F.greatest(own, met)).alias("tile"), "doc_id")
         )
 
     def _may_link_outside(self, members: DataFrame) -> DataFrame:
-        """The `doc_id`s with enough shingles that also occur in another component.
+        """The members that might be similar to a neighbour in another component, and whether they are `padded`.
 
-        This dismisses documents that are neighbours only through a passage that many have.
+        A shingle that no other component has is private, and only enlarges the union of such a pair. So each
+        document has room for just so many private shingles of its partner. It is padded if it has more than
+        that itself. Of two similar documents, the one with fewer private shingles is never padded.
         """
         texts = lookup(self._candidates, members.select("doc_id", "component_id").distinct(), "doc_id")
         schema = "doc_id long, component_id long, size long, shingle long"
@@ -169,7 +174,15 @@ class JaccardJoin:
         shingles = materialize(shingles)
         crossing = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("crosses"))
         counts = lookup(shingles, crossing.where("crosses"), "shingle", "left_semi").groupBy("doc_id", "size").count()
-        return counts.where(self._scheme.reaches_threshold(F.col("count"), F.col("size")))
+        limits = counts.groupBy("doc_id").agg(
+            F.min(F.col("size") - F.col("count")).alias("private"),
+            F.max(self._scheme.max_union(F.col("count")) - F.col("size")).alias("room"),
+        )
+        members = materialize(lookup(members, limits.where("room >= 0"), "doc_id"), narrow=True)
+        leanest = members.where("private <= room").groupBy("pivot").agg(F.min("private").alias("fewest"))
+        hopeful = lookup(members, leanest, "pivot").where("room >= fewest")
+        hopeful = hopeful.selectExpr("pivot", "doc_id", "component_id", "weight", "private > room AS padded")
+        return materialize(hopeful, narrow=True)
 
     def _verify(self, tiles: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
         texts = lookup(tiles, self._candidates, "doc_id").select("tile", "doc_id", "text")
@@ -185,6 +198,21 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return without(documents, materialize(components.where("component_id < doc_id"), narrow=True), "doc_id")
 
 
+def _merge_neighbourhoods(members: DataFrame) -> DataFrame:
+    """Give overlapping neighbourhoods one `pivot`, so that their pairs meet once, unless that would make more pairs."""
+    homes = members.groupBy("doc_id").agg(F.min("pivot").alias("head"))
+    leaders = connected_groups(lookup(members, homes, "doc_id").selectExpr("pivot AS tail", "head"))
+    joined = lookup(members, leaders.toDF("pivot", "region"), "pivot", "left")
+    members = materialize(joined.withColumn("region", F.coalesce("region", "pivot")), narrow=True)
+
+    pairs = F.pow(F.sum("weight"), 2).alias("pairs")
+    apart = members.groupBy("region", "pivot").agg(pairs).groupBy("region").agg(F.sum("pairs").alias("pairs_apart"))
+    together = members.select("region", "doc_id", "weight").distinct().groupBy("region").agg(pairs)
+    weighed = lookup(members, apart.join(together, "region"), "region")
+    merged = weighed.withColumn("pivot", F.expr("if(pairs <= pairs_apart, region, pivot)"))
+    return materialize(merged.drop("region", "pairs", "pairs_apart").distinct(), narrow=True)
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     led = lookup(rows, groups.toDF("doc_id", "component_id"), "doc_id", "left")
     return led.withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -34,6 +34,10 @@ class PartEnum:
         """Whether sets with an intersection and a union of these sizes are similar."""
         return common * self._total >= union * self._common
 
+    def max_union(self, common):
+        """The largest union that sets with an intersection of this size may have, not rounded."""
+        return common * self._total / self._common
+
     def max_difference(self, size, other_size):
         """Two sets of these sizes are similar exactly if at most this many elements are in only one of them."""
         return (size + other_size) * (self._total - self._common) // (self._total + self._common)

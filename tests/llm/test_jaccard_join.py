@@ -105,23 +105,53 @@ def test_components_and_links_equal_brute_force(spark, corpus, width, threshold,
     assert bag(join.links()) == bag(brute_force_links(distinct, width, threshold))
 
 
-def test_crowds_of_near_copies_and_of_a_shared_passage_cost_linear_work(spark, monkeypatch):
-    generator = random.Random(4)
-    original, passage = random_words(generator, 150), random_words(generator, 150)
-    texts = [original + [f"end{n}"] for n in range(600)] + [passage + random_words(generator, 45) for _ in range(600)]
-    verified, verify = [], JaccardJoin._verify
+@pytest.fixture
+def verified(monkeypatch):
+    """For each pass of verification, how many texts go to each tile."""
+    passes, verify = [], JaccardJoin._verify
 
     def counting(self, tiles, *arguments):
-        verified.append(dict(rows(tiles.groupBy(tiles["tile"].cast("string")).count())))
+        passes.append({tuple(tile): count for tile, count in rows(tiles.groupBy("tile").count())})
         return verify(self, tiles, *arguments)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return passes
+
+
+def test_crowds_of_near_copies_and_of_a_shared_passage_cost_linear_work(spark, verified):
+    generator = random.Random(4)
+    original, passage = random_words(generator, 150), random_words(generator, 150)
+    texts = [original + [f"end{n}"] for n in range(600)] + [passage + random_words(generator, 45) for _ in range(600)]
     found = JaccardJoin(documents(spark, enumerate(map(" ".join, texts))), tile_bytes=60_000).components()
     assert bag(found.drop("n_shingles")) == bag((n, n if n >= 600 else 0) for n in range(1200))
     swept, closing = verified
     assert max(swept.values()) < 70 and not closing
 
 
+def templated(count):
+    """A passage, and texts that add 20 words to it: enough to be similar to it, but not to each other."""
+    generator = random.Random(5)
+    passage = random_words(generator, 150)
+    return " ".join(passage), [" ".join(passage + random_words(generator, 20)) for _ in range(count)]
+
+
+def test_short_texts_below_a_template_cost_linear_work(spark, verified):
+    for count in (500, 2000):
+        found = JaccardJoin(documents(spark, enumerate(templated(count)[1])), 4, 0.85, tile_bytes=60_000).components()
+        assert found.where("component_id = doc_id").count() == count
+    few, few_closing, many, many_closing = (sum(tiles.values()) for tiles in verified)
+    assert many < 5 * few and few_closing == many_closing == 0
+
+
+def test_a_crowd_meets_its_bare_template_once_and_never_itself(spark, verified):
+    passage, texts = templated(1000)
+    found = JaccardJoin(documents(spark, enumerate([*texts, passage])), 4, 0.85, tile_bytes=60_000).components()
+    assert rows(found.groupBy("component_id").count()) == [(0, 1001)]
+    swept, closing = verified
+    assert len({tile[0] for tile in swept}) > len({tile[0] for tile in closing}) == 1
+    assert sum(closing.values()) < 1100
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{n}" for n in range(200_000))
     table = [(1, None), (2, ""), (3, " \n"), (4, "a B"), (5, " A\tb "), (5, " A\tb "), (None, "a b"), (6, "b a")]
