@@ -11,6 +11,9 @@ from typing import Self
 
 import numpy as np
 
+# A sweep takes so many rows at a time, whichever chains they belong to.
+_ROWS_PER_SCAN = 2**16
+
 
 @dataclass(frozen=True)
 class ChainCRF:
@@ -32,12 +35,17 @@ class ChainCRF:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each row, the probability of the label 1 given its whole chain."""
-        evidence, forward, backward = self._forward_backward(features, lengths)
+        return self.marginals_from(features @ self.weights, lengths)
+
+    def marginals_from(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Like `marginals`, for a caller that works out `features @ weights` without holding all the features."""
+        forward, backward = self._forward_backward(evidence, lengths)
         return _sigmoid(forward + backward - evidence)
 
     def loss(self, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log-likelihood of the labels, and its gradient by the weights and then the coupling."""
-        evidence, forward, backward = self._forward_backward(features, lengths)
+        evidence = features @ self.weights
+        forward, backward = self._forward_backward(evidence, lengths)
         lasts = np.cumsum(lengths) - 1
         inner = np.delete(np.arange(len(labels)), lasts)
         left, right = forward[inner], backward[inner + 1]
@@ -47,20 +55,40 @@ class ChainCRF:
         gradient = np.append((_sigmoid(forward + backward - evidence) - labels) @ features, expected - agreements)
         return log_partition - evidence @ labels - self.coupling * agreements, gradient
 
-    def _forward_backward(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        evidence = features @ self.weights
-        return evidence, self._sweep(evidence, lengths), self._sweep(evidence[::-1], lengths[::-1])[::-1]
+    def _forward_backward(self, evidence: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._sweep(evidence, lengths), self._sweep(evidence[::-1], lengths[::-1])[::-1]
 
     def _sweep(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each row's log-odds of the label 1, given its chain up to that row. All chains advance in step."""
-        odds, ends = evidence.copy(), np.cumsum(lengths)
-        rows = ends - lengths
-        while (going_on := rows + 1 < ends).any():
-            rows, ends = rows[going_on] + 1, ends[going_on]
-            odds[rows] += np.logaddexp(0, odds[rows - 1] + self.coupling) - np.logaddexp(self.coupling, odds[rows - 1])
+        """Each row's log-odds of the label 1, given its chain up to that row.
+
+        A row and the step to the next are a 2 x 2 matrix, so a sweep is a running product of matrices.
+        The step from one chain to the next has no coupling, which makes it forget all before.
+        """
+        odds, coupled = evidence.copy(), np.ones(len(evidence), bool)
+        coupled[np.cumsum(lengths) - 1] = False
+        for first in range(0, len(odds) - 1, _ROWS_PER_SCAN):
+            rows = slice(first, min(first + _ROWS_PER_SCAN, len(odds) - 1))
+            zero, one = (np.exp(np.minimum(sign * odds[rows], 0)) for sign in (-1, 1))
+            change = np.where(coupled[rows], np.exp(-self.coupling), 1)
+            steps = np.array([[zero, zero * change], [one * change, one]])
+            to_zero, to_one = _running_products(steps).sum(axis=0)
+            odds[rows.start + 1 : rows.stop + 1] += np.log(to_one / to_zero)
         return odds
 
 
+def _running_products(matrices: np.ndarray) -> np.ndarray:
+    """Replace each 2 x 2 matrix along the last axis by its product with all before it, up to a factor."""
+
+    def times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        product = left[:, :1] * right[0] + left[:, 1:] * right[1]
+        return product / product.sum(axis=(0, 1))
+
+    if matrices.shape[-1] > 1:
+        matrices[..., 1::2] = _running_products(times(matrices[..., :-1:2], matrices[..., 1::2]))
+        matrices[..., 2::2] = times(matrices[..., 1:-1:2], matrices[..., 2::2])
+    return matrices
+
+
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
@@ -78,9 +106,11 @@ def _minimize(
         if history:
             moved, turned = history[-1]
             direction = direction * (moved @ turned) / (turned @ turned)
+        else:
+            direction = direction / max(np.linalg.norm(direction), 1)
         for (moved, turned), share in zip(history, reversed(shares), strict=True):
             direction = direction + moved * (share - turned @ direction / (moved @ turned))
-        while (trial := objective(point + direction))[0] > value + 1e-4 * gradient @ direction:
+        while not (trial := objective(point + direction))[0] <= value + 1e-4 * gradient @ direction:
             direction = direction / 2
         if value - trial[0] <= 1e-6 * value:
             break

@@ -1,7 +1,9 @@
 """Document quality, from a conditional random field that labels each line good or bad."""
 
 import string
-from functools import partial
+from collections.abc import Sequence
+from functools import cache, partial
+from itertools import batched, chain
 from operator import eq
 
 import numpy as np
@@ -25,6 +27,10 @@ _BYTE_KINDS = (
     bytes(range(128, 256)),
 )
 _KIND_OF_BYTE = bytes(next((n for n, kind in enumerate(_BYTE_KINDS) if byte in kind), 255) for byte in range(256))
+# Lines are measured so many at a time, whichever texts they belong to.
+_LINES_PER_CHUNK = 2**14
+# The most lines that a spliced training chain takes from its host, and from a document of the other label.
+_HOST_LINES, _GUEST_LINES = 8, 2
 
 
 def fit_quality_model(
@@ -33,8 +39,11 @@ def fit_quality_model(
     """Learn from the documents to which `labels` gives a `quality` of 0 or 1. Lines take their document's label.
 
     The fit sees a bounded sample: `sample_documents` documents picked by hash, and of each a stretch of at
-    most `sample_lines` lines. Other labels, null ones and those of null ids are ignored, as is a document
-    whose labels disagree. Without any label, the model scores everything 0.5.
+    most `sample_lines` lines. To show the field that labels can change within a text, it also sees stretches
+    into which a line or two of the other label have been spliced.
+
+    Other labels, null ones and those of null ids are ignored, as is a document whose labels disagree.
+    Without any label, the model scores everything 0.5.
     """
     agreed = (
         labels.where(F.col("quality").isin(0, 1))
@@ -45,22 +54,27 @@ def fit_quality_model(
     present = agreed.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents))
     texts = documents.select("doc_id", utf8("text").alias("text")).join(sample, "doc_id").select("label", "text")
-    schema = "draw long, label double, features array<float>"
+    schema = "draw long, label double, measures array<float>"
     chains = map_batches(texts, partial(_training_chains, sample_lines), schema)
     # Copies of a text are learnt once, and the limit holds however often an id is repeated.
     taken = chains.distinct().orderBy("draw", "label").limit(sample_documents).toArrow()
 
-    width, stretches = line_features([b""])[0].shape[1], taken["features"].combine_chunks()
-    features = stretches.flatten().to_numpy().reshape(-1, width).astype(np.float64)
-    lengths = stretches.value_lengths().to_numpy() // width
-    return ChainCRF.fit(features, lengths, np.repeat(taken["label"].to_numpy(), lengths), penalty)
+    width = _measures([b""])[0].shape[1]
+    stretches = [row.values.to_numpy().reshape(-1, width) for row in taken["measures"]]
+    whole = [(lines, np.full(len(lines), label)) for lines, label in zip(stretches, taken["label"].to_pylist())]
+    examples = whole + _spliced(whole)
+    lengths = np.array([len(lines) for lines, _ in examples], np.int64)
+    measures = np.vstack([np.empty((0, width)), *(lines for lines, _ in examples)])
+    line_labels = np.concatenate([[], *(own for _, own in examples)])
+    return ChainCRF.fit(_features(measures, lengths), lengths, line_labels, penalty)
 
 
 def with_quality(documents: DataFrame, model: ChainCRF) -> DataFrame:
     """Every row with `line_scores`, each line's probability of being good, and their mean by length as `score`.
 
     Only `text` enters a score, and all of it does. A line's length includes its line break, and a null
-    text is one empty line. Other columns pass through, unless they have the name of a new one.
+    text is one empty line. Other columns pass through, unless they have the name of a new one. An empty
+    table stays empty. Memory and time are in proportion to the lines, however they are spread over texts.
     """
     scored = documents.withColumn("score", _quality(documents.sparkSession, model))
     return scored.withColumns({"line_scores": F.col("score.line_scores"), "score": F.col("score.score")})
@@ -71,32 +85,61 @@ def drop_low_quality(documents: DataFrame, model: ChainCRF, min_score: float) ->
     return documents.where(_quality(documents.sparkSession, model)["score"] >= min_score)
 
 
-def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of all lines, the number of lines of each text, and the code points of each line.
+def line_features(text: bytes) -> np.ndarray:
+    """A row for each line of the text.
 
-    A line's features are its own measures, those of the lines before and after it, whether it is the
-    first or the last line, and a constant.
+    It holds the line's own measures, those of the lines before and after it, whether it is the first or the
+    last line, and a constant.
     """
-    lines = [text.split(b"\n") for text in texts]
-    lengths = np.array([len(own) for own in lines])
-    counts = np.array([_line_counts(line) for own in lines for line in own], np.float64).T
-    code_points, size, words, distinct_words, doubled_words, capital_first, stop_last, *kinds = counts
-    measures = np.column_stack(
-        [
-            np.log1p(size) / 4,
-            np.log1p(size / (words + 1)) / 2,
-            (words - distinct_words) / (words + 1),
-            doubled_words / (words + 1),
-            capital_first,
-            stop_last,
-            *(np.sqrt(kind / (size + 8)) for kind in kinds),
-        ]
-    )
-    last = np.zeros((len(measures), 1), bool)
-    last[np.cumsum(lengths) - 1] = True
-    first = np.roll(last, 1)
+    lines = text.split(b"\n")
+    return _features(_measures(lines)[0], np.array([len(lines)]))
+
+
+def _features(measures: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    first, last = (ends[:, None] for ends in _chain_ends(lengths))
     before, after = np.roll(measures, 1, axis=0) * ~first, np.roll(measures, -1, axis=0) * ~last
-    return np.hstack([measures, before, after, first, last, np.ones_like(last)]), lengths, code_points
+    return np.hstack([measures, before, after, first, last, np.ones_like(last)])
+
+
+def _evidence(weights: np.ndarray, texts: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's features times the weights, and its code points.
+
+    A line's measures are kept only as the three numbers that they add to it and to its two neighbours.
+    """
+    lines = chain.from_iterable(text.split(b"\n") for text in texts)
+    parts, code_points = np.empty((3, lengths.sum())), np.empty(lengths.sum())
+    for number, chunk in enumerate(batched(lines, _LINES_PER_CHUNK)):
+        rows = slice(number * _LINES_PER_CHUNK, (number + 1) * _LINES_PER_CHUNK)
+        measures, code_points[rows] = _measures(chunk)
+        parts[:, rows] = weights[:-3].reshape(3, -1) @ measures.T
+    (own, for_next, for_previous), (if_first, if_last, constant) = parts, weights[-3:]
+    first, last = _chain_ends(lengths)
+    own += np.where(first, if_first, np.roll(for_next, 1))
+    own += np.where(last, if_last, np.roll(for_previous, -1))
+    return own + constant, code_points
+
+
+def _chain_ends(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line is the first of its text, and whether it is the last."""
+    last = np.zeros(lengths.sum(), bool)
+    last[np.cumsum(lengths) - 1] = True
+    return np.roll(last, 1), last
+
+
+def _measures(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of measures for each line, and its code points."""
+    counts = np.array(list(map(cache(_line_counts), lines)), np.float64).T
+    code_points, size, words, distinct_words, doubled_words, capital_first, stop_last, *kinds = counts
+    measures = [
+        np.log1p(size) / 4,
+        np.log1p(size / (words + 1)) / 2,
+        (words - distinct_words) / (words + 1),
+        doubled_words / (words + 1),
+        capital_first,
+        stop_last,
+        *(np.sqrt(kind / (size + 8)) for kind in kinds),
+    ]
+    return np.column_stack(measures), code_points
 
 
 def _line_counts(line: bytes) -> tuple[int, ...]:
@@ -113,22 +156,37 @@ def _line_counts(line: bytes) -> tuple[int, ...]:
     )
 
 
-def _training_chains(max_lines: int, labels: pa.Array, column: pa.Array) -> Columns:
-    texts = column.to_pylist()
-    features, lengths, _ = line_features(texts)
-    draws = np.array([xxh3_64_intdigest(text) >> 1 for text in texts])
-    kept = np.minimum(lengths, max_lines)
-    starts = np.cumsum(lengths) - lengths + draws % (lengths - kept + 1)
-    stretches = (features[start:end] for start, end in zip(starts, starts + kept, strict=True))
-    return draws, labels, [stretch.astype(np.float32).ravel() for stretch in stretches]
+def _training_chains(max_lines: int, labels: pa.Array, texts: pa.Array) -> Columns:
+    draws, stretches = [], []
+    for text in texts.to_pylist():
+        draws.append(xxh3_64_intdigest(text) >> 1)
+        lines = text.split(b"\n")
+        start = draws[-1] % max(len(lines) - max_lines + 1, 1)
+        stretches.append(_measures(lines[start : start + max_lines])[0].astype(np.float32).ravel())
+    return draws, labels, stretches
+
+
+def _spliced(chains: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each chain of the rarer label, one of each label with a few lines of the other put in at random."""
+    random, spliced = np.random.default_rng(0), []
+    bad, good = ([lines for lines, labels in chains if labels[0] == label] for label in (0, 1))
+    for pair in zip(bad, good, strict=False):
+        for label in (0, 1):
+            host, guest = pair[label][:_HOST_LINES], pair[1 - label]
+            guest = guest[random.integers(len(guest)) :][: random.integers(_GUEST_LINES) + 1]
+            at = [random.integers(len(host) + 1)] * len(guest)
+            spliced.append((np.insert(host, at, guest, axis=0), np.insert(np.full(len(host), label), at, 1 - label)))
+    return spliced
 
 
 def _quality(spark: SparkSession, model: ChainCRF) -> Column:
     return derived_struct(spark, partial(_scores, model), "score double, line_scores array<double>", utf8("text"))
 
 
-def _scores(model: ChainCRF, texts: pa.Array) -> Columns:
-    features, lengths, code_points = line_features(texts.to_pylist())
-    good, weights, offsets = model.marginals(features, lengths), code_points + 1, np.append(0, np.cumsum(lengths))
+def _scores(model: ChainCRF, column: pa.Array) -> Columns:
+    texts = column.to_pylist()
+    lengths = np.array([text.count(b"\n") + 1 for text in texts])
+    evidence, code_points = _evidence(model.weights, texts, lengths)
+    good, weights, offsets = model.marginals_from(evidence, lengths), code_points + 1, np.append(0, np.cumsum(lengths))
     scores = np.add.reduceat(good * weights, offsets[:-1]) / np.add.reduceat(weights, offsets[:-1])
     return scores, pa.ListArray.from_arrays(offsets.astype(np.int32), good)

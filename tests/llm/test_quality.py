@@ -1,16 +1,21 @@
 import random
+import time
+import tracemalloc
+import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from course_audit.llm import crf, quality
 from course_audit.llm.crf import ChainCRF
-from course_audit.llm.quality import drop_low_quality, fit_quality_model, with_quality
+from course_audit.llm.quality import drop_low_quality, fit_quality_model, line_features, with_quality
 from course_audit.llm.queries import quality_model, quality_scores, read_table
 from course_audit.operators.frames import small_table
 from tests.llm.support import documents, junk, prose, with_clashes
-from tests.support import rows
+from tests.support import bag, rows
 
 LENGTHS = np.array([1, 5, 2])
 FEATURES = np.random.default_rng(9).normal(size=(8, 3))
@@ -61,6 +66,60 @@ def test_lines_are_labelled_and_weighed_by_length(spark, model):
     assert scored.score == pytest.approx(np.average(scored.line_scores, weights=lengths))
 
 
+def plain_marginals(model, text):
+    """Forward-backward over one text, line by line."""
+    potentials = [np.array([1, np.exp(evidence)]) for evidence in line_features(text.encode()) @ model.weights]
+    step = np.exp(model.coupling * np.eye(2))
+
+    def messages(chain):
+        message = np.ones(2)
+        for potential in chain:
+            yield message
+            message = (message * potential) @ step
+            message /= message.sum()
+
+    beliefs = np.array([*messages(potentials)]) * potentials * [*messages(potentials[::-1])][::-1]
+    return beliefs[:, 1] / beliefs.sum(axis=1)
+
+
+def test_the_query_equals_a_plain_pass_over_each_text(spark, data_dir):
+    texts, labels = (read_table(spark, data_dir / "sf0.001", table) for table in ("documents", "labels"))
+    fitted, expected = quality_model(texts, labels), []
+    for doc_id, text in rows(texts.select("doc_id", "text")):
+        score = np.average(plain_marginals(fitted, text), weights=[len(line) + 1 for line in text.split("\n")])
+        expected.append((doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0, score, int(score >= 0.3)))
+    assert bag(quality_scores(spark, data_dir / "sf0.001")) == bag(expected)
+
+
+def test_chunks_of_lines_change_no_score(model, monkeypatch):
+    monkeypatch.setattr(quality, "_LINES_PER_CHUNK", 7)
+    monkeypatch.setattr(crf, "_ROWS_PER_SCAN", 5)
+    generator = random.Random(16)
+    texts = ["\n".join(generator.choice([prose, junk])(generator, 1) for _ in range(n)) for n in (1, 30, 0, 4, 5, 1)]
+    _, line_scores = quality._scores(model, pa.array(texts, pa.binary()))
+    for text, found in zip(texts, line_scores.to_pylist(), strict=True):
+        assert found == pytest.approx(plain_marginals(model, text))
+
+
+def test_millions_of_short_lines_take_little_time_and_memory(model):
+    batch = pa.array([b"a\n" * 1_000_000] * 2)
+    start = time.process_time()
+    assert len(quality._scores(model, batch[:1])[1][0]) == 1_000_001
+    assert time.process_time() - start < 10
+    tracemalloc.start()
+    quality._scores(model, batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 250e6
+
+
+def test_a_lone_junk_line_is_labelled_bad_and_its_neighbours_good(spark, model):
+    generator = random.Random(17)
+    table = [(n, "\n".join([prose(generator, 4), junk(generator, 1), prose(generator, 4)])) for n in range(300)]
+    good = np.array([row.line_scores for row in with_quality(documents(spark, table), model).collect()]) > 0.5
+    assert good[:, 4].mean() < 0.1 and np.delete(good, 4, axis=1).mean() > 0.99
+
+
 def test_odd_rows(spark, model):
     generator = random.Random(12)
     good, spoilt = prose(generator), prose(generator, 200) + "\n" + junk(generator, 5000)
