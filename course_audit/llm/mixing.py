@@ -115,20 +115,23 @@ def slot_schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
 
 
 def tokens_taken(sizes: DataFrame, spans: DataFrame) -> DataFrame:
-    """`sizes` with `taken`: how many of each document's tokens the spans hold, repeats counted."""
-    taken = spans.groupBy("doc_id").agg(F.sum("length").alias("taken"))
-    return sizes.drop("taken").join(taken, "doc_id", "left").fillna(0, "taken")
+    """`sizes` with the tokens `taken` of each document, repeats counted, and the `positions` where its copies start."""
+    starts = F.sort_array(F.collect_list(F.when(F.col("start") == 0, F.col("position"))))
+    taken = spans.groupBy("doc_id").agg(F.sum("length").alias("taken"), starts.alias("positions"))
+    shares = sizes.drop("taken", "positions").join(taken, "doc_id", "left").fillna(0, "taken")
+    return shares.withColumn("positions", F.coalesce("positions", F.array()))
 
 
 def mixed_documents(documents: DataFrame, taken: DataFrame) -> DataFrame:
-    """The rows of `documents`, each as often as `tokens_taken` says.
+    """The rows of `documents`, each as often as `tokens_taken` says, in the order of the mix.
 
     No text is cut. Where a source's target ends within a document, that copy is taken or left whole,
-    whichever lands nearer the target. At exactly half it is taken.
+    whichever lands nearer the target. At exactly half it is taken. An empty table stays empty.
     """
-    rows = _one_per_id(documents, F.struct("*")).join(taken.where("taken > 0"), "doc_id")
-    counted = rows.withColumn("copies", F.expr("(2 * taken + size) DIV nullif(2 * size, 0)")).where("copies > 0")
-    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = F.expr("int((2 * taken + size) DIV nullif(2 * size, 0))")
+    wanted = taken.where(copies > 0).select("doc_id", F.slice("positions", 1, copies).alias("positions"))
+    rows = _one_per_id(documents, F.struct("*")).join(wanted, "doc_id").withColumn("position", F.explode("positions"))
+    return rows.orderBy("position", "doc_id").select("row.*")
 
 
 def _one_per_id(documents: DataFrame, row: Column) -> DataFrame:

@@ -1,24 +1,34 @@
 """Pack pieces into few sequences by best-fit decreasing, with lower bounds that say how good the result is."""
 
 from bisect import bisect_left, insort
+from collections.abc import Sequence
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from course_audit.llm.tasks import Columns, map_groups
 from course_audit.operators.frames import union_all
+from course_audit.operators.joins import lookup
 from course_audit.workspace import materialize
 
-_PLACES = "item long, length long, sequence_id long, offset long, room long, gap long"
+_PLACES = "item long, length long, sequence_id long, key long, offset long, room long, gap long"
 # How many of Fekete and Schepers' step functions are tried.
 _STEP_FUNCTIONS = 32
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, exchanges: int = 2) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    partition_pieces: int = 20_000,
+    exchanges: int = 2,
+    along: str | None = None,
+    apart: str | None = None,
+) -> DataFrame:
     """Every row with a `sequence_id`, and its `offset` there, so that no sequence's `length`s exceed `capacity`.
 
     Pieces are dealt at random into partitions of about `partition_pieces`, and each is packed on its own.
@@ -27,29 +37,63 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000
     is taken only if it saves a sequence. `gap` says by how many sequences the piece's last partition
     missed its bound. Only lengths take part in all this.
 
+    `along` names a column that numbers the pieces evenly from 0, as `with_positions` does. The first partitions
+    are then its ranges, so that a sequence holds pieces from one stretch of that order. Pieces with equal,
+    non-null values in the integer column `apart` never share a sequence.
+
     Each row is a piece of its own, even if it is repeated. A null or negative length counts as 0, and one
-    over `capacity` is an error. Other columns pass through, unless they have the name of a new one.
+    over `capacity` is an error. Other columns pass through, unless they have the name of a new one. An empty
+    table stays empty.
     """
     numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")))
-    unsettled = numbered.selectExpr("item", "CAST(greatest(row.length, 0) AS long) AS length", "item AS sequence_id")
+    unsettled = numbered.select(
+        "item",
+        F.greatest("row.length", F.lit(0)).cast("long").alias("length"),
+        F.col("item").alias("sequence_id"),
+        (F.col("row")[apart] if apart else F.lit(None)).cast("long").alias("key"),
+        (F.col("row")[along] if along else F.lit(0)).alias("place"),
+    )
     settled = []
     for exchange in count():
         partitions = max(1, -(-unsettled.count() // partition_pieces))
-        dealt = unsettled.withColumn("partition", F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions)))
+        partition = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions))
+        if along and not exchange:
+            partition = F.floor(F.col("place") / ((unsettled.agg(F.max("place")).first()[0] or 0) + 1) * partitions)
+        dealt = unsettled.select("item", "length", "sequence_id", "key", partition.alias("partition"))
         packed = materialize(map_groups(dealt, ["partition"], partial(_repack, capacity), _PLACES), narrow=True)
         if partitions == 1 or exchange >= exchanges:
             break
         settled.append(packed.where("gap = 0 OR room = 0"))
-        unsettled = packed.where("gap > 0 AND room > 0").select(*unsettled.columns)
+        unsettled = packed.where("gap > 0 AND room > 0")
     row = F.col("row")
     for name in ("sequence_id", "offset", "gap"):
         row = row.withField(name, F.col(name))
     return numbered.join(union_all([*settled, packed]), "item").select(row.alias("row")).select("row.*")
 
 
-def packed_sequences(placed: DataFrame) -> DataFrame:
-    """One row for each `sequence_id` of packed token pieces: its `ids`, and its pieces' `doc_ids` and `offsets`."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Every row with its `position`, from 0, by the name of its file and its place there.
+
+    That is the order in which Spark wrote the table, which reading it again doesn't keep. Rows that don't
+    come straight from Parquet files are stored first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        marked = rows.select(F.struct("*"), origin.file_path, origin.row_index).toDF("row", "file", "place")
+    except AnalysisException:
+        return with_positions(materialize(rows))
+    before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = marked.groupBy("file").count().select(F.xxhash64("file").alias("file"), before.alias("before"))
+    placed = lookup(marked.withColumn("file", F.xxhash64("file")), materialize(files), "file")
+    return placed.select(F.col("row").withField("position", F.expr("before + place")).alias("row")).select("row.*")
+
+
+def packed_sequences(placed: DataFrame, *inherited: str) -> DataFrame:
+    """One row for each `sequence_id` of packed token pieces: its `ids`, and its pieces' `doc_ids` and `offsets`.
+
+    A sequence takes the `inherited` columns from its first piece, which is its longest.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids", *inherited)))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
@@ -58,19 +102,24 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
             F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
+            *(F.col("pieces")[0][name].alias(name) for name in inherited),
         )
     )
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The number of each item's bin. Longest first, each goes where it leaves the least room."""
-    bins, open_bins, new_bins = np.empty(len(lengths), np.int64), [], count()
+def best_fit_decreasing(lengths: np.ndarray, capacity: int, keys: Sequence[int | None] | None = None) -> np.ndarray:
+    """The number of each item's bin. Longest first, each goes where it leaves the least room and its key is new."""
+    bins, open_bins, new_bins, held = np.empty(len(lengths), np.int64), [], count(), set()
     order = np.argsort(-lengths, kind="stable")
     for item, length in zip(order.tolist(), lengths[order].tolist(), strict=True):
-        tightest = bisect_left(open_bins, (length, 0))
+        tightest, key = bisect_left(open_bins, (length, 0)), keys[item] if keys else None
+        while tightest < len(open_bins) and (open_bins[tightest][1], key) in held:
+            tightest += 1
         room, chosen = open_bins.pop(tightest) if tightest < len(open_bins) else (capacity, next(new_bins))
         insort(open_bins, (room - length, chosen))
         bins[item] = chosen
+        if key is not None:
+            held.add((chosen, key))
     return bins
 
 
@@ -96,14 +145,16 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 def _repack(capacity: int, *columns: pa.Array) -> Columns:
     by_item = np.argsort(columns[0].to_numpy())
-    items, lengths, sequence_ids = (column.to_numpy()[by_item] for column in columns)
-    bins = min(np.unique(sequence_ids, return_inverse=True)[1], best_fit_decreasing(lengths, capacity), key=np.max)
+    *numbers, keys = (column.take(by_item) for column in columns)
+    items, lengths, sequence_ids = (column.to_numpy() for column in numbers)
+    repacked = best_fit_decreasing(lengths, capacity, keys.to_pylist())
+    bins = min(np.unique(sequence_ids, return_inverse=True)[1], repacked, key=np.max)
     order = np.lexsort((-lengths, bins))
     items, lengths, bins = items[order], lengths[order], bins[order]
     firsts, starts = np.flatnonzero(np.diff(bins, prepend=-1)), np.cumsum(lengths) - lengths
     rooms = capacity - np.add.reduceat(lengths, firsts)
     if rooms.min() < 0:
         raise ValueError(f"a piece of {lengths.max()} tokens exceeds the capacity of {capacity}")
-    gap = len(firsts) - lower_bound(lengths, capacity)
+    gaps = np.full(len(items), len(firsts) - lower_bound(lengths, capacity))
     # A sequence is named after its first item, which makes the name unique across partitions.
-    return items, lengths, items[firsts][bins], starts - starts[firsts][bins], rooms[bins], np.full(len(items), gap)
+    return items, lengths, items[firsts][bins], keys.take(order), starts - starts[firsts][bins], rooms[bins], gaps

@@ -17,7 +17,7 @@ from course_audit.llm.exact_dedup import exact_duplicates
 from course_audit.llm.jaccard_join import JaccardJoin
 from course_audit.llm.line_dedup import drop_repeated_lines
 from course_audit.llm.mixing import document_sizes, mix_blocks, source_sizes, source_targets, tokens_taken
-from course_audit.llm.packing import pack_pieces, packed_sequences
+from course_audit.llm.packing import pack_pieces, packed_sequences, with_positions
 from course_audit.llm.quality import fit_quality_model, with_quality
 from course_audit.llm.tokens import token_pieces, with_plain_ids
 from course_audit.llm.top_k import top_k_search
@@ -59,12 +59,13 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes of each document, beside the size and the target of its source."""
-    return mix_shares(read_table(spark, folder, "documents"))
+    """How many words the mix takes of each document and in which block it first comes, beside its source's target."""
+    shares = mix_shares(read_table(spark, folder, "documents"))
+    return shares.withColumn("first_position", F.get("positions", 0)).drop("positions")
 
 
 def mix_shares(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `size`, `source_size`, `target` and `taken` in a mix by `SOURCE_WEIGHTS`."""
+    """`doc_id`, `size`, `source_size`, `target`, `taken` and `positions` in a mix by `SOURCE_WEIGHTS`."""
     sizes = document_sizes(documents)
     available = source_sizes(sizes)
     weights = dict(zip(available, cycle(SOURCE_WEIGHTS)))
@@ -74,7 +75,7 @@ def mix_shares(documents: DataFrame) -> DataFrame:
     return (
         tokens_taken(sizes, mix_blocks(sizes, targets))
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "size", "source_size", "target", "taken")
+        .select("doc_id", "size", "source_size", "target", "taken", "positions")
     )
 
 
@@ -132,9 +133,14 @@ def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """All tokens in sequences of up to `SEQUENCE_TOKENS`: their `ids`, and their pieces' `doc_ids` and `offsets`."""
-    pieces = token_pieces(documents, _tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT, compressed=True)
-    return with_plain_ids(packed_sequences(pack_pieces(pieces, SEQUENCE_TOKENS)))
+    """All tokens in sequences of up to `SEQUENCE_TOKENS`: their `ids`, and their pieces' `doc_ids` and `offsets`.
+
+    Ordered by `position`, the sequences follow the order of the documents. None holds a document twice.
+    """
+    texts, file = with_positions(documents.select("doc_id", "text")), _tokenizer_file(tokenizer_dir)
+    pieces = token_pieces(texts, file, SEQUENCE_TOKENS, END_OF_DOCUMENT, compressed=True, keys=("doc_id", "position"))
+    placed = pack_pieces(pieces, SEQUENCE_TOKENS, along="position", apart="doc_id")
+    return with_plain_ids(packed_sequences(placed, "position"))
 
 
 def _tokenizer_file(tokenizer_dir: str | None, name: str = TOKENIZER_FILE) -> str:

@@ -1,5 +1,6 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+from collections.abc import Sequence
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from course_audit.llm.tasks import Columns, derived_struct, map_batches
+from course_audit.llm.tasks import Columns, derived_struct, map_batches, rows_of
 from course_audit.llm.texts import or_empty
 
 # How ids are stored in a binary column: unsigned, 32 bits, little-endian.
@@ -74,22 +75,28 @@ class Encoder:
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, compressed: bool = False
+    documents: DataFrame,
+    tokenizer_file: str,
+    max_tokens: int,
+    end_id: int,
+    compressed: bool = False,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Each text's ids and then `end_id`, cut only if longer than `max_tokens`, into pieces of that length.
 
-    Rows have `doc_id`, `piece` (from 0), `start` (the ids before it), `length`, and the `ids` as bytes of
+    Rows have the long `keys`, `piece` (from 0), `start` (the ids before it), `length`, and the `ids` as bytes of
     `TOKEN_TYPE`. Only the submitting machine needs the `tokenizer_file`. A null text is empty, and so is
     one piece of one token. Each row is cut on its own, whether its `doc_id` is null, repeated or neither.
-    Other columns are not read.
+    Other columns are not read, and an empty table has no pieces.
 
     If `compressed`, each piece's `ids` are a Zstandard frame, which is cheaper to store and shuffle.
     Frames may be concatenated like plain ids, and `with_plain_ids` restores them.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")))
+    texts = documents.select(*(F.col(key).cast("long") for key in keys), F.make_valid_utf8(or_empty("text")))
     cut = partial(_cut, definition, max_tokens, end_id, compressed)
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary", _BATCH_BYTES)
+    schema = "".join(f"{key} long, " for key in keys) + "piece int, start long, length long, ids binary"
+    return map_batches(texts, cut, schema, _BATCH_BYTES)
 
 
 def with_plain_ids(rows: DataFrame) -> DataFrame:
@@ -97,9 +104,23 @@ def with_plain_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids", derived_struct(rows.sparkSession, _decompress, "ids binary", F.col("ids"))["ids"])
 
 
+def _compress(compressor: ZstdCompressor, ids: np.ndarray) -> bytes:
+    # The upper halves of the ids are nearly always zero, and cost nothing when they lie together.
+    return compressor.compress(ids.view("<u2").reshape(-1, 2).T.tobytes())
+
+
 def _decompress(ids: pa.Array) -> Columns:
-    reader = partial(ZstdDecompressor().stream_reader, read_across_frames=True)
-    return [[reader(frames).read() for frames in ids.to_pylist()]]
+    decompressor = ZstdDecompressor()
+
+    def restored(frames: bytes) -> bytes:
+        pieces = []
+        while frames:
+            reader = decompressor.decompressobj()
+            pieces.append(np.frombuffer(reader.decompress(frames), "<u2").reshape(2, -1).T.tobytes())
+            frames = reader.unused_data
+        return b"".join(pieces)
+
+    return [list(map(restored, ids.to_pylist()))]
 
 
 @lru_cache(maxsize=1)
@@ -107,16 +128,15 @@ def _worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _cut(
-    definition: Broadcast, max_tokens: int, end_id: int, compressed: bool, doc_ids: pa.Array, texts: pa.Array
-) -> Columns:
-    stored = ZstdCompressor(level=1).compress if compressed else bytes
+def _cut(definition: Broadcast, max_tokens: int, end_id: int, compressed: bool, *columns: pa.Array) -> Columns:
+    *keys, texts = columns
+    stored = partial(_compress, ZstdCompressor(level=1)) if compressed else np.ndarray.tobytes
     pieces, end = [], np.array([end_id], TOKEN_TYPE)
-    for doc_id, text_ids in zip(doc_ids.to_pylist(), _worker_encoder(definition.value).encode(texts), strict=True):
+    for key, text_ids in zip(rows_of(*keys), _worker_encoder(definition.value).encode(texts), strict=True):
         ids = np.concatenate((text_ids, end), dtype=TOKEN_TYPE)
         for piece, start in enumerate(range(0, len(ids), max_tokens)):
             own = ids[start : start + max_tokens]
-            pieces.append((doc_id, piece, start, len(own), stored(own.tobytes())))
+            pieces.append((*key, piece, start, len(own), stored(own)))
     # Arrays that grow with every batch never fit the space of those before, which Arrow would hold on to.
     pa.default_memory_pool().release_unused()
     return zip(*pieces)

@@ -1,13 +1,15 @@
+import math
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from course_audit.llm.mixing import mix_blocks, mixed_documents, slot_schedule, source_targets
-from course_audit.llm.queries import mix_shares
+from course_audit.llm.queries import mix_shares, read_table, source_mix
 from course_audit.operators.frames import small_table
-from tests.llm.support import with_clashes
+from tests.llm.support import with_clashes, words_of
 from tests.support import bag, rows
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -32,6 +34,43 @@ def test_the_schedule_equals_a_plain_walk_through_the_points(spark, blocks):
     assert sorted(rows(slot_schedule(spark, blocks))) == expected
 
 
+def plain_targets(available):
+    weights, capped = dict(zip(sorted(available), cycle([5, 2, 1]))), set()
+    while True:
+        rest = 1.5 * available.total() - sum(2 * available[source] for source in capped)
+        share = rest / sum(weight for source, weight in weights.items() if source not in capped)
+        above = {source for source in weights if share * weights[source] > 2 * available[source]}
+        if above <= capped:
+            return {source: min(share * weights[source], 2.0 * available[source]) for source in weights}
+        capped |= above
+
+
+def test_the_query_equals_a_plain_walk_through_the_streams(spark, data_dir):
+    corpus = read_table(spark, data_dir / "sf0.01", "documents")
+    draws = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch), "doc_id") for epoch in range(2)))
+    table = [(*row[:3], len(words_of(row[3]))) for row in rows(corpus.select("doc_id", "source", draws, "text"))]
+    available = sum((Counter({source: size}) for _, source, _, size in table), Counter())
+    targets = plain_targets(available)
+    schedule = rows(slot_schedule(spark, [math.ceil(round(target) / 2048) for target in targets.values()]))
+    positions = {(stream, block): position for position, stream, block in schedule}
+    assert sorted(positions.values()) == list(range(len(positions)))
+
+    taken, first = Counter(), {}
+    for stream, (source, target) in enumerate(targets.items()):
+        buckets, done = math.isqrt(available[source] // 100) + 1, 0
+        own = [(drawn, doc_id, size) for doc_id, name, drawn, size in table if name == source and size]
+        copies = [(n, draw % buckets, draw, *document) for drawn, *document in own for n, draw in enumerate(drawn)]
+        for *_, doc_id, size in sorted(copies):
+            if done < round(target):
+                first.setdefault(doc_id, positions[stream, done // 2048])
+                taken[doc_id] += min(size, round(target) - done)
+            done += size
+    assert bag(source_mix(spark, data_dir / "sf0.01")) == bag(
+        (doc_id, size, available[source], targets[source], taken[doc_id], first.get(doc_id))
+        for doc_id, source, _, size in table
+    )
+
+
 def test_blocks_are_full_meet_the_targets_and_repeat_with_the_seed(spark):
     generator = random.Random(7)
     table = [(n, generator.choice(["hot", "hot", "rare", None, "unused"]), generator.randrange(90)) for n in range(600)]
@@ -59,7 +98,7 @@ def test_odd_rows(spark):
     frame = with_clashes(small_table(spark, table, DOCUMENTS), "size", "taken", "row", "name")
     shares = mix_shares(frame)
     rest = 1.5 * 200_005 - 10
-    assert bag(shares) == bag(
+    assert bag(shares.drop("positions")) == bag(
         [(1, 200_000, 200_000, rest, round(rest)), (2, 0, 0, 0.0, 0), (3, 0, 200_000, rest, 0)]
         + [(4, 2, 2, 4.0, 4), (5, 3, 3, 6.0, 6)]
     )
@@ -72,9 +111,11 @@ def test_odd_rows(spark):
 def test_the_copy_at_the_target_is_taken_or_left_whole(spark):
     copies = {0: 0, 1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2, 8: 2}
     frame = small_table(spark, [(taken, " w x y z ", "a") for taken in copies], DOCUMENTS)
-    shares = small_table(spark, [(taken, 4, taken) for taken in copies], "doc_id long, size long, taken long")
-    expected = [(taken, " w x y z ", "a") for taken, count in copies.items() for _ in range(count)]
-    assert bag(mixed_documents(frame, shares)) == bag(expected)
+    plan = [(taken, 4, taken, [10 - taken, 20 + taken][: math.ceil(taken / 4)]) for taken in copies]
+    shares = small_table(spark, plan, "doc_id long, size long, taken long, positions array<long>")
+    mixed = mixed_documents(frame, shares)
+    assert bag(mixed) == bag((taken, " w x y z ", "a") for taken, count in copies.items() for _ in range(count))
+    assert [row.doc_id for row in mixed.collect()] == [8, 7, 6, 5, 4, 3, 2, 6, 7, 8]
 
 
 def test_empty_table(spark):

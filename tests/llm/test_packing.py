@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from course_audit.llm.packing import best_fit_decreasing, lower_bound, pack_pieces, packed_sequences
+from course_audit.llm.packing import best_fit_decreasing, lower_bound, pack_pieces, packed_sequences, with_positions
 from course_audit.llm.queries import packed_documents, packing_plan, read_table
 from course_audit.llm.tokens import TOKEN_TYPE, Encoder, token_pieces
 from course_audit.operators.frames import small_table
@@ -87,6 +88,16 @@ def test_exchanges_close_gaps(spark):
     assert bag(exchanged.select("length")) == bag(pieces)
 
 
+def test_pieces_are_packed_with_their_neighbours_but_not_with_their_copies(spark):
+    numbers = spark.range(1200, numPartitions=7).where("id < 300 OR id % 3 > 0").orderBy("id")
+    pieces = with_positions(numbers.selectExpr("id", "id DIV 2 AS key", "1 + id * 7 % 30 AS length"))
+    assert [row.id for row in pieces.orderBy("position").collect()] == [row.id for row in numbers.collect()]
+    placed = pack_pieces(pieces, 100, partition_pieces=90, exchanges=0, along="position", apart="key")
+    assert len(sequence_lengths(placed, 100)) < 160
+    sequences = placed.groupBy("sequence_id").agg(F.count_distinct(F.expr("position DIV 90")), F.collect_list("key"))
+    assert all(stretches == 1 and len(set(keys)) == len(keys) for _, stretches, keys in rows(sequences))
+
+
 def test_odd_lengths(spark):
     pieces = with_clashes(small_table(spark, zip([None, 0, -1, 5, 5, 10]), "length int"), "item", "offset", "row")
     placed = pack_pieces(pieces, 10)
