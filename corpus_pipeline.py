@@ -33,14 +33,17 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target. Rows without id or words are left out.
 
-    Every copy is whole, so a source may miss its target by half a document. `n_chars` is counted anew.
-    Of rows that share a `doc_id`, only the longest takes part.
+    The rows come in the order of the mix's schedule. Every copy is whole, so a source may miss its target by
+    half a document. `n_chars` is counted anew. Of rows that share a `doc_id`, only the longest takes part.
     """
     return mixed_documents(docs, mix_shares(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of every row, repeats included, into one row for each sequence. Null text is empty."""
+    """Pack the token ids of every row, repeats included, into one row for each sequence. Null text is empty.
+
+    Train on the sequences by rising `position`, which follows the order of `docs`. None holds a document twice.
+    """
     return training_sequences(docs)
 
 
