@@ -17,6 +17,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order = values.argsort()
+    twins = np.flatnonzero(np.diff(values[order]) == 0)
+    repeated = np.zeros(len(values), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
+    return repeated
+
+
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, with A-Z lower-cased, and the bounds of each text's run of them."""
     joined = b" ".join([b"", *texts, b" " * 8]).lower()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from course_audit.llm.hashing import shingle_sets
+from course_audit.llm.hashing import is_repeated, shingle_sets
 from course_audit.llm.partenum import PartEnum, Verifier
 from course_audit.llm.tasks import Columns, map_batches, map_groups, rows_of
 from course_audit.llm.texts import utf8
@@ -33,6 +33,7 @@ class JaccardJoin:
     2. Representatives get PartEnum signatures, and those that no two of them share are dropped.
     3. The smallest `doc_id` with a signature is its pivot. The holders of all signatures of one pivot
        form a neighbourhood, so any two similar documents are neighbours. No pairs are listed.
+       Neighbourhoods that largely overlap become one.
     4. Each neighbourhood is verified in a task, or in tiles if it has over `tile_bytes` of text.
 
     Words are parted by ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit
@@ -113,7 +114,7 @@ class JaccardJoin:
     def _members(self) -> DataFrame:
         """The neighbours with their `weight`, and the number of `blocks` that their neighbourhood fills."""
         weights = self._candidates.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
-        weighed = lookup(self._neighbours, weights, "doc_id")
+        weighed = _merge_neighbourhoods(materialize(lookup(self._neighbours, weights, "doc_id"), narrow=True))
         blocks = weighed.groupBy("pivot").agg(self._blocks("weight").alias("blocks"))
         return materialize(lookup(weighed, blocks, "pivot"), narrow=True)
 
@@ -141,7 +142,7 @@ class JaccardJoin:
         Neither do padded documents, such as short texts below a long template. So the members are cut into
         blocks by these two marks, and only blocks that have neither in common get a tile.
         """
-        members = _merge_neighbourhoods(self._may_link_outside(members))
+        members = self._may_link_outside(members)
         cores = (
             members.groupBy("pivot", "component_id")
             .agg(F.sum("weight").alias("weight"))
@@ -199,18 +200,23 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
 
 def _merge_neighbourhoods(members: DataFrame) -> DataFrame:
-    """Give overlapping neighbourhoods one `pivot`, so that their pairs meet once, unless that would make more pairs."""
-    homes = members.groupBy("doc_id").agg(F.min("pivot").alias("head"))
-    leaders = connected_groups(lookup(members, homes, "doc_id").selectExpr("pivot AS tail", "head"))
-    joined = lookup(members, leaders.toDF("pivot", "region"), "pivot", "left")
-    members = materialize(joined.withColumn("region", F.coalesce("region", "pivot")), narrow=True)
+    """Give neighbourhoods that largely overlap one `pivot`, so that they don't repeat each other's pairs.
 
-    pairs = F.pow(F.sum("weight"), 2).alias("pairs")
-    apart = members.groupBy("region", "pivot").agg(pairs).groupBy("region").agg(F.sum("pairs").alias("pairs_apart"))
-    together = members.select("region", "doc_id", "weight").distinct().groupBy("region").agg(pairs)
-    weighed = lookup(members, apart.join(together, "region"), "region")
-    merged = weighed.withColumn("pivot", F.expr("if(pairs <= pairs_apart, region, pivot)"))
-    return materialize(merged.drop("region", "pairs", "pairs_apart").distinct(), narrow=True)
+    A document's home is its heaviest neighbourhood, and a neighbourhood's region is the home of most of its
+    weight. Those of one region are merged, unless that would make more pairs than they have apart.
+    """
+    sizes = members.groupBy("pivot").agg(F.sum("weight").alias("size"))
+    homes = lookup(members, sizes, "pivot").groupBy("doc_id").agg(F.max(F.struct("size", "pivot")).alias("home"))
+    votes = lookup(members, homes, "doc_id").groupBy("pivot", F.col("home.pivot").alias("region")).sum("weight")
+    choice = F.max(F.struct("sum(weight)", "region"))["region"].alias("region")
+    regions = materialize(votes.groupBy("pivot").agg(choice, F.sum("sum(weight)").alias("size")), narrow=True)
+
+    members = lookup(members, regions.drop("size"), "pivot")
+    apart = regions.groupBy("region").agg(F.sum(F.pow("size", 2)).alias("pairs_apart"))
+    together = members.drop("pivot").distinct().groupBy("region").agg(F.pow(F.sum("weight"), 2).alias("pairs"))
+    judged = lookup(members, apart.join(together, "region"), "region")
+    merged = judged.selectExpr("if(pairs <= pairs_apart, region, pivot) AS pivot", "doc_id", "weight")
+    return materialize(merged.distinct(), narrow=True)
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -239,7 +245,7 @@ def _signature_parcels(width: int, scheme: PartEnum, shards: int, doc_ids: pa.Ar
     signed = [scheme.signatures(shingles) for shingles in shingle_sets(texts.to_pylist(), width)]
     signatures = np.concatenate(signed).view(np.int64)
     holders = np.repeat(doc_ids.to_numpy(), [len(own) for own in signed])
-    repeated = _is_repeated(signatures)
+    repeated = is_repeated(signatures)
     crowd = np.flatnonzero(repeated)
     _, firsts, group_of = np.unique(signatures[crowd], return_index=True, return_inverse=True)
     envoys = np.concatenate((np.flatnonzero(~repeated), crowd[firsts]))
@@ -253,18 +259,10 @@ def _signature_parcels(width: int, scheme: PartEnum, shards: int, doc_ids: pa.Ar
 
 def _shared_signatures(signatures: pa.ListArray, doc_ids: pa.ListArray) -> Columns:
     signatures, holders = signatures.flatten().to_numpy(), doc_ids.flatten().to_numpy()
-    shared = _is_repeated(signatures)
+    shared = is_repeated(signatures)
     return signatures[shared], holders[shared]
 
 
-def _is_repeated(values: np.ndarray) -> np.ndarray:
-    order = values.argsort()
-    twins = np.flatnonzero(np.diff(values[order]) == 0)
-    repeated = np.zeros(len(values), bool)
-    repeated[order[twins]] = repeated[order[twins + 1]] = True
-    return repeated
-
-
 def _open_tile(width: int, scheme: PartEnum, doc_ids: pa.Array, texts: pa.Array) -> tuple[tuple[int, ...], Verifier]:
     ids, ordered_texts = zip(*sorted(rows_of(doc_ids, texts)), strict=True)
     return ids, Verifier(scheme, shingle_sets(ordered_texts, width))

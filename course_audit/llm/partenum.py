@@ -10,7 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from course_audit.llm.hashing import scramble
+from course_audit.llm.hashing import is_repeated, scramble
 
 
 class PartEnum:
@@ -70,8 +70,9 @@ class PartEnum:
 class Verifier:
     """Finds the similar pairs within a bounded list of sets, which it refers to by position.
 
-    Each set is folded into a row of parity bits. Two rows never differ in more bits than their sets
-    do in elements, which rules out most dissimilar pairs at once. The rest are intersected.
+    A set with too many elements that no other has is compared with none. Each other set is folded into
+    a row of parity bits. Two rows never differ in more bits than their sets do in elements, which rules out
+    most dissimilar pairs at once. The rest are intersected.
     """
 
     def __init__(self, scheme: PartEnum, sets: Sequence[np.ndarray]):
@@ -80,16 +81,20 @@ class Verifier:
         bits = 64 * (int(self._sizes.max(initial=0)) // 16 + 1)
         folded = (np.bincount((elements % bits).view(np.int64), minlength=bits) & 1 for elements in sets)
         self._parities = np.array([np.packbits(odd.astype(bool)).view(np.uint64) for odd in folded])
+        owners = np.repeat(np.arange(len(sets)), self._sizes)
+        private = np.bincount(owners[~is_repeated(np.concatenate(sets))], minlength=len(sets))
+        self._hopeful = scheme.reaches_threshold(self._sizes - private, self._sizes + private.min())
 
     def links(self) -> Iterator[tuple[int, int, int, int]]:
         """Every similar pair, with the sizes of its intersection and its union."""
-        for one in range(len(self._sets)):
-            for other, common in self._partners(one, np.arange(one + 1, len(self._sets))):
+        hopeful = np.flatnonzero(self._hopeful)
+        for place, one in enumerate(hopeful.tolist()):
+            for other, common in self._partners(one, hopeful[place + 1 :]):
                 yield one, other, common, self._sizes[one] + self._sizes[other] - common
 
     def ties(self) -> Iterator[tuple[int, int]]:
         """The first set of each connected group, with each other one. Sets already connected aren't compared."""
-        unreached = np.ones(len(self._sets), bool)
+        unreached = self._hopeful.copy()
         for first in range(len(self._sets)):
             group = [first] if unreached[first] else []
             unreached[first] = False

@@ -140,7 +140,13 @@ def test_short_texts_below_a_template_cost_linear_work(spark, verified):
         found = JaccardJoin(documents(spark, enumerate(templated(count)[1])), 4, 0.85, tile_bytes=60_000).components()
         assert found.where("component_id = doc_id").count() == count
     few, few_closing, many, many_closing = (sum(tiles.values()) for tiles in verified)
-    assert many < 5 * few and few_closing == many_closing == 0
+    assert many < 5 * few and many <= 2 * 2000 and few_closing == many_closing == 0
+
+
+def test_a_tile_compares_no_texts_that_only_share_a_template(monkeypatch):
+    monkeypatch.delattr(Verifier, "_partners")
+    verifier = Verifier(PartEnum(0.85), shingle_sets([text.encode() for text in templated(50)[1]], 4))
+    assert list(verifier.ties()) == list(verifier.links()) == []
 
 
 def test_a_crowd_meets_its_bare_template_once_and_never_itself(spark, verified):
@@ -148,7 +154,7 @@ def test_a_crowd_meets_its_bare_template_once_and_never_itself(spark, verified):
     found = JaccardJoin(documents(spark, enumerate([*texts, passage])), 4, 0.85, tile_bytes=60_000).components()
     assert rows(found.groupBy("component_id").count()) == [(0, 1001)]
     swept, closing = verified
-    assert len({tile[0] for tile in swept}) > len({tile[0] for tile in closing}) == 1
+    assert len({tile[0] for tile in swept}) == len({tile[0] for tile in closing}) == 1
     assert sum(closing.values()) < 1100
 
 
