@@ -1,8 +1,8 @@
 """Align the tokens of two tokenizers by the bytes that they cover, and count which ids go together."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,17 +11,17 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
+from zstandard import ZstdCompressor, ZstdDecompressor, frame_content_size
 
-from course_audit.llm.tasks import Columns, bounded_batches, map_batches, map_partitions
+from course_audit.llm.tasks import Columns, map_batches, map_partitions
 from course_audit.llm.texts import utf8
 from course_audit.llm.tokenizer_pair import TokenizerPair, Vocabulary, byte_level_vocabulary, piece_vocabulary
 from course_audit.operators.joins import lookup
 from course_audit.workspace import materialize
 
 _SUMMARY = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-# Work arrays take about a hundred bytes for each stored byte of ids.
-_BATCH_BYTES = 2**19
+# Work arrays take about a hundred bytes for each byte of A's ids, so about this many are aligned at a time.
+_ID_BYTES_PER_BATCH = 2**19
 # A task adds up its counts of id pairs when it has gathered this many.
 _COUNTS_PER_MERGE = 2**21
 # What follows an id in the text of a document's groups.
@@ -43,14 +43,14 @@ class TokenAlignment:
 
     def __init__(self, documents: DataFrame, a_file: str, b_file: str, broadcast_pairs: int = 2_000_000):
         context = documents.sparkSession.sparkContext
-        self._texts = documents.select(F.col("doc_id").cast("long"), utf8("text"))
+        self._texts = documents.select(F.col("doc_id").cast("long"), utf8(F.try_validate_utf8("text")))
         self._files = context.broadcast((Path(a_file).read_bytes(), Path(b_file).read_bytes()))
         self._broadcast_pairs = broadcast_pairs
 
     def groups(self) -> DataFrame:
         """One row for each group: `doc_id`, its bytes from `start` to before `end`, its `a_ids` and its `b_ids`."""
         schema = "doc_id long, start long, end long, a_ids array<int>, b_ids array<int>"
-        return map_batches(self._tokens.select("doc_id", "a", "b"), partial(_groups, self._files), schema, _BATCH_BYTES)
+        return self._map_aligned(self._tokens.select("a", "b", "doc_id"), _groups, schema)
 
     def pair_counts(self) -> DataFrame:
         """Each linked `a_id` and `b_id`, its `count` of links, and whether no other A id has more: `best`."""
@@ -72,8 +72,8 @@ class TokenAlignment:
         tokens = self._tokens.withColumns({"n_best": F.lit(0), "count_sum": F.lit(0)})
         if rare_below:
             tokens = self._tokens.join(self._rare_totals(frequent), "row", "left").fillna(0, ["n_best", "count_sum"])
-        summarize = partial(_summaries, self._files, frequent)
-        return map_batches(tokens.select("doc_id", "n_best", "count_sum", "a", "b"), summarize, _SUMMARY, _BATCH_BYTES)
+        summarize = partial(_summaries, frequent)
+        return self._map_aligned(tokens.select("a", "b", "doc_id", "n_best", "count_sum"), summarize, _SUMMARY)
 
     @cached_property
     def _tokens(self) -> DataFrame:
@@ -90,11 +90,16 @@ class TokenAlignment:
         return materialize(counts.withColumn("best", F.col("count") == highest), narrow=True)
 
     def _rare_totals(self, frequent: Broadcast) -> DataFrame:
-        unknown = partial(_rare_links, self._files, frequent)
-        links = map_batches(self._tokens.select("row", "a", "b"), unknown, "row long, pair long", _BATCH_BYTES)
+        unknown = partial(_rare_links, frequent)
+        links = self._map_aligned(self._tokens.select("a", "b", "row"), unknown, "row long, pair long")
         counted = lookup(links, self._counts, "pair").groupBy("row")
         return counted.agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
 
+    def _map_aligned(self, tokens: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
+        """Call `function` with each batch's `a` and `b` as `Coalesced`, and with its other columns."""
+        align = partial(_aligned, self._files)
+        return map_partitions(tokens, lambda batches: (function(*batch) for batch in align(batches)), schema)
+
 
 class Coalesced:
     """The groups and links of a batch of texts, which are laid end to end on one axis of bytes.
@@ -104,6 +109,7 @@ class Coalesced:
     """
 
     def __init__(self, sides: Sequence[Vocabulary], a_texts: Sequence[bytes], b_texts: Sequence[bytes]):
+        self._id_limit = max(len(side.lengths) for side in sides)
         self.a, a_ends, self.a_bounds = _laid_out(sides[0], a_texts)
         self.b, b_ends, self.b_bounds = _laid_out(sides[1], b_texts)
         starts, ends = np.concatenate((a_ends[:-1], b_ends[:-1])), np.concatenate((a_ends[1:], b_ends[1:]))
@@ -126,8 +132,8 @@ class Coalesced:
     def per_text(self, of_links: np.ndarray) -> np.ndarray:
         return np.diff(np.append(0, np.cumsum(of_links))[self.link_bounds])
 
-    def as_text(self, id_limit: int) -> pa.StringArray:
-        """Each text's groups, in decimal ids below `id_limit`."""
+    def as_text(self) -> pa.StringArray:
+        """Each text's groups, in decimal ids."""
         a_codes, b_codes = (ids.astype(np.int32) * len(_SEPARATORS) for ids in (self.a, self.b))
         a_codes[self.a_cuts[1:] - 1] += _AFTER_A
         b_codes[self.b_cuts[1:] - 1] += _AFTER_GROUP
@@ -136,7 +142,7 @@ class Coalesced:
         from_a = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
         codes = np.empty(len(from_a), np.int32)
         codes[from_a], codes[~from_a] = a_codes, b_codes
-        _, offsets, characters = _numerals(id_limit).take(codes).buffers()
+        _, offsets, characters = _numerals(self._id_limit).take(codes).buffers()
         bounds = np.frombuffer(offsets, np.int32, len(codes) + 1)[self.a_bounds + self.b_bounds]
         return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), characters)
 
@@ -162,13 +168,18 @@ def _encode(files: Broadcast, doc_ids: pa.Array, texts: pa.Array) -> Columns:
     return doc_ids, *(list(map(compress, side)) for side in _worker_pair(*files.value).encode(texts.to_pylist()))
 
 
-def _coalesced(files: Broadcast, a: pa.Array, b: pa.Array) -> Coalesced:
-    expand = ZstdDecompressor().decompress
-    return Coalesced(_worker_pair(*files.value).sides, *(list(map(expand, side.to_pylist())) for side in (a, b)))
+def _aligned(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Batches are cut by the size of their plain ids, since repetitive texts are stored in next to nothing."""
+    sides, expand = _worker_pair(*files.value).sides, ZstdDecompressor().decompress
+    for batch in batches:
+        a, b = (column.to_pylist() for column in batch.columns[:2])
+        lots = np.cumsum(list(map(frame_content_size, a))) // _ID_BYTES_PER_BATCH
+        for start, end in pairwise([*np.flatnonzero(np.diff(lots, prepend=-1)), len(batch)]):
+            plain = (list(map(expand, side[start:end])) for side in (a, b))
+            yield Coalesced(sides, *plain), *batch[start:end].columns[2:]
 
 
-def _groups(files: Broadcast, doc_ids: pa.Array, a: pa.Array, b: pa.Array) -> Columns:
-    texts = _coalesced(files, a, b)
+def _groups(texts: Coalesced, doc_ids: pa.Array) -> Columns:
     owners = np.repeat(np.arange(len(doc_ids)), np.diff(texts.group_bounds))
     origins = texts.byte_cuts[texts.group_bounds][owners]
     sides = (texts.a_cuts, texts.a), (texts.b_cuts, texts.b)
@@ -182,8 +193,8 @@ def _count_pairs(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
         return [column.combine_chunks() for column in totals.aggregate([("counts", "sum")]).columns]
 
     pending = []
-    for batch in bounded_batches(batches, _BATCH_BYTES):
-        pending.append(pc.value_counts(_coalesced(files, *batch.columns).pairs))
+    for (texts,) in _aligned(files, batches):
+        pending.append(pc.value_counts(texts.pairs))
         if sum(map(len, pending)) >= _COUNTS_PER_MERGE:
             yield merged(pending)
             pending = []
@@ -203,20 +214,18 @@ def _frequent_counts(frequent: Broadcast, pairs: np.ndarray) -> np.ndarray:
     return values.take(coded.indices.to_numpy(), axis=1)
 
 
-def _rare_links(files: Broadcast, frequent: Broadcast, rows: pa.Array, a: pa.Array, b: pa.Array) -> Columns:
-    texts = _coalesced(files, a, b)
+def _rare_links(frequent: Broadcast, texts: Coalesced, rows: pa.Array) -> Columns:
     rare = _frequent_counts(frequent, texts.pairs)[0] == 0
     return np.repeat(rows.to_numpy(), np.diff(texts.link_bounds))[rare], texts.pairs[rare]
 
 
-def _summaries(files: Broadcast, frequent: Broadcast, doc_ids: pa.Array, *columns: pa.Array) -> Columns:
-    rare_best, rare_sum, a, b = columns
-    texts = _coalesced(files, a, b)
+def _summaries(frequent: Broadcast, texts: Coalesced, *columns: pa.Array) -> Columns:
+    doc_ids, rare_best, rare_sum = columns
     counts, best = _frequent_counts(frequent, texts.pairs)
     return (
         doc_ids,
         *map(np.diff, (texts.a_bounds, texts.b_bounds, texts.group_bounds, texts.link_bounds)),
         texts.per_text(best) + rare_best.to_numpy(),
         texts.per_text(counts) + rare_sum.to_numpy(),
-        texts.as_text(max(len(side.lengths) for side in _worker_pair(*files.value).sides)),
+        texts.as_text(),
     )
