@@ -1,9 +1,8 @@
 """Two tokenizers of different kinds that cut the same bytes: a space, and then the text."""
 
 import json
-import re
 from collections.abc import Callable, Sequence
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,38 +10,36 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-# A worker remembers the ids of the first so many words that it meets, of up to so many bytes each.
-CACHED_WORDS, CACHED_WORD_BYTES = 300_000, 32
+# A worker remembers the first words that it meets and their ids, until the words take so many bytes.
+CACHED_WORD_BYTES = 8 * 2**20
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
-_WORDS_PER_CALL = 4096
-# A word runs up to the next space, unless that ends the text or may follow white space of any kind.
-_BLANK_ENDS = bytes({blank.encode()[-1] for blank in (_SPACE_MARK, *filter(str.isspace, map(chr, range(2**16))))})
-_WORD = re.compile(rb" ++[^ ]*+(?:(?<=[%s]) ++[^ ]*+| \Z)*+" % re.escape(_BLANK_ENDS))
+_WORDS_PER_CALL = 1024
+# Whether a byte may be the last of a character that either tokenizer takes for white space.
+_BLANK_ENDS = [blank.encode()[-1] for blank in (_SPACE_MARK, *filter(str.isspace, map(chr, range(2**16))))]
+_MAY_END_BLANK = np.isin(np.arange(256), _BLANK_ENDS)
 
 
 class Vocabulary:
     """A tokenizer, and the bytes that each of its ids stands for.
 
-    `encode` takes texts that start with a space, and gives all their ids and the number for each text. If the
+    `encode` takes texts that start with a space, and gives all their ids and the bounds of each text's. If the
     tokenizer `keeps_words_apart`, a text has the same ids as its words have one by one.
     """
 
-    def __init__(self, entries: Sequence[bytes], encode: Callable[[list[str]], tuple], keeps_words_apart: bool):
+    def __init__(self, entries: Sequence[bytes], encode: Callable[[pa.Array], tuple], keeps_words_apart: bool):
         self.lengths = np.array([len(entry) for entry in entries], np.int32)
         self.id_type = np.min_scalar_type(len(entries)).newbyteorder("<")
         self.keeps_words_apart = keeps_words_apart
         self._entries, self._encode = pa.array(entries, pa.binary()), encode
 
-    def exact_ids(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as bytes of `id_type`, or none if they don't spell the text."""
-        ids, counts = self._encode([text.decode(errors="replace") for text in texts])
-        ids, bounds = np.array(ids, self.id_type), np.append(0, np.cumsum(counts)).astype(np.int32)
+    def exact_ids(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's ids, or null if they don't spell the text."""
+        ids, bounds = self._encode(texts)
+        ids, bounds = ids.astype(self.id_type), bounds.astype(np.int32)
         spelt = pc.binary_join(pa.ListArray.from_arrays(bounds, self._entries.take(ids)), b"")
-        faithful = pc.equal(spelt, pa.array(texts, pa.binary())).to_numpy(zero_copy_only=False).tolist()
-        packed, spans = ids.tobytes(), pairwise((bounds * ids.itemsize).tolist())
-        return [packed[start:end] if same else b"" for (start, end), same in zip(spans, faithful, strict=True)]
+        return pa.ListArray.from_arrays(bounds, ids, mask=pc.not_equal(spelt, texts.cast(pa.binary())))
 
 
 def byte_level_vocabulary(definition: bytes) -> Vocabulary:
@@ -55,15 +52,25 @@ def byte_level_vocabulary(definition: bytes) -> Vocabulary:
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     byte_of = {256 + n: byte for n, byte in enumerate(sorted(set(range(256)) - set(printable)))}
     names = (tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size()))
-
-    def encode(texts: list[str]) -> tuple[Sequence, Sequence]:
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-
+    entries = [name.translate(byte_of).encode("latin-1", "replace") for name in names]
     splitter = settings.get("pre_tokenizer") or {}
     only_splits = not settings.get("normalizer") and all(token["special"] for token in settings["added_tokens"])
     by_words = only_splits and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return Vocabulary([name.translate(byte_of).encode("latin-1", "replace") for name in names], encode, by_words)
+
+    def one_by_one(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _flattened([tokenizer.encode(text, add_special_tokens=False).ids for text in _strings(texts)])
+
+    def in_one_call(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Words are joined again, as the tokenizer parts them faster, except after one that ends in white space.
+        blank_ends = pc.indices_nonzero(pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1))).to_pylist()
+        runs = pc.binary_join(pa.ListArray.from_arrays([0, *(n + 1 for n in blank_ends), len(words)], words), "")
+        (encoding,) = tokenizer.encode_batch_fast([_strings(runs)], is_pretokenized=True, add_special_tokens=False)
+        # Such a tokenizer loses no byte, so the lengths of its tokens tell where each word's ids end.
+        ids, word_ends = np.array(encoding.ids), np.cumsum(pc.binary_length(words).to_numpy())
+        return ids, np.append(0, np.cumsum(vocabulary.lengths[ids]).searchsorted(word_ends, side="right"))
+
+    vocabulary = Vocabulary(entries, in_one_call if by_words else one_by_one, by_words)
+    return vocabulary
 
 
 def piece_vocabulary(model: bytes) -> Vocabulary:
@@ -75,9 +82,8 @@ def piece_vocabulary(model: bytes) -> Vocabulary:
         for token, piece in enumerate(pieces)
     ]
 
-    def encode(texts: list[str]) -> tuple[Sequence, Sequence]:
-        ids = processor.encode([text[1:] for text in texts], num_threads=1)
-        return list(chain.from_iterable(ids)), list(map(len, ids))
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _flattened(processor.encode(_strings(pc.utf8_slice_codeunits(texts, 1)), num_threads=1))
 
     return Vocabulary(entries, encode, not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces))
 
@@ -87,28 +93,57 @@ class TokenizerPair:
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
         self.sides = a, b
-        self._known: tuple[dict[bytes, bytes], ...] = {}, {}
-        self._split = _WORD.findall if a.keeps_words_apart and b.keeps_words_apart else lambda text: [text]
+        self._words = pa.array([], pa.string())
+        self._word_ids = [pa.array([], pa.list_(pa.from_numpy_dtype(side.id_type))) for side in self.sides]
 
     def encode(self, texts: Sequence[bytes]) -> list[list[bytes]]:
-        """For each side, each text's packed ids. An empty text has none, nor has one that either side would alter."""
-        words = [self._split(b" " + text) if text else [] for text in texts]
-        remembered = len(self._known[0])
-        new = sorted(set(chain.from_iterable(words)).difference(self._known[0]), key=len)
-        for side, known in zip(self.sides, self._known, strict=True):
-            for first in range(0, len(new), _WORDS_PER_CALL):
-                some = new[first : first + _WORDS_PER_CALL]
-                known.update(zip(some, side.exact_ids(some), strict=True))
-
-        encoded = [], []
-        for own in words:
-            parts = [list(map(known.__getitem__, own)) for known in self._known]
-            faithful = all(map(all, parts))
-            for ids, side_parts in zip(encoded, parts, strict=True):
-                ids.append(b"".join(side_parts) if faithful else b"")
-
-        kept = sum(len(word) <= CACHED_WORD_BYTES for word in islice(new, CACHED_WORDS - remembered))
-        for known in self._known:
-            for word in new[kept:]:
-                del known[word]
-        return list(encoded)
+        """For each side, the packed ids of each UTF-8 text; none if it is empty or either side would alter it."""
+        words, bounds = self._split([b" " + text if text else b"" for text in texts])
+        coded = words.dictionary_encode()
+        sides = [ids.take(coded.indices) for ids in self._ids_of(coded.dictionary)]
+        altered = pc.indices_nonzero(pc.or_(*(ids.is_null() for ids in sides))).to_numpy()
+        spans = np.column_stack((bounds[:-1], bounds[1:])) * (np.diff(altered.searchsorted(bounds)) == 0)[:, None]
+        return [_packed(ids, spans) for ids in sides]
+
+    def _split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the bounds of each text's.
+
+        A word starts at a space, unless that ends its text or may follow white space of any kind.
+        """
+        joined, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        starts_word = np.zeros(len(joined) + 1, bool)
+        if all(side.keeps_words_apart for side in self.sides):
+            codes = np.frombuffer(joined, np.uint8)
+            starts_word[1:-1] = (codes[1:] == ord(" ")) & ~_MAY_END_BLANK[codes[:-1]]
+            starts_word[text_starts - 1] = False
+        starts_word[text_starts] = True
+        starts = np.flatnonzero(starts_word).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(joined))
+        return words, starts.searchsorted(text_starts)
+
+    def _ids_of(self, distinct_words: pa.Array) -> list[pa.ListArray]:
+        # The known words are looked up among those of the batch, which needs the smaller hash table.
+        places = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        new = np.setdiff1d(np.arange(len(distinct_words)), places[known], assume_unique=True)
+        new_words, order = distinct_words.take(new), np.concatenate((places[known], new)).argsort()
+        calls = [new_words[start:end] for start, end in pairwise([*range(0, len(new), _WORDS_PER_CALL), len(new)])]
+        new_ids = [list(map(side.exact_ids, calls)) for side in self.sides]
+        both = list(zip(self._word_ids, new_ids, strict=True))
+        if self._words.nbytes + new_words.nbytes <= CACHED_WORD_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = [pa.concat_arrays([old, *fresh]) for old, fresh in both]
+        return [pa.concat_arrays([old.take(known), *fresh]).take(order) for old, fresh in both]
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), np.int64), np.cumsum([0, *map(len, ids)])
+
+
+def _packed(word_ids: pa.ListArray, spans: np.ndarray) -> list[bytes]:
+    ids = word_ids.values.to_numpy()
+    return [ids[start:end].tobytes() for start, end in word_ids.offsets.to_numpy()[spans].tolist()]

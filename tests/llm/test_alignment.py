@@ -3,20 +3,24 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
-from course_audit.llm import tokenizer_pair
+from course_audit.llm import alignment, tokenizer_pair
 from course_audit.llm.alignment import TokenAlignment
 from course_audit.llm.queries import ALIGNED_TOKENIZERS, aligned_tokens
 from course_audit.llm.tokenizer_pair import TokenizerPair, byte_level_vocabulary, piece_vocabulary
@@ -119,10 +123,10 @@ def test_odd_rows_however_few_pairs_are_broadcast(spark, table, broadcast_pairs)
 
 def test_groups_and_pair_counts(spark, table):
     aligned = [(doc_id, *plain_alignment(text)) for doc_id, text in table[:-1]]
-    alignment = TokenAlignment(documents(spark, table[:-1]), *files())
-    assert bag(alignment.groups()) == bag((doc_id, *group) for doc_id, groups, _ in aligned for group in groups)
+    found = TokenAlignment(documents(spark, table[:-1]), *files())
+    assert bag(found.groups()) == bag((doc_id, *group) for doc_id, groups, _ in aligned for group in groups)
     counts = Counter(link for _, _, links in aligned for link in links)
-    assert bag(alignment.pair_counts()) == bag(
+    assert bag(found.pair_counts()) == bag(
         (a, b, count, all(count >= other for (_, rival), other in counts.items() if rival == b))
         for (a, b), count in counts.items()
     )
@@ -130,9 +134,9 @@ def test_groups_and_pair_counts(spark, table):
 
 @pytest.mark.parametrize("texts", [[], [None], ["", "▁"]])
 def test_a_corpus_without_tokens(spark, texts):
-    alignment = TokenAlignment(documents(spark, enumerate(texts)), *files())
-    assert bag(alignment.documents()) == bag((doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id in range(len(texts)))
-    assert rows(alignment.groups()) == rows(alignment.pair_counts()) == []
+    found = TokenAlignment(documents(spark, enumerate(texts)), *files())
+    assert bag(found.documents()) == bag((doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id in range(len(texts)))
+    assert rows(found.groups()) == rows(found.pair_counts()) == []
 
 
 @settings(max_examples=300, deadline=None)
@@ -144,10 +148,32 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(pair, texts):
         assert [np.frombuffer(ids, side.id_type).tolist() for ids in packed] == expected
 
 
-def test_a_full_word_cache_changes_nothing_and_broken_utf8_has_no_tokens(pair, monkeypatch):
-    texts = [prose(random.Random(1)).encode(), b"broken \xff here"]
-    expected = pair.encode(texts)
-    monkeypatch.setattr(tokenizer_pair, "CACHED_WORDS", 5)
-    forgetful = new_pair()
-    assert forgetful.encode(texts) == forgetful.encode(texts) == expected
-    assert [side[1] for side in expected] == [b"", b""]
+def test_a_full_word_cache_changes_nothing(pair, monkeypatch):
+    batches = [[prose(random.Random(seed % 3), 1).encode()] for seed in range(6)]
+    expected = list(map(pair.encode, batches))
+    monkeypatch.setattr(tokenizer_pair, "CACHED_WORD_BYTES", 500)
+    assert list(map(new_pair().encode, batches)) == expected
+
+
+def test_a_tokenizer_that_changes_texts_gets_them_whole(pair):
+    lowering = Tokenizer.from_file(files()[0])
+    lowering.normalizer = Lowercase()
+    strict = TokenizerPair(byte_level_vocabulary(lowering.to_str().encode()), pair.sides[1])
+    assert strict.encode([b"a Capital", b"no capital"]) == pair.encode([b"", b"no capital"])
+
+
+def test_memory_does_not_grow_with_the_number_of_long_repetitive_texts():
+    definitions = SimpleNamespace(value=tuple(Path(file).read_bytes() for file in files()))
+    _, a, b = alignment._encode(definitions, None, pa.array([b"a " * 100_000]))
+    batch = pa.record_batch({"a": a * 100, "b": b * 100})
+    tracemalloc.start()
+    links = sum(len(texts.pairs) for (texts,) in alignment._aligned(definitions, [batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert batch.nbytes < 20_000 and links == 100 * 100_001 and peak < 100e6
+
+
+def test_broken_utf8_has_no_tokens(spark):
+    # Deliberately corrupted text.
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text")
+    assert rows(TokenAlignment(broken, *files()).documents()) == [(1, 0, 0, 0, 0, 0, 0, "")]
