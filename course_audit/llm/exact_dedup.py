@@ -28,7 +28,8 @@ def exact_duplicates(documents: DataFrame, salts: int = 256) -> DataFrame:
     those. Every step groups by the whole text, so digests that collide merge nothing.
 
     A null text counts as empty. Exactly one row of each group is `kept`, even if that row is repeated:
-    the one with the smallest `doc_id`, where null comes last. Only `doc_id` and `text` are read.
+    the one with the smallest `doc_id`, where null comes last. Only `doc_id` and `text` are read, and an
+    empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text"))
     local = map_batches(texts, _combine_locally, "digest binary, content binary, doc_ids array<long>", LOCAL_BYTES)

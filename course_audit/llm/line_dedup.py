@@ -71,7 +71,7 @@ def drop_repeated_lines(
 
     A null text is one empty line. Rows that share a `doc_id` count as one document and are all
     returned. A row with a null `doc_id` doesn't count and loses nothing. Other columns pass through,
-    unless they have the name of a new one.
+    unless they have the name of a new one. An empty table stays empty.
     """
     if min_documents < 2:
         raise ValueError("a line is repeated only if at least two documents hold it")

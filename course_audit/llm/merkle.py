@@ -35,7 +35,11 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
-    """Every row with the `tree` of its `text`, and its root as `fingerprint`. Columns of these names are replaced."""
+    """Every row with the `tree` of its `text`, and its root as `fingerprint`.
+
+    Each row is taken on its own, and a null text is empty. Columns of these two names are replaced and the
+    others pass through. An empty table stays empty.
+    """
     return documents.withColumn("tree", merkle_tree("text")).withColumn("fingerprint", F.col("tree.root"))
 
 

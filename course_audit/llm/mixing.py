@@ -29,7 +29,8 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     """`doc_id`, `source` and `size` in words, as a stored table. Other columns are not read.
 
     A null text has size 0, and null is a source like any other. Of rows that share a `doc_id` only the
-    longest counts. A row with a null `doc_id` is left out, since no block could refer to it.
+    longest counts. A row with a null `doc_id` is left out, since no block could refer to it. An empty
+    table gives no rows, and so an empty mix.
     """
     measures = F.struct("source", word_count("text").alias("size"))
     return materialize(_one_per_id(documents, measures).select("doc_id", "row.*"), narrow=True)

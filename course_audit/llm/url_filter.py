@@ -125,7 +125,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     to `?` or `#`. Both are empty if the URL is null or has no `://`. A rule fits its host and all
     subdomains if the path starts with the rule's. The longest rule wins, and of equally long ones that
     with the longer host. If none fits, `rule` is null and the verdict is `default`. Other columns pass
-    through, unless they have the name of a new one.
+    through, unless they have the name of a new one. An empty table stays empty.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     match = derived_struct(pages.sparkSession, index.match, "rule string, verdict string", utf8("host"), utf8("path"))

@@ -70,6 +70,7 @@ def write_archive(
     A null `html` is an empty payload. A null or empty `url` becomes `about:invalid`, and characters that
     a header cannot hold are percent-encoded. A null `page_id` counts as the smallest. A record's id
     follows from its row, so a repeated row is written again under the same id. Other columns are not read.
+    An empty table gives an archive without records.
     """
     spark = pages.sparkSession
     require_unused(spark, folder)

@@ -1,9 +1,12 @@
 import hashlib
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from course_audit.llm.exact_dedup import combine_groups, drop_exact_duplicates, exact_duplicates
+from course_audit.llm.queries import exact_duplicate_groups, read_table
 from course_audit.operators.frames import small_table
 from tests.llm.support import documents, with_clashes
 from tests.support import bag, rows
@@ -34,6 +37,18 @@ def test_odd_rows_whichever_step_combines_them(spark, partitions, salts):
     assert bag(exact_duplicates(frame.repartition(partitions), salts)) == bag(expected)
 
 
+def test_the_query_equals_a_plain_grouping(spark, data_dir):
+    groups = defaultdict(list)
+    for doc_id, text in rows(read_table(spark, data_dir / "sf0.01", "documents").select("doc_id", "text")):
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    assert max(map(len, groups.values())) > 1
+    assert bag(exact_duplicate_groups(spark, data_dir / "sf0.01")) == bag(
+        (doc_id, min(ids), len(ids), doc_id == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 def test_dropping_keeps_whole_rows_as_they_were(spark):
     frame = with_clashes(documents(spark, (row[:2] for row in ODD_ROWS)), "identity", "row")
     kept = drop_exact_duplicates(frame)

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 import pytest
 import zstandard
 
+from course_audit.llm.queries import archived_pages
 from course_audit.llm.seekable_zstd import FrameReader, FrameWriter
 from course_audit.llm.warc import BundleLayout, archive_catalog, read_archive, read_index, write_archive
 from course_audit.operators.frames import small_table
@@ -102,6 +103,20 @@ def test_revisits_and_odd_rows(spark, tmp_path):
     assert bag(archive_catalog(read_archive(spark, str(tmp_path / "odd")))) == bag(expected)
 
 
+def test_the_query_equals_a_plain_loop_over_pages_with_many_copies(spark, tmp_path):
+    generator = random.Random(19)
+    bodies = [None, "", "é" * 499, "é" * 500, *(prose(generator, lines) for lines in range(1, 30))]
+    table = [(page_id, f"http://example.org/{page_id}", generator.choice(bodies)) for page_id in range(200)]
+    pages_of(spark, table).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html in table:
+        payload = (html or "").encode()
+        last = max(other for other, _, its in table if its == html) if len(payload) >= 1000 else page_id
+        record = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    assert bag(archived_pages(spark, tmp_path)) == bag(expected)
+
+
 def test_empty_table(spark, tmp_path):
     assert rows(write_archive(pages_of(spark, []), str(tmp_path / "empty"))) == []
     assert rows(archive_catalog(read_archive(spark, str(tmp_path / "empty")))) == []
