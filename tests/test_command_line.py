@@ -6,8 +6,9 @@ import pytest
 from course_audit import Policy
 from course_audit.__main__ import main
 from course_audit.directory import audits
+from course_audit.operators import ancestry
 from course_audit.settings import SettingsError, load_settings
-from tests.support import course, csv_files, path, rows, user, write_snapshot
+from tests.support import anchor, course, csv_files, item, path, rows, user, write_snapshot
 
 EXAMPLE = Path(__file__).parent.parent / "settings.example.toml"
 
@@ -91,6 +92,28 @@ def test_streams_named_together_keep_apart_and_resume(spark, data_dir, tmp_path,
     assert sorted(folder.parts[-4] for folder in written) == sorted(streams)
 
 
+def test_a_prepared_snapshot_serves_later_commands(spark, tmp_path, capsys, monkeypatch):
+    snapshot = write_snapshot(
+        tmp_path / "snapshot",
+        course_main=[course(1)],
+        course_contents=[item(1, title="Week 1"), item(2, 1, body=anchor("a.pdf"))],
+        xyf_urls=[path(1, "/internal/courses"), path(2, "/internal/courses/GONE", 1)],
+        xyf_files=[(2, 2_500_000_000_000, None)],
+    )
+
+    def first_row(source, *arguments):
+        text = f'snapshot = "{source}"\nreport_folder = "{tmp_path}/reports"\n[orphans]\nin_terabytes = true'
+        assert main([*arguments, "--settings", settings_file(tmp_path, text)]) == 0
+        return [line for lines in csv_files(capsys.readouterr().out.split()[0]) for line in lines[1:]][0]
+
+    assert first_row(snapshot, "run", "index_content_tree", "partition_snapshot_by_term") == ["0", "36", "1", "0"]
+    monkeypatch.delattr(ancestry, "_extended")
+    layout = tmp_path / "reports" / "state" / "partition_snapshot_by_term"
+    assert "Week 1" in first_row(snapshot, "run", "hardlink_worklist")
+    assert "Week 1" in first_row(layout, "run", "hardlink_worklist", "--term", "1157")
+    assert first_row(layout, "report", "orphaned-internal") == ["GONE", "2.5", "/internal/courses/GONE"]
+
+
 def test_a_batch_writes_to_the_report_folder_and_names_what_it_refused(spark, tmp_path, capsys):
     text = f'snapshot = "{write_snapshot(tmp_path / "snapshot")}"\nreport_folder = "{tmp_path}/reports"'
     options = ["--settings", settings_file(tmp_path, text), "--run-at", "2016-05-04"]
