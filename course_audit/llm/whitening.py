@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from course_audit.llm.tasks import Columns, bounded_batches, derived_struct, map_partitions
 from course_audit.llm.vectors import as_matrix, as_vectors
+from course_audit.operators.frames import computed_once
 from course_audit.workspace import materialize
 
 # An eigenvalue below this share of the largest cannot be told from zero in double precision.
@@ -85,7 +86,7 @@ def with_whitened(vectors: DataFrame, model: Whitening) -> DataFrame:
     """
     schema = "whitened array<double>, deviation long"
     projected = derived_struct(vectors.sparkSession, partial(_projected, model), schema, F.col("vector"))
-    both = vectors.withColumn("whitened", projected)
+    both = vectors.withColumn("whitened", computed_once(projected))
     return both.withColumns({"deviation": F.col("whitened.deviation"), "whitened": F.col("whitened.whitened")})
 
 
