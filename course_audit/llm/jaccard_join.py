@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property, partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from course_audit.workspace import materialize
 SHINGLES_PER_SHARD = 1_000_000
 # What a document weighs in a tile besides its text, which bounds the number of documents there.
 DOCUMENT_BYTES = 1024
+# Hashing takes some twenty times the memory of the texts, so a tile's are hashed a few at a time.
+_TEXTS_PER_CALL = 128
 # The bits of a kind of block. Two blocks that have one of them in common need not meet.
 _CORE, _PADDED, _KINDS = 1, 2, 4
 
@@ -265,7 +268,8 @@ def _shared_signatures(signatures: pa.ListArray, doc_ids: pa.ListArray) -> Colum
 
 def _open_tile(width: int, scheme: PartEnum, doc_ids: pa.Array, texts: pa.Array) -> tuple[tuple[int, ...], Verifier]:
     ids, ordered_texts = zip(*sorted(rows_of(doc_ids, texts)), strict=True)
-    return ids, Verifier(scheme, shingle_sets(ordered_texts, width))
+    hashed = (shingle_sets(some, width) for some in batched(ordered_texts, _TEXTS_PER_CALL))
+    return ids, Verifier(scheme, list(chain.from_iterable(hashed)))
 
 
 def _ties_in_tile(width: int, scheme: PartEnum, doc_ids: pa.Array, texts: pa.Array) -> Columns:

@@ -1,5 +1,6 @@
 """Python inside Spark tasks: bounded Arrow columns go in, and columns come out."""
 
+import ctypes
 import io
 import threading
 import zipfile
@@ -37,6 +38,7 @@ def map_partitions(
     def apply(batches):
         for columns in function(batches):
             yield _record_batch(columns, layout)
+        _release_memory()
 
     return frame.mapInArrow(apply, schema)
 
@@ -59,7 +61,10 @@ def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[..., Co
 
     def apply(group):
         columns = (column.combine_chunks() for column in group.drop_columns(list(keys)).columns)
-        return pa.Table.from_batches([_record_batch(function(*columns), layout)])
+        result = pa.Table.from_batches([_record_batch(function(*columns), layout)])
+        if group.nbytes > BATCH_BYTES:
+            _release_memory()
+        return result
 
     return frame.groupBy(*keys).applyInArrow(apply, schema)
 
@@ -95,6 +100,13 @@ def _bounded(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and Arrow and NumPy can't reuse each other's."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns) or [[] for _ in layout], schema=layout)
 
