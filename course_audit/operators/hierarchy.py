@@ -1,9 +1,10 @@
 """Walk parent links to any depth, for all nodes at once, surviving cycles and missing parents.
 
-Every walk here multiplies the distance covered in each pass (pointer jumping), so the number of
+A walk of all nodes multiplies the distance covered in each pass (pointer jumping), so the number of
 passes grows with the logarithm of the depth. Only folders, the nodes that have children, need to
 take part; the far more numerous leaves are attached by one join at the end. Inputs have the columns
-`node` and `parent`. A parent without a row of its own ends a chain just as a null does.
+`node` and `parent`. A parent without a row of its own ends a chain just as a null does. Walks from a
+few seeds are left to `ancestry`.
 """
 
 from pyspark.sql import DataFrame

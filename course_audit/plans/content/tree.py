@@ -37,6 +37,12 @@ def folder_links(site: Site) -> DataFrame:
     return folders_of(_item_links(site))
 
 
+def _walkable_links(site: Site) -> DataFrame:
+    """A walk reads these once per level, so it pays to leave out the leaves unless one wave of tasks reads all."""
+    links = _item_links(site)
+    return folders_of(links) if links.rdd.getNumPartitions() > site.spark.sparkContext.defaultParallelism else links
+
+
 def _stored_index(site: Site) -> AncestorIndex | None:
     folder = site.content_index_folder()
     return AncestorIndex.find(site.spark, folder) if folder else None
@@ -55,7 +61,7 @@ def with_ancestry(site: Site, rows: DataFrame) -> DataFrame:
     """
     rows, index = materialize(rows), _stored_index(site)
     parents = rows.selectExpr("parent_pk1 AS node")
-    keys = index.chains(parents) if index else chains(_item_links(site), parents)
+    keys = index.chains(parents) if index else chains(_walkable_links(site), parents)
     above = with_values(keys, display_titles(site.spark, site).selectExpr("item_pk1 AS node", "display_title AS value"))
 
     last_parent = F.when(F.isnull("keys"), F.col("parent_pk1")).otherwise(F.col("last_parent"))

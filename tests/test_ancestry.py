@@ -12,15 +12,17 @@ from course_audit.operators import ancestry
 from course_audit.operators.ancestry import SPAN, AncestorIndex, chains, is_circular, with_values
 from course_audit.operators.frames import small_table
 from course_audit.operators.rollups import subtree_totals
-from course_audit.plans.content.assessments import force_completion
+from course_audit.plans.content.assessments import assessment_breadcrumbs, force_completion
 from course_audit.plans.content.services import retired_service_worklist
 from course_audit.plans.content.tree import folder_ancestors
 from course_audit.sources.schemas import SourceError
+from course_audit.statements import statement
 from tests.support import (
     TEST_HANDLER,
     assert_rows,
     bag,
     course,
+    duckdb_over,
     item,
     jobs_started,
     rows,
@@ -160,6 +162,11 @@ def test_an_index_is_built_once_and_never_used_for_other_content(spark, tmp_path
         index_content_tree(spark, replaced, folder)
 
 
+def test_a_walk_gives_the_same_paths_when_nothing_is_small_enough_to_broadcast(spark, data_dir, large_cluster):
+    expected = duckdb_over(data_dir / "sf0.001").sql(statement("assessment_breadcrumbs")).fetchall()
+    assert bag(assessment_breadcrumbs(spark, data_dir / "sf0.001")) == bag(expected)
+
+
 def test_the_force_completion_report_takes_few_jobs(spark, data_dir, tmp_path):
     with jobs_started(spark) as jobs:
         report_force_completion(spark, data_dir / "sf0.01", folder=str(tmp_path), run_at=datetime(2016, 3, 1))
