@@ -41,9 +41,9 @@ def top_k_search(
        list, so the entries at or above that uniform threshold are sufficient.
     3. Their remaining partial scores are looked up, and the sums that reach the cutoff are ranked.
 
-    All slices of a candidate stay in one task, so the lookups need no shuffle and only a few times `k`
-    entries of a query travel. The candidates are never shuffled. The queries go to them in blocks of at
-    most `block_bytes`, one after another. `slices` and `block_bytes` change the work, never the result.
+    The candidates are dealt to the tasks once, each with all its slices. So the lookups need no shuffle, and
+    few of a query's entries travel. The queries go to the candidates in blocks of at most `block_bytes`,
+    one after another. `slices` and `block_bytes` change the work, never the result.
 
     Ties go to the smaller `vec_id`, and a candidate with the query's own id is skipped. Rows with a null
     id take no part. Rows that share an id are each a query, or a candidate, of their own. Other columns
@@ -52,9 +52,10 @@ def top_k_search(
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be at least 1")
     spark = candidates.sparkSession
-    stored = materialize(_identified(candidates))
+    tasks = max(spark.sparkContext.defaultParallelism, candidates.rdd.getNumPartitions())
+    stored = materialize(_identified(candidates).repartition(tasks))
     numbered = materialize(_identified(queries).withColumn("number", F.monotonically_increasing_id()))
-    # With many tasks, a few heads from each are enough for a tight cutoff.
+    # Dealing has spread each query's best candidates, so a few heads from each task give a tight cutoff.
     heads_per_task = min(k, -(-4 * k // max(stored.rdd.getNumPartitions(), 1)))
     folders = []
     for block in _query_blocks(numbered, k, block_bytes):

@@ -35,9 +35,7 @@ def entries_sent(monkeypatch):
     return counts
 
 
-@pytest.mark.parametrize(
-    ("magnitude", "slices"), [(2, 2), (40, 1), (40, 3), (40, 9), (2**20, 2), (2**30, 2)], ids=str
-)
+@pytest.mark.parametrize(("magnitude", "slices"), [(2, 2), (40, 1), (40, 3), (40, 9), (2**20, 2), (2**30, 2)])
 def test_results_equal_brute_force_for_many_ties_and_for_large_scores(spark, magnitude, slices):
     table = random_vectors(400, -magnitude, magnitude)
     found = top_k_search(vectors(spark, table[:30]), vectors(spark, table).repartition(5), 7, slices)
