@@ -89,6 +89,13 @@ def test_fan_out_salts_a_crowded_key_without_adaptive_execution(spark, skewed, s
     assert largest_task_share(pairs) < 0.25
 
 
+@pytest.mark.parametrize("pairs_per_cell", [4, 10_000])
+def test_fan_out_on_a_struct_key_with_nulls_inside(spark, pairs_per_cell):
+    key = "if(id = 0, NULL, struct(nullif(id % 3, 0) AS part, struct(id % 2 = 0 AS even) AS inner)) AS key"
+    left, right = spark.range(40).selectExpr(key, "id AS row"), spark.range(25).selectExpr("id AS partner", key)
+    assert bag(fan_out(left, right, "key", pairs_per_cell)) == bag(left.join(right, "key"))
+
+
 def test_fan_out_spreads_a_key_that_has_few_rows_but_many_partners(spark, large_cluster):
     findings = spark.range(5000).select(F.lit(0).alias("key"), F.col("id").alias("finding"))
     instructors = spark.range(400).select((F.col("id") % 2).alias("key"), F.col("id").alias("instructor"))
