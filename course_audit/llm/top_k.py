@@ -46,15 +46,16 @@ def top_k_search(
     one after another. `slices` and `block_bytes` change the work, never the result.
 
     Ties go to the smaller `vec_id`, and a candidate with the query's own id is skipped. Rows with a null
-    id take no part. Rows that share an id are each a query, or a candidate, of their own. Other columns
-    are not read, an empty side gives no rows, and vectors whose scores might exceed a long are an error.
+    id or vector take no part, and a null entry counts as 0. Rows that share an id are each a query, or a
+    candidate, of their own. Other columns are not read, an empty side gives no rows, and vectors whose
+    scores might exceed a long are an error.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be at least 1")
     spark = candidates.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, candidates.rdd.getNumPartitions())
-    stored = materialize(_identified(candidates).repartition(tasks))
-    numbered = materialize(_identified(queries).withColumn("number", F.monotonically_increasing_id()))
+    stored = materialize(_own_columns(candidates).repartition(tasks)).dropna()
+    numbered = materialize(_own_columns(queries).withColumn("number", F.monotonically_increasing_id())).dropna()
     # Dealing has spread each query's best candidates, so a few heads from each task give a tight cutoff.
     heads_per_task = min(k, -(-4 * k // max(stored.rdd.getNumPartitions(), 1)))
     folders = []
@@ -89,8 +90,8 @@ class _Search:
         return top_per_key(entries, "query", [F.desc("score"), F.asc("vec_id")], self.k, rank_as="rank")
 
 
-def _identified(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("vec_id").cast("long"), "vector").where("vec_id IS NOT NULL")
+def _own_columns(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("vec_id").cast("long"), "vector")
 
 
 def _query_blocks(numbered: DataFrame, k: int, block_bytes: int) -> Iterator[pa.Table]:

@@ -30,8 +30,8 @@ def quantized(embeddings: DataFrame, scale: float, offset: int = 0) -> DataFrame
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """One or more vectors of equal length, as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    """One or more vectors of equal length, as the rows of a matrix. A null entry counts as 0."""
+    return vectors.flatten().fill_null(0).to_numpy().reshape(len(vectors), -1)
 
 
 def as_vectors(matrix: np.ndarray) -> pa.ListArray:

@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ class Whitening:
 
     def _mean(self) -> np.ndarray:
         """The whole part of each dimension's mean, and the rest in n-ths."""
-        return np.array([divmod(total, self.n) for total in self.sums], np.int64).T
+        return np.array([divmod(total, self.n) for total in self.sums], np.int64).reshape(-1, 2).T
 
     def _centred(self, vectors: np.ndarray) -> np.ndarray:
         whole, rest = self._mean()
@@ -63,8 +64,9 @@ def fit_whitening(vectors: DataFrame, max_components: int) -> Whitening:
 
     Directions without variance cannot be whitened and are left out. So n vectors have at most n - 1
     components, and a single vector or an empty table has none. A component's largest entry is positive.
+    Null vectors take no part, a null entry counts as 0, and other columns are not read.
     """
-    distinct = materialize(vectors.select("vector").distinct())
+    distinct = materialize(vectors.select("vector").distinct()).dropna()
     moments = _summed(distinct, _moments, "decimal(38, 0)", int)
     if not moments.size:
         return Whitening(0, (), np.empty((0, 0)), np.empty(0), np.empty(0))
@@ -82,7 +84,8 @@ def fit_whitening(vectors: DataFrame, max_components: int) -> Whitening:
 def with_whitened(vectors: DataFrame, model: Whitening) -> DataFrame:
     """Every row with its `vector` as `whitened`, one value for each component, and its `Whitening.deviations`.
 
-    Nothing is shuffled. Other columns pass through, unless they are called `whitened` or `deviation`.
+    Both are null for a null vector. Nothing is shuffled, so repeated rows and an empty table stay as they are.
+    Other columns pass through, unless they are called `whitened` or `deviation`.
     """
     schema = "whitened array<double>, deviation long"
     projected = derived_struct(vectors.sparkSession, partial(_projected, model), schema, F.col("vector"))
@@ -153,5 +156,6 @@ def _summed(vectors: DataFrame, of_batch: Callable[[np.ndarray], np.ndarray], sq
 
 
 def _projected(model: Whitening, column: pa.ListArray) -> Columns:
-    vectors = as_matrix(column)
-    return as_vectors(model.whiten(vectors)), model.deviations(vectors)
+    vectors = as_matrix(column.fill_null([0] * len(model.sums)))
+    results = as_vectors(model.whiten(vectors)), model.deviations(vectors)
+    return [pc.if_else(column.is_valid(), result, None) for result in results]

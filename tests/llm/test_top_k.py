@@ -83,6 +83,11 @@ def test_nothing_to_find_gives_no_rows(spark, queries, candidates):
     assert rows(top_k_search(vectors(spark, queries), vectors(spark, candidates), 3)) == []
 
 
+def test_null_vectors_and_entries(spark):
+    table = vectors(spark, [(1, None), (2, [None, 3]), (3, [5, 4])])
+    assert_rows(top_k_search(table, table, 5), (2, 1, 3, 12), (3, 1, 2, 12))
+
+
 def test_scores_beyond_a_long_are_refused(spark):
     table = vectors(spark, [(1, [2**32]), (2, [2**32])])
     with pytest.raises(Exception, match="may not fit into a long"):

@@ -1,7 +1,6 @@
-"""Whitening against exact fractions and a singular value decomposition. The vectors are made up."""
+"""Whitening against exact integers and a singular value decomposition. The vectors are made up."""
 
 import math
-from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -66,15 +65,17 @@ def test_whitened_vectors_have_the_identity_as_their_covariance(spark):
 
 
 def test_directions_without_variance_are_left_out(spark):
-    on_a_line = vectors(spark, [(None, [0, 0, 7]), (1, [3, 4, 7]), (1, [3, 4, 7]), (2, [9, 12, 7])])
+    on_a_line = vectors(spark, [(None, [None, 0, 7]), (1, [3, 4, 7]), (1, [3, 4, 7]), (2, [9, 12, 7]), (3, None)])
     model = fit_whitening(on_a_line, 16)
-    assert model.variances == pytest.approx([float(Fraction(350, 9))]) and model.explained == pytest.approx([1])
-    unit = 3 / 350**0.5
+    assert model.variances == pytest.approx([350 / 9]) and model.explained == pytest.approx([1])
+    unit = 350**-0.5
     result = with_whitened(on_a_line, model).selectExpr("vec_id", "whitened[0]", "deviation")
-    assert_rows(result, (None, -20 / 3 * unit, 400), *[(1, -5 / 3 * unit, 25)] * 2, (2, 25 / 3 * unit, 625))
+    assert_rows(result, (None, -20 * unit, 400), *[(1, -5 * unit, 25)] * 2, (2, 25 * unit, 625), (3, None, None))
 
 
-@pytest.mark.parametrize(("table", "expected"), [([], []), ([(1, [5, 6]), (2, [5, 6])], [([], 0)] * 2)])
+@pytest.mark.parametrize(
+    ("table", "expected"), [([], []), ([(1, None)], [(None, None)]), ([(1, [5, 6]), (2, [5, 6])], [([], 0)] * 2)]
+)
 def test_no_vector_or_a_single_one_has_no_components(spark, table, expected):
     model = fit_whitening(vectors(spark, table), 16)
     assert (len(model.components), model.identity_error) == (0, 0)
