@@ -8,13 +8,14 @@ from course_audit.functions.files import course_folder
 from course_audit.jobs.parallel import side_by_side
 from course_audit.operators.ancestry import SPAN, AncestorIndex
 from course_audit.operators.frames import union_all
-from course_audit.operators.joins import lookup
+from course_audit.operators.joins import lookup, split_by_keys
+from course_audit.plans.content.borrowing import borrowed_from, item_homes
 from course_audit.plans.content.tree import folder_links
 from course_audit.plans.courses.catalog import course_terms
 from course_audit.sinks.versions import new_version
 from course_audit.sources.schemas import LMS_TABLES, SourceError
 from course_audit.sources.site import Site, Source, open_site
-from course_audit.sources.term_layout import LAYOUT_JOB, SPARE_COLUMN, TERM_COLUMN, TermLayout
+from course_audit.sources.term_layout import BORROWED_TABLES, LAYOUT_JOB, SPARE_COLUMN, TERM_COLUMN, TermLayout
 from course_audit.workspace import JobFolder, job_folder, materialize
 
 
@@ -25,6 +26,9 @@ def partition_snapshot_by_term(spark: SparkSession, source: Source, folder: JobF
     stored file goes to each term that names it, so that every term is complete by itself. Users and unit
     roles stay whole, under `all`. Rows keep all their columns as stored, and the source is only read.
 
+    Apart from these rows, and uncounted, each term gets copies of its `borrowed_items` and its own part of
+    the ancestor index. So even a report that follows tests and paths across terms opens no other term's files.
+
     Writing again makes a new version, which replaces the earlier one for readers once it is complete.
     """
     site = open_site(spark, source)
@@ -35,19 +39,31 @@ def partition_snapshot_by_term(spark: SparkSession, source: Source, folder: JobF
 
     with new_version(spark, job_folder(spark, folder, LAYOUT_JOB)) as version:
         layout = TermLayout(version, site.policy.courses.term_pattern, site.policy.courses.campus_marker, schemas)
-        assigned = _assigned_rows(site)
+        homes = materialize(item_homes(site))
+        assigned = _assigned_rows(site, homes.selectExpr("item_pk1 AS owner", "home_term AS term"))
 
         def write(table: str) -> None:
             layout.write(assigned[table].fillna(NO_TERM, "term"), table)
 
         side_by_side(spark, write, assigned)
-        AncestorIndex.build(materialize(folder_links(site)), layout.index_folder)
+        _complete_terms(site, layout, homes)
         layout.describe(spark)
     written = (layout.stored_terms(spark, table).withColumn("table_name", F.lit(table)) for table in schemas)
     return union_all(written).groupBy("table_name", "term").agg(F.count("*").alias("row_count"))
 
 
-def _assigned_rows(site: Site) -> dict[str, DataFrame]:
+def _complete_terms(site: Site, layout: TermLayout, homes: DataFrame) -> None:
+    """Write the ancestor index, and for each term its borrowed rows and its part of that index."""
+    index = AncestorIndex.build(materialize(folder_links(site)), layout.index_folder)
+    borrowed = materialize(borrowed_from(site, homes, index).selectExpr("term", "item_pk1 AS owner"), narrow=True)
+    for table, key in BORROWED_TABLES.items():
+        suspects, _ = split_by_keys(site.whole_rows(table).select("row", F.col(key).alias("owner")), borrowed, "owner")
+        layout.borrowed.write(lookup(suspects, borrowed, "owner"), table)
+    own = homes.where(F.col("home_term") != NO_TERM).select("home_term", "item_pk1")
+    index.write_parts(own.union(borrowed).toDF("part", "node"), layout.term_indexes_folder)
+
+
+def _assigned_rows(site: Site, items: DataFrame) -> dict[str, DataFrame]:
     """For each table, every stored `row` with its `term`, or null. A row of several terms is repeated for each."""
     rules, courses = site.policy.courses, course_terms(site).toDF("owner", "term")
 
@@ -61,8 +77,6 @@ def _assigned_rows(site: Site) -> dict[str, DataFrame]:
         copies = owned(table, key, terms).select("row", F.posexplode_outer("terms").alias("number", "term"))
         return copies.withColumn("spare", F.coalesce("number", F.lit(0)) > 0)
 
-    contents = owned("course_contents", "crsmain_pk1", courses)
-    items = materialize(contents.selectExpr("pk1 AS owner", "term"))
     attached = owned("course_contents_files", "course_contents_pk1", items)
     # With a slash added, a course's folder is found like anything within it.
     path_term = term_label(course_folder(F.concat("full_path", F.lit("/"))), rules)
@@ -71,7 +85,7 @@ def _assigned_rows(site: Site) -> dict[str, DataFrame]:
         "course_main": site.whole_rows("course_main").withColumn("term", term_label(F.col("course_id"), rules)),
         "lms_users": site.whole_rows("lms_users").withColumn("term", F.lit(ALL_TERMS)),
         "course_users": owned("course_users", "crsmain_pk1", courses),
-        "course_contents": contents,
+        "course_contents": owned("course_contents", "crsmain_pk1", courses),
         "course_assessment": owned("course_assessment", "crsmain_pk1", courses),
         "content_link": owned("content_link", "course_contents_pk1", items),
         "attached_files": named("attached_files", "pk1", attached.select("files_pk1", "term")),

@@ -59,10 +59,26 @@ class AncestorIndex:
     def find(cls, spark: SparkSession, folder: str) -> Self | None:
         """The newest complete index in `folder`, if there is one. Its keys must be longs."""
         version = current_version(spark, folder)
-        if version is None:
-            return None
-        levels = range(len(partition_values(spark, version, "level")))
-        return cls(tuple(spark.read.schema(_STORED_STRETCH).parquet(f"{version}/level={level}") for level in levels))
+        return cls._stored(spark, version) if version else None
+
+    @classmethod
+    def find_part(cls, spark: SparkSession, folder: str, part: str) -> Self | None:
+        """One part of what `write_parts` stored, unless it has no nodes. No other part is listed or opened."""
+        return cls._stored(spark, f"{folder}/part={part}")
+
+    @classmethod
+    def _stored(cls, spark: SparkSession, folder: str) -> Self | None:
+        paths = [f"{folder}/level={level}" for level in range(len(partition_values(spark, folder, "level")))]
+        return cls(tuple(spark.read.schema(_STORED_STRETCH).parquet(path) for path in paths)) if paths else None
+
+    def write_parts(self, members: DataFrame, folder: str) -> None:
+        """Store the index once more, cut up by the distinct pairs of `part` and `node` in `members`.
+
+        Parts may overlap. One that has all the ancestors of its nodes is a whole index of them.
+        """
+        levels = union_all(stretches.withColumn("level", F.lit(level)) for level, stretches in enumerate(self.levels))
+        parts = lookup(members, levels, "node").hint("rebalance", "part")
+        parts.write.partitionBy("part", "level", "open").parquet(folder)
 
     def chains(self, seeds: DataFrame | None = None) -> DataFrame:
         """The chain of each indexed node, or only of those in `seeds`. It stores just the seeds that lie deep."""

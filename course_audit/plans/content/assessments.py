@@ -76,17 +76,15 @@ def force_completion(spark: SparkSession, source: Source, term: str | None = DEF
     With no term it covers every course. A cycle above a reported item fails the report, since no
     path to that item can be given; `content_tree_defects` shows where the cycle is.
     """
-    site = open_site(spark, source)
-    # A term's test may be deployed in any course, and so items are looked for in the whole site.
-    own = site.for_term(term)
-    courses = term_courses(spark, own, term)
-    deployed = lookup(_placements(site, _tests(own).where("forced")), courses, "course_pk1")
+    site = open_site(spark, source).around_term(term)
+    courses = term_courses(spark, site, term)
+    deployed = lookup(_placements(site, _tests(site).where("forced")), courses, "course_pk1")
     deployed = deployed.select("course_pk1", "course_id", "course_name", "item_pk1", "parent_pk1", "title")
     findings = with_ancestry(site, deployed).select(
         "course_pk1", "item_pk1", "course_id", "course_name", F.col("title").alias("test_name"), "breadcrumb"
     )
-    teaching = lookup(course_members(spark, own, INSTRUCTOR), courses, "course_pk1", "left_semi")
-    instructors = lookup(teaching, reported_users(spark, own), "user_pk1").selectExpr(
+    teaching = lookup(course_members(spark, site, INSTRUCTOR), courses, "course_pk1", "left_semi")
+    instructors = lookup(teaching, reported_users(spark, site), "user_pk1").selectExpr(
         "course_pk1",
         "user_id AS pi_uid",
         "first_name AS pi_first_name",
@@ -118,7 +116,7 @@ def force_completion_student_exposure(
     spark: SparkSession, source: Source, term: str | None = DEFAULT_TERM
 ) -> DataFrame:
     """For each student of the term, the number of deployed forced tests and of courses that have one."""
-    site = open_site(spark, source)
+    site = open_site(spark, source).around_term(term)
     affected = forced_tests_by_course(site).join(term_courses(spark, site, term), "course_pk1", "left_semi")
     exposure = (
         lookup(course_members(spark, site, STUDENT), affected, "course_pk1")

@@ -45,9 +45,17 @@ def _walkable_links(site: Site) -> DataFrame:
 
 def _stored_index(site: Site) -> AncestorIndex | None:
     folder = site.content_index_folder()
+    if folder and site.has_one_term and site.store.borrows:
+        return AncestorIndex.find_part(site.spark, site.store.term_indexes_folder, site.store.term)
     return AncestorIndex.find(site.spark, folder) if folder else None
 
 
+def folder_chains(site: Site, seeds: DataFrame) -> DataFrame:
+    """The chain of each folder that is a `node` in `seeds`: from the site's stored index, or else walked from them."""
+    index = _stored_index(site)
+    return index.chains(seeds) if index else chains(_walkable_links(site), seeds)
+
+
 def _folder_trails(site: Site) -> DataFrame:
     return climb(folders_of(display_titles(site.spark, site).toDF("node", "parent", "label")))
 
@@ -59,9 +67,8 @@ def with_ancestry(site: Site, rows: DataFrame) -> DataFrame:
     The keys above these rows come from the site's stored index, or else from a walk that starts at their
     parents. Titles are then fetched for just those keys.
     """
-    rows, index = materialize(rows), _stored_index(site)
-    parents = rows.selectExpr("parent_pk1 AS node")
-    keys = index.chains(parents) if index else chains(_walkable_links(site), parents)
+    rows = materialize(rows)
+    keys = folder_chains(site, rows.selectExpr("parent_pk1 AS node"))
     above = with_values(keys, display_titles(site.spark, site).selectExpr("item_pk1 AS node", "display_title AS value"))
 
     last_parent = F.when(F.isnull("keys"), F.col("parent_pk1")).otherwise(F.col("last_parent"))

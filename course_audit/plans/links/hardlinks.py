@@ -103,7 +103,7 @@ def hardlink_worklist(spark: SparkSession, source: Source, term: str | None = DE
         .groupBy("item_pk1", "parent_pk1", "course_pk1", "title", "url", "rule")
         .agg(F.count("*").alias("occurrences"))
     )
-    return with_ancestry(site, lookup(links, courses, "course_pk1")).select(
+    return with_ancestry(site.around_term(term), lookup(links, courses, "course_pk1")).select(
         "item_pk1", "url", "course_id", "title", "breadcrumb", "rule", "occurrences"
     )
 

@@ -72,6 +72,13 @@ class Site:
         self.policy.courses.term_prefix(term)
         return self._terms.setdefault(term, replace(self, store=replace(self.store, term=term), _stored={}))
 
+    def around_term(self, term: str | None) -> Self:
+        """Like `for_term`, and with every item that deploys a test of the term or lies above any of these items."""
+        own = self.for_term(term)
+        if not own.has_one_term or self._replaced or not exists(self.spark, own.store.borrowed.version):
+            return self
+        return replace(own, store=replace(own.store, borrows=True), _stored={})
+
     @property
     def has_one_term(self) -> bool:
         return isinstance(self.store, TermLayout) and self.store.term is not None

@@ -1,8 +1,10 @@
 """A snapshot that is stored term by term, so that an audit of one term opens only that term's files.
 
-    <folder>/version=<n>/<table>/layout_term=<term>    the rows of one term, of `none`, or of `all`
-    <folder>/version=<n>/ancestor_index                the index of its content trees
-    <folder>/version=<n>/layout.json                   each table's schema, and how terms were told apart
+    <folder>/version=<n>/<table>/layout_term=<term>             the rows of one term, of `none`, or of `all`
+    <folder>/version=<n>/borrowed/<table>/layout_term=<term>    other terms' items that it needs, and their links
+    <folder>/version=<n>/ancestor_index                         the index of all content trees
+    <folder>/version=<n>/term_indexes/part=<term>               that index for one term's own and borrowed items
+    <folder>/version=<n>/layout.json                            each table's schema, and how terms were told apart
 
 A row that several terms need is stored in each. All but the first of those copies lie in a subfolder
 `layout_spare=true`, which a read of the whole table leaves out, so that its keys stay unique.
@@ -10,7 +12,7 @@ A row that several terms need is stored in each. All but the first of those copi
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +28,23 @@ from course_audit.workspace import belongs_to
 
 LAYOUT_JOB = "term-layout"
 TERM_COLUMN, SPARE_COLUMN = "layout_term", "layout_spare"
+# The tables of which a term borrows rows, and the column by which each names the borrowed item.
+BORROWED_TABLES = {"course_contents": "pk1", "content_link": "course_contents_pk1"}
 
 
 @dataclass(frozen=True)
 class TermLayout:
-    """One version of a layout. It reads whole tables, or with a `term` just that one's rows and those of `all`."""
+    """One version of a layout. It reads whole tables, or with a `term` just that one's rows and those of `all`.
+
+    If it also `borrows`, the term's borrowed rows are read along with its own.
+    """
 
     version: str
     term_pattern: str
     campus_marker: str
     schemas: Mapping[str, StructType] = field(repr=False)
     term: str | None = None
+    borrows: bool = False
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> Self | None:
@@ -64,14 +72,27 @@ class TermLayout:
     def index_folder(self) -> str:
         return f"{self.version}/ancestor_index"
 
+    @property
+    def term_indexes_folder(self) -> str:
+        return f"{self.version}/term_indexes"
+
+    @property
+    def borrowed(self) -> Self:
+        """The borrowed rows alone, which are laid out like the others."""
+        return replace(self, version=f"{self.version}/borrowed", borrows=False)
+
     def path(self, table: str) -> str:
         return f"{self.version}/{table}"
 
     def write(self, rows: DataFrame, table: str) -> None:
-        """Store each `row` under its `term`, and apart if there is a column `spare` that says so."""
+        """Store each `row` under its `term`, and apart if there is a column `spare` that says so.
+
+        Adaptive execution gathers a small term into one task and splits a large one over many, so the number
+        of files follows the size of the table, and not tasks times terms.
+        """
         spare = F.col("spare") if "spare" in rows.columns else F.lit(False)
         placed = rows.select("row.*", F.col("term").alias(TERM_COLUMN), spare.alias(SPARE_COLUMN))
-        placed.write.partitionBy(TERM_COLUMN, SPARE_COLUMN).parquet(self.path(table))
+        placed.hint("rebalance", TERM_COLUMN).write.partitionBy(TERM_COLUMN, SPARE_COLUMN).parquet(self.path(table))
 
     def stored_terms(self, spark: SparkSession, table: str) -> DataFrame:
         """The `term` of every stored row, spare copies included."""
@@ -86,7 +107,8 @@ class TermLayout:
             # Naming the folders, where a filter would do, also spares listing the other terms' files.
             wanted = (f"{self.path(table)}/{TERM_COLUMN}={term}" for term in (self.term, ALL_TERMS))
             rows = self._scan(spark, table, *(path for path in wanted if exists(spark, path)))
-        return rows.drop(TERM_COLUMN, SPARE_COLUMN)
+        rows = rows.drop(TERM_COLUMN, SPARE_COLUMN)
+        return rows.union(self.borrowed.read(spark, table)) if self.borrows and table in BORROWED_TABLES else rows
 
     def _scan(self, spark: SparkSession, table: str, *paths: str) -> DataFrame:
         schema = StructType([*self.schemas[table]]).add(TERM_COLUMN, "string").add(SPARE_COLUMN, "boolean")

@@ -1,5 +1,6 @@
 """A snapshot stored by term: where rows go, that reports need only their term's files, and writing it again."""
 
+from collections import Counter
 from pathlib import Path
 from shutil import copytree
 
@@ -12,7 +13,8 @@ from course_audit.jobs import layouts
 from course_audit.jobs.layouts import partition_snapshot_by_term
 from course_audit.jobs.parallel import side_by_side
 from course_audit.jobs.reports import report_hardlinks_greedy, report_hardlinks_lazy, report_media_files
-from course_audit.plans.content.assessments import force_completion
+from course_audit.plans.content.assessments import force_completion, force_completion_student_exposure
+from course_audit.plans.content.borrowing import borrowed_items
 from course_audit.plans.content.services import content_by_embedded_url, files_by_name_pattern
 from course_audit.plans.content.tree import folder_ancestors
 from course_audit.plans.courses.catalog import term_courses
@@ -21,9 +23,12 @@ from course_audit.plans.storage.media import media_files
 from course_audit.plans.storage.usage import storage_by_course
 from course_audit.policy import CourseRules
 from course_audit.sources.schemas import LMS_TABLES, SourceError
+from course_audit.sources.term_layout import TermLayout
 from course_audit.statements import statement
 from tests.messy_site import messy_tables
 from tests.support import (
+    TEST_HANDLER,
+    anchor,
     assert_rows,
     bag,
     course,
@@ -45,6 +50,9 @@ ONE_TERM_REPORTS = {
     "media_files": report_media_files,
     "files_by_name_pattern": files_by_name_pattern,
     "hardlink_blind_spots": hardlink_blind_spots,
+    "hardlink_worklist": hardlink_worklist,
+    "force_completion": force_completion,
+    "force_completion_student_exposure": force_completion_student_exposure,
 }
 
 
@@ -62,10 +70,13 @@ def layout(spark, flat, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def only_1157_readable(layout, tmp_path_factory):
-    """A copy of the layout in which every other term's files are deliberately corrupted."""
-    folder = copytree(layout, tmp_path_factory.mktemp("spoilt") / "layout")
-    for file in folder.glob("*/*/layout_term=*/*/*.parquet"):
-        if file.parts[-3] not in ("layout_term=1157", "layout_term=all"):
+    return spoil_all_but_1157(copytree(layout, tmp_path_factory.mktemp("spoilt") / "layout"))
+
+
+def spoil_all_but_1157(folder):
+    """Deliberately corrupt the files of every other term, and the index of the whole site."""
+    for file in folder.rglob("*.parquet"):
+        if not {"layout_term=1157", "layout_term=all", "part=1157"} & set(file.parts):
             file.write_bytes(b"not a table")
     return folder
 
@@ -117,12 +128,57 @@ def test_both_halves_of_the_greedy_report_list_only_the_terms_files(spark, layou
 
 
 def test_audits_that_look_beyond_a_term_give_the_same_rows(spark, flat, layout):
-    audits = [force_completion, hardlink_worklist, folder_ancestors, storage_by_course]
+    audits = [force_completion, hardlink_worklist, folder_ancestors, storage_by_course, borrowed_items]
     found = side_by_side(spark, lambda audit: bag(audit(spark, layout)), audits)
     assert found == [bag(duckdb_over(flat).sql(statement(audit.__name__)).fetchall()) for audit in audits]
 
 
+def test_a_term_borrows_what_its_tests_and_paths_reach_in_other_terms(spark, tmp_path):
+    # Forty folders take turns among three courses, and the last is the term's own.
+    folders = [item(pk1, pk1 - 1, course=1 + pk1 % 3, title=str(pk1)) for pk1 in range(40)]
+    site = site_of(
+        spark,
+        course_main=[course(1), course(2, "1161-UNI00-ART-1"), course(3, "SANDBOX")],
+        lms_users=[user(1)],
+        course_users=[(1, 1, "P", None)],
+        course_assessment=[(1, 1, "Y")],
+        content_link=[(51, "COURSE_ASSESSMENT", 1)] * 2 + [(52, "FORUM", 1)],
+        course_contents=[
+            *folders,
+            item(50, 39, course=2, title="50"),
+            item(51, 50, course=2, handler=TEST_HANDLER, body=anchor("foreign.pdf")),
+            item(52, 50, course=2, handler=TEST_HANDLER),
+            item(60, 61, body=anchor("own.pdf")),
+            item(61, 62, course=3),
+            item(62, 61, course=None),
+        ],
+    )
+    above = {pk1: "1161" if pk1 % 3 == 1 else "none" for pk1 in range(40) if pk1 % 3}
+    above |= {50: "1161", 61: "none", 62: "none"}
+    assert_rows(
+        borrowed_items(spark, site).where("term = '1157'").drop("term"),
+        (51, "1161", "test"),
+        *((pk1, home, "ancestor") for pk1, home in above.items()),
+    )
+
+    partition_snapshot_by_term(spark, with_extra_columns(site), str(tmp_path))
+    spoil_all_but_1157(tmp_path)
+    trail = " > ".join(map(str, [*range(40), 50]))
+    assert rows(force_completion(spark, tmp_path).select("path_to_test")) == [(trail,)]
+    assert rows(hardlink_worklist(spark, tmp_path).select("item_pk1", "url", "breadcrumb")) == [(60, "own.pdf", None)]
+
+
+def test_a_small_term_gets_one_file_and_a_large_one_is_written_by_many_tasks(spark, tmp_path, session_conf):
+    session_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"})
+    term = "if(id % 100 = 0, '1161', '1157') AS term"
+    scattered = spark.range(40_000, numPartitions=20).selectExpr("struct(id, sha2(string(id), 256) AS body) row", term)
+    TermLayout(str(tmp_path), "", "", {}).write(scattered, "items")
+    files = Counter(file.parts[-3] for file in tmp_path.rglob("*.parquet"))
+    assert files["layout_term=1161"] == 1 and files["layout_term=1157"] >= 8
+
+
 def test_a_term_without_rows_is_empty_and_a_malformed_one_is_refused(spark, layout):
+    assert rows(force_completion(spark, layout, "1994")) == []
     assert rows(hardlinks_greedy(spark, layout, "1994")) == rows(media_files(spark, layout, "1994")) == []
     with pytest.raises(ValueError, match="invalid term"):
         media_files(spark, layout, "../1157")
