@@ -5,7 +5,7 @@ are cut into slices. Each slice gives a query one list of partial scores, and a
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -25,8 +25,9 @@ _RESULT = "query_id long, rank int, vec_id long, score long"
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 8192
 _NO_CUTOFF = np.iinfo(np.int64).min
 
-# Which entries of a tile's lists, indexed by slice, query and candidate, a phase asks for.
-type _Picker = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Which of a tile's entries a phase asks for, given the number of its first query, its lists (indexed by slice,
+# query and candidate) and its queries' cutoffs.
+type _Picker = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
 def top_k_search(
@@ -47,8 +48,8 @@ def top_k_search(
 
     Ties go to the smaller `vec_id`, and a candidate with the query's own id is skipped. Rows with a null
     id or vector take no part, and a null entry counts as 0. Rows that share an id are each a query, or a
-    candidate, of their own. Other columns are not read, an empty side gives no rows, and vectors whose
-    scores might exceed a long are an error.
+    candidate, of their own. Other columns are not read, an empty side gives no rows, and vectors of
+    unequal lengths, or whose scores might exceed a long, are an error.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be at least 1")
@@ -64,7 +65,7 @@ def top_k_search(
         ids, vectors = block["vec_id"].to_numpy(), as_matrix(block["vector"].combine_chunks())
         search = _Search(stored, spark.sparkContext.broadcast((ids, vectors)), k, slices)
 
-        kth = search.phase(partial(_heads, k + 1), None, heads_per_task).where(F.col("rank") == k).toArrow()
+        kth = search.phase(_Heads(k + 1), None, heads_per_task).where(F.col("rank") == k).toArrow()
         cutoffs[kth["query"].to_numpy()] = np.column_stack([kth["score"].to_numpy(), kth["vec_id"].to_numpy()])
         announced = spark.sparkContext.broadcast(cutoffs)
         folders.append(new_folder(spark, "top-k"))
@@ -111,14 +112,32 @@ def _query_blocks(numbered: DataFrame, k: int, block_bytes: int) -> Iterator[pa.
         yield numbered.where(F.col("number").between(first, last)).toArrow()
 
 
-def _heads(depth: int, lists: np.ndarray, _: np.ndarray) -> np.ndarray:
-    picked, below = np.zeros(lists.shape[1:], bool), max(lists.shape[2] - depth, 0)
-    for scores in lists:
-        np.put_along_axis(picked, scores.argpartition(below, axis=1)[:, below:], True, axis=1)
-    return picked
+@dataclass(frozen=True)
+class _Heads:
+    """Picks at least the `depth` highest entries of each of a task's lists, which pass by in tiles.
+
+    Selecting a tile's heads costs more than scoring it. So the last head of each list is kept as its floor,
+    and later tiles just give what lies above that, unless it is so much that the floor should rise.
+    """
+
+    depth: int
+    floors: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def __call__(self, first_query: int, lists: np.ndarray, _: np.ndarray) -> np.ndarray:
+        if (floors := self.floors.get(first_query)) is not None:
+            picked = (lists > floors).any(axis=0)
+            if np.count_nonzero(picked) <= 2 * self.depth * floors.size:
+                return picked
+        below = lists.shape[2] - self.depth
+        picked = np.full(lists.shape[1:], below < 0)
+        if below >= 0:
+            heads = lists.argpartition(below, axis=2)[:, :, below:]
+            self.floors[first_query] = np.take_along_axis(lists, heads[:, :, :1], axis=2)
+            np.put_along_axis(picked, np.hstack(heads), True, axis=1)
+        return picked
 
 
-def _above_threshold(lists: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+def _above_threshold(_: int, lists: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
     shares, rests = np.divmod(cutoffs, len(lists))
     return (lists >= (shares + (rests > 0)).astype(lists.dtype)[:, None]).any(axis=0)
 
@@ -139,7 +158,7 @@ def _scan(
         for first, known in leaders.items():
             tile = slice(first, first + _TILE_QUERIES)
             lists = _partial_scores(query_vectors[tile], vectors, slices)
-            rows, columns = np.divmod(np.flatnonzero(pick(lists, lowest_scores[tile])), len(ids))
+            rows, columns = np.divmod(np.flatnonzero(pick(first, lists, lowest_scores[tile])), len(ids))
             query, vec_id, score = rows + first, ids[columns], lists[:, rows, columns].sum(axis=0).astype(np.int64)
             # The cutoff's id settles ties, so the many copies of one vector don't all qualify.
             reaches = (score > lowest_scores[query]) | (score == lowest_scores[query]) & (vec_id <= last_ids[query])

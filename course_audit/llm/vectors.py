@@ -30,7 +30,9 @@ def quantized(embeddings: DataFrame, scale: float, offset: int = 0) -> DataFrame
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """One or more vectors of equal length, as the rows of a matrix. A null entry counts as 0."""
+    """One or more vectors as the rows of a matrix. A null entry counts as 0, and unequal lengths are an error."""
+    if len(lengths := vectors.value_lengths().unique()) > 1:
+        raise ValueError(f"vectors must have one length, but there are both {lengths[0]} and {lengths[1]} entries")
     return vectors.flatten().fill_null(0).to_numpy().reshape(len(vectors), -1)
 
 

@@ -1,10 +1,12 @@
 """The threshold search against scoring every pair. The vectors are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from course_audit.llm import top_k
 from course_audit.llm.top_k import top_k_search
+from course_audit.llm.vectors import as_vectors
 from tests.llm.support import vectors, with_clashes
 from tests.support import assert_rows, bag, rows
 
@@ -48,6 +50,34 @@ def test_a_winner_that_heads_no_list_is_found(spark):
     assert_rows(found, (0, 1, 50, 11), (0, 2, -1, 10), (0, 3, 1, 10))
 
 
+@pytest.mark.parametrize("order", ["random", "rising", "falling"])
+def test_the_heads_of_whole_lists_are_picked_from_tiles_in_any_order(order):
+    lists = np.random.default_rng(0).integers(-500, 500, (2, 9, 4000))
+    lists = {"random": lists, "rising": np.sort(lists), "falling": -np.sort(-lists)}[order]
+    pick, tiles = top_k._Heads(5), np.split(lists, [3, 8, *range(500, 4000, 500)], axis=2)
+    picked = np.hstack([pick(0, tile, None) for tile in tiles])
+    assert (np.sort(np.where(picked, lists, -999))[:, :, -5:] == np.sort(lists)[:, :, -5:]).all()
+    assert picked.sum() <= 2 * 5 * 2 * 9 * len(tiles)
+
+
+def test_a_task_with_several_tiles_of_queries_and_candidates_equals_brute_force(spark):
+    count = (top_k._TILE_CANDIDATES + 3000) * spark.sparkContext.defaultParallelism
+    matrix = np.random.default_rng(0).integers(-20, 20, (count, 4))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "vector": as_vectors(matrix)}))
+    expected = []
+    for query in range(top_k._TILE_QUERIES + 10):
+        scores = matrix @ matrix[query]
+        best = [vec_id for vec_id in np.argsort(-scores, kind="stable")[:4].tolist() if vec_id != query][:3]
+        expected += [(query, rank, vec_id, int(scores[vec_id])) for rank, vec_id in enumerate(best, start=1)]
+    assert bag(top_k_search(table.where(f"vec_id <= {query}"), table, 3)) == bag(expected)
+
+
+def test_vectors_of_unequal_lengths_are_refused(spark):
+    table = vectors(spark, [(1, [1]), (2, [1, 2, 3])])
+    with pytest.raises(ValueError, match="must have one length"):
+        top_k_search(table, table, 1)
+
+
 def test_negative_cutoffs_are_safe(spark):
     queries, candidates = random_vectors(10, 1, 30), random_vectors(200, -30, 0, seed=1)
     found = top_k_search(vectors(spark, queries), vectors(spark, candidates), 5, slices=4)
