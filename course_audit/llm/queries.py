@@ -153,7 +153,10 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each usable embedding on each of the leading components, whitened, with the figures of the fit."""
+    """Each usable embedding on each of the leading components, whitened, with the figures of the fit.
+
+    The `deviation` grows with the square of `n`. Where it exceeds a long it is null, and `wide_deviation` has it.
+    """
     vectors = quantized(read_table(spark, folder, "embeddings"), VECTOR_SCALE, WHITENING_OFFSET)
     model = fit_whitening(vectors, WHITENED_COMPONENTS)
     values = with_whitened(vectors, model).select("*", F.posexplode("whitened").alias("place", "value"))
@@ -161,10 +164,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.n).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         F.col("value").alias("whitened"),
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 

@@ -17,6 +17,8 @@ from course_audit.workspace import materialize
 
 # An eigenvalue below this share of the largest cannot be told from zero in double precision.
 _NO_VARIANCE = 1e-13
+# The digits of Spark's widest exact number.
+_DIGITS = 38
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,16 @@ class Whitening:
         return self._centred(vectors) @ self.components.T / np.sqrt(self.variances)
 
     def deviations(self, vectors: np.ndarray) -> pa.Array:
-        """Each vector's exact squared distance from the mean, times n squared; null if that exceeds a long."""
+        """Each vector's exact squared distance from the mean, times n squared; null beyond 38 digits."""
         whole, rest = self._mean()
-        # Longs wrap around, so the sum is right modulo 2^64. An estimate tells whether that is all of it.
-        wrapped = np.square((vectors - whole) * self.n - rest).sum(axis=1)
-        estimate = np.square(self._centred(vectors) * self.n).sum(axis=1)
-        return pa.array(wrapped, mask=(wrapped < 0) | (estimate > 1.5 * 2**63))
+        offsets = vectors - whole
+        largest = int(np.abs(offsets).max(initial=0))
+        if largest * max(largest, self.n) * len(whole) >= 2**63:
+            offsets = offsets.astype(object)
+        # With (n * offset - rest)^2 multiplied out, n squared meets one sum for each vector and not every entry.
+        squares, mixed = (offsets * offsets).sum(axis=1).astype(object), (offsets @ rest).astype(object)
+        exact = self.n**2 * squares - 2 * self.n * mixed + sum(part * part for part in rest.tolist())
+        return pa.array(np.where(exact < 10**_DIGITS, exact, None), pa.decimal128(_DIGITS))
 
     def _mean(self) -> np.ndarray:
         """The whole part of each dimension's mean, and the rest in n-ths."""
@@ -64,10 +70,10 @@ def fit_whitening(vectors: DataFrame, max_components: int) -> Whitening:
 
     Directions without variance cannot be whitened and are left out. So n vectors have at most n - 1
     components, and a single vector or an empty table has none. A component's largest entry is positive.
-    Null vectors take no part, a null entry counts as 0, and other columns are not read.
+    Null vectors take no part, a null entry counts as 0, unequal lengths are an error, and no other column is read.
     """
     distinct = materialize(vectors.select("vector").distinct()).dropna()
-    moments = _summed(distinct, _moments, "decimal(38, 0)", int)
+    moments = _summed(distinct, _moments, f"decimal({_DIGITS}, 0)", int)
     if not moments.size:
         return Whitening(0, (), np.empty((0, 0)), np.empty(0), np.empty(0))
     n, sums, products = moments[0, 0], moments[0, 1:], moments[1:, 1:]
@@ -87,7 +93,7 @@ def with_whitened(vectors: DataFrame, model: Whitening) -> DataFrame:
     Both are null for a null vector. Nothing is shuffled, so repeated rows and an empty table stay as they are.
     Other columns pass through, unless they are called `whitened` or `deviation`.
     """
-    schema = "whitened array<double>, deviation long"
+    schema = f"whitened array<double>, deviation decimal({_DIGITS}, 0)"
     projected = derived_struct(vectors.sparkSession, partial(_projected, model), schema, F.col("vector"))
     both = vectors.withColumn("whitened", computed_once(projected))
     return both.withColumns({"deviation": F.col("whitened.deviation"), "whitened": F.col("whitened.whitened")})

@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from course_audit.llm.queries import whitened_embeddings
 from course_audit.llm.vectors import quantized
-from course_audit.llm.whitening import bit_sliced_products, fit_whitening, with_whitened
+from course_audit.llm.whitening import Whitening, bit_sliced_products, fit_whitening, with_whitened
 from tests.llm.support import embeddings, vectors, with_clashes
 from tests.support import assert_rows, physical_plan, rows
 
@@ -37,12 +38,13 @@ def test_the_query_equals_a_plain_decomposition(spark, data_dir):
     result = whitened_embeddings(spark, data_dir / "sf0.01")
     found = rows(result)
     assert sorted(row[:2] for row in found) == [(vec_id, k) for vec_id in sorted(x) for k in range(1, 17)]
-    for vec_id, k, count, deviation, whitened, explained, identity_error in found:
+    for vec_id, k, count, deviation, whitened, explained, identity_error, wide_deviation in found:
         assert (count, deviation) == (n, sum((n * entry - int(total)) ** 2 for entry, total in zip(x[vec_id], sums)))
         assert whitened == pytest.approx((x[vec_id] - sums / n) @ axes[k - 1] * n**0.5 / singular[k - 1], abs=1e-7)
         assert explained == pytest.approx(singular[k - 1] ** 2 / (singular**2).sum())
-        assert 0 < identity_error < 1e-12
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+        assert 0 < identity_error < 1e-12 and wide_deviation == deviation
+    kinds = ["bigint", "int", "bigint", "bigint", "double", "double", "double", "decimal(38,0)"]
+    assert [kind for _, kind in result.dtypes] == kinds
     assert "Exchange" not in physical_plan(result)
 
 
@@ -82,13 +84,21 @@ def test_no_vector_or_a_single_one_has_no_components(spark, table, expected):
     assert rows(with_whitened(vectors(spark, table), model).select("whitened", "deviation")) == expected
 
 
-def test_a_deviation_is_exact_up_to_the_largest_long_and_null_beyond(spark):
-    def deviations(distance):
-        table = vectors(spark, [(1, [0]), (2, [distance])])
-        return {row[0] for row in rows(with_whitened(table, fit_whitening(table, 1)).select("deviation"))}
+@pytest.mark.parametrize("distance", [math.isqrt(2**63 - 1), math.isqrt(2**63 - 1) + 1, 2**32 + 1])
+def test_a_deviation_beyond_the_largest_long_is_given_only_in_the_wide_column(spark, tmp_path, distance):
+    table = pa.table({"vec_id": [1, 2], "embedding": [[0.0], [distance / 64]]})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    found = whitened_embeddings(spark, tmp_path).select("deviation", "wide_deviation")
+    assert rows(found) == [(distance**2 if distance**2 < 2**63 else None, distance**2)] * 2
 
-    largest = math.isqrt(2**63 - 1)
-    assert [deviations(distance) for distance in (largest, largest + 1, 2**32 + 1)] == [{largest**2}, {None}, {None}]
+
+@pytest.mark.parametrize(("n", "spread"), [(10**8, 100), (10**12 + 1, 100), (10**8, 2**36), (10**12, 2**39)])
+def test_deviations_of_a_huge_fit_are_exact_to_38_digits(n, spread):
+    points = np.random.default_rng(0).integers(-spread, spread, (20, 5)) + 10**6
+    sums = tuple(n * 10**6 + n // share for share in (-7, -2, 1, 3, 11))
+    exact = [sum((n * entry - total) ** 2 for entry, total in zip(point, sums)) for point in points.tolist()]
+    found = Whitening(n, sums, np.eye(5), np.ones(5), np.ones(5)).deviations(points)
+    assert found.to_pylist() == [value if value < 10**38 else None for value in exact]
 
 
 def test_quantizing_leaves_out_unusable_embeddings_and_fills_up_short_ones(spark):
