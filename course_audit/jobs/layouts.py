@@ -8,7 +8,7 @@ from course_audit.functions.files import course_folder
 from course_audit.jobs.parallel import side_by_side
 from course_audit.operators.ancestry import SPAN, AncestorIndex
 from course_audit.operators.frames import union_all
-from course_audit.operators.joins import lookup, split_by_keys
+from course_audit.operators.joins import lookup, split_by_keys, spread_lookup
 from course_audit.plans.content.borrowing import borrowed_from, item_homes
 from course_audit.plans.content.tree import folder_links
 from course_audit.plans.courses.catalog import course_terms
@@ -77,6 +77,7 @@ def _assigned_rows(site: Site, items: DataFrame) -> dict[str, DataFrame]:
         copies = owned(table, key, terms).select("row", F.posexplode_outer("terms").alias("number", "term"))
         return copies.withColumn("spare", F.coalesce("number", F.lit(0)) > 0)
 
+    contents = site.whole_rows("course_contents").withColumn("owner", F.col("crsmain_pk1"))
     attached = owned("course_contents_files", "course_contents_pk1", items)
     # With a slash added, a course's folder is found like anything within it.
     path_term = term_label(course_folder(F.concat("full_path", F.lit("/"))), rules)
@@ -85,7 +86,7 @@ def _assigned_rows(site: Site, items: DataFrame) -> dict[str, DataFrame]:
         "course_main": site.whole_rows("course_main").withColumn("term", term_label(F.col("course_id"), rules)),
         "lms_users": site.whole_rows("lms_users").withColumn("term", F.lit(ALL_TERMS)),
         "course_users": owned("course_users", "crsmain_pk1", courses),
-        "course_contents": owned("course_contents", "crsmain_pk1", courses),
+        "course_contents": spread_lookup(contents, courses, "owner", "pk1", "left"),
         "course_assessment": owned("course_assessment", "crsmain_pk1", courses),
         "content_link": owned("content_link", "course_contents_pk1", items),
         "attached_files": named("attached_files", "pk1", attached.select("files_pk1", "term")),

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType
 
 from course_audit.operators.frames import shuffle_partitions
 from course_audit.workspace import materialize
@@ -12,6 +13,8 @@ from course_audit.workspace import materialize
 BITMAP_WORDS = 2**20
 # How many of the most crowded keys `fan_out` splits. None of the others holds 0.01% of the output.
 SALTED_KEY_LIMIT = 10_000
+# How many of the most crowded keys `spread_lookup` splits. None of the others holds 0.1% of the rows.
+SPREAD_KEY_LIMIT = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +32,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumns(own_key).join(table.withColumns(own_key), [*keys, *own_key], how).drop(*own_key)
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner", rows_per_part: int = 1_000
+) -> DataFrame:
+    """Like `lookup`, for rows so wide or so many that no task should hold all those of one key.
+
+    Adaptive execution splits a partition only beyond some hundred megabytes, compressed, which are gigabytes
+    once they are sorted. So the keys are counted first, from their column alone. A crowded key's rows are dealt
+    by `row_id` into parts of about `rows_per_part`, and each part gets a copy of that key's rows in `table`.
+    Any other key is one part. Rows without a key match nothing, and are dealt over all tasks.
+    """
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+    crowded = sizes.where("_parts > 1").orderBy(F.desc("_parts"), key).take(SPREAD_KEY_LIMIT)
+    # A literal, since one more join would hide from the optimizer that `table` is small enough to broadcast.
+    parts_by_key = F.create_map(*(F.lit(value) for entry in crowded for value in entry))
+    parts = F.coalesce(parts_by_key.cast(MapType(rows.schema[key].dataType, LongType()))[F.col(key)], F.lit(1))
+    draw = F.xxhash64(row_id)
+    dealt = rows.withColumn("_part", F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, parts)))
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(dealt, copies, [key, "_part"], how).drop("_part")
+
+
 def having(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `others`. The key may be hot on both sides."""
     return lookup(rows, others.select(key).distinct(), key, "left_semi")

@@ -51,6 +51,14 @@ def session_conf(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffled_joins(session_conf):
+    """Joins as on tables that are too large to broadcast, but too small for Spark to split a hot key."""
+    session_conf(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+
+
 @pytest.fixture
 def large_cluster(session_conf):
     """Spark's default behaviour with every size limit scaled down, so that test data counts as large."""

@@ -5,8 +5,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from course_audit.operators import joins
 from course_audit.operators.frames import on_all_cores, small_table
-from course_audit.operators.joins import fan_out, having, lacking, lookup, not_in, prefilter, split_by_keys, without
+from course_audit.operators.joins import (
+    fan_out,
+    having,
+    lacking,
+    lookup,
+    not_in,
+    prefilter,
+    split_by_keys,
+    spread_lookup,
+    without,
+)
 from course_audit.operators.ranking import first_per_key, greatest_with_ties, ordered, top_per_key
 from tests.support import bag, physical_plan, rows
 
@@ -81,6 +92,26 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed, large_cluster
     assert bag(lookup(skewed, table, "key", how)) == bag(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0) AS key"])
+def test_spread_lookup_splits_a_hot_key_that_spark_would_leave_whole(spark, skewed, shuffled_joins, how, key):
+    left = skewed.selectExpr(key, "value")
+    table = keys(spark, None, 0, *range(4000)).withColumn("name", F.hex("key"))
+    joined = spread_lookup(left, table, "key", "value", how)
+    assert bag(joined) == bag(left.join(table, "key", how))
+    assert largest_task_share(joined) < 0.25
+
+
+def test_spread_lookup_joins_the_crowded_keys_beyond_its_limit_too(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "SPREAD_KEY_LIMIT", 3)
+    table = keys(spark, *range(5000))
+    assert bag(spread_lookup(skewed, table, "key", "value", rows_per_part=2)) == bag(skewed)
+
+
+def test_spread_lookup_shuffles_no_rows_to_meet_a_small_table(spark, skewed):
+    assert "hashpartitioning" not in physical_plan(spread_lookup(skewed, keys(spark, 0, 1), "key", "value", "left"))
+
+
 def test_fan_out_salts_a_crowded_key_without_adaptive_execution(spark, skewed, session_conf):
     session_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     partners = small_table(spark, [(0, "a"), (0, "b"), (0, "b"), (1, "c"), (None, "d")], "key bigint, name string")

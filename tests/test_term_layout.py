@@ -208,6 +208,21 @@ def test_writing_again_replaces_the_layout_but_a_stop_does_not(spark, layout, tm
     assert [open_site(spark, folder).table(table).count() for table in LMS_TABLES] == [1] + [0] * 11
 
 
+def test_a_huge_course_gets_its_term_in_many_tasks(spark, tmp_path, shuffled_joins, monkeypatch):
+    site = site_of(spark, course_main=[course(1)], course_contents=[item(pk1) for pk1 in range(40_000)])
+    write, task_sizes = TermLayout.write, []
+
+    def write_and_count(self, assigned, table):
+        if table == "course_contents":
+            task_sizes.extend(size for _, size in rows(assigned.groupBy(F.spark_partition_id()).agg(F.count("term"))))
+        write(self, assigned, table)
+
+    monkeypatch.setattr(TermLayout, "write", write_and_count)
+    written = partition_snapshot_by_term(spark, site, str(tmp_path))
+    assert_rows(written, ("course_main", "1157", 1), ("course_contents", "1157", 40_000))
+    assert sum(task_sizes) == 40_000 and max(task_sizes) < 40_000 / 3
+
+
 def test_a_column_with_the_layouts_own_name_is_refused(spark, tmp_path):
     site = site_of(spark)
     clashing = site.with_table("lms_users", site.table("lms_users").withColumn("Layout_Term", F.lit(1)))
