@@ -38,9 +38,13 @@ def folder_links(site: Site) -> DataFrame:
 
 
 def _walkable_links(site: Site) -> DataFrame:
-    """A walk reads these once per level, so it pays to leave out the leaves unless one wave of tasks reads all."""
+    """A walk reads these once per level, so it pays to leave out the leaves unless one wave of tasks reads all.
+
+    Telling folders from leaves shuffles every item, so the folders' keys are stored for all passes of the walk.
+    """
     links = _item_links(site)
-    return folders_of(links) if links.rdd.getNumPartitions() > site.spark.sparkContext.defaultParallelism else links
+    is_large = links.rdd.getNumPartitions() > site.spark.sparkContext.defaultParallelism
+    return materialize(folders_of(links)) if is_large else links
 
 
 def _stored_index(site: Site) -> AncestorIndex | None:

@@ -14,6 +14,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -138,6 +139,18 @@ def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     assert jobs
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them Spark has read, each as often as it was read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), reads
+
+
 def csv_files(folder: str | Path) -> list[list[list[str]]]:
     """The lines of each CSV file in a folder, in the order of the files' names, read without Spark."""
     csv.field_size_limit(2**30)

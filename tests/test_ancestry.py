@@ -14,13 +14,14 @@ from course_audit.operators.frames import small_table
 from course_audit.operators.rollups import subtree_totals
 from course_audit.plans.content.assessments import assessment_breadcrumbs, force_completion
 from course_audit.plans.content.services import retired_service_worklist
-from course_audit.plans.content.tree import folder_ancestors
+from course_audit.plans.content.tree import folder_ancestors, folder_chains
 from course_audit.sources.schemas import SourceError
 from course_audit.statements import statement
 from tests.support import (
     TEST_HANDLER,
     assert_rows,
     bag,
+    counting_reads,
     course,
     duckdb_over,
     item,
@@ -162,6 +163,30 @@ def test_an_index_is_built_once_and_never_used_for_other_content(spark, tmp_path
         index_content_tree(spark, replaced, folder)
 
 
+def site_in_many_parts(spark, links):
+    """A site with more parts of content than there are cores, and a counter of the items that are read."""
+    site = site_of(spark, course_contents=[item(*link) for link in links])
+    parts = site.table("course_contents").repartition(spark.sparkContext.defaultParallelism + 1)
+    contents, reads = counting_reads(parts)
+    return site.with_table("course_contents", contents), reads
+
+
+def test_a_walk_of_several_passes_finds_the_folders_once(spark):
+    seed = ancestry.DIRECT_SPANS[0] + 1
+    parents = chain(0, seed + 2)
+    site, reads = site_in_many_parts(spark, parents.items())
+    assert described(folder_chains(site, nodes(spark, [seed]))) == bag(plain_chains(parents, [seed]))
+    assert reads.value == 2 * len(parents)
+
+
+def test_a_walk_over_null_and_repeated_folders(spark):
+    odd = [(0, None), (None, 3), (None, None), (20, 20), (21, MISSING), (22, 21)]
+    site, _ = site_in_many_parts(spark, [*chain(0, 11).items(), *odd])
+    found = folder_chains(site, nodes(spark, [9, 9, 20, 21, MISSING, None]))
+    assert_rows(found, *[(9, list(range(9, -1, -1)), None)] * 2, (20, [20], 20), (21, [21], MISSING))
+    assert rows(folder_chains(site_in_many_parts(spark, [(1, None)])[0], nodes(spark, [MISSING]))) == []
+
+
 def test_a_walk_gives_the_same_paths_when_nothing_is_small_enough_to_broadcast(spark, data_dir, large_cluster):
     expected = duckdb_over(data_dir / "sf0.001").sql(statement("assessment_breadcrumbs")).fetchall()
     assert bag(assessment_breadcrumbs(spark, data_dir / "sf0.001")) == bag(expected)
