Stop rereading every path in purge_unused_storage

Symptom: purge_unused_storage read 29,320,173 rows to clean up a store of 727,000 paths.
Evidence: The search below the orphans scanned all paths four times per pass, 8.8 million rows in all, and later steps scanned xyf_urls again for the same entries. The job took 120 scans, 209 stages and 170 MB of shuffle.
Fix: Reuse what is already found. Both searches share one tree of folders and compute each hop once, files are attached by one last join, and the candidates' paths and the removed rows take one scan each.
Effect: at 1 GB of input CPU 1749 -> 1366 s, shuffle 2.32 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.95 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 271 -> 201 MB; at 6 GB of input CPU 5904 -> 4119 s, shuffle 20.34 -> 10.62 GB, spill 0.10 -> 0.03 GB, read 25.98 -> 17.98 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 1209 -> 1209 MB; with hot keys, at 1 GB of input CPU 1137 -> 1025 s, shuffle 1.00 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.56 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from course_audit.functions.files import course_folder
 from course_audit.jobs.parallel import side_by_side
 from course_audit.operators.frames import small_table, union_all
-from course_audit.operators.joins import having, lookup, only, without
+from course_audit.operators.joins import having, lacking, lookup, only, without
 from course_audit.plans.links.course_graph import stale_course_deletion_plan
 from course_audit.plans.storage.purge import storage_purge_plan
 from course_audit.policy import DEFAULT_AS_OF, STALE_AFTER_DAYS
@@ -54,17 +54,20 @@ def purge_unused_storage(spark: SparkSession, source: Source, folder: OutputFold
     """
     site, folder = open_site(spark, source), folder or new_folder(spark, "storage-purge")
     plan = materialize(storage_purge_plan(spark, site))
-    purged = plan.where("action = 'purged'").selectExpr("file_id", "file_id AS parent_id")
+    purged = plan.where("action = 'purged'").select("file_id")
 
     files = site.whole_rows("xyf_files").select("row", "file_id")
     sides = {"removed": only(files, purged, "file_id"), "kept": without(files, purged, "file_id")}
     _write_sides(sides, folder, "xyf_files")
 
     # As a struct, the two keys can be joined on even if one is null.
-    paths = site.whole_rows("xyf_urls").withColumn("filing", F.struct("file_id", "parent_id"))
-    leaving = materialize(union_all(only(paths, purged, key).select("filing") for key in purged.columns))
-    paths = paths.select("row", "filing")
-    sides = {"removed": only(paths, leaving, "filing"), "kept": without(paths, leaving, "filing")}
+    paths = site.whole_rows("xyf_urls").select("row", F.struct("file_id", "parent_id").alias("filing"))
+    # One scan finds the rows that go, each once for every purged entry that it names.
+    named = F.explode(F.array_distinct(F.array("filing.file_id", "filing.parent_id")))
+    leaving = materialize(only(paths.withColumn("file_id", named), purged, "file_id"))
+    as_file = leaving.where("file_id = filing.file_id").select("row")
+    as_parent_only = lacking(leaving.select("row", "filing.file_id"), purged, "file_id").select("row")
+    sides = {"removed": union_all([as_file, as_parent_only]), "kept": without(paths, leaving, "filing")}
     _write_sides(sides, folder, "xyf_urls")
 
     plan.write.parquet(f"{folder}/plan")

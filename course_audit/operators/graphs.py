@@ -52,15 +52,18 @@ def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
-def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_source(edges: DataFrame, sources: DataFrame, last_edges: DataFrame | None = None) -> DataFrame:
     """Each `node` that can be reached from the `node`s of `sources`, its fewest `steps`, and that `source`.
 
     Of equally near sources the lowest wins. The search is breadth-first, and a pass writes only the
     nodes whose route is new or better. If it runs long, every unbranched chain gets shortcuts, so
     that its length no longer costs passes.
+
+    A route may end with one of the `last_edges`. They are read once, where `edges` are read in every pass,
+    so edges that lead to dead ends belong there.
     """
     sources = materialize(sources.select("node").distinct())
-    roads = materialize(edges.where(F.col("tail") != F.col("head")).select("tail", "head", F.lit(1).alias("length")))
+    roads = materialize(_roads(edges))
     frontier = sources.select("node", F.lit(0).alias("steps"), F.col("node").alias("source"))
     found = [frontier]
     no_better = F.expr("node = known_node AND (steps > known_steps OR steps = known_steps AND source >= known_source)")
@@ -74,13 +77,22 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
         found.append(improved.drop("unexplored"))
         frontier = improved.where("unexplored")
         if frontier.isEmpty():
-            return _shortest(union_all(found))
+            break
         if passes == PASSES_BEFORE_SHORTCUTS:
             roads, frontier = roads.unionByName(materialize(_chain_shortcuts(roads, sources))), union_all(found)
+    if last_edges is not None:
+        found.append(_one_edge_further(union_all(found), _roads(last_edges)))
+    return _shortest(union_all(found))
+
+
+def _roads(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("tail") != F.col("head")).select("tail", "head", F.lit(1).alias("length"))
 
 
 def _one_edge_further(frontier: DataFrame, roads: DataFrame) -> DataFrame:
-    onward = lookup(roads, frontier.withColumnRenamed("node", "tail"), "tail")
+    # Spark infers this filter only where a further hop follows. Stated here, it makes all uses of a hop one plan,
+    # which is computed once.
+    onward = lookup(roads.where(F.col("head").isNotNull()), frontier.withColumnRenamed("node", "tail"), "tail")
     return _shortest(onward.selectExpr("head AS node", "steps + length AS steps", "source"))
 
 

@@ -14,6 +14,7 @@ from course_audit.plans.courses.activity import course_staleness
 from course_audit.policy import DEFAULT_AS_OF, MEGABYTE, STALE_AFTER_DAYS
 from course_audit.sources.schemas import SourceError
 from course_audit.sources.site import Site, Source, open_site
+from course_audit.workspace import materialize
 
 
 def folder_entries(spark: SparkSession, source: Source, folder: str = UPLOAD_ROOT) -> DataFrame:
@@ -54,6 +55,16 @@ def orphaned_folders(
     )
 
 
+def folder_ids(site: Site) -> DataFrame:
+    """Each `file_id` that some path names as its parent."""
+    return site.paths.selectExpr("parent_id AS file_id").distinct()
+
+
+def subfolders(site: Site) -> DataFrame:
+    """`file_id` and `parent_id` of every path that files one folder in another."""
+    return having(site.paths.select("file_id", "parent_id").dropna(), site.shared(folder_ids), "file_id")
+
+
 def orphan_contents(spark: SparkSession, source: Source, root: str = UPLOAD_ROOT) -> DataFrame:
     """Each orphaned folder and everything below it, with the nearest orphan and the `depth` from there.
 
@@ -62,14 +73,16 @@ def orphan_contents(spark: SparkSession, source: Source, root: str = UPLOAD_ROOT
     site = open_site(spark, source)
     filed = site.paths.where(F.col("parent_id").isNotNull() & F.col("file_id").isNotNull())
     orphans = orphaned_entries(spark, site, root).selectExpr("file_id AS node")
-    doomed = nearest_source(filed.selectExpr("parent_id AS tail", "file_id AS head"), orphans).selectExpr(
-        "node AS file_id", "source AS orphan_id", "steps AS depth"
-    )
+    # Only folders take part in the search. The far more numerous files are attached by one join at the end.
+    downwards = ("parent_id AS tail", "file_id AS head")
+    found = nearest_source(site.shared(subfolders).selectExpr(*downwards), orphans, filed.selectExpr(*downwards))
+    doomed = materialize(found.selectExpr("node AS file_id", "source AS orphan_id", "steps AS depth"))
     below = having(filed, doomed.where(F.col("depth") > 0), "file_id")
     shared = lacking(below, doomed.selectExpr("file_id AS parent_id"), "parent_id")
     return (
-        doomed.join(site.files.select("file_id", "file_size"), "file_id", "left")
-        .join(shared.selectExpr("file_id", "true AS filed_elsewhere").distinct(), "file_id", "left")
+        doomed.join(shared.selectExpr("file_id", "true AS filed_elsewhere").distinct(), "file_id", "left")
+        .join(site.files.select("file_id", "file_size"), "file_id", "left")
+        .select(*doomed.columns, "file_size", "filed_elsewhere")
         .fillna(False, "filed_elsewhere")
     )
 

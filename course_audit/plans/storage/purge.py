@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from course_audit.functions.urls import linked_path, managed_file_id
 from course_audit.operators.graphs import nearest_source
-from course_audit.operators.joins import having, lacking, lookup
+from course_audit.operators.joins import having, lacking, lookup, only
 from course_audit.plans.links.extraction import item_links
 from course_audit.plans.links.file_links import is_file_hardlink
-from course_audit.plans.storage.cleanup import orphan_contents, ownerless_files
+from course_audit.plans.storage.cleanup import folder_ids, orphan_contents, ownerless_files, subfolders
 from course_audit.sources.site import Site, Source, open_site
 from course_audit.workspace import materialize
 
@@ -22,12 +22,19 @@ def storage_purge_plan(spark: SparkSession, source: Source) -> DataFrame:
     see that item or not. `freed_bytes` counts only purged leaves, as a folder's size is that of its contents.
     """
     site = open_site(spark, source)
-    filed = site.paths.select("file_id", "parent_id").dropna()
-    candidates = materialize(ownerless_files(site).select("file_id").union(_only_in_orphans(site, filed)).distinct())
-    uses = materialize(_using_items(site, candidates))
-    folders = materialize(site.paths.selectExpr("parent_id AS file_id", "true AS is_folder").distinct())
+    # The search down from the orphans and the one up from the used entries share the tree of folders.
+    sharing = site.for_many_audits()
+    ownerless = materialize(ownerless_files(site).select("file_id"))
+    # Asking for distinct rows lets Spark drop the join that fetches the sizes.
+    contents = materialize(orphan_contents(spark, sharing).select("file_id", "filed_elsewhere").distinct())
+    # Beside that tree, the later steps need only the paths of these entries.
+    paths = materialize(only(site.paths.drop("file_name"), ownerless.union(contents.select("file_id")), "file_id"))
+    filed = paths.select("file_id", "parent_id").dropna()
+    candidates = materialize(ownerless.union(_only_in_orphans(contents, filed)).distinct())
+    uses = materialize(_using_items(site, candidates, paths))
+    folders = sharing.shared(folder_ids).withColumn("is_folder", F.lit(True))
 
-    upwards = having(filed, folders.select("file_id").union(uses.select("file_id")), "file_id").toDF("tail", "head")
+    upwards = sharing.shared(subfolders).unionByName(having(filed, uses, "file_id")).toDF("tail", "head")
     held = nearest_source(upwards, uses.selectExpr("file_id AS node")).selectExpr("node AS file_id", "'held' AS action")
     frees_space = F.isnull("action") & F.isnull("is_folder")
     for facts in (uses, held, folders, site.files):
@@ -40,8 +47,7 @@ def storage_purge_plan(spark: SparkSession, source: Source) -> DataFrame:
     ).fillna(0)
 
 
-def _only_in_orphans(site: Site, filed: DataFrame) -> DataFrame:
-    contents = materialize(orphan_contents(site.spark, site).select("file_id", "filed_elsewhere"))
+def _only_in_orphans(contents: DataFrame, filed: DataFrame) -> DataFrame:
     downwards = having(filed, contents.selectExpr("file_id AS parent_id"), "parent_id")
     spared = nearest_source(
         downwards.selectExpr("parent_id AS tail", "file_id AS head"),
@@ -50,7 +56,7 @@ def _only_in_orphans(site: Site, filed: DataFrame) -> DataFrame:
     return lacking(contents.select("file_id"), spared.selectExpr("node AS file_id"), "file_id")
 
 
-def _using_items(site: Site, candidates: DataFrame) -> DataFrame:
+def _using_items(site: Site, candidates: DataFrame, paths: DataFrame) -> DataFrame:
     """`file_id` and `using_items` of the candidates that existing courses name, by id or by one of their paths."""
     url = F.col("url")
     targets = item_links(site).select(
@@ -60,7 +66,7 @@ def _using_items(site: Site, candidates: DataFrame) -> DataFrame:
         F.when(is_file_hardlink(), linked_path(url)).alias("path"),
     )
     links = materialize(having(targets.dropna(how="all", subset=["file_id", "path"]), site.courses, "course_pk1"))
-    paths = having(site.paths, candidates, "file_id").select("file_id", F.lower("full_path").alias("path")).distinct()
+    paths = having(paths, candidates, "file_id").select("file_id", F.lower("full_path").alias("path")).distinct()
     by_id = having(links.select("file_id", "item_pk1"), candidates, "file_id")
     by_path = lookup(links.select("path", "item_pk1"), paths, "path").drop("path")
     return by_id.unionByName(by_path).groupBy("file_id").agg(F.count_distinct("item_pk1").alias("using_items"))

@@ -5,11 +5,11 @@ from random import Random
 
 import pytest
 
-from course_audit.operators import hierarchy
+from course_audit.operators import graphs, hierarchy
 from course_audit.operators.frames import small_table
 from course_audit.operators.graphs import connected_groups, nearest_source
 from course_audit.operators.rollups import distinct_totals, subtree_totals
-from tests.support import bag, stored_tables
+from tests.support import bag, physical_plan, stored_tables
 
 MISSING = -1
 
@@ -170,3 +170,20 @@ def test_nearest_source_with_ties_cycles_and_long_chains(spark):
         small_table(spark, edges, "tail bigint, head bigint"), small_table(spark, zip(sources), "node bigint")
     )
     assert bag(found) == bag(expected.values())
+
+
+def test_last_edges_end_a_route_and_may_shorten_it(spark):
+    edges = small_table(spark, [(1, 2), (2, 3), (3, 4), (7, 8)], "tail bigint, head bigint")
+    last = [(1, 4), (2, 5), (2, 5), (8, 5), (5, 6), (3, 7), (2, 2), (None, 9), (1, None)]
+    sources = small_table(spark, zip([1, 7]), "node bigint")
+    found = nearest_source(edges, sources, small_table(spark, last, "tail bigint, head bigint"))
+    assert bag(found) == bag([(1, 0, 1), (2, 1, 1), (3, 2, 1), (4, 1, 1), (5, 2, 1), (7, 0, 7), (8, 1, 7)])
+
+
+def test_the_hops_of_a_pass_share_one_shuffle_of_the_edges(spark, shuffled_joins, session_conf, monkeypatch):
+    session_conf({"spark.sql.adaptive.enabled": "false"})
+    plans, store = [], graphs.materialize
+    monkeypatch.setattr(graphs, "materialize", lambda frame: plans.append(physical_plan(frame)) or store(frame))
+    edges = small_table(spark, [(1, 2), (2, 3)], "tail bigint, head bigint")
+    assert nearest_source(edges, small_table(spark, [(1,)], "node bigint")).count() == 3
+    assert plans[-1].count("FileScan parquet [tail") == 1

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from course_audit.jobs.retirement import purge_unused_storage
-from tests.support import anchor, assert_rows, bag, course, item, path, site_of, with_extra_columns
+from tests.support import anchor, assert_rows, bag, counting_reads, course, item, path, site_of, with_extra_columns
 
 GONE = "/internal/courses/GONE"
 
@@ -65,3 +65,47 @@ def test_unused_entries_go_and_linked_ones_are_held_with_their_folders(spark, tm
         for table, expected in zip(("xyf_urls", "xyf_files"), tables):
             stored = pq.read_table(tmp_path / side / f"{table}.parquet").to_pylist()
             assert bag(row.values() for row in stored) == bag((*row, *"abcd") for row in expected)
+
+
+def test_odd_and_repeated_rows_each_land_on_one_side(spark, tmp_path):
+    kept = [path(1, "/internal/courses"), path(30, "/loop", 30), (None, 1, "no id", None), (None, None, None, None)]
+    removed = [
+        *[path(10, GONE, 1)] * 2,
+        # A folder that lies in itself, and holds its own parent.
+        path(11, f"{GONE}/loop", 10),
+        *[path(11, f"{GONE}/loop/loop", 11)] * 2,
+        path(10, f"{GONE}/loop/back", 11),
+        # A folder whose only entries have no id.
+        (12, 11, None, None),
+        *[(None, 12, None, None)] * 2,
+        path(13, f"{GONE}/a.pdf", 10),
+        path(13, "/unfiled.pdf"),
+    ]
+    files = [(10, 9, None), (12, 5, "x"), (13, 7, "x"), (13, 7, "x")]
+    site = site_of(spark, course_main=[course(1, "LIVE")], xyf_urls=kept + removed, xyf_files=files)
+
+    plan = purge_unused_storage(spark, site, str(tmp_path))
+
+    assert_rows(plan, *((file_id, "purged", 0, 0) for file_id in (10, 11, 12)), *[(13, "purged", 0, 7)] * 2)
+    assert_rows(spark.read.parquet(f"{tmp_path}/kept/xyf_urls.parquet"), *kept)
+    assert_rows(spark.read.parquet(f"{tmp_path}/removed/xyf_urls.parquet"), *removed)
+
+
+def test_an_empty_store_has_nothing_to_purge(spark, tmp_path):
+    assert_rows(purge_unused_storage(spark, site_of(spark), str(tmp_path)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/removed/xyf_urls.parquet"))
+
+
+def test_the_steps_share_their_scans_of_the_store(spark, tmp_path):
+    paths = [path(1, "/internal/courses"), path(10, GONE, 1), path(11, f"{GONE}/a", 10), path(12, f"{GONE}/b", 10)]
+    files = [(10, 3, None), (11, 1, "x"), (12, 2, "x")]
+    contents = [item(1, body=anchor("/bbcswebdav/xid-11_1"))]
+    site = site_of(spark, course_main=[course(1)], course_contents=contents, xyf_urls=paths, xyf_files=files)
+    counted_paths, path_reads = counting_reads(site.table("xyf_urls"))
+    counted_files, file_reads = counting_reads(site.table("xyf_files"))
+    site = site.with_table("xyf_urls", counted_paths).with_table("xyf_files", counted_files)
+
+    plan = purge_unused_storage(spark, site, str(tmp_path))
+
+    assert_rows(plan, (10, "held", 0, 0), (11, "held", 1, 0), (12, "purged", 0, 2))
+    assert path_reads.value <= 11 * len(paths) and file_reads.value <= 6 * len(files)
