@@ -33,15 +33,18 @@ def refresh_link_index(spark: SparkSession, source: Source, folder: JobFolder =
     site, folder = open_site(spark, source), job_folder(spark, folder, "link-index")
     rules, before = site.policy.links, _entries(spark, folder)
     bodies = on_all_cores(site.items).where(F.col("body").isNotNull()).select("item_pk1", "body")
-    changes, any_outdated = materialize_flagged(_changes(before, bodies, rules), "outdated")
 
     after = before
     if current_version(spark, folder) is None:
+        # A first fill has nothing to compare the bodies with: all that it stores is added.
         after = publish(_audited(bodies, rules), folder)
-    elif any_outdated:
-        outdated = changes.where("outdated")
-        renewed = _audited(only(bodies, outdated, "item_pk1"), rules)
-        after = publish(without(before, outdated, "item_pk1").unionByName(renewed), folder)
+        changes = after.select("item_pk1", F.lit("added").alias("change"))
+    else:
+        changes, any_outdated = materialize_flagged(_changes(before, bodies, rules), "outdated")
+        if any_outdated:
+            outdated = changes.where("outdated")
+            renewed = _audited(only(bodies, outdated, "item_pk1"), rules)
+            after = publish(without(before, outdated, "item_pk1").unionByName(renewed), folder)
     return (
         changes.join(_counts(before, "before"), "item_pk1", "left")
         .join(_counts(after, "after"), "item_pk1", "left")

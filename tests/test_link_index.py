@@ -9,7 +9,7 @@ from course_audit.jobs.link_index import read_link_index, refresh_link_index
 from course_audit.plans.links.extraction import classify_links
 from course_audit.policy import LinkRules
 from course_audit.statements import statement
-from tests.support import anchor, assert_rows, bag, duckdb_over, item, rows, site_of
+from tests.support import anchor, assert_rows, bag, counting_reads, duckdb_over, item, rows, site_of
 
 HARD, SAFE = anchor("notes.pdf"), anchor("#top")
 OLDER = {1: HARD + anchor(" ") + SAFE, 2: HARD * 2, 3: HARD, 4: "no links", 5: None, 6: HARD, 7: "é", 9: None}
@@ -49,6 +49,24 @@ def test_a_first_fill_holds_every_judged_link(spark, data_dir, tmp_path):
     assert rows(totals) == [("added", 0, len(expected), sum(row[-1] for row in expected))]
 
 
+def test_a_first_fill_reads_each_body_once(spark, tmp_path):
+    site = site_with(spark, OLDER)
+    contents, reads = counting_reads(site.table("course_contents"))
+    assert len(rows(refresh_link_index(spark, site.with_table("course_contents", contents), str(tmp_path)))) == 6
+    assert reads.value == len(OLDER)
+
+
+def test_a_first_fill_from_null_and_repeated_keys_or_from_nothing(spark):
+    contents = [item(None, body=HARD), *[item(1, body=HARD + SAFE)] * 2, item(2, body=""), item(3)]
+    assert_rows(
+        refresh_link_index(spark, site_of(spark, course_contents=contents)),
+        (0, "added", 0, 0, 0, 0),
+        *[(1, "added", 0, 2, 0, 1)] * 4,
+        (2, "added", 0, 0, 0, 0),
+    )
+    assert_rows(refresh_link_index(spark, site_with(spark, {})))
+
+
 def test_a_refresh_audits_only_added_and_edited_bodies(spark, folder, audited):
     newer = site_with(spark, NEWER)
     assert_rows(
